@@ -27,6 +27,13 @@ def canonical_descriptor(label: ColumnOrName, version: ColumnOrName) -> Column:
     return F.to_json(F.named_struct(F.lit(UPPER_LABEL), label, F.lit(UPPER_VERSION), version))
 
 
+def metadata_with_descriptor(descriptor: ColumnOrName) -> Column:
+    """``user_metadata`` with its descriptor entry set, and all other entries kept."""
+    entry = F.create_map(F.lit(DESCRIPTOR_ENTRY), descriptor)
+    others = F.map_filter("user_metadata", lambda name, _: name != DESCRIPTOR_ENTRY)
+    return F.coalesce(F.map_concat(others, entry), entry)
+
+
 def last_token(text: ColumnOrName, separator: str) -> Column:
     """The last non-empty piece of ``text`` between separators, or the empty string."""
     return F.substring_index(F.btrim(text, F.lit(separator)), separator, -1)

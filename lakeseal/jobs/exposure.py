@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import first_that_applies
-from lakeseal.functions.descriptors import DESCRIPTOR_ENTRY, descriptor_text, target_label
+from lakeseal.functions.descriptors import (
+    canonical_descriptor,
+    descriptor_text,
+    metadata_with_descriptor,
+    target_label,
+)
 from lakeseal.functions.key_material import arn_key
 from lakeseal.jobs.results import write_copies
-from lakeseal.operators.copies import descriptor_metadata, rotation_outcomes
+from lakeseal.operators.copies import rotation_outcomes
 from lakeseal.operators.envelope import if_ok, reencrypt_payloads
 from lakeseal.operators.keys import with_descriptor, with_own_label, with_secret
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME
@@ -47,9 +52,9 @@ def replace_key(
     )
     plan = with_secret(with_secret(named, ring, "old"), ring, "new").withColumn("status", status)
 
-    other_entries = F.map_filter("user_metadata", lambda name, _: name != DESCRIPTOR_ENTRY)
+    descriptor = canonical_descriptor("new_label", "new_version")
     changed = {name: F.col(name) for name in ("content", "wrapped_key", "size")}
-    changed["user_metadata"] = F.map_concat(other_entries, descriptor_metadata())
+    changed["user_metadata"] = metadata_with_descriptor(descriptor)
     merged = {name: F.col(f"before.{name}") for name in OBJECT_COLUMNS}
     merged |= {name: F.coalesce(if_ok(value), merged[name]) for name, value in changed.items()}
     replacement = F.struct("old_label", "old_version", "new_label", "status", "plain_sha256")

@@ -49,6 +49,7 @@ def recover_keys(
         .withColumn("status", status)
         .selectExpr(
             *OBJECT_NAME,
+            "version_id",
             "status",
             "found.label AS found_label",
             "found.version AS found_version",
@@ -74,6 +75,7 @@ def _unopened(objects: DataFrame, secrets: DataFrame) -> DataFrame:
         .where(crypto.decrypt("content", "data_key").isNull())
         .selectExpr(
             *OBJECT_NAME,
+            "version_id",
             "content",
             "wrapped_key",
             "own_label",
@@ -99,8 +101,8 @@ def _search(objects: DataFrame, candidates: DataFrame) -> DataFrame:
     first_hit = F.aggregate(
         F.concat(likely, "candidates"), F.lit(None).cast(candidates.schema), try_next
     )
-    pending = F.expr("found IS NULL AND NOT damaged")
-    tried = with_column_once(objects.withColumn("candidates", keys), "hit", F.when(pending, first_hit))
+    hit = F.when(F.expr("found IS NULL AND NOT damaged"), first_hit)
+    tried = with_column_once(objects.withColumn("candidates", keys), "hit", hit)
     plain_sha256 = digest(crypto.decrypt("content", unwrap_with(F.col("hit"))))
     found = (
         "struct(hit.kek_label AS label, hit.kek_version AS version, hit.revision, hit.descriptor,"
@@ -117,4 +119,4 @@ def recover_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys of objects whose descriptor is lost or wrong, or whose secret is gone."""
     tables = Tables(spark, data_dir)
     run = recover_keys(tables.objects, tables.secrets, scratch_folder(spark, "key-recovery"))
-    return run.read("metadata_updates", "lost").drop("key_descriptor")
+    return run.read("metadata_updates", "lost").drop("version_id", "key_descriptor")

@@ -27,6 +27,7 @@ def rewrap(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -
     unwrapped = with_column_once(plan, "data_key", if_ready(unwrapped_key("old")))
     updates = settle(unwrapped, UNWRAP_FAILED="data_key IS NULL").select(
         *OBJECT_NAME,
+        "version_id",
         "new_label",
         F.expr("nvl2(new_label, new_version, NULL) AS new_version"),
         "status",
@@ -43,4 +44,4 @@ def rewrap_data_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "rewrap")
     run = rewrap(tables.objects, tables.rotation_manifest, tables.ring, output)
-    return run.read("metadata_updates", "failures")
+    return run.read("metadata_updates", "failures").drop("version_id")

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import byte_count, digest
+from lakeseal.functions.common import byte_count, digest, total
+from lakeseal.jobs.files import selected_files, store_as_tree
+from lakeseal.operators.envelope import unwrapped_key
+from lakeseal.operators.keys import with_descriptor, with_secret
 from lakeseal.operators.segments import open_segments, seal_segments, with_wrapped_data_key
 from lakeseal.plans.load import plan_load
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
+from lakeseal.sources.file_trees import read_file_metadata, read_file_spans, read_task_count
 from lakeseal.sources.keyrings import Keyring
 from lakeseal.sources.manifests import Manifest
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.sources.tables import Tables
 
 SEGMENT_BYTES = 4096
+SPAN_BYTES = 8 * 1024 * 1024
 
 
 def load_in_segments(
@@ -24,7 +29,7 @@ def load_in_segments(
     segment_bytes: int = SEGMENT_BYTES,
 ) -> Run:
     """Encrypt each loadable object that has content and a usable key into ``segments``."""
-    ready = plan_load(objects.where("content IS NOT NULL"), manifest, ring).where("status = 'READY'")
+    ready = plan_load(objects, manifest, ring).where("status = 'READY' AND content IS NOT NULL")
     spans = with_wrapped_data_key(ready).withColumns(
         {
             "first_segment": F.lit(0),
@@ -37,6 +42,47 @@ def load_in_segments(
     return run
 
 
+def load_tree_in_segments(
+    spark: SparkSession,
+    root: str,
+    manifest: Manifest,
+    ring: Keyring,
+    output: str,
+    segment_bytes: int = SEGMENT_BYTES,
+    span_bytes: int = SPAN_BYTES,
+) -> Run:
+    """Encrypt the selected ordinary files into ``segments``, whatever their size.
+
+    A file is read in spans of about ``span_bytes``, by as many tasks as it takes. They must all
+    use one data key, also after a retry, so each file's wrapped key is first fixed in the run's
+    ``files`` table, which lists the files that cannot be loaded as well.
+    """
+    listing = selected_files(spark, root, manifest)
+    plan = plan_load(read_file_metadata(listing, root), manifest, ring)
+    files = with_wrapped_data_key(plan).selectExpr(
+        *OBJECT_NAME,
+        "coalesce(read_error, status) AS status",
+        "size AS object_bytes",
+        f"{segment_bytes:d} AS segment_bytes",
+        "key_descriptor",
+        "wrapped_key",
+    )
+    span_bytes = max(1, span_bytes // segment_bytes) * segment_bytes
+    with new_run(spark, output) as run:
+        ready = run.write("files", files).where("status = 'READY'")
+        tasks = read_task_count(spark, *ready.select(F.count("*"), total("object_bytes")).first())
+        starts = F.expr(f"explode(sequence(0, greatest(object_bytes - 1, 0), {span_bytes}))")
+        spans = (
+            ready.withColumn("span_start", starts)
+            .withColumn("span_bytes", F.expr(f"least({span_bytes}, object_bytes - span_start)"))
+            .withColumn("first_segment", F.expr("span_start div segment_bytes"))
+            .repartition(tasks, *OBJECT_NAME, "span_start")
+        )
+        keyed = with_secret(with_descriptor(read_file_spans(spans, root)), ring)
+        run.write("segments", seal_segments(keyed.withColumn("data_key", unwrapped_key("kek"))))
+    return run
+
+
 def _describe_segments(run: Run, ring: Keyring) -> DataFrame:
     return open_segments(run.read("segments"), ring).select(
         *OBJECT_NAME,
@@ -57,3 +103,14 @@ def encrypt_in_segments(
     output = scratch_folder(spark, "segments")
     run = load_in_segments(tables.objects, tables.load_manifest, tables.ring, output, segment_bytes)
     return _describe_segments(run, tables.ring)
+
+
+def encrypt_files_in_segments(
+    spark: SparkSession, data_dir: str, *, segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Encrypt the plain objects as a file tree in segments, without holding any file whole."""
+    tables = Tables(spark, data_dir)
+    root = store_as_tree(tables, only="wrapped_key IS NULL")
+    manifest, output = tables.load_manifest, scratch_folder(spark, "segments")
+    run = load_tree_in_segments(spark, root, manifest, tables.ring, output, segment_bytes)
+    return _describe_segments(run, tables.ring)

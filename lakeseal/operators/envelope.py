@@ -45,6 +45,11 @@ def settle(plan: DataFrame, **failures: str) -> DataFrame:
     return plan.withColumn("status", F.coalesce(if_ready(outcome), "status"))
 
 
+def with_read_errors(plan: DataFrame) -> DataFrame:
+    """Let a reader's ``read_error`` be the status, since nothing else is known of such objects."""
+    return plan.withColumn("status", F.coalesce("read_error", "status")).drop("read_error")
+
+
 def with_fresh_data_key(objects: DataFrame) -> DataFrame:
     """Add ``data_key``: 32 unpredictable bytes that no other object or call gets.
 

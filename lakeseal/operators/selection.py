@@ -21,19 +21,24 @@ def filter_exclude(objects: DataFrame, exclude: str | None) -> DataFrame:
     return objects if exclude is None else objects.where(~is_under(exclude))
 
 
+def is_prior_output(manifest: Manifest) -> Column:
+    """Whether an object lies under the prefix that a manifest reserves for its own copies."""
+    return F.lit(False) if manifest.reserved_prefix is None else is_under(manifest.reserved_prefix)
+
+
 def filter_prior_outputs(objects: DataFrame, manifest: Manifest) -> DataFrame:
     """Drop the copies from earlier runs, so that a job never consumes its own output."""
-    return filter_exclude(objects, manifest.reserved_prefix)
+    return objects.where(~is_prior_output(manifest))
 
 
 def selected_objects(objects: DataFrame, manifest: Manifest) -> DataFrame:
     """The objects that at least one rule selects, each once."""
-    return _in_scope(objects, manifest).join(_rules(manifest), _selects(), "left_semi")
+    return _in_scope(objects, manifest).join(_rules(manifest), _matches(), "left_semi")
 
 
 def unselected_objects(objects: DataFrame, manifest: Manifest) -> DataFrame:
     """The objects that no rule selects."""
-    return objects.join(_rules(manifest), _selects(manifest.reserved_prefix), "left_anti")
+    return objects.join(_rules(manifest), _selects(manifest), "left_anti")
 
 
 def matching_rules(objects: DataFrame, manifest: Manifest, *parameters: str) -> DataFrame:
@@ -42,7 +47,7 @@ def matching_rules(objects: DataFrame, manifest: Manifest, *parameters: str) ->
     Adds ``matching_rule_id`` and any ``parameters``, which are SQL expressions over the rule.
     """
     rules = _rules(manifest, "rule_id AS matching_rule_id", *parameters)
-    return objects.join(rules, _selects(manifest.reserved_prefix)).drop(*_MATCH_COLUMNS)
+    return objects.join(rules, _selects(manifest)).drop(*_MATCH_COLUMNS)
 
 
 def with_winning_rule(
@@ -59,11 +64,11 @@ def with_winning_rule(
         parameters.append("key_arn")
     rules = _rules(manifest, *parameters)
     if keep_unselected:
-        matches = objects.join(rules, _selects(manifest.reserved_prefix), "left")
+        matches = objects.join(rules, _selects(manifest), "left")
     else:
-        matches = _in_scope(objects, manifest).join(rules, _selects())
+        matches = _in_scope(objects, manifest).join(rules, _matches())
     later_rules = _rules(manifest, "rule_id AS later_rule_id")
-    overridden = F.expr("later_rule_id > rule_id") & _selects()
+    overridden = F.expr("later_rule_id > rule_id") & _matches()
     return matches.drop(*_MATCH_COLUMNS).join(later_rules, overridden, "left_anti")
 
 
@@ -81,9 +86,12 @@ def _rules(manifest: Manifest, *parameters: str) -> DataFrame:
     )
 
 
-def _selects(reserved_prefix: str | None = None) -> Column:
-    selects = F.expr(
+def _matches() -> Column:
+    return F.expr(
         "bucket = rule_bucket AND startswith(object_key, rule_prefix)"
         " AND startswith(object_key, rule_exclude) IS NOT TRUE"
     )
-    return selects if reserved_prefix is None else selects & ~is_under(reserved_prefix)
+
+
+def _selects(manifest: Manifest) -> Column:
+    return _matches() & ~is_prior_output(manifest)

@@ -1,0 +1,21 @@
+"""The Spark session that the command line runs on."""
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streams that drop repeats remember every version id, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def get_session() -> SparkSession:
+    """The active session or a new one, with defaults for what the submitter has not set."""
+    spark = SparkSession.builder.getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

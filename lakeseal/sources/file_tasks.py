@@ -10,7 +10,7 @@ import struct
 import sys
 import zlib
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,12 +30,14 @@ BATCH_BYTES = 32 * 1024 * 1024
 Scope = dict[str, list[str]] | None
 
 
-def walk(entries: Iterable[Entry], root: str, scope: Scope, budget: int) -> Iterator[Entry]:
+def walk(
+    entries: Iterable[Entry], connect: Callable[[], Volume], scope: Scope, budget: int
+) -> Iterator[Entry]:
     """Replace the folders among ``(path, size)`` entries, those without a size, by their files.
 
     Once ``budget`` names have been seen, subfolders are yielded unopened, for other tasks.
     """
-    volume = open_volume(root)
+    volume = connect()
     for start, size in entries:
         if size is not None:
             yield start, size
@@ -76,7 +78,7 @@ def read(files: Iterable[tuple], root: str, max_bytes: int | None) -> Iterator[t
         header = content = error = None
         try:
             with volume.open(f"{bucket}/{key}") as file:
-                header = _read_header(file, size)
+                header = read_header(file, size)
                 size -= file.tell()
                 if max_bytes is not None and size > max_bytes:
                     error = "TOO_LARGE"
@@ -87,7 +89,20 @@ def read(files: Iterable[tuple], root: str, max_bytes: int | None) -> Iterator[t
         yield bucket, key, header, size, content, error
 
 
-def _read_header(file: BinaryIO, file_bytes: int) -> bytes | None:
+def read_spans(spans: Iterable[tuple], root: str) -> Iterator[tuple]:
+    """Append the bytes that each row names with its first four values: bucket, key, start, size."""
+    volume = open_volume(root)
+    for span in spans:
+        bucket, key, start, size = span[:4]
+        with volume.open(f"{bucket}/{key}") as file:
+            file.seek(start)
+            content = file.read(size)
+        if len(content) != size:
+            raise OSError(f"{bucket}/{key} has shrunk since it was listed")
+        yield *span, content
+
+
+def read_header(file: BinaryIO, file_bytes: int) -> bytes | None:
     """The header of a sealed file or ``None``, leaving the position at the content."""
     preamble = file.read(PREAMBLE_BYTES)
     if len(preamble) == PREAMBLE_BYTES:
@@ -107,7 +122,7 @@ def write(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBat
     """
     volume = open_volume(root)
     for batch in batches:
-        receipts = [_write_file(volume, *file) for file in rows_of([batch.select([0, 1, 2])])]
+        receipts = [write_file(volume, *file) for file in rows_of([batch.select([0, 1, 2])])]
         yield (
             batch.select(range(3, batch.num_columns))
             .append_column("file_bytes", pa.array([size for size, _ in receipts], pa.int64()))
@@ -115,7 +130,8 @@ def write(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBat
         )
 
 
-def _write_file(volume: Volume, path: str | None, header: bytes | None, content: bytes) -> tuple:
+def write_file(volume: Volume, path: str | None, header: bytes | None, content: bytes) -> tuple:
+    """Write one file, sealed if it has a header, and return its size and digest."""
     if path is None:
         return None, None
     if not {"", ".", ".."}.isdisjoint(path.split("/")):

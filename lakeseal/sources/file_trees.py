@@ -15,6 +15,7 @@ from lakeseal.functions.names import object_path
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME, OBJECT_SCHEMA
 from lakeseal.sources import file_tasks
 from lakeseal.sources.file_tasks import Scope, batches_of, rows_of
+from lakeseal.sources.volumes import Volume, open_volume
 
 MAX_OBJECT_BYTES = 512 * 1024 * 1024
 ENTRIES_PER_LISTING_TASK = 100_000
@@ -47,21 +48,37 @@ def list_files(
     """The ``bucket``, ``object_key`` and ``file_bytes`` of every file, hidden or empty or not.
 
     ``scope`` gives key prefixes by bucket; folders that cannot hold such keys are not entered.
+    The result is partitioned for reading the files.
+    """
+    connect = partial(open_volume, SharedPath(spark, root).uri())
+    top = spark.range(0, 1, 1, 1).selectExpr("'' AS path")
+    return list_folders(top, connect, scope, entries_per_task)
+
+
+def list_folders(
+    folders: DataFrame,
+    connect: Callable[[], Volume],
+    scope: Scope,
+    entries_per_task: int = ENTRIES_PER_LISTING_TASK,
+    listing_tasks: int | None = None,
+) -> DataFrame:
+    """List everything below each ``path``, on the volume that a task gets from ``connect``.
+
     Each task walks a bounded number of entries and hands back the folders it did not reach. Those
     are dealt out again, so a bucket that holds most of the tree is still listed by many tasks.
-    The result is partitioned for reading the files.
     """
-    walk = partial(file_tasks.walk, root=SharedPath(spark, root).uri(), scope=scope)
-    cores = spark.sparkContext.defaultParallelism
+    cores = folders.sparkSession.sparkContext.defaultParallelism
 
-    def list_below(folders: DataFrame, budget: int) -> DataFrame:
-        return map_rows(folders, partial(walk, budget=budget), "path string, file_bytes bigint")
+    def list_below(entries: DataFrame, budget: int) -> DataFrame:
+        walk = partial(file_tasks.walk, connect=connect, scope=scope, budget=budget)
+        return map_rows(entries, walk, "path string, file_bytes bigint")
 
-    top = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "bigint(NULL) AS file_bytes")
+    top = folders.selectExpr("path", "bigint(NULL) AS file_bytes")
     frontier = list_below(top, min(_ENTRIES_BEFORE_FAN_OUT, entries_per_task))
     passes, unopened, files, size = [], 1, 0, 0
     while unopened:
-        dealt = frontier.repartition(max(cores, unopened // FOLDERS_PER_LISTING_TASK), "path")
+        tasks = listing_tasks or max(cores, unopened // FOLDERS_PER_LISTING_TASK)
+        dealt = frontier.repartition(tasks, "path")
         found = materialize(list_below(dealt, entries_per_task), "listing")
         unopened, more_files, more_bytes = found.selectExpr(
             "count_if(file_bytes IS NULL)", "count(file_bytes)", "coalesce(sum(file_bytes), 0)"
@@ -70,7 +87,6 @@ def list_files(
         passes.append(found)
         frontier = found.where("file_bytes IS NULL")
 
-    tasks = max(cores, files // FILES_PER_READ_TASK, size // BYTES_PER_READ_TASK)
     return (
         reduce(DataFrame.union, passes)
         .where("file_bytes IS NOT NULL AND contains(path, '/')")
@@ -79,10 +95,16 @@ def list_files(
             "substr(path, instr(path, '/') + 1) AS object_key",
             "file_bytes",
         )
-        .repartition(tasks, *OBJECT_NAME)
+        .repartition(read_task_count(folders.sparkSession, files, size), *OBJECT_NAME)
     )
 
 
+def read_task_count(spark: SparkSession, files: int, size: int) -> int:
+    """How many tasks should read this many files of ``size`` bytes in all."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, files // FILES_PER_READ_TASK, size // BYTES_PER_READ_TASK)
+
+
 def read_file_metadata(listing: DataFrame, root: str) -> DataFrame:
     """The listed files as an object table with null content. Only their headers are read."""
     return _read(listing, root, None)
@@ -96,6 +118,14 @@ def read_files(listing: DataFrame, root: str, max_bytes: int = MAX_OBJECT_BYTES)
     return _read(listing, root, max_bytes)
 
 
+def read_file_spans(spans: DataFrame, root: str) -> DataFrame:
+    """Add ``content``: the ``span_bytes`` bytes from ``span_start`` on, of each row's file."""
+    leading = [*OBJECT_NAME, "span_start", "span_bytes"]
+    ordered = spans.select(*leading, *spans.drop(*leading).columns)
+    read = partial(file_tasks.read_spans, root=SharedPath(spans.sparkSession, root).uri())
+    return map_rows(ordered, read, f"{ordered.schema.toDDL()}, content binary")
+
+
 def _read(listing: DataFrame, root: str, max_bytes: int | None) -> DataFrame:
     root = SharedPath(listing.sparkSession, root).uri()
     files = map_rows(

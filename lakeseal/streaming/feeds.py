@@ -11,6 +11,7 @@ from lakeseal.filesystem import scratch_folder
 from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.tables import Tables
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
@@ -39,7 +40,9 @@ class StreamJob:
         return self.writer.option("checkpointLocation", f"{self.output}/progress")
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
