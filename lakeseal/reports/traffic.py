@@ -58,9 +58,11 @@ def hot_folders(versions: DataFrame) -> DataFrame:
     )
     merged = f"approx_top_k_combine(sketch, {TRACKED_FOLDERS})"
     return (
-        sketches.selectExpr(
-            f"approx_top_k_estimate({merged}, {TRACKED_FOLDERS}) AS top",
-            "sum(total_rows) AS total_rows",
+        # Unlike a global aggregate, a constant group is not evaluated when there are no sketches.
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {TRACKED_FOLDERS})").alias("top"),
+            F.sum("total_rows").alias("total_rows"),
         )
         .selectExpr("inline(top)", "total_rows")
         .where(F.col("count") >= HOT_SHARE * F.col("total_rows"))

@@ -38,7 +38,10 @@ class UpsertTable:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._schema = rows.schema
         runs = self._published()
-        if batch_id not in runs:
+        if batch_id in runs:
+            # A stateful stream saves its state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             first = batch_id - _batches_in_run(batch_id) + 1
             if first < batch_id:
                 rows = self._resolve(self._scan(_covering(runs, first, batch_id - 1)).union(rows))

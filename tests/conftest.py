@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with daylight saving time exposes anything that takes UTC times for local ones.
         .config("spark.sql.session.timeZone", "America/New_York")
+        # Lets a test point the shared folder at one that it can inspect.
+        .config("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
