@@ -1,4 +1,4 @@
-"""The command line: ``lakeseal <job> --option ...`` and ``lakeseal query <name> --data-dir ...``."""
+"""The command line: ``lakeseal <job> [options]`` and ``lakeseal query <name> [options]``."""
 
 import argparse
 import inspect
@@ -85,6 +85,6 @@ def _add_command(commands, name: str, function: Callable) -> None:
             help=None if required else "default: %(default)r",
         )
     if signature.return_annotation is not Run:
-        parser.add_argument("--save-to", help="write the result as a run here, instead of showing it")
+        parser.add_argument("--save-to", help="write the result here instead of showing it")
     if signature.return_annotation is StreamJob:
         parser.add_argument("--every", help="keep following the feed, for example '1 minute'")

@@ -37,11 +37,16 @@ class Lookup:
         size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
         return cls(table, size < _broadcast_limit(table))
 
+    @classmethod
+    def computed(cls, table: DataFrame, purpose: str) -> "Lookup":
+        """Write a table that grows with the store to the shared folder, and measure it there."""
+        return cls.measured(materialize(table, purpose))
+
     @classmethod
     def pinned(cls, table: DataFrame) -> "Lookup":
-        """Read a configuration table once, so that every step of a job sees the same contents.
+        """Read a table that should be small into memory, so that every step sees the same rows.
 
-        A table that turns out to be large stays distributed, and is measured instead.
+        One that turns out to be large stays distributed, and is measured instead.
         """
         rows = table.limit(MAX_PINNED_ROWS + 1).toArrow()
         if rows.num_rows > MAX_PINNED_ROWS or rows.nbytes >= _broadcast_limit(table):

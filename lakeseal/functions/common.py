@@ -1,5 +1,6 @@
 """Small expressions that most jobs and reports share."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -8,13 +9,6 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-def first_that_applies(otherwise: str | None = None, **conditions: str) -> Column:
-    """The name of the first SQL condition that holds, or ``otherwise`` if none does."""
-    branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
-    fallback = "NULL" if otherwise is None else f"'{otherwise}'"
-    return F.expr(f"CASE {branches} ELSE {fallback} END")
-
-
 def count_where(condition: str) -> Column:
     """The number of a group's rows for which a SQL condition holds."""
     return F.expr(f"count_if({condition})")
@@ -35,6 +29,11 @@ def byte_count(value: ColumnOrName) -> Column:
     return F.octet_length(value).cast("bigint")
 
 
+def using(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """Apply ``body`` to a value that is computed just once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def json_members(text: ColumnOrName) -> Column:
     """The members of a JSON object as a map, or null for any other text.
 

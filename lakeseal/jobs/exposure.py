@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import first_that_applies
 from lakeseal.functions.descriptors import (
     canonical_descriptor,
     descriptor_text,
@@ -12,9 +11,10 @@ from lakeseal.functions.descriptors import (
     target_label,
 )
 from lakeseal.functions.key_material import arn_key
+from lakeseal.functions.status import first_that_applies, if_ok
 from lakeseal.jobs.results import write_copies
 from lakeseal.operators.copies import rotation_outcomes
-from lakeseal.operators.envelope import if_ok, reencrypt_payloads
+from lakeseal.operators.envelope import reencrypt_payloads
 from lakeseal.operators.keys import with_descriptor, with_own_label, with_secret
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring, secret_of

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import digest, first_that_applies
+from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import target_label
 from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, destination_key, source_key
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.copies import copies_by_source
 from lakeseal.operators.envelope import open_objects
 from lakeseal.operators.keys import with_descriptor
@@ -33,7 +34,7 @@ def verify_copies(objects: DataFrame, manifest: Manifest, ring: Keyring) -> Data
         digest("plaintext").alias("copy_sha256"),
         attributes.alias("copy_attributes"),
     )
-    ruled = with_winning_rule(_likely_sources(objects, ROTATED_PREFIX), manifest, True)
+    ruled = with_winning_rule(_likely_sources(objects), manifest, keep_unselected=True)
     sources = open_objects(ruled, ring).select(
         *OBJECT_NAME,
         target_label("rule_label", "kek_label").alias("new_label"),
@@ -110,14 +111,19 @@ def purge_plaintext(objects: DataFrame, ring: Keyring, output: str) -> Run:
     with new_run(objects.sparkSession, output) as run:
         run.write_split(actions, deletions="action = 'DELETED'", otherwise="retained")
         deleted = Lookup.measured(run.read("deletions").select(OBJECT_NAME))
-        store = objects.join(deleted.join_side, OBJECT_NAME, "left_anti")
+        if deleted.fits_broadcast:
+            store = objects.join(deleted.join_side, OBJECT_NAME, "left_anti")
+        else:
+            # Only plain objects can be deleted, so the others go around the shuffle.
+            kept = objects.where(awaits_load()).join(deleted.join_side, OBJECT_NAME, "left_anti")
+            store = kept.unionByName(objects.where(~awaits_load()))
         run.write("objects", store.select(OBJECT_COLUMNS))
     return run
 
 
-def _likely_sources(objects: DataFrame, prefix: str) -> DataFrame:
+def _likely_sources(objects: DataFrame) -> DataFrame:
     """The objects that have a copy, or all objects if finding those would shuffle payloads."""
-    copied = Lookup.measured(copies_by_source(objects, prefix).select(OBJECT_NAME))
+    copied = Lookup.measured(copies_by_source(objects, ROTATED_PREFIX).select(OBJECT_NAME))
     if not copied.fits_broadcast:
         return objects
     return objects.join(copied.join_side, OBJECT_NAME, "left_semi")

@@ -22,8 +22,9 @@ def write_listing(
         distinct_versions(chosen, "last_modified", "is_delete_marker", "size")
         .groupBy(OBJECT_NAME)
         .agg(latest("is_delete_marker", "size").alias("latest"), F.count("*").alias("versions"))
-        .where("NOT latest.is_delete_marker")
-        .select(*OBJECT_NAME, "latest.version_id", "latest.last_modified", "latest.size", "versions")
+        .select("*", "latest.*")
+        .where("NOT is_delete_marker")
+        .select(*OBJECT_NAME, "version_id", "last_modified", "size", "versions")
         .withColumn("bucket_folder", _folder_name(F.col("bucket")))
     )
     with new_run(versions.sparkSession, output) as run:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.descriptors import descriptor_text
+from lakeseal.functions.status import if_ok
 from lakeseal.jobs.results import publish_outcomes
 from lakeseal.operators.copies import load_outcomes
-from lakeseal.operators.envelope import if_ok
 from lakeseal.plans.load import plan_load, plan_load_with_arn_keys
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring

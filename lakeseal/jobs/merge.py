@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import digest, first_that_applies
+from lakeseal.functions.common import digest
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.keys import with_descriptor
 from lakeseal.operators.versions import VERSION_ORDER, latest_versions
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
@@ -25,8 +26,8 @@ def merge_changes(objects: DataFrame, changes: DataFrame, output: str) -> Run:
         kept = objects.join(applied.join_side, OBJECT_NAME, "left_anti")
         puts = (
             changes.where("NOT is_delete_marker")
-            .dropDuplicates(["version_id"])
             .join(applied.join_side, "version_id", "left_semi")
+            .dropDuplicates(["version_id"])
         )
         run.write("objects", kept.select(OBJECT_COLUMNS).union(puts.select(OBJECT_COLUMNS)))
     return run

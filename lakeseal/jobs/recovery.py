@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lakeseal.execution import materialize, spread, with_column_once
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions import crypto
-from lakeseal.functions.common import digest, first_that_applies
+from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import canonical_descriptor
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.envelope import unwrapped_key
 from lakeseal.operators.keys import key_columns, with_own_key
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME

@@ -7,7 +7,7 @@ The run's ``copies`` table is the whole set: the store's copies with the new one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup, materialize
+from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.descriptors import LOWER_LABEL, LOWER_VERSION, metadata_entry
 from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, is_under
@@ -50,7 +50,7 @@ def _skip_up_to_date(plan: DataFrame, copies: DataFrame) -> DataFrame:
     listing = copies.selectExpr(
         *OBJECT_NAME, "copy_label", "copy_version", "last_modified AS copy_modified"
     )
-    listed = Lookup.measured(materialize(listing, "existing-copies"))
+    listed = Lookup.computed(listing, "existing-copies")
     return (
         plan.join(listed.join_side, OBJECT_NAME, "left")
         .withColumn("status", F.expr(f"if({_UP_TO_DATE}, 'SKIPPED', status)"))

@@ -7,7 +7,8 @@ from lakeseal.execution import with_column_once
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions import crypto
 from lakeseal.functions.descriptors import canonical_descriptor
-from lakeseal.operators.envelope import if_ok, if_ready, settle, unwrapped_key
+from lakeseal.functions.status import if_ok, if_ready, settled
+from lakeseal.operators.envelope import unwrapped_key
 from lakeseal.operators.keys import key_columns
 from lakeseal.plans.rotation import plan_rotation
 from lakeseal.schemas import OBJECT_NAME
@@ -25,7 +26,7 @@ def rewrap(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -
     """
     plan = plan_rotation(objects, manifest, ring)
     unwrapped = with_column_once(plan, "data_key", if_ready(unwrapped_key("old")))
-    updates = settle(unwrapped, UNWRAP_FAILED="data_key IS NULL").select(
+    updates = unwrapped.withColumn("status", settled(UNWRAP_FAILED="data_key IS NULL")).select(
         *OBJECT_NAME,
         "version_id",
         "new_label",

@@ -29,7 +29,9 @@ def rotate(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -
     return publish_outcomes(outcomes, manifest, output)
 
 
-def rotate_client_objects(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
+def rotate_client_objects(
+    objects: DataFrame, manifest: Manifest, ring: Keyring, output: str
+) -> Run:
     """Rotate what the storage vendor's encryption client wrote, into copies that it can read."""
     outcomes = client_rotation_outcomes(plan_rotation(objects, manifest, ring))
     return publish_outcomes(outcomes, manifest, output)

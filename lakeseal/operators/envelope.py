@@ -11,57 +11,42 @@ They process the ready rows, settle their status, and pass the other rows throug
 import secrets
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import with_column_once
 from lakeseal.functions import crypto
-from lakeseal.functions.common import byte_count, digest, first_that_applies
+from lakeseal.functions.common import byte_count, digest
 from lakeseal.functions.names import object_path
+from lakeseal.functions.status import if_ok, if_ready, settled
 from lakeseal.operators.keys import key_columns, with_own_key, without_secrets
 from lakeseal.sources.keyrings import Keyring
 
+SEED_BYTES = 32
+
 
 def unwrapped_key(role: str) -> Column:
     """An object's data key, or null if the key in ``role`` does not unwrap it."""
     return crypto.unwrap("wrapped_key", *key_columns(role))
 
 
-def if_ready(value: Column) -> Column:
-    """``value`` on the rows that a plan lets through. It is not computed for the others."""
-    return F.when(F.expr("status = 'READY'"), value)
-
-
-def if_ok(value: Column | str) -> Column:
-    """``value`` on the rows that succeeded and null on the others. A name keeps its name."""
-    if isinstance(value, str):
-        return F.expr(f"if(status = 'OK', {value}, NULL) AS {value}")
-    return F.when(F.expr("status = 'OK'"), value)
-
-
-def settle(plan: DataFrame, **failures: str) -> DataFrame:
-    """Turn ``READY`` into the first failure whose SQL condition holds, or into ``OK``."""
-    outcome = first_that_applies(otherwise="OK", **failures)
-    return plan.withColumn("status", F.coalesce(if_ready(outcome), "status"))
-
-
 def with_read_errors(plan: DataFrame) -> DataFrame:
     """Let a reader's ``read_error`` be the status, since nothing else is known of such objects."""
     return plan.withColumn("status", F.coalesce("read_error", "status")).drop("read_error")
 
 
-def with_fresh_data_key(objects: DataFrame) -> DataFrame:
-    """Add ``data_key``: 32 unpredictable bytes that no other object or call gets.
+def fresh_data_key(spark: SparkSession) -> Column:
+    """For each object, 32 unpredictable bytes that no other object or call gets.
 
     Spark's random functions are seeded and unfit for keys. So each call draws a one-time seed
     from the operating system, and a key is the truncated SHA-512 of that seed, a row counter and
     the object's name. The name keeps keys apart even if a retried task sees its rows in another
     order. The seed reaches the tasks as a row, not a literal, and is never stored.
     """
-    seed = objects.sparkSession.createDataFrame(pa.table({"seed": [secrets.token_bytes(48)]}))
+    seed = spark.createDataFrame(pa.table({"seed": [secrets.token_bytes(SEED_BYTES)]}))
     position = F.concat_ws(":", F.monotonically_increasing_id(), object_path())
     drawn = F.unhex(F.sha2(F.concat(seed.scalar(), position.cast("binary")), 512))
-    return objects.withColumn("data_key", F.substring(drawn, 1, crypto.DATA_KEY_BYTES))
+    return F.substring(drawn, 1, crypto.DATA_KEY_BYTES)
 
 
 def open_objects(objects: DataFrame, ring: Keyring) -> DataFrame:
@@ -73,17 +58,14 @@ def open_objects(objects: DataFrame, ring: Keyring) -> DataFrame:
 def decrypt_payloads(plan: DataFrame, role: str) -> DataFrame:
     """Add ``plaintext`` where the payload authenticates under the key in ``role``."""
     plaintext = if_ready(crypto.decrypt("content", unwrapped_key(role)))
-    return settle(
-        with_column_once(plan, "plaintext", plaintext),
-        READ_FAILED="content IS NULL",
-        DECRYPT_FAILED="plaintext IS NULL",
-    )
+    status = settled(READ_FAILED="content IS NULL", DECRYPT_FAILED="plaintext IS NULL")
+    return with_column_once(plan, "plaintext", plaintext).withColumn("status", status)
 
 
 def encrypt_payloads(plan: DataFrame) -> DataFrame:
     """Seal each object's content, whatever it holds, under the ``new`` key."""
     readable = plan.withColumn("plaintext", if_ready(F.col("content")))
-    return _seal(settle(readable, READ_FAILED="content IS NULL"))
+    return _seal(readable.withColumn("status", settled(READ_FAILED="content IS NULL")))
 
 
 def reencrypt_payloads(plan: DataFrame) -> DataFrame:
@@ -93,10 +75,10 @@ def reencrypt_payloads(plan: DataFrame) -> DataFrame:
 
 def _seal(rows: DataFrame) -> DataFrame:
     """Replace the payload columns, which become null where there is no ``plaintext``."""
-    sealed = with_fresh_data_key(rows).withColumns(
+    sealed = rows.withColumn("data_key", if_ok(fresh_data_key(rows.sparkSession))).withColumns(
         {
             "content": crypto.encrypt("plaintext", "data_key"),
-            "wrapped_key": if_ok(crypto.wrap("data_key", *key_columns("new"))),
+            "wrapped_key": crypto.wrap("data_key", *key_columns("new")),
             "cipher": if_ok(F.lit(crypto.CIPHER_NAME)),
             "content_length": byte_count("plaintext"),
             "size": byte_count("plaintext") + crypto.OVERHEAD_BYTES,

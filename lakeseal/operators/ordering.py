@@ -28,7 +28,7 @@ def with_total_before(rows: DataFrame, group: str, order: str, amount: str, name
     )
     return (
         ranged.withColumn(name, F.sum(amount).over(earlier_rows))
-        .join(Lookup.pinned(starts).join_side, [group, "range_no"])
+        .join(Lookup.computed(starts, "range-starts").join_side, [group, "range_no"])
         .withColumn(name, F.expr(f"coalesce(range_start, 0) + coalesce({name}, 0)"))
         .drop("range_no", "range_start")
     )

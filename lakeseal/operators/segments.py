@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import with_column_once
 from lakeseal.functions import crypto
+from lakeseal.functions.common import using
 from lakeseal.functions.descriptors import canonical_descriptor
-from lakeseal.operators.envelope import unwrapped_key, with_fresh_data_key
+from lakeseal.operators.envelope import fresh_data_key, unwrapped_key
 from lakeseal.operators.keys import key_columns, with_descriptor, with_secret
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
@@ -26,22 +27,27 @@ class DamagedSegments(Exception):
 
 
 def segment_count(size: str = "object_bytes") -> Column:
-    """How many segments a SQL expression for a byte count takes. Nothing still takes one."""
-    return F.expr(f"greatest(1, ({size} + segment_bytes - 1) div segment_bytes)")
+    """The number of segments for a byte count, given in SQL. Empty content has one."""
+    return F.expr(f"greatest({size} - 1, 0) div segment_bytes + 1")
 
 
 def with_wrapped_data_key(plan: DataFrame) -> DataFrame:
     """Give each object a ``data_key``, wrapped under the ``new`` key, and its descriptor."""
-    keyed = with_fresh_data_key(plan.drop("wrapped_key"))
+    keyed = plan.withColumn("data_key", fresh_data_key(plan.sparkSession))
     wrapped = with_column_once(keyed, "wrapped_key", crypto.wrap("data_key", *key_columns("new")))
     return wrapped.withColumn("key_descriptor", canonical_descriptor("new_label", "new_version"))
 
 
 def seal_segments(spans: DataFrame) -> DataFrame:
     """Cut the plain ``content`` of each row into segments from number ``first_segment`` on."""
-    numbers = F.sequence(F.lit(0), segment_count("octet_length(content)").cast("int") - 1)
+    numbers = F.sequence(F.lit(0), segment_count("octet_length(content)") - 1)
     size = F.col("segment_bytes")
-    pieces = F.transform(numbers, lambda number: F.substring("content", number * size + 1, size))
+
+    def cut(content: Column) -> Column:
+        return F.transform(numbers, lambda number: F.substring(content, number * size + 1, size))
+
+    # Naming the column inside the loop would copy the whole payload out of its row per segment.
+    pieces = using("content", cut)
     return (
         spans.select("*", F.posexplode(pieces).alias("piece_no", "piece"))
         .withColumn("segment_no", F.expr("bigint(first_segment) + piece_no"))
@@ -85,7 +91,7 @@ def read_range(
     _require_whole(opened, ranged)
     offset = F.greatest("plain_offset", F.lit(start))
     length = F.least(F.col("end") - offset, "segment_bytes")
-    piece = F.substring("plaintext", (offset - F.col("plain_offset") + 1).cast("int"), length.cast("int"))
+    piece = F.substring("plaintext", offset - F.col("plain_offset") + 1, length)
     return opened.where(length >= 0).select(
         *OBJECT_NAME, offset.alias("plain_offset"), piece.alias("plaintext")
     )

@@ -5,9 +5,10 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.functions.common import count_where, first_that_applies, total
+from lakeseal.functions.common import count_where, total
 from lakeseal.functions.key_material import arn_key
 from lakeseal.functions.names import LOADED_PREFIX, is_under
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.copies import copies_by_source
 from lakeseal.operators.counts import totals_by_rule
 from lakeseal.operators.keys import with_key_usable, with_secret

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.functions.common import first_that_applies, timestamp_literal
+from lakeseal.functions.common import timestamp_literal
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.keys import with_descriptor, with_key_usable
 from lakeseal.operators.versions import latest
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME

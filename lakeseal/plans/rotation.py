@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.functions.common import first_that_applies
 from lakeseal.functions.descriptors import target_label
 from lakeseal.functions.names import ROTATED_PREFIX, destination_key
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.copies import copies_by_source
 from lakeseal.operators.keys import with_descriptor, with_secret
 from lakeseal.operators.selection import with_winning_rule

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeseal.execution import Lookup
-from lakeseal.functions.common import first_that_applies
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.selection import is_prior_output, with_winning_rule
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.manifests import Manifest

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeseal.functions.common import digest, first_that_applies
+from lakeseal.functions.common import digest
 from lakeseal.functions.key_material import arn_key
-from lakeseal.operators.envelope import if_ok
+from lakeseal.functions.status import first_that_applies, if_ok
 from lakeseal.plans.load import warn_of_derivable_keys
 from lakeseal.schemas import KEY_NAME
 from lakeseal.sources.keyrings import Keyring

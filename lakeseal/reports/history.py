@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
-from lakeseal.functions.common import count_where, first_that_applies, total
+from lakeseal.execution import Lookup, materialize
+from lakeseal.functions.common import count_where, total
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.keys import with_descriptor, with_key_usable
 from lakeseal.operators.versions import distinct_versions, latest, latest_versions
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
@@ -41,9 +42,10 @@ def keys_of_older_versions(versions: DataFrame, ring: Keyring) -> DataFrame:
     The latest versions are taken out by version id, not by object, so that an object with very
     many versions never meets in one task before it is aggregated.
     """
-    current = latest_versions(versions)
+    current = materialize(latest_versions(versions), "latest-versions")
     puts = versions.where("NOT is_delete_marker AND key_descriptor IS NOT NULL")
     older = puts.join(current, "version_id", "left_anti")
+    deleted = current.where("is_delete_marker")
     per_object = (
         with_descriptor(distinct_versions(older, "last_modified", "size", "key_descriptor"))
         .where("kek_label IS NOT NULL")
@@ -55,7 +57,7 @@ def keys_of_older_versions(versions: DataFrame, ring: Keyring) -> DataFrame:
         )
     )
     per_key = (
-        per_object.join(current, OBJECT_NAME)
+        per_object.join(deleted, OBJECT_NAME, "left")
         .groupBy("bucket", *KEY_NAME)
         .agg(
             total("versions").alias("versions"),

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeseal.functions.common import first_that_applies, total
+from lakeseal.functions.common import total
 from lakeseal.functions.descriptors import descriptor_text, family
 from lakeseal.functions.names import folder
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.folders import with_enclosing_folders
 from lakeseal.operators.keys import with_descriptor, with_own_key, with_own_label
 from lakeseal.schemas import OBJECT_NAME

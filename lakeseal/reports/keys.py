@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
-from lakeseal.functions.common import digest, first_that_applies, total
+from lakeseal.functions.common import digest, total
 from lakeseal.functions.descriptors import descriptor_text
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.envelope import decrypt_payloads
 from lakeseal.operators.keys import with_descriptor
 from lakeseal.operators.selection import with_winning_rule
@@ -47,7 +48,9 @@ def usage_by_key(objects: DataFrame, secrets: DataFrame) -> DataFrame:
     )
 
 
-def missing_keys(objects: DataFrame, rotation: Manifest, load: Manifest, ring: Keyring) -> DataFrame:
+def missing_keys(
+    objects: DataFrame, rotation: Manifest, load: Manifest, ring: Keyring
+) -> DataFrame:
     """The keys that the manifests need as ``OLD``, ``NEW`` or ``LOAD`` key and the ring lacks."""
     rule = ["bucket", "rule_id", "rule_label", "rule_version"]
     volume = [F.count("*").alias("objects"), total("size").alias("bytes")]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import with_column_once
 from lakeseal.functions import crypto
-from lakeseal.functions.common import byte_count, digest, first_that_applies
+from lakeseal.functions.common import byte_count, digest, using
 from lakeseal.functions.key_material import arn_key
 from lakeseal.functions.names import LOADED_PREFIX, is_under
-from lakeseal.operators.envelope import if_ok, unwrapped_key
+from lakeseal.functions.status import first_that_applies, if_ok
+from lakeseal.operators.envelope import unwrapped_key
 from lakeseal.operators.keys import with_own_key
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
@@ -34,7 +35,7 @@ def peel_layers(objects: DataFrame, ring: Keyring) -> DataFrame:
     )
     start = F.expr("struct(content AS bytes, layers AS remaining)")
     peeled = with_column_once(
-        links.withColumn("secrets", secrets.scalar()),
+        links.withColumn("secrets", F.when(F.expr("layers > 1"), secrets.scalar())),
         "peeled",
         F.aggregate(F.reverse("holders"), start, _remove_layer, _describe),
     ).withColumn("peeled", F.coalesce("single_layer", "peeled"))
@@ -94,8 +95,7 @@ def _remove_layer(state: Column, holder: Column) -> Column:
         advanced = F.struct(inner.alias("bytes"), (state.remaining - 1).alias("remaining"))
         return F.when(inner.isNull(), state).otherwise(advanced)
 
-    # Going through a one-element array binds the decrypted bytes, so they are computed once.
-    return F.transform(F.array(F.when(is_next, crypto.decrypt(state.bytes, data_key))), advance)[0]
+    return using(F.when(is_next, crypto.decrypt(state.bytes, data_key)), advance)
 
 
 def _describe(state: Column) -> Column:

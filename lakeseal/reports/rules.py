@@ -83,7 +83,8 @@ def _left_out(objects: DataFrame, manifest: Manifest, gap: str) -> DataFrame:
 def lost_metadata(objects: DataFrame, manifest: Manifest) -> DataFrame:
     """The user metadata entries and content types that the rotated copies would not have."""
     rotated = with_descriptor(selected_objects(objects, manifest)).where("kek_label IS NOT NULL")
-    entries = "transform(map_entries(user_metadata), e -> ('user_metadata' AS kind, e.key, e.value))"
+    entry = "('user_metadata' AS kind, entry.key, entry.value)"
+    entries = f"transform(map_entries(user_metadata), entry -> {entry})"
     media_type = "('content_type' AS kind, content_type AS key, content_type AS value)"
     kept = f"if(kind = 'user_metadata', '{DESCRIPTOR_ENTRY}', '{COPY_CONTENT_TYPE}')"
     return (

@@ -1,4 +1,4 @@
-"""Key material that ties things together: buckets with common secrets, objects with one data key."""
+"""Shared key material: buckets with common secrets, and objects with one data key."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +77,15 @@ def reused_data_keys(objects: DataFrame, ring: Keyring) -> DataFrame:
         )
         .where("ciphertexts > 1")
     )
-    members = prints.join(Lookup.measured(materialize(groups, "reused-keys")).join_side, "key_print")
-    ivs = members.groupBy("key_print", "iv").agg(
-        F.expr("min(content_print) != max(content_print)").alias("iv_reused")
+    members = prints.join(Lookup.computed(groups, "reused-keys").join_side, "key_print")
+    reused_ivs = (
+        members.groupBy("key_print", "iv")
+        .agg(F.expr("min(content_print) != max(content_print)").alias("iv_reused"))
+        .where("iv_reused")
     )
-    return members.join(ivs, ["key_print", "iv"]).select(
-        *OBJECT_NAME, "group_id", "group_objects", "ciphertexts", "iv_reused"
+    reused_ivs = Lookup.computed(reused_ivs, "reused-ivs")
+    return members.join(reused_ivs.join_side, ["key_print", "iv"], "left").selectExpr(
+        *OBJECT_NAME, "group_id", "group_objects", "ciphertexts", "iv_reused IS TRUE AS iv_reused"
     )
 
 

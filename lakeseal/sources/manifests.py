@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
-from lakeseal.functions.common import first_that_applies, json_members
+from lakeseal.functions.common import json_members
 from lakeseal.functions.names import ROTATED_PREFIX, is_under
+from lakeseal.functions.status import first_that_applies
 from lakeseal.schemas import MANIFEST_SCHEMA
 
 log = logging.getLogger(__name__)

@@ -7,13 +7,15 @@ stopped stays invisible, a rerun doubles nothing, and no earlier output is overw
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeseal.filesystem import SharedPath
-from lakeseal.functions.common import first_that_applies
+from lakeseal.functions.status import first_that_applies
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -58,6 +60,16 @@ class Run:
         self._schemas.setdefault(table, rows.schema)
         return self.read(table)
 
+    def write_all(self, **tables: DataFrame) -> None:
+        """Write independent tables at the same time, so that small ones leave no cores idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
+                for table, rows in tables.items()
+            ]
+        for write in writes:
+            write.result()
+
     def write_split(self, rows: DataFrame, otherwise: str, **conditions: str) -> DataFrame:
         """Write each row to the first table whose SQL condition it meets, in a single pass.
 

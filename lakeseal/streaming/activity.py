@@ -59,10 +59,10 @@ def track_rotation_runs(versions: DataFrame, output: str, gap_minutes: int = 30)
     gap = f"INTERVAL {gap_minutes:d} MINUTES"
     slot = F.expr(f"(last_modified - timestamp_ntz '0001-01-01 00:00:00') div {gap}")
     slots = (
-        versions.where(is_under(ROTATED_PREFIX) & ~F.col("is_delete_marker"))
-        .select("version_id", "bucket", "last_modified", "size", "key_descriptor")
+        with_descriptor(versions.where(is_under(ROTATED_PREFIX) & ~F.col("is_delete_marker")))
+        .select("version_id", "bucket", "last_modified", "size", *KEY_NAME)
         .dropDuplicates(["version_id"])
-        .groupBy("bucket", slot.alias("slot"), "key_descriptor")
+        .groupBy("bucket", slot.alias("slot"), *KEY_NAME)
         .agg(
             F.min("last_modified").alias("first_put"),
             F.max("last_modified").alias("last_put"),
@@ -84,8 +84,7 @@ def _join_slots(slots: DataFrame, gap: str) -> DataFrame:
     in_order = Window.partitionBy("bucket").orderBy("first_put")
     last_before = F.max("last_put").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        with_descriptor(slots)
-        .withColumn("after_pause", F.col("first_put") - last_before > F.expr(gap))
+        slots.withColumn("after_pause", F.col("first_put") - last_before > F.expr(gap))
         .withColumn("run_no", F.count_if("after_pause").over(in_order))
         .groupBy("bucket", "run_no")
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import first_that_applies
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.envelope import open_objects
 from lakeseal.operators.selection import with_winning_rule
 from lakeseal.plans.load import awaits_load
@@ -47,7 +47,7 @@ def alert_on_bad_writes(
 
 
 def stream_bad_write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed, with an alert for each put that is unreadable or left in the clear."""
+    """Stream the change feed, and flag each put that is unreadable or left in the clear."""
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "alert-stream")
     job = alert_on_bad_writes(replay_changes(tables), tables.load_manifest, tables.ring, output)

@@ -30,7 +30,9 @@ def rotate_changes(changes: DataFrame, manifest: Manifest, ring: Keyring, output
     return _keep_copies(plan, rotation_outcomes, output)
 
 
-def encrypt_changes(changes: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> StreamJob:
+def encrypt_changes(
+    changes: DataFrame, manifest: Manifest, ring: Keyring, output: str
+) -> StreamJob:
     """Encrypt arriving plain objects. The result has one outcome per loadable, live object."""
     plan = plan_encryption(filter_exclude(changes, LOADED_PREFIX), manifest, ring)
     plan = _withdrawn(plan, "is_delete_marker OR wrapped_key IS NOT NULL")

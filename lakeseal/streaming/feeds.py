@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,7 @@ from lakeseal.sources.tables import Tables
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+_MIN_ROWS_PER_CORE = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,17 @@ def replay(
 ) -> DataFrame:
     """An archived feed as a stream of about ``batches`` batches, to backfill a job's output.
 
-    An archive of enough files is streamed where it lies. One of fewer is cut into files first.
+    An archive of enough files is streamed where it lies. One of fewer is first cut into files, at
+    least one per batch and, if it is large, about one per batch and core.
     """
     archive = spark.read.schema(schema).parquet(path)
     if len(archive.inputFiles()) < batches:
+        batch_rows = max(1, ceil(archive.count() / batches))
+        core_rows = max(_MIN_ROWS_PER_CORE, batch_rows // spark.sparkContext.defaultParallelism)
         path = f"{scratch_folder(spark, 'replay')}/feed"
-        archive.write.option("maxRecordsPerFile", archive.count() // batches + 1).parquet(path)
+        archive.write.option("maxRecordsPerFile", min(batch_rows, core_rows)).parquet(path)
         archive = spark.read.schema(schema).parquet(path)
-    return read_feed(spark, path, schema, max(1, -(-len(archive.inputFiles()) // batches)))
+    return read_feed(spark, path, schema, ceil(len(archive.inputFiles()) / batches))
 
 
 def replay_changes(tables: Tables) -> DataFrame:

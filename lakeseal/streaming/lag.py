@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import first_that_applies
 from lakeseal.functions.names import LOADED_PREFIX, is_under, source_key
+from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.selection import filter_exclude, selected_objects
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.manifests import Manifest

@@ -1,7 +1,6 @@
 """A running count of the live objects under each key."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
@@ -42,7 +41,7 @@ def track_key_usage(versions: DataFrame, output: str) -> StreamJob:
 
 
 def _moves(batch: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The objects for which a batch brings a ``current`` version that is later than ``previous``."""
+    """The objects that a batch takes from a ``previous`` version to a later, ``current`` one."""
     arrived = batch.groupBy(OBJECT_NAME).agg(
         latest("is_delete_marker", "key_descriptor", "size").alias("current")
     )

@@ -25,7 +25,9 @@ def cipher(mode, encrypting, key, data, iv=None, associated=b""):
             data, tag = data[:-16], data[-16:]
             _openssl.EVP_CIPHER_CTX_ctrl(context, _SET_TAG, 16, tag)
         if associated:
-            _openssl.EVP_CipherUpdate(context, None, ctypes.byref(size), associated, len(associated))
+            _openssl.EVP_CipherUpdate(
+                context, None, ctypes.byref(size), associated, len(associated)
+            )
         buffer = ctypes.create_string_buffer(len(data) + 32)
         _openssl.EVP_CipherUpdate(context, buffer, ctypes.byref(size), data, len(data))
         result = buffer.raw[: size.value]

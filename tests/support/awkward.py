@@ -97,9 +97,9 @@ def secrets_documents():
     }
     ring = json.loads(secrets_body(respelt | faults)) | {"unused": {}, "void": None}
     bodies = [secrets_body(first), secrets_body(second), "[1]", secrets_body(second)]
-    hours = [2, 10, 40, 30, 60]
+    dates = [NOON + timedelta(hours=hours) for hours in (2, 10, 40, 30, 60)]
     return [
-        {"revision": 3 * number, "published_at": NOON + timedelta(hours=hours[number]), "body": body}
+        {"revision": 3 * number, "published_at": dates[number], "body": body}
         for number, body in reversed(list(enumerate([*bodies, json.dumps(ring)])))
     ]
 
@@ -141,7 +141,8 @@ class Generator(random.Random):
             row = self.ring_object(name, plaintext, under)
             return row | {"user_metadata": row["user_metadata"] | entries}
         arn = self.choice([ARN] * 12 + [None, "arn:example/short", ARN.replace("4", "5")])
-        return sealed(name, plaintext, under, arn_key(ARN), user_metadata=entries, sse_kms_key_id=arn)
+        row = sealed(name, plaintext, under, arn_key(ARN), sse_kms_key_id=arn)
+        return row | {"user_metadata": entries}
 
     def weathered(self, row, bucket, plaintext):
         md5 = b64(hashlib.md5(plaintext).digest())
@@ -177,7 +178,8 @@ class Generator(random.Random):
         else:
             rows = [plain(name, plaintext)]
             for _ in range(self.choice([0, 1, 1, 2, 4, 9])):
-                rows.append(self.loader_object(LOADED + rows[-1]["object_key"], rows[-1]["content"]))
+                inner = rows[-1]
+                rows.append(self.loader_object(LOADED + inner["object_key"], inner["content"]))
         return [self.weathered(row, bucket, plaintext) for row in rows if self.random() < 0.93]
 
     def feed(self, store, size):

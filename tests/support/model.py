@@ -159,7 +159,8 @@ class Model:
 
         def lines(table, is_load):
             numbered = sorted((row["line_no"], row["line"]) for row in rows(table))
-            return {n: parse_rule(n, line, is_load) for n, line in numbered if line.strip(" \t\r\n")}
+            filled = [(number, line) for number, line in numbered if line.strip(" \t\r\n")]
+            return {number: parse_rule(number, line, is_load) for number, line in filled}
 
         self.documents = {r["revision"]: usable_keys(r["body"]) for r in rows("secrets_documents")}
         self.ring = self.documents.get(max(self.documents, default=None), {})

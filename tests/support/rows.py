@@ -99,7 +99,9 @@ def write_table(path, table, rows):
     pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), path)
 
 
-def write_folder(folder, objects=(), changes=(), versions=(), rotation=None, load=None, secrets=None):
+def write_folder(
+    folder, objects=(), changes=(), versions=(), rotation=None, load=None, secrets=None
+):
     """Write a data folder. By default one rule of each kind covers the bucket ``lake``."""
 
     def numbered(lines, default):

@@ -1,5 +1,6 @@
 """The approximate queries keep to their error bounds, measured against exact answers."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -65,7 +66,7 @@ def test_listing_ranges(store):
 
 def test_hot_folders(store):
     names = tuples(store[1].select("bucket", "object_key"))
-    exact = Counter((b, "".join(f"{part}/" for part in key.split("/")[:-1][:2])) for b, key in names)
+    exact = Counter((bucket, re.match("([^/]*/){0,2}", key).group()) for bucket, key in names)
     rows = tuples(hot_folders(store[1]))
     reported = {row[:2] for row in rows}
     assert len(reported) == len(rows)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,7 +8,7 @@ from lakeseal.jobs.files import export_tree, import_tree, load_tree, rotate_tree
 from lakeseal.sources.file_tasks import MAGIC, write_file
 from lakeseal.sources.file_trees import list_files, read_file_metadata, read_files
 from lakeseal.sources.volumes import MountedVolume, UriVolume
-from tests.support.rows import ARN, NOON, by_key, plain, plaintext_of, sealed, tuples
+from tests.support.rows import ARN, NOON, by_key, plaintext_of, sealed, tuples
 
 SAFE_KEYS = ["_SUCCESS", ".dot", "_h/y", "x._COPYING_", "d=1/z", "sp ace+%.txt", "größe/表", "a:*"]
 UNSAFE_KEYS = ["../x", "/abs", "dir/", "a//b", "a/./b", "new\nline", "x" * 256, "", "_h"]
@@ -40,8 +41,9 @@ def test_a_sealed_object_comes_back_from_its_file_with_every_column(make_tables,
 
 
 def test_an_export_holds_exactly_the_safe_files_also_after_a_rerun(make_tables, tmp_path, output):
-    tables = make_tables(*(sealed(key, key[1:].encode()) for key in [*SAFE_KEYS, *UNSAFE_KEYS, "e"]))
-    expected = {f"root/lake/{key}": key[1:].encode() for key in [*SAFE_KEYS, "e"]}
+    contents = {key: key.encode() for key in SAFE_KEYS} | {"empty": b""}
+    tables = make_tables(*map(sealed, contents, contents.values()), *map(sealed, UNSAFE_KEYS))
+    expected = {f"root/lake/{key}": content for key, content in contents.items()}
     outside = tmp_path / "outside"
     make_files(outside, {"root/lake/.dot": b"from an earlier run, and longer"})
     for _ in range(2):
@@ -63,8 +65,10 @@ def test_files_go_through_a_load_and_a_rotation_unchanged(spark, make_tables, tm
     assert files_below(tmp_path / "plain") == contents
     assert files_below(tmp_path / "loaded") == before
     copies = by_key(read_files(list_files(spark, rotated), rotated))
-    opened = {k.replace("re-encrypted/encrypted", "lake"): plaintext_of(c) for k, c in copies.items()}
-    assert opened == contents
+    assert contents == {
+        key.replace("re-encrypted/encrypted", "lake"): plaintext_of(copy)
+        for key, copy in copies.items()
+    }
     assert {copy["sse_kms_key_id"] for copy in copies.values()} == {ARN}
 
 
@@ -97,15 +101,32 @@ def test_files_that_are_gone_or_too_large_are_reported(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", [MountedVolume, UriVolume])
-def test_a_failed_write_leaves_the_old_file_and_no_stray(kind, tmp_path):
-    volume = kind(str(tmp_path))
-    write_file(volume, "a/b.gz", None, b"old")
+def test_a_failed_write_keeps_the_old_file_and_a_rerun_leaves_no_stray(kind, tmp_path):
+    write_file(kind(str(tmp_path)), "a/b.gz", None, b"old")
     with pytest.raises(TypeError):
-        volume.write("a/b.gz", b"half of the new", None)
-    assert files_below(tmp_path) == {"a/b.gz": b"old"}
+        kind(str(tmp_path)).write("a/b.gz", b"half of the new", None)
+    assert files_below(tmp_path / "a") == {"b.gz": b"old"}
+
+    volume = kind(str(tmp_path))
+    volume.write("a/b.gz", b"new")
+    assert files_below(tmp_path) == {"a/b.gz": b"new"}
     assert [list(volume.entries(folder)) for folder in ("", "a/")] == [[("a", None)], [("b.gz", 3)]]
 
 
+def test_racing_attempts_never_show_a_mixed_file(tmp_path):
+    def attempt(letter):
+        volume, seen = MountedVolume(str(tmp_path)), set()
+        for _ in range(200):
+            volume.write("a/b", letter * 20_000, letter * 20_000)
+            seen.add((tmp_path / "a/b").read_bytes())
+        return seen
+
+    with ThreadPoolExecutor() as pool:
+        seen = set().union(*pool.map(attempt, [b"x", b"y", b"z"]))
+    assert seen <= {letter * 40_000 for letter in (b"x", b"y", b"z")}
+    assert list(files_below(tmp_path)) == ["a/b"]
+
+
 @pytest.mark.parametrize("path", ["a/../../x", "/etc/x", "a/"])
 def test_the_writer_itself_refuses_paths_that_leave_the_root(tmp_path, path):
     with pytest.raises(ValueError, match="below the root"):

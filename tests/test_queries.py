@@ -41,6 +41,7 @@ def test_query_gives_the_expected_rows(spark, name, data_dir):
         "data_key_reuse_audit",
         "merge_store_changes",
         "promote_rotated_copies",
+        "purge_loaded_plaintext",
         "rotate_file_store",
         "rotate_manifest_resume",
         "rotation_batches",

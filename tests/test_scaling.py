@@ -37,14 +37,15 @@ def shuffles(plan):
 
 def test_payloads_are_processed_once_and_without_a_shuffle(spark, folders, plan_of, setting):
     tables = Tables(spark, folders["sample"])
-    rotation = rotation_outcomes(plan_rotation(tables.objects, tables.rotation_manifest, tables.ring))
-    load = load_outcomes(plan_load(tables.objects, tables.load_manifest, tables.ring))
+    objects, ring = tables.objects, tables.ring
+    rotation = rotation_outcomes(plan_rotation(objects, tables.rotation_manifest, ring))
+    load = load_outcomes(plan_load(objects, tables.load_manifest, ring))
     # Each direction takes two calls: one for the data key and one for the payload.
-    cases = [(rotation, 2, 2), (load, 0, 2), (scrub(tables.objects, tables.ring), 2, 0)]
+    cases = [(rotation, (2, 2)), (load, (0, 2)), (scrub(objects, ring), (2, 0))]
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
-        for rows, decryptions, encryptions in cases:
+        for rows, calls in cases:
             plan = plan_of(rows)
-            assert (plan.count("aesDecrypt"), plan.count("aesEncrypt")) == (decryptions, encryptions)
+            assert (plan.count("aesDecrypt"), plan.count("aesEncrypt")) == calls
             assert (shuffles(plan), plan.count("FileScan"), plan.count("Python")) == (0, 1, 0)
 
 

@@ -1,6 +1,7 @@
 """Segmented objects. All tampering here is made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def test_each_object_has_one_wrapped_key_of_its_own(two_loads):
     assert len(keys) == len({wrapped_key for _, wrapped_key in keys}) == len(CONTENTS)
 
 
+def test_the_time_to_cut_an_object_is_linear_in_its_size(make_tables, output):
+    # Copying this payload once per segment would move 256 GB.
+    tables = make_tables(plain("large", bytes(32 * 1024 * 1024)))
+    start = time.monotonic()
+    run = load_in_segments(tables.objects, tables.load_manifest, tables.ring, output, 4096)
+    assert time.monotonic() - start < 45
+    assert run.read("segments").count() == 8192
+
+
 def replacing_second(segments, other):
     return segments.where(f"NOT ({SECOND})").unionByName(other)
 

@@ -24,10 +24,9 @@ CASES = [
 
 def test_prefixes_and_excludes_are_literal_tests_on_the_whole_key(make_tables):
     numbered = {str(number): case for number, case in enumerate(CASES)}
-    tables = make_tables(
-        *(plain(case[0], bucket=bucket) for bucket, case in numbered.items()),
-        rotation=[rotation_line(case[1], bucket, exclude=case[2]) for bucket, case in numbered.items()],
-    )
+    lines = [rotation_line(case[1], bucket, exclude=case[2]) for bucket, case in numbered.items()]
+    objects = [plain(case[0], bucket=bucket) for bucket, case in numbered.items()]
+    tables = make_tables(*objects, rotation=lines)
     selected = by_key(with_winning_rule(tables.objects, tables.rotation_manifest), "bucket")
     assert set(selected) == {bucket for bucket, case in numbered.items() if case[3]}
 

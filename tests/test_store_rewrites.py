@@ -141,7 +141,8 @@ def test_migrated_copies_open_under_the_ring_key_and_keep_their_claims(make_tabl
     entries = {"dpKekLabel": OLD_KEY[0], "dpKekVersion": OLD_KEY[1]}
     claims = {"content_md5": "claim", "sse_kms_key_id": ARN}
     tables = make_tables(sealed("a", b"text", kek=arn_key(ARN), user_metadata=entries, **claims))
-    (copy,) = by_key(migrate_to_ring_keys(tables.objects, tables.ring, output).read("copies")).values()
+    run = migrate_to_ring_keys(tables.objects, tables.ring, output)
+    (copy,) = by_key(run.read("copies")).values()
     assert plaintext_of(copy) == b"text"
     assert claims.items() <= copy.items()
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lakeseal.operators.copies import status_of
 from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.tables import Tables
 from lakeseal.streaming.activity import track_rotation_runs, track_write_rates
@@ -29,15 +30,16 @@ from tests.support.rows import (
 )
 
 CHANGES, VERSIONS = "object_changes", "object_versions"
-JOBS = {
-    "rotate": (CHANGES, lambda t, feed, out: rotate_changes(feed, t.rotation_manifest, t.ring, out)),
-    "encrypt": (CHANGES, lambda t, feed, out: encrypt_changes(feed, t.load_manifest, t.ring, out)),
-    "alert": (CHANGES, lambda t, feed, out: alert_on_bad_writes(feed, t.load_manifest, t.ring, out)),
-    "lag": (VERSIONS, lambda t, feed, out: track_encryption_lag(feed, t.load_manifest, out)),
-    "usage": (VERSIONS, lambda t, feed, out: track_key_usage(feed, out)),
-    "rates": (VERSIONS, lambda t, feed, out: track_write_rates(feed, out)),
-    "runs": (VERSIONS, lambda t, feed, out: track_rotation_runs(feed, out)),
-}
+# Each job with the feed that it reads and the tables that steer it.
+JOBS = [
+    (rotate_changes, CHANGES, ["rotation_manifest", "ring"]),
+    (encrypt_changes, CHANGES, ["load_manifest", "ring"]),
+    (alert_on_bad_writes, CHANGES, ["load_manifest", "ring"]),
+    (track_encryption_lag, VERSIONS, ["load_manifest"]),
+    (track_key_usage, VERSIONS, []),
+    (track_write_rates, VERSIONS, []),
+    (track_rotation_runs, VERSIONS, []),
+]
 
 
 class Feed:
@@ -68,22 +70,20 @@ def stop_before_commit(output):
 
 
 def repeatable_rows(result):
-    if "content" in result.columns:
-        result = result.drop("content", "wrapped_key", "user_metadata", "version_id", "last_modified")
-    return tuples(result)
+    return tuples(status_of(result) if "content" in result.columns else result)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_stops_and_restarts_lose_and_double_nothing(spark, folders, tmp_path, output, name):
-    table, build = JOBS[name]
+@pytest.mark.parametrize("job, table, steering", JOBS, ids=[job.__name__ for job, _, _ in JOBS])
+def test_restarts_lose_and_double_nothing(spark, folders, tmp_path, output, job, table, steering):
     tables, feed = Tables(spark, folders["awkward"]), Feed(spark, tmp_path, table)
+    steering = [getattr(tables, name) for name in steering]
     rows = pq.read_table(tables.path(table)).to_pylist()
     for share in (rows[::2], rows[1::2]):
         feed.deliver(*share)
-        build(tables, feed.stream(), output).catch_up()
+        job(feed.stream(), *steering, output).catch_up()
         stop_before_commit(output)
-    restarted = build(tables, feed.stream(), output).catch_up()
-    in_one_batch = build(tables, feed.stream(), f"{output}-at-once").catch_up()
+    restarted = job(feed.stream(), *steering, output).catch_up()
+    in_one_batch = job(feed.stream(), *steering, f"{output}-at-once").catch_up()
     assert_same_rows(repeatable_rows(restarted), repeatable_rows(in_one_batch))
 
 
@@ -93,21 +93,23 @@ def test_later_changes_displace_a_copy_and_late_older_ones_do_not(make_tables, t
 
     def copies_after(*changes):
         feed.deliver(*changes)
-        outcomes = JOBS["rotate"][1](tables, feed.stream(), output).catch_up()
-        return {key[-1]: plaintext_of(row) for key, row in by_key(current_copies(outcomes)).items()}
+        job = rotate_changes(feed.stream(), tables.rotation_manifest, tables.ring, output)
+        copies = by_key(current_copies(job.catch_up()))
+        return {key.removeprefix("re-encrypted/"): plaintext_of(row) for key, row in copies.items()}
 
-    assert copies_after(*(sealed(key, b"1", **at(1)) for key in "abc")) == dict.fromkeys("abc", b"1")
+    puts = [sealed(key, b"1", **at(1)) for key in "abc"]
+    assert copies_after(*puts) == dict.fromkeys("abc", b"1")
     delete = plain("b", None, is_delete_marker=True, **at(2))
     assert copies_after(sealed("a", b"2", **at(2)), delete, plain("c", **at(2))) == {"a": b"2"}
     assert copies_after(*(sealed(key, b"0", **at(0)) for key in "abc")) == {"a": b"2"}
 
 
-def test_encrypting_a_stream_saves_neither_plaintext_nor_keys(make_tables, setting, tmp_path, output):
+def test_a_load_stream_saves_neither_plaintext_nor_keys(make_tables, setting, tmp_path, output):
     tables = make_tables()
     feed = Feed(tables.spark, tmp_path, CHANGES)
     feed.deliver(plain("some-name", b"made-up plaintext"))
     with setting("spark.sql.parquet.compression.codec", "none"):
-        JOBS["encrypt"][1](tables, feed.stream(), output).catch_up()
+        encrypt_changes(feed.stream(), tables.load_manifest, tables.ring, output).catch_up()
     saved = b"".join(path.read_bytes() for path in Path(output).rglob("*") if path.is_file())
     assert b"some-name" in saved
     assert b"made-up plaintext" not in saved and secret(OLD_KEY) not in saved
