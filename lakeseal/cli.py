@@ -76,15 +76,17 @@ def _add_command(commands, name: str, function: Callable) -> None:
     parser.set_defaults(function=function)
     signature = inspect.signature(function)
     for parameter in list(signature.parameters.values())[1:]:
-        required = parameter.default is parameter.empty
-        parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=int if parameter.annotation is int else str,
-            required=required,
-            default=parameter.default,
-            help=None if required else "default: %(default)r",
-        )
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_for(parameter))
     if signature.return_annotation is not Run:
         parser.add_argument("--save-to", help="write the result here instead of showing it")
     if signature.return_annotation is StreamJob:
         parser.add_argument("--every", help="keep following the feed, for example '1 minute'")
+
+
+def _option_for(parameter: inspect.Parameter) -> dict:
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
+    kind = int if parameter.annotation in (int, int | None) else str
+    if parameter.default is parameter.empty:
+        return {"type": kind, "required": True}
+    return {"type": kind, "default": parameter.default, "help": "default: %(default)r"}

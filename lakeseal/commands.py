@@ -2,24 +2,27 @@
 
 ``store`` is an object table and ``root`` a file tree. ``manifest`` is a JSON Lines file and
 ``secrets`` a JSON file, or either is a ``.parquet`` table. ``output`` receives the run.
+``remote_store`` names a ``RemoteStore`` object as ``module:attribute``.
 """
 
 from collections.abc import Callable
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeseal.jobs import decrypt as decryption
-from lakeseal.jobs import exposure, files, finish, resume, segments
+from lakeseal.jobs import exposure, files, finish, remote, resume, segments
 from lakeseal.jobs import load as loading
 from lakeseal.jobs import rewrap as rewrapping
 from lakeseal.jobs import rotate as rotation
 from lakeseal.jobs.listing import write_listing
-from lakeseal.jobs.merge import merge_changes
+from lakeseal.jobs.merge import add_objects, merge_changes
 from lakeseal.jobs.metadata_updates import apply_updates
 from lakeseal.jobs.recovery import recover_keys
 from lakeseal.jobs.strict import rotate_strictly
 from lakeseal.learning.ciphertext import detect_ciphertext
 from lakeseal.learning.key_family import suggest_families
+from lakeseal.operators.selection import filter_key_range, filter_prefix
 from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.keyrings import Keyring, current_keyring, read_secrets, read_single_key
 from lakeseal.sources.manifests import (
@@ -71,9 +74,20 @@ def _versions(spark: SparkSession, feed: str) -> DataFrame:
 
 
 @command
-def rotate(spark: SparkSession, store: str, manifest: str, secrets: str, output: str) -> Run:
-    """Re-encrypt what a manifest selects, setting failed objects aside."""
-    return rotation.rotate(read_objects(spark, store), *_rotation(spark, manifest, secrets), output)
+def rotate(
+    spark: SparkSession,
+    store: str,
+    manifest: str,
+    secrets: str,
+    output: str,
+    bucket: str | None = None,
+    first_key: str | None = None,
+    last_key: str | None = None,
+) -> Run:
+    """Re-encrypt what a manifest selects, or one key range of it, setting failed objects aside."""
+    in_bucket = filter_prefix(read_objects(spark, store), bucket)
+    objects = filter_key_range(in_bucket, first_key, last_key)
+    return rotation.rotate(objects, *_rotation(spark, manifest, secrets), output)
 
 
 @command
@@ -193,6 +207,22 @@ def encrypt_file_segments(
     return segments.load_tree_in_segments(spark, root, *steering, output, segment_bytes)
 
 
+@command
+def decrypt_segments(
+    spark: SparkSession,
+    table: str,
+    secrets: str,
+    output: str,
+    bucket: str | None = None,
+    prefix: str = "",
+    start: int = 0,
+    stop: int | None = None,
+) -> Run:
+    """Decrypt a table of segments, or one byte range of each of its objects."""
+    chosen = filter_prefix(spark.read.parquet(table), bucket, prefix)
+    return segments.decrypt_range(chosen, _ring(spark, secrets), output, start, stop)
+
+
 @command
 def purge(spark: SparkSession, store: str, secrets: str, output: str) -> Run:
     """Write the store without the plain objects that have a proven encrypted copy."""
@@ -245,6 +275,50 @@ def download(
     return decryption.download(objects, key, label, version, root, output, bucket, prefix)
 
 
+@command
+def rotate_remote(
+    spark: SparkSession,
+    remote_store: str,
+    manifest: str,
+    secrets: str,
+    output: str,
+    client_format: bool = False,
+) -> Run:
+    """Rotate a remote store, putting the copies into its buckets."""
+    steering = _rotation(spark, manifest, secrets)
+    return remote.rotate_remote(resolve_name(remote_store), *steering, output, client_format)
+
+
+@command
+def encrypt_remote(
+    spark: SparkSession,
+    remote_store: str,
+    manifest: str,
+    secrets: str,
+    output: str,
+    client_format: bool = False,
+) -> Run:
+    """Encrypt the plain objects of a remote store, putting the copies into its buckets."""
+    steering = _load(spark, manifest, secrets)
+    return remote.load_remote(resolve_name(remote_store), *steering, output, client_format)
+
+
+@command
+def download_remote(
+    spark: SparkSession,
+    remote_store: str,
+    secrets: str,
+    bucket: str,
+    prefix: str,
+    root: str,
+    output: str,
+    client_format: bool = False,
+) -> Run:
+    """Decrypt one prefix of a remote store into ordinary files."""
+    store, ring = resolve_name(remote_store), _ring(spark, secrets)
+    return remote.download_remote(spark, store, ring, bucket, prefix, root, output, client_format)
+
+
 @command
 def replace_key(
     spark: SparkSession,
@@ -285,6 +359,12 @@ def merge(spark: SparkSession, store: str, changes: str, output: str) -> Run:
     return merge_changes(read_objects(spark, store), read_changes(spark, changes), output)
 
 
+@command
+def add_copies(spark: SparkSession, store: str, copies: str, output: str) -> Run:
+    """Write the store with the copies from a rotation or a load merged in."""
+    return add_objects(read_objects(spark, store), read_objects(spark, copies), output)
+
+
 @command
 def list_objects(
     spark: SparkSession, versions: str, output: str, bucket: str | None = None, prefix: str = ""

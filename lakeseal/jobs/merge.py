@@ -21,18 +21,24 @@ def merge_changes(objects: DataFrame, changes: DataFrame, output: str) -> Run:
     ``applied``. Those are worked out without payloads, so the store is only shuffled if their
     names are too many to broadcast. Merging the same changes again changes nothing.
     """
+    version = [*OBJECT_NAME, "version_id"]
     with new_run(objects.sparkSession, output) as run:
         applied = Lookup.measured(run.write("applied", _effective_changes(objects, changes)))
         kept = objects.join(applied.join_side, OBJECT_NAME, "left_anti")
         puts = (
             changes.where("NOT is_delete_marker")
-            .join(applied.join_side, "version_id", "left_semi")
-            .dropDuplicates(["version_id"])
+            .join(applied.join_side, version, "left_semi")
+            .dropDuplicates(version)
         )
         run.write("objects", kept.select(OBJECT_COLUMNS).union(puts.select(OBJECT_COLUMNS)))
     return run
 
 
+def add_objects(objects: DataFrame, added: DataFrame, output: str) -> Run:
+    """Merge an object table, such as a job's ``copies``, into the store as puts."""
+    return merge_changes(objects, added.withColumn("is_delete_marker", F.lit(False)), output)
+
+
 def _effective_changes(objects: DataFrame, changes: DataFrame) -> DataFrame:
     order = F.struct(*VERSION_ORDER)
     stored = objects.select(*OBJECT_NAME, order.alias("stored_order"))

@@ -8,7 +8,12 @@ from lakeseal.functions.common import byte_count, digest, total
 from lakeseal.jobs.files import selected_files, store_as_tree
 from lakeseal.operators.envelope import unwrapped_key
 from lakeseal.operators.keys import with_descriptor, with_secret
-from lakeseal.operators.segments import open_segments, seal_segments, with_wrapped_data_key
+from lakeseal.operators.segments import (
+    open_segments,
+    read_range,
+    seal_segments,
+    with_wrapped_data_key,
+)
 from lakeseal.plans.load import plan_load
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
 from lakeseal.sources.file_trees import read_file_metadata, read_file_spans, read_task_count
@@ -83,6 +88,15 @@ def load_tree_in_segments(
     return run
 
 
+def decrypt_range(
+    segments: DataFrame, ring: Keyring, output: str, start: int = 0, stop: int | None = None
+) -> Run:
+    """Write the bytes ``start:stop`` of each segmented object, as pieces in ``plaintext``."""
+    with new_run(segments.sparkSession, output) as run:
+        run.write("plaintext", read_range(segments, ring, start, stop))
+    return run
+
+
 def _describe_segments(run: Run, ring: Keyring) -> DataFrame:
     return open_segments(run.read("segments"), ring).select(
         *OBJECT_NAME,

@@ -62,10 +62,15 @@ def decrypt_payloads(plan: DataFrame, role: str) -> DataFrame:
     return with_column_once(plan, "plaintext", plaintext).withColumn("status", status)
 
 
-def encrypt_payloads(plan: DataFrame) -> DataFrame:
-    """Seal each object's content, whatever it holds, under the ``new`` key."""
+def with_content_as_plaintext(plan: DataFrame) -> DataFrame:
+    """Take each object's content as its ``plaintext``, whatever it holds."""
     readable = plan.withColumn("plaintext", if_ready(F.col("content")))
-    return _seal(readable.withColumn("status", settled(READ_FAILED="content IS NULL")))
+    return readable.withColumn("status", settled(READ_FAILED="content IS NULL"))
+
+
+def encrypt_payloads(plan: DataFrame) -> DataFrame:
+    """Seal each object's content under the ``new`` key."""
+    return _seal(with_content_as_plaintext(plan))
 
 
 def reencrypt_payloads(plan: DataFrame) -> DataFrame:

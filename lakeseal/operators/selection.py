@@ -16,6 +16,13 @@ def filter_prefix(objects: DataFrame, bucket: str | None = None, prefix: str = "
     return objects.where(is_under(prefix)) if prefix else objects
 
 
+def filter_key_range(objects: DataFrame, first_key: str | None, last_key: str | None) -> DataFrame:
+    """The keys from ``first_key`` through ``last_key`` in UTF-8 order. ``None`` is an open end."""
+    if first_key is not None:
+        objects = objects.where(F.col("object_key") >= first_key)
+    return objects if last_key is None else objects.where(F.col("object_key") <= last_key)
+
+
 def filter_exclude(objects: DataFrame, exclude: str | None) -> DataFrame:
     """Drop the keys that start with ``exclude``: none for ``None``, and all for ``""``."""
     return objects if exclude is None else objects.where(~is_under(exclude))

@@ -8,19 +8,19 @@ from lakeseal.functions.key_material import arn_key
 from lakeseal.functions.status import first_that_applies, if_ok
 from lakeseal.plans.load import warn_of_derivable_keys
 from lakeseal.schemas import KEY_NAME
-from lakeseal.sources.keyrings import Keyring
-from lakeseal.sources.manifests import Manifest
+from lakeseal.sources.keyrings import current_keys
+from lakeseal.sources.manifests import LOAD_MEMBERS, ROTATION_MEMBERS, judge_lines
 from lakeseal.sources.tables import Tables
 
 
-def describe_ring(ring: Keyring) -> DataFrame:
+def describe_keys(keys: DataFrame) -> DataFrame:
     """Each listed key's status, length and fingerprint, and whether another has the same bytes."""
     shared = if_ok(F.count("*").over(Window.partitionBy("key_sha256")) > 1)
-    return _fingerprinted(ring.table).withColumn("shared", shared)
+    return _fingerprinted(keys).withColumn("shared", shared)
 
 
-def derive_arn_keys(manifest: Manifest) -> DataFrame:
-    """The keys that a load manifest's ARNs stand for, by label and version, as rows of a ring.
+def derive_arn_keys(load_rules: DataFrame) -> DataFrame:
+    """The keys that the ARNs of load rules stand for, by label and version, as rows of a ring.
 
     A key is ``BAD_ARN`` if one of its rules yields no key, and ``CONFLICT`` if they yield several.
     """
@@ -29,7 +29,7 @@ def derive_arn_keys(manifest: Manifest) -> DataFrame:
         BAD_ARN="count(derived) < count(*)", CONFLICT="min(derived) != max(derived)", otherwise="OK"
     )
     return (
-        manifest.rules.withColumn("derived", arn_key("key_arn"))
+        load_rules.withColumn("derived", arn_key("key_arn"))
         .groupBy(KEY_NAME)
         .agg(
             F.count("*").alias("rule_count"),
@@ -46,19 +46,19 @@ def _fingerprinted(keys: DataFrame) -> DataFrame:
 
 def read_rotation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the rotation manifest, with a verdict for every line."""
-    return Tables(spark, data_dir).rotation_manifest.lines
+    return judge_lines(Tables(spark, data_dir).rotation_lines, ROTATION_MEMBERS)
 
 
 def read_load_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the load manifest, with a verdict for every line."""
-    return Tables(spark, data_dir).load_manifest.lines
+    return judge_lines(Tables(spark, data_dir).load_lines, LOAD_MEMBERS)
 
 
 def read_keyring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every key of the current secrets document, without showing any secret."""
-    return describe_ring(Tables(spark, data_dir).ring)
+    return describe_keys(current_keys(Tables(spark, data_dir).secrets))
 
 
 def keyring_from_arns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the labels of the load manifest whose ARN key is unusable or ambiguous."""
-    return _fingerprinted(derive_arn_keys(Tables(spark, data_dir).load_manifest))
+    return _fingerprinted(derive_arn_keys(read_load_rules(spark, data_dir).where("status = 'OK'")))

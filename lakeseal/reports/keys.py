@@ -13,7 +13,7 @@ from lakeseal.operators.selection import with_winning_rule
 from lakeseal.plans.load import awaits_load
 from lakeseal.plans.rotation import KEY_CHANGE, plan_rotation, with_target
 from lakeseal.schemas import KEY_NAME
-from lakeseal.sources.keyrings import Keyring, current_keyring, published_keys, with_succession
+from lakeseal.sources.keyrings import Keyring, current_keys, published_keys, with_succession
 from lakeseal.sources.manifests import Manifest
 from lakeseal.sources.tables import Tables
 
@@ -27,7 +27,7 @@ def usage_by_key(objects: DataFrame, secrets: DataFrame) -> DataFrame:
         F.max("last_modified").alias("newest_write"),
     )
     used = with_descriptor(by_descriptor).where("kek_label IS NOT NULL")
-    listed = current_keyring(secrets).table.select(*KEY_NAME, "status")
+    listed = current_keys(secrets).select(*KEY_NAME, "status")
     published = published_keys(secrets).select(*KEY_NAME, "published_at")
     state = first_that_applies(
         USABLE="any(status = 'OK')", UNUSABLE="count(status) > 0", otherwise="ABSENT"

@@ -21,7 +21,6 @@ ENTRIES_PER_LISTING_TASK = 100_000
 FOLDERS_PER_LISTING_TASK = 1_000
 BYTES_PER_READ_TASK = 256 * 1024 * 1024
 FILES_PER_READ_TASK = 50_000
-_ENTRIES_BEFORE_FAN_OUT = 256
 
 _HEADER_SCHEMA = StructType(
     [field for field in OBJECT_SCHEMA if field.name not in (*OBJECT_NAME, "size", "content")]
@@ -72,8 +71,10 @@ def list_folders(
         walk = partial(file_tasks.walk, connect=connect, scope=scope, budget=budget)
         return map_rows(entries, walk, "path string, file_bytes bigint")
 
-    top = folders.selectExpr("path", "bigint(NULL) AS file_bytes")
-    frontier = list_below(top, min(_ENTRIES_BEFORE_FAN_OUT, entries_per_task))
+    # Which folders a budget reaches depends on the order of the entries, which a retried task may
+    # see differently. So what goes into a shuffle is listed one whole level at a time.
+    top = list_below(folders.selectExpr("path", "bigint(NULL) AS file_bytes"), budget=0)
+    frontier = list_below(top.repartition(listing_tasks or cores, "path"), budget=0)
     passes, unopened, files, size = [], 1, 0, 0
     while unopened:
         tasks = listing_tasks or max(cores, unopened // FOLDERS_PER_LISTING_TASK)

@@ -29,10 +29,14 @@ def read_secrets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def current_keys(secrets: DataFrame) -> DataFrame:
+    """The keys that the document with the greatest revision lists."""
+    return listed_keys(secrets.orderBy(F.desc("revision")).limit(1).select("body"))
+
+
 def current_keyring(secrets: DataFrame) -> Keyring:
-    """The keys of the document with the greatest revision."""
-    newest = secrets.orderBy(F.desc("revision")).limit(1).select("body")
-    return Lookup.pinned(listed_keys(newest))
+    """The current keys, fixed for the length of a job."""
+    return Lookup.pinned(current_keys(secrets))
 
 
 def read_single_key(spark: SparkSession, path: str, label: str, version: str) -> Keyring:

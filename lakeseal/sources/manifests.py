@@ -119,12 +119,12 @@ def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_rotation_manifest(lines: DataFrame) -> Manifest:
     """Validate rotation rules. They never select the copies that a rotation wrote."""
-    return _manifest(_parse(lines, ROTATION_MEMBERS), ROTATED_PREFIX)
+    return _manifest(judge_lines(lines, ROTATION_MEMBERS), ROTATED_PREFIX)
 
 
 def parse_load_manifest(lines: DataFrame) -> Manifest:
     """Validate load rules."""
-    return _manifest(_parse(lines, LOAD_MEMBERS), None)
+    return _manifest(judge_lines(lines, LOAD_MEMBERS), None)
 
 
 def single_rotation_rule(
@@ -151,7 +151,8 @@ def rotation_rule_per_bucket(
     return parse_rotation_manifest(numbered.select("line_no", line.alias("line")))
 
 
-def _parse(lines: DataFrame, members: dict[str, str]) -> DataFrame:
+def judge_lines(lines: DataFrame, members: dict[str, str]) -> DataFrame:
+    """A status for each line that is not blank, and the rule columns of those that are ``OK``."""
     required = [member for member in members.values() if member != OPTIONAL_MEMBER]
     status = first_that_applies(
         BAD_JSON="members IS NULL",

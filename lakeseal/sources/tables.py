@@ -60,11 +60,18 @@ class Tables:
     def ring(self) -> Keyring:
         return current_keyring(self.secrets)
 
+    @cached_property
+    def rotation_lines(self) -> DataFrame:
+        return read_manifest_lines(self.spark, self.path("rotation_manifest"))
+
+    @cached_property
+    def load_lines(self) -> DataFrame:
+        return read_manifest_lines(self.spark, self.path("load_manifest"))
+
     @cached_property
     def rotation_manifest(self) -> Manifest:
-        lines = read_manifest_lines(self.spark, self.path("rotation_manifest"))
-        return parse_rotation_manifest(lines)
+        return parse_rotation_manifest(self.rotation_lines)
 
     @cached_property
     def load_manifest(self) -> Manifest:
-        return parse_load_manifest(read_manifest_lines(self.spark, self.path("load_manifest")))
+        return parse_load_manifest(self.load_lines)

@@ -30,8 +30,8 @@ def client_object(key, plaintext, version, kek=None, **entries):
     return plain(key, content, user_metadata=envelope | entries)
 
 
-def client_plaintext(metadata, content):
-    kek = secret(parse_descriptor(metadata["x-amz-matdesc"]))
+def client_plaintext(metadata, content, kek=None):
+    kek = kek or secret(parse_descriptor(metadata["x-amz-matdesc"]))
     iv = base64.b64decode(metadata["x-amz-iv"], validate=True)
     if "x-amz-key" in metadata:
         wrapped_key = base64.b64decode(metadata["x-amz-key"], validate=True)
