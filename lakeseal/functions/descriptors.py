@@ -23,7 +23,10 @@ def descriptor_text() -> Column:
 
 
 def canonical_descriptor(label: ColumnOrName, version: ColumnOrName) -> Column:
-    """The one spelling of a descriptor that is written, and that wrapped keys are bound to."""
+    """The one spelling of a descriptor that is written, and that wrapped keys are bound to.
+
+    It has no spaces and only the escapes that JSON requires, with any hex digits in upper case.
+    """
     return F.to_json(F.named_struct(F.lit(UPPER_LABEL), label, F.lit(UPPER_VERSION), version))
 
 

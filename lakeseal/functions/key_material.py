@@ -5,33 +5,28 @@ from pyspark.sql import functions as F
 
 from lakeseal.functions.common import ColumnOrName
 from lakeseal.functions.descriptors import last_token
+from lakeseal.functions.status import first_that_applies
 
 # The AES key sizes, in bytes and in unpadded base64 characters.
 AES_KEY_BYTES = (16, 24, 32)
 AES_KEY_BASE64_CHARACTERS = (22, 32, 43)
 
 
-def _bare(secret: ColumnOrName) -> Column:
-    return F.regexp_replace(F.translate(secret, " \t\r\n", ""), r"=+\z", "")
+def bare_secret(secret: ColumnOrName) -> Column:
+    """A standard or URL-safe base64 secret in the standard alphabet, without spaces or padding."""
+    return F.regexp_replace(F.translate(secret, "-_ \t\r\n", "+/"), r"=+\z", "")
 
 
-def secret_status(secret: ColumnOrName) -> Column:
-    """``OK`` for standard or URL-safe base64 of an AES key, otherwise what is wrong with it."""
-    bare = _bare(secret)
-    return (
-        F.when(bare.isNull(), "NO_SECRET")
-        .when(bare.rlike("[^A-Za-z0-9+/_-]"), "BAD_BASE64")
-        .when(F.length(bare).isin(*AES_KEY_BASE64_CHARACTERS), "OK")
-        .otherwise("BAD_LENGTH")
+def secret_status(bare: str) -> Column:
+    """``OK`` if the bare secret in a column decodes to an AES key, or else what is wrong."""
+    return first_that_applies(
+        NO_SECRET=f"{bare} IS NULL",
+        BAD_BASE64=f"{bare} RLIKE '[^A-Za-z0-9+/]'",
+        BAD_LENGTH=f"length({bare}) NOT IN {AES_KEY_BASE64_CHARACTERS}",
+        otherwise="OK",
     )
 
 
-def decode_secret(secret: ColumnOrName) -> Column:
-    """The AES key in a base64 secret. A bad secret gives null, so no error can quote it."""
-    standard = F.translate(_bare(secret), "-_", "+/")
-    return F.when(secret_status(secret) == "OK", F.unbase64(standard))
-
-
 def arn_key(arn: ColumnOrName) -> Column:
     """The key anyone can derive from a resource name: its last segment without hyphens, as text.
 

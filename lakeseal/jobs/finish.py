@@ -1,22 +1,27 @@
 """Finishing a rotation or a load: prove that a copy holds its source's bytes, then drop the source.
 
-Each side is decrypted where it is read, and only digests are shuffled to compare the two. The
+One scan decrypts both sides where they lie, and only digests are shuffled to compare them. The
 decisions are written as a table before they are applied, and the store is rewritten as a new one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import target_label
-from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, destination_key, source_key
+from lakeseal.functions.names import (
+    LOADED_PREFIX,
+    ROTATED_PREFIX,
+    destination_key,
+    is_under,
+    source_key,
+)
 from lakeseal.functions.status import first_that_applies
-from lakeseal.operators.copies import copies_by_source
 from lakeseal.operators.envelope import open_objects
 from lakeseal.operators.keys import with_descriptor
-from lakeseal.operators.selection import with_winning_rule
+from lakeseal.operators.selection import filter_exclude, with_winning_rule
 from lakeseal.plans.load import awaits_load
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
@@ -27,37 +32,30 @@ from lakeseal.sources.tables import Tables
 
 def verify_copies(objects: DataFrame, manifest: Manifest, ring: Keyring) -> DataFrame:
     """A verdict on each rotated copy: ``VERIFIED``, or the first thing that is wrong with it."""
-    attributes = F.struct("content_md5", "sse_kms_key_id")
-    copies = open_objects(copies_by_source(objects, ROTATED_PREFIX), ring).select(
-        *OBJECT_NAME,
-        *KEY_NAME,
-        digest("plaintext").alias("copy_sha256"),
-        attributes.alias("copy_attributes"),
-    )
-    ruled = with_winning_rule(_likely_sources(objects), manifest, keep_unselected=True)
-    sources = open_objects(ruled, ring).select(
-        *OBJECT_NAME,
-        target_label("rule_label", "kek_label").alias("new_label"),
-        F.col("rule_version").alias("new_version"),
-        digest("plaintext").alias("source_sha256"),
-        attributes.alias("source_attributes"),
+    ruled = with_winning_rule(_copies_and_likely_sources(objects), manifest, keep_unselected=True)
+    facts = F.struct(
+        digest("plaintext").alias("sha256"),
+        F.expr("nvl2(kek_label, array(kek_label, kek_version), NULL)").alias("key"),
+        F.array(target_label("rule_label", "kek_label"), "rule_version").alias("target"),
+        F.array("content_md5", "sse_kms_key_id").alias("attributes"),
     )
     verdict = first_that_applies(
-        ORPHAN="source_attributes IS NULL",
-        COPY_UNREADABLE="copy_sha256 IS NULL",
-        SOURCE_UNREADABLE="source_sha256 IS NULL",
-        CONTENT_DIFFERS="copy_sha256 != source_sha256",
-        WRONG_KEY="(kek_label = new_label AND kek_version = new_version) IS NOT TRUE",
-        ATTRIBUTES_DIFFER="copy_attributes IS DISTINCT FROM source_attributes",
+        ORPHAN="source IS NULL",
+        COPY_UNREADABLE="copy.sha256 IS NULL",
+        SOURCE_UNREADABLE="source.sha256 IS NULL",
+        CONTENT_DIFFERS="copy.sha256 != source.sha256",
+        WRONG_KEY="copy.key IS DISTINCT FROM source.target",
+        ATTRIBUTES_DIFFER="copy.attributes IS DISTINCT FROM source.attributes",
         otherwise="VERIFIED",
     )
-    return copies.join(sources, OBJECT_NAME, "left").select(
+    pairs = _side_by_side(open_objects(ruled, ring), ROTATED_PREFIX, facts)
+    return pairs.where("copy IS NOT NULL").select(
         "bucket",
         destination_key(ROTATED_PREFIX).alias("copy_key"),
         F.col("object_key").alias("source_key"),
         verdict.alias("verdict"),
-        "copy_sha256",
-        "source_sha256",
+        F.col("copy.sha256").alias("copy_sha256"),
+        F.col("source.sha256").alias("source_sha256"),
     )
 
 
@@ -85,28 +83,22 @@ def purge_plaintext(objects: DataFrame, ring: Keyring, output: str) -> Run:
     The run holds the resulting store as ``objects``, and a record of each plain object in either
     ``deletions`` or ``retained``.
     """
-    originals = objects.where(awaits_load()).select(
-        *OBJECT_NAME, "size", digest("content").alias("source_sha256")
-    )
-    copies = open_objects(copies_by_source(objects, LOADED_PREFIX), ring).select(
-        *OBJECT_NAME,
-        F.col("version_id").alias("copy_version_id"),
-        F.lit(True).alias("has_copy"),
-        digest("plaintext").alias("copy_sha256"),
-    )
+    opened = open_objects(objects.where(awaits_load() | is_under(LOADED_PREFIX)), ring)
+    clear_bytes = F.when(awaits_load(), F.col("content")).otherwise(F.col("plaintext"))
+    facts = F.struct("version_id", "size", digest(clear_bytes).alias("sha256"))
     action = first_that_applies(
-        KEPT_NO_COPY="has_copy IS NULL",
-        KEPT_UNREADABLE="source_sha256 IS NULL",
-        KEPT_BAD_COPY="copy_sha256 IS NULL",
-        KEPT_DIFFERENT="copy_sha256 != source_sha256",
+        KEPT_NO_COPY="copy IS NULL",
+        KEPT_UNREADABLE="source.sha256 IS NULL",
+        KEPT_BAD_COPY="copy.sha256 IS NULL",
+        KEPT_DIFFERENT="copy.sha256 != source.sha256",
         otherwise="DELETED",
     )
-    actions = (
-        originals.join(copies, OBJECT_NAME, "left")
-        .withColumn("action", action)
-        .selectExpr(
-            *OBJECT_NAME, "action", "copy_version_id", "if(action = 'DELETED', size, 0) freed_bytes"
-        )
+    originals = _side_by_side(opened, LOADED_PREFIX, facts).where("source IS NOT NULL")
+    actions = filter_exclude(originals, LOADED_PREFIX).select(
+        *OBJECT_NAME,
+        action.alias("action"),
+        F.col("copy.version_id").alias("copy_version_id"),
+        F.when(action == "DELETED", F.col("source.size")).otherwise(0).alias("freed_bytes"),
     )
     with new_run(objects.sparkSession, output) as run:
         run.write_split(actions, deletions="action = 'DELETED'", otherwise="retained")
@@ -121,12 +113,29 @@ def purge_plaintext(objects: DataFrame, ring: Keyring, output: str) -> Run:
     return run
 
 
-def _likely_sources(objects: DataFrame) -> DataFrame:
-    """The objects that have a copy, or all objects if finding those would shuffle payloads."""
-    copied = Lookup.measured(copies_by_source(objects, ROTATED_PREFIX).select(OBJECT_NAME))
+def _side_by_side(objects: DataFrame, prefix: str, facts: Column) -> DataFrame:
+    """Per name, the ``facts`` of the object itself as ``source`` and of its copy as ``copy``.
+
+    Either may be null. A copy shows up twice, because it can be a source in its turn.
+    """
+    sides = "stack(2, object_key, facts, NULL, copy_of, NULL, facts) AS (object_key, source, copy)"
+    copy_of = F.when(is_under(prefix), source_key(prefix))
+    return (
+        objects.withColumns({"facts": facts, "copy_of": copy_of})
+        .selectExpr("bucket", sides)
+        .where("object_key IS NOT NULL")
+        .groupBy(OBJECT_NAME)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("source", "copy")))
+    )
+
+
+def _copies_and_likely_sources(objects: DataFrame) -> DataFrame:
+    """Leave out the objects without a rotated copy, unless finding them would shuffle payloads."""
+    named = objects.withColumn("source_key", source_key(ROTATED_PREFIX))
+    copied = Lookup.measured(named.where(is_under(ROTATED_PREFIX)).select("bucket", "source_key"))
     if not copied.fits_broadcast:
         return objects
-    return objects.join(copied.join_side, OBJECT_NAME, "left_semi")
+    return named.join(copied.join_side, ["bucket", "source_key"], "left_semi")
 
 
 def _promotions(run: Run) -> DataFrame:

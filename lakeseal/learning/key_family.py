@@ -1,9 +1,10 @@
 """Suggesting a key family for objects that have lost their descriptor, from their names.
 
-The model is a decision list. A *clue* is a bucket together with the name of a folder, at any
-depth, or a bucket alone. Training finds the commonest family of each clue and how reliable that
-is; an object then gets the family of its most reliable clue. All of it is counting, so it scales
-like any aggregation and gives the same answer on every run.
+The model is a decision list over the *clues* in a name: its bucket, the second segment of its key,
+which tends to name a data set, and each of its folders. Training finds the commonest family of each
+clue within each bucket. An object gets the family of its second segment, or else of its bucket,
+unless one of its folders has proved significantly more reliable; that is what finds the data set
+below a staging prefix. All of it is counting, so it gives the same answer on every run.
 """
 
 import logging
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from lakeseal.execution import Lookup, materialize
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.descriptors import family
-from lakeseal.functions.names import folder
 from lakeseal.learning.split import is_held_out
 from lakeseal.operators.keys import with_descriptor
 from lakeseal.schemas import OBJECT_NAME
@@ -23,31 +23,40 @@ from lakeseal.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Standard deviations by which a clue's share of correct answers is marked down.
-CAUTION = 1.0
+# Standard deviations by which a folder's share of correct answers is marked down. Folders are so
+# many that some look reliable by chance.
+CAUTION = 2.0
+_CLUE = ["bucket", "kind", "clue"]
 
 
 def train(examples: DataFrame) -> DataFrame:
     """The model for objects with an ``actual_family``: a family and a reliability per clue."""
-    votes = _with_clues(examples).groupBy("bucket", "clue", "actual_family").count()
-    tallies = votes.groupBy("bucket", "clue").agg(
+    votes = _with_clues(examples).groupBy(*_CLUE, "actual_family").count()
+    tallies = votes.groupBy(_CLUE).agg(
         _commonest_family().alias("family"),
         F.max("count").alias("hits"),
         F.sum("count").alias("seen"),
     )
-    return tallies.withColumn("reliability", _wilson_lower_bound(F.col("hits"), F.col("seen")))
+    hits, seen = F.col("hits"), F.col("seen")
+    reliability = F.when(F.col("kind") == "folder", _wilson_lower_bound(hits, seen))
+    return tallies.withColumn("reliability", reliability.otherwise(hits / seen))
 
 
 def predict(objects: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_family``. An unknown bucket gets the family that the model backs most."""
-    bucket_wide = model.where("clue = ''").groupBy(F.col("family").alias("actual_family"))
+    bucket_wide = model.where("kind = 'bucket'").groupBy(F.col("family").alias("actual_family"))
     fallback = bucket_wide.agg(F.sum("hits").alias("count")).agg(_commonest_family())
-    best = F.expr("min_by(family, nvl2(family, struct(-reliability, family), NULL))")
+
+    def best(kind: str) -> Column:
+        answer = "struct(reliability, family)"
+        return F.expr(f"max(if(kind = '{kind}' AND family IS NOT NULL, {answer}, NULL))")
+
+    chosen = F.greatest(F.coalesce(best("segment"), best("bucket")), best("folder"))
     return (
         _with_clues(objects)
-        .join(Lookup.measured(model).join_side, ["bucket", "clue"], "left")
+        .join(Lookup.measured(model).join_side, _CLUE, "left")
         .groupBy(objects.columns)
-        .agg(best.alias("predicted_family"))
+        .agg(chosen.family.alias("predicted_family"))
         .withColumn("predicted_family", F.coalesce("predicted_family", fallback.scalar()))
     )
 
@@ -76,9 +85,11 @@ def suggest_families(objects: DataFrame, output: str) -> Run:
 
 
 def _with_clues(objects: DataFrame) -> DataFrame:
-    # A folder ends in a slash, so the split always yields the empty clue, for the bucket alone.
-    clues = F.array_distinct(F.split(folder("object_key"), "/"))
-    return objects.withColumn("clue", F.explode(clues))
+    segments = "split(object_key, '/')"
+    folders = f"array_distinct(slice({segments}, 1, size({segments}) - 1))"
+    kinds = f"'bucket', array(''), 'segment', slice({segments}, 2, 1), 'folder', {folders}"
+    listed = objects.selectExpr("*", f"explode(map({kinds})) AS (kind, clue)")
+    return listed.withColumn("clue", F.explode("clue"))
 
 
 def _commonest_family() -> Column:

@@ -12,7 +12,7 @@ from lakeseal.operators.keys import with_descriptor
 from lakeseal.plans.decryption import plan_decryption
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
-from lakeseal.sources.tables import Tables
+from lakeseal.sources.tables import Tables, with_source_file
 
 # Each is tested by itself. A comparison with a null claim or null clear bytes finds nothing.
 FINDINGS = {
@@ -42,13 +42,15 @@ def spot_check(objects: DataFrame, ring: Keyring, per_key: int) -> DataFrame:
     """Decrypt the ``per_key`` sealed objects of each key whose names have the smallest digests.
 
     The sample is drawn from names alone, and each task passes on only its own best candidates.
+    Payloads are then read from just the files that hold a sampled object.
     """
-    sealed = objects.where("wrapped_key IS NOT NULL")
+    sealed = with_source_file(objects).where("wrapped_key IS NOT NULL")
     by_ticket = Window.partitionBy(KEY_NAME).orderBy(digest(object_path()), "bucket")
     sample = (
         with_descriptor(sealed)
         .where("kek_label IS NOT NULL")
-        .select(*OBJECT_NAME, *KEY_NAME, F.row_number().over(by_ticket).alias("sample_rank"))
+        .select(*OBJECT_NAME, *KEY_NAME, "source_file")
+        .withColumn("sample_rank", F.row_number().over(by_ticket))
         .where(F.col("sample_rank") <= per_key)
     )
     populations = (
@@ -57,6 +59,9 @@ def spot_check(objects: DataFrame, ring: Keyring, per_key: int) -> DataFrame:
         .agg(total("count").alias("population"))
     )
     chosen = Lookup.pinned(sample.join(populations, KEY_NAME).drop(*KEY_NAME))
+    if chosen.rows is not None:
+        files = chosen.rows["source_file"].unique().to_pylist()
+        sealed = sealed.where(F.col("source_file").isin(files))
     plan = plan_decryption(sealed.join(chosen.join_side, OBJECT_NAME), ring)
     return decrypt_payloads(plan, "kek").select(
         *OBJECT_NAME, *KEY_NAME, "population", "sample_rank", "status"

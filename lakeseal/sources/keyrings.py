@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.functions.common import json_members
-from lakeseal.functions.key_material import decode_secret, secret_status
+from lakeseal.functions.key_material import bare_secret, secret_status
+from lakeseal.functions.status import if_ok
 from lakeseal.schemas import SECRETS_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -35,8 +36,15 @@ def current_keys(secrets: DataFrame) -> DataFrame:
 
 
 def current_keyring(secrets: DataFrame) -> Keyring:
-    """The current keys, fixed for the length of a job."""
-    return Lookup.pinned(current_keys(secrets))
+    """The current keys, validated and fixed for the length of a job."""
+    ring = Lookup.pinned(current_keys(secrets))
+    if ring.rows is not None:
+        keys = ring.rows.drop_columns("kek_secret").to_pylist()
+        if not keys:
+            log.warning("The secrets document lists no keys. Is it a JSON object?")
+        if unusable := [tuple(key.values()) for key in keys if key["status"] != "OK"]:
+            log.warning("These keys are not usable: %s", unusable)
+    return ring
 
 
 def read_single_key(spark: SparkSession, path: str, label: str, version: str) -> Keyring:
@@ -46,7 +54,7 @@ def read_single_key(spark: SparkSession, path: str, label: str, version: str) ->
         F.lit(version).alias("kek_version"),
         F.col("value").alias("secret"),
     )
-    return Lookup.pinned(_decode(key))
+    return Lookup.pinned(decode_keys(key))
 
 
 def secret_of(ring: Keyring, label: str, version: str) -> Column:
@@ -61,7 +69,20 @@ def secret_of(ring: Keyring, label: str, version: str) -> Column:
 def listed_keys(secrets: DataFrame) -> DataFrame:
     """One row per document and key that it lists, usable or not."""
     labels = _explode_members(secrets, "body", "kek_label", "versions")
-    return _decode(_explode_members(labels, "versions", "kek_version", "secret"))
+    return decode_keys(_explode_members(labels, "versions", "kek_version", "secret"))
+
+
+def decode_keys(keys: DataFrame) -> DataFrame:
+    """Replace the base64 text in ``secret`` by ``status`` and ``kek_secret``.
+
+    A bad secret never reaches the decoder, whose error message would quote it.
+    """
+    return (
+        keys.withColumn("secret", bare_secret("secret"))
+        .withColumn("status", secret_status("secret"))
+        .withColumn("kek_secret", if_ok(F.unbase64("secret")))
+        .drop("secret")
+    )
 
 
 def published_keys(secrets: DataFrame) -> DataFrame:
@@ -103,8 +124,3 @@ def _explode_members(rows: DataFrame, json: str, name: str, value: str) -> DataF
         .where(f"position + 1 = array_position(map_keys({json}), {name})")
         .drop(json, "position")
     )
-
-
-def _decode(keys: DataFrame) -> DataFrame:
-    decoded = {"status": secret_status("secret"), "kek_secret": decode_secret("secret")}
-    return keys.withColumns(decoded).drop("secret")

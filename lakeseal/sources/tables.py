@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeseal.schemas import CHANGE_SCHEMA, OBJECT_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.keyrings import Keyring, current_keyring, read_secrets
@@ -30,6 +32,14 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VERSION_SCHEMA).parquet(path)
 
 
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Add ``source_file``, a filter on which skips whole files. It is empty if there is no file."""
+    try:
+        return rows.withColumn("source_file", rows.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return rows.withColumn("source_file", F.lit(""))
+
+
 @dataclass(frozen=True)
 class Tables:
     """A data folder that holds each table of a store as ``<name>.parquet``."""

@@ -20,7 +20,8 @@ def sha(data):
 
 def canonical(key):
     members = {"dpKeKLabel": key[0], "dpKeKVersion": key[1]}
-    return json.dumps(members, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(members, separators=(",", ":"), ensure_ascii=False)
+    return re.sub(r"\\(u....|.)", lambda escape: escape[0][:2] + escape[0][2:].upper(), text)
 
 
 def json_object(text):

@@ -34,11 +34,13 @@ def test_families_are_predicted_for_held_out_and_undescribed_objects(spark, data
     assert {row[3] for row in rows} <= {actual[name] for name in actual.keys() - asked}
 
 
-def test_families_beat_the_majority_of_the_second_key_segment(realistic, output):
+def majority_accuracy(folder):
+    """The held-out accuracy of the commonest family per second key segment, or else per bucket."""
+
     def contexts(item):
         return [(item.bucket, *item.object_key.split("/")[1:2]), item.bucket]
 
-    described = [o for o in Model(realistic.folder).items if o.descriptor]
+    described = [o for o in Model(folder).items if o.descriptor]
     votes, hits = defaultdict(Counter), []
     for o in (o for o in described if not held_out(o.object_key)):
         for context in contexts(o):
@@ -46,10 +48,25 @@ def test_families_beat_the_majority_of_the_second_key_segment(realistic, output)
     for o in (o for o in described if held_out(o.object_key)):
         counts = next((votes[context] for context in contexts(o) if votes[context]), {})
         hits.append(max(sorted(counts), key=counts.get, default=None) == family(o.descriptor[0]))
+    return np.mean(hits)
+
 
+def test_the_family_model_beats_a_simple_majority(realistic, output):
     report = suggest_families(realistic.objects, output).read("accuracy").first()
-    assert report.held_out == len(hits)
-    assert report.accuracy >= np.mean(hits)
+    assert report.accuracy > majority_accuracy(realistic.folder)
+
+
+def test_the_family_model_is_not_misled_by_meaningless_folders(make_tables, output):
+    pick, objects = random.Random(0).randrange, []
+    for number in range(3000):
+        data_set = pick(5)
+        label = f"kek_{data_set if pick(2) else pick(5)}"
+        key = f"{pick(5)}/{data_set}/day-{pick(700)}/{number}"
+        objects.append(sealed(key, under=(label, "v1")))
+    tables = make_tables(*objects)
+    report = suggest_families(tables.objects, output).read("accuracy").first()
+    assert report.held_out == sum(held_out(row["object_key"]) for row in objects)
+    assert report.accuracy >= majority_accuracy(tables.folder) - 0.01
 
 
 def test_without_training_objects_no_family_is_predicted(make_tables):

@@ -1,5 +1,6 @@
 """Every query with an exact answer, against its SQL or against the row-by-row model."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import duckdb
@@ -12,6 +13,7 @@ from tests.support.rows import SCHEMAS, assert_same_rows, tuples
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if not name.startswith(("approx_", "learn_"))]
+CONCURRENT_QUERIES = 6
 
 model_of = cache(Model)
 
@@ -30,9 +32,21 @@ def assert_right(spark, name, data_dir):
         assert_same_rows(tuples(result), getattr(model_of(data_dir), name)())
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The outcome of each selected case. On such small stores several can run at a time."""
+    selected = [
+        (item.callspec.params["name"], folders[item.callspec.params["data_dir"]])
+        for item in request.session.items
+        if item.function is test_query_gives_the_expected_rows
+    ]
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        return {case: pool.submit(assert_right, spark, *case) for case in selected}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_gives_the_expected_rows(spark, name, data_dir):
-    assert_right(spark, name, data_dir)
+def test_query_gives_the_expected_rows(checks, name, data_dir):
+    checks[name, data_dir].result()
 
 
 @pytest.mark.parametrize(

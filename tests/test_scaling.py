@@ -13,9 +13,9 @@ from lakeseal.operators.copies import load_outcomes, rotation_outcomes
 from lakeseal.operators.ordering import with_total_before
 from lakeseal.plans.load import plan_load
 from lakeseal.plans.rotation import plan_rotation
-from lakeseal.reports.integrity import scrub
-from lakeseal.sources.tables import Tables
-from tests.support.rows import rotation_line, sealed, tuples
+from lakeseal.reports.integrity import scrub, spot_check
+from lakeseal.sources.tables import Tables, read_objects
+from tests.support.rows import rotation_line, sealed, tuples, write_table
 
 
 @pytest.fixture
@@ -81,6 +81,20 @@ def test_metadata_queries_read_no_payload_and_join_on_keys(spark, folders, plan_
     assert not re.search("content:binary|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_a_spot_check_opens_only_the_files_that_hold_its_sample(make_tables, tmp_path):
+    tables = make_tables()
+    for key in "abcd":
+        write_table(tmp_path / f"{key}.parquet", "stored_objects", [sealed(key)])
+    objects = read_objects(tables.spark, str(tmp_path))
+    in_memory = tables.spark.createDataFrame(objects.toArrow(), objects.schema)
+    (expected,) = tuples(spot_check(in_memory, tables.ring, per_key=1))
+
+    check = spot_check(objects, tables.ring, per_key=1)
+    for key in set("abcd") - {expected[1]}:
+        (tmp_path / f"{key}.parquet").write_bytes(b"made unreadable for the test")
+    assert tuples(check) == [expected]
+
+
 def test_a_join_side_is_broadcast_only_below_the_limit(spark, plan_of, setting):
     side = spark.range(100).selectExpr("id", "repeat('x', 100) AS text")
     for measure in (Lookup.measured, Lookup.pinned):
