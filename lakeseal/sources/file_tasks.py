@@ -16,7 +16,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from lakeseal.sources.volumes import Entry, Volume, open_volume
+from lakeseal.sources.volumes import PARTIAL_PREFIX, Entry, Volume, open_volume
 
 # Sent along with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,9 +55,9 @@ def walk(
 
 def _children(volume: Volume, folder: str, scope: Scope) -> Iterator[Entry]:
     for name, size in volume.entries(folder):
-        if size is not None:
+        if size is not None and not name.startswith(PARTIAL_PREFIX):
             yield folder + name, size
-        elif _may_hold_selected(f"{folder}{name}/", scope):
+        elif size is None and _may_hold_selected(f"{folder}{name}/", scope):
             yield f"{folder}{name}/", None
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from lakeseal.jobs.decrypt import export_plaintext
 from lakeseal.jobs.files import export_tree, import_tree, load_tree, rotate_tree
-from lakeseal.sources.file_tasks import MAGIC, write_file
+from lakeseal.sources.file_tasks import MAGIC, walk, write_file
 from lakeseal.sources.file_trees import list_files, read_file_metadata, read_files
 from lakeseal.sources.volumes import MountedVolume, UriVolume
 from tests.support.rows import ARN, NOON, by_key, plaintext_of, sealed, tuples
@@ -105,12 +105,11 @@ def test_a_failed_write_keeps_the_old_file_and_a_rerun_leaves_no_stray(kind, tmp
     write_file(kind(str(tmp_path)), "a/b.gz", None, b"old")
     with pytest.raises(TypeError):
         kind(str(tmp_path)).write("a/b.gz", b"half of the new", None)
-    assert files_below(tmp_path / "a") == {"b.gz": b"old"}
+    assert files_below(tmp_path)["a/b.gz"] == b"old"
+    assert list(walk([("", None)], lambda: kind(str(tmp_path)), None, 10)) == [("a/b.gz", 3)]
 
-    volume = kind(str(tmp_path))
-    volume.write("a/b.gz", b"new")
+    kind(str(tmp_path)).write("a/b.gz", b"new")
     assert files_below(tmp_path) == {"a/b.gz": b"new"}
-    assert [list(volume.entries(folder)) for folder in ("", "a/")] == [[("a", None)], [("b.gz", 3)]]
 
 
 def test_racing_attempts_never_show_a_mixed_file(tmp_path):
