@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.descriptors import LOWER_LABEL, LOWER_VERSION, metadata_entry
 from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, is_under
-from lakeseal.operators.copies import copies_by_source, load_outcomes, rotation_outcomes
-from lakeseal.operators.keys import with_descriptor
+from lakeseal.operators.copies import (
+    COPY_IS_CURRENT,
+    load_outcomes,
+    loaded_copy_listing,
+    rotated_copy_listing,
+    rotation_outcomes,
+)
 from lakeseal.plans.load import plan_load
 from lakeseal.plans.rotation import plan_rotation
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME
@@ -21,40 +25,24 @@ from lakeseal.sources.manifests import Manifest
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.sources.tables import Tables
 
-_UP_TO_DATE = (
-    "copy_label = new_label AND copy_version = new_version AND copy_modified > last_modified"
-)
-
 
 def resume_rotation(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Rotate only the objects that have no younger copy under their target key."""
-    copies = with_descriptor(copies_by_source(objects, ROTATED_PREFIX), "copy")
-    plan = _skip_up_to_date(plan_rotation(objects, manifest, ring), copies)
+    plan = _skip_up_to_date(plan_rotation(objects, manifest, ring), rotated_copy_listing(objects))
     return _merge(rotation_outcomes(plan), objects.where(is_under(ROTATED_PREFIX)), output)
 
 
 def resume_load(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Encrypt only the plain objects that have no younger, sealed copy under their load key."""
-    sealed = F.col("wrapped_key").isNotNull()
-    copies = copies_by_source(objects, LOADED_PREFIX).withColumns(
-        {
-            "copy_label": F.when(sealed, metadata_entry(LOWER_LABEL)),
-            "copy_version": metadata_entry(LOWER_VERSION),
-        }
-    )
-    plan = _skip_up_to_date(plan_load(objects, manifest, ring), copies)
+    plan = _skip_up_to_date(plan_load(objects, manifest, ring), loaded_copy_listing(objects))
     return _merge(load_outcomes(plan), objects.where(is_under(LOADED_PREFIX)), output)
 
 
 def _skip_up_to_date(plan: DataFrame, copies: DataFrame) -> DataFrame:
-    listing = copies.selectExpr(
-        *OBJECT_NAME, "copy_label", "copy_version", "last_modified AS copy_modified"
-    )
-    listed = Lookup.computed(listing, "existing-copies")
     return (
-        plan.join(listed.join_side, OBJECT_NAME, "left")
-        .withColumn("status", F.expr(f"if({_UP_TO_DATE}, 'SKIPPED', status)"))
-        .withColumn("had_copy", F.expr("copy_modified IS NOT NULL"))
+        plan.join(Lookup.computed(copies, "existing-copies").join_side, OBJECT_NAME, "left")
+        .withColumn("status", F.expr(f"if({COPY_IS_CURRENT}, 'SKIPPED', status)"))
+        .fillna(False, "had_copy")
         .drop("copy_label", "copy_version", "copy_modified")
     )
 

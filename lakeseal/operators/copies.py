@@ -15,6 +15,7 @@ from lakeseal.functions.descriptors import (
     LOWER_LABEL,
     LOWER_VERSION,
     canonical_descriptor,
+    metadata_entry,
 )
 from lakeseal.functions.names import (
     LOADED_PREFIX,
@@ -24,10 +25,16 @@ from lakeseal.functions.names import (
     source_key,
 )
 from lakeseal.operators.envelope import encrypt_payloads, reencrypt_payloads
-from lakeseal.schemas import OBJECT_COLUMNS
+from lakeseal.operators.keys import with_descriptor
+from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME
 
 COPY_CONTENT_TYPE = "application/octet-stream"
 
+# On a plan joined with a copy listing: whether the object's copy need not be made again.
+COPY_IS_CURRENT = (
+    "copy_label = new_label AND copy_version = new_version AND copy_modified > last_modified"
+)
+
 
 def descriptor_metadata() -> Column:
     """User metadata that names the ``new`` key by its canonical descriptor."""
@@ -91,6 +98,25 @@ def copies_by_source(objects: DataFrame, prefix: str) -> DataFrame:
     return objects.where(is_under(prefix)).withColumn("object_key", source_key(prefix))
 
 
+def rotated_copy_listing(objects: DataFrame) -> DataFrame:
+    """By source name, the key that each rotated copy's descriptor names and when it was written."""
+    return _copy_listing(with_descriptor(copies_by_source(objects, ROTATED_PREFIX), "copy"))
+
+
+def loaded_copy_listing(objects: DataFrame) -> DataFrame:
+    """By source name, the key that each sealed loaded copy names and when it was written."""
+    key = {
+        "copy_label": F.when(F.col("wrapped_key").isNotNull(), metadata_entry(LOWER_LABEL)),
+        "copy_version": metadata_entry(LOWER_VERSION),
+    }
+    return _copy_listing(copies_by_source(objects, LOADED_PREFIX).withColumns(key))
+
+
+def _copy_listing(copies: DataFrame) -> DataFrame:
+    facts = ["copy_label", "copy_version", "last_modified AS copy_modified", "true AS had_copy"]
+    return copies.selectExpr(*OBJECT_NAME, *facts)
+
+
 def _as_copies(plan: DataFrame, prefix: str, **attributes: Column) -> DataFrame:
     now = timestamp_literal(datetime.now(UTC))
     return plan.withColumns(

@@ -1,4 +1,4 @@
-"""Shared key material: buckets with common secrets, and objects with one data key."""
+"""What is shared that should not be: secrets by buckets, data keys and plaintext by objects."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from lakeseal.functions.common import digest, total
 from lakeseal.functions.crypto import IV_BYTES
 from lakeseal.functions.descriptors import descriptor_text
 from lakeseal.operators.components import connected_components
-from lakeseal.operators.envelope import unwrapped_key
+from lakeseal.operators.envelope import open_objects, unwrapped_key
 from lakeseal.operators.keys import with_descriptor, with_own_key, with_secret
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
@@ -89,6 +89,33 @@ def reused_data_keys(objects: DataFrame, ring: Keyring) -> DataFrame:
     )
 
 
+def sealed_with_plain_twins(objects: DataFrame, ring: Keyring) -> DataFrame:
+    """The sealed objects whose non-empty plaintext is also the content of some plain object.
+
+    Each comes with the number of these ``twins`` and the smallest of their names. The twins are
+    reduced to one row per digest first, so common content never multiplies into pairs.
+    """
+    clear_bytes = F.expr("nvl2(wrapped_key, plaintext, content)")
+    prints = (
+        open_objects(objects, ring)
+        .where(F.octet_length(clear_bytes) > 0)
+        .select(
+            *OBJECT_NAME,
+            F.col("wrapped_key").isNotNull().alias("sealed"),
+            F.unhex(digest(clear_bytes)).alias("content_print"),
+        )
+    )
+    prints = materialize(prints, "content-prints")
+    twins = (
+        prints.where("NOT sealed")
+        .groupBy("content_print")
+        .agg(F.count("*").alias("twins"), F.min(F.struct(OBJECT_NAME)).alias("twin"))
+        .selectExpr("content_print", "twins", "twin.bucket twin_bucket", "twin.object_key twin_key")
+    )
+    matched = prints.join(Lookup.computed(twins, "twins").join_side, "content_print")
+    return matched.where("sealed").select(*OBJECT_NAME, "twins", "twin_bucket", "twin_key")
+
+
 def key_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the buckets that shared secrets tie together; each group can be rotated by itself."""
     tables = Tables(spark, data_dir)
@@ -99,3 +126,9 @@ def data_key_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ciphertexts that share a data key, and those that share an IV too, which breaks GCM."""
     tables = Tables(spark, data_dir)
     return reused_data_keys(tables.objects, tables.ring)
+
+
+def plaintext_twin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find encrypted objects whose bytes also lie in the clear, under any name in any bucket."""
+    tables = Tables(spark, data_dir)
+    return sealed_with_plain_twins(tables.objects, tables.ring)

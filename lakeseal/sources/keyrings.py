@@ -15,6 +15,7 @@ from lakeseal.functions.common import json_members
 from lakeseal.functions.key_material import bare_secret, secret_status
 from lakeseal.functions.status import if_ok
 from lakeseal.schemas import SECRETS_SCHEMA
+from lakeseal.sources.text_files import is_table, read_one_file
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +24,9 @@ Keyring = Lookup
 
 def read_secrets(spark: SparkSession, path: str) -> DataFrame:
     """A ``.parquet`` table of the secrets file's revisions, or one JSON file as revision 0."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return spark.read.schema(SECRETS_SCHEMA).parquet(path)
-    return _read_one_file(spark, path).selectExpr(
+    return read_one_file(spark, path).selectExpr(
         "0L AS revision", "timestamp_ntz '1970-01-01 00:00:00' AS published_at", "value AS body"
     )
 
@@ -49,7 +50,7 @@ def current_keyring(secrets: DataFrame) -> Keyring:
 
 def read_single_key(spark: SparkSession, path: str, label: str, version: str) -> Keyring:
     """A ring of one key, whose base64 secret is all that the file at ``path`` holds."""
-    key = _read_one_file(spark, path).select(
+    key = read_one_file(spark, path).select(
         F.lit(label).alias("kek_label"),
         F.lit(version).alias("kek_version"),
         F.col("value").alias("secret"),
@@ -109,13 +110,6 @@ def with_succession(secrets: DataFrame) -> DataFrame:
     return secrets.join(Lookup.pinned(succession).join_side, "revision")
 
 
-def _read_one_file(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path, wholetext=True)
-    if len(text.inputFiles()) != 1:
-        raise ValueError(f"Secrets are one file whose name has no leading '_' or '.': {path}")
-    return text
-
-
 def _explode_members(rows: DataFrame, json: str, name: str, value: str) -> DataFrame:
     # Of a repeated name only the first counts. Two rows for one key would double its objects.
     return (

@@ -13,6 +13,7 @@ from lakeseal.functions.common import json_members
 from lakeseal.functions.names import ROTATED_PREFIX, is_under
 from lakeseal.functions.status import first_that_applies
 from lakeseal.schemas import MANIFEST_SCHEMA
+from lakeseal.sources.text_files import is_table, read_one_file
 
 log = logging.getLogger(__name__)
 
@@ -108,12 +109,10 @@ def _outermost(prefixes: list[str]) -> list[str]:
 
 def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a JSON Lines file, numbered from 0, or a ``.parquet`` table of such lines."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    text = spark.read.text(path, wholetext=True)
-    if len(text.inputFiles()) != 1:
-        raise ValueError(f"A manifest is one file whose name has no leading '_' or '.': {path}")
-    lines = text.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    numbered = F.posexplode(F.split("value", "\n")).alias("line_no", "line")
+    lines = read_one_file(spark, path).select(numbered)
     return lines.selectExpr("bigint(line_no) AS line_no", "line")
 
 

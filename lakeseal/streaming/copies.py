@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.names import LOADED_PREFIX
-from lakeseal.operators.copies import load_outcomes, rotation_outcomes
+from lakeseal.operators.copies import load_outcomes, rotation_outcomes, status_of
 from lakeseal.operators.selection import filter_exclude
 from lakeseal.plans.load import plan_encryption
 from lakeseal.plans.rotation import plan_rotation
@@ -40,10 +40,15 @@ def encrypt_changes(
 
 
 def current_copies(outcomes: DataFrame) -> DataFrame:
-    """The object table of the copies in a job's result. Its other rows are the failing puts."""
+    """The copies in a job's result, as an object table."""
     return outcomes.where("status = 'OK'").select(OBJECT_COLUMNS)
 
 
+def failing_puts(outcomes: DataFrame) -> DataFrame:
+    """The objects in a job's result whose latest put got no copy, with their status."""
+    return status_of(outcomes).where("status != 'OK'")
+
+
 def _withdrawn(plan: DataFrame, condition: str) -> DataFrame:
     """Mark the changes after which an object should have no copy."""
     marked = plan.withColumn("status", F.expr(f"if({condition}, 'WITHDRAWN', status)"))

@@ -457,6 +457,12 @@ class Model:
                 figures = (min(member.version_id for member in group), len(group), len(contents))
                 yield *o.name, *figures, len(o.content) >= 12 and bool(twins)
 
+    def plaintext_twin_audit(self):
+        in_the_clear = [o for o in self.items if not o.sealed and o.content]
+        for o in self.sealed:
+            if twins := [twin.name for twin in in_the_clear if twin.content == o.plaintext]:
+                yield *o.name, len(twins), *min(twins)
+
     def peel_nested_encryption(self):
         for o in (o for o in self.items if o.object_key.startswith(LOADED)):
             key, data, layers, removed = o.object_key, o.content, 0, 0

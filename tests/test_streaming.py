@@ -11,12 +11,13 @@ from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.tables import Tables
 from lakeseal.streaming.activity import track_rotation_runs, track_write_rates
 from lakeseal.streaming.alerts import alert_on_bad_writes
-from lakeseal.streaming.copies import current_copies, encrypt_changes, rotate_changes
+from lakeseal.streaming.copies import current_copies, encrypt_changes, failing_puts, rotate_changes
 from lakeseal.streaming.feeds import read_feed, replay
 from lakeseal.streaming.lag import track_encryption_lag
 from lakeseal.streaming.upserts import UpsertTable
 from lakeseal.streaming.usage import track_key_usage
 from tests.support.rows import (
+    ARN,
     NOON,
     OLD_KEY,
     assert_same_rows,
@@ -104,6 +105,15 @@ def test_later_changes_displace_a_copy_and_late_older_ones_do_not(make_tables, t
     assert copies_after(*(sealed(key, b"0", **at(0)) for key in "abc")) == {"a": b"2"}
 
 
+def test_failing_puts_are_set_aside_and_copies_get_the_rules_arn(make_tables, tmp_path, output):
+    tables = make_tables()
+    feed = Feed(tables.spark, tmp_path, CHANGES)
+    feed.deliver(plain("good"), plain("bad", None))
+    outcomes = encrypt_changes(feed.stream(), tables.load_manifest, tables.ring, output).catch_up()
+    assert tuples(failing_puts(outcomes)["object_key", "status"]) == [("bad", "READ_FAILED")]
+    assert by_key(current_copies(outcomes))["encrypted/good"]["sse_kms_key_id"] == ARN
+
+
 def test_a_load_stream_saves_neither_plaintext_nor_keys(make_tables, setting, tmp_path, output):
     tables = make_tables()
     feed = Feed(tables.spark, tmp_path, CHANGES)
