@@ -6,12 +6,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeseal.catalog import named_queries
 from lakeseal.commands import COMMANDS
 from lakeseal.jobs.strict import FaultyLine
-from lakeseal.session import get_session
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.streaming.feeds import StreamJob
 
@@ -24,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     function = options.pop("function")
     every, save_to = options.pop("every", None), options.pop("save_to", None)
     try:
-        result = function(get_session(), **options)
+        result = function(SparkSession.builder.getOrCreate(), **options)
     except FaultyLine as fault:
         print(fault, file=sys.stderr)
         return 1

@@ -49,11 +49,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.uri()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] == "local":
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir()):
+        return folder
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")

@@ -1,8 +1,7 @@
 """Write activity in the version feed: daily load, and the bursts that rotations cause.
 
 A version may be repeated or late by any amount of time and must count exactly once, so these
-streams have no watermark and keep one id per version they have counted. On a large feed that
-state belongs in RocksDB, which ``lakeseal.session`` configures.
+streams have no watermark and keep one id per version they have counted, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,7 +45,7 @@ def track_write_rates(versions: DataFrame, output: str) -> StreamJob:
     )
     table = UpsertTable(versions.sparkSession, f"{output}/days", ["bucket", "day"])
     writer = days.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(writer, output, table.read)
+    return StreamJob(table.spark, writer, output, table.read)
 
 
 def track_rotation_runs(versions: DataFrame, output: str, gap_minutes: int = 30) -> StreamJob:
@@ -77,7 +76,7 @@ def track_rotation_runs(versions: DataFrame, output: str, gap_minutes: int = 30)
             run.write("rotations", _join_slots(all_slots, gap))
 
     writer = slots.writeStream.outputMode("complete").foreachBatch(write_batch)
-    return StreamJob(writer, output, lambda: latest_run(spark, folder).read("rotations"))
+    return StreamJob(spark, writer, output, lambda: latest_run(spark, folder).read("rotations"))
 
 
 def _join_slots(slots: DataFrame, gap: str) -> DataFrame:

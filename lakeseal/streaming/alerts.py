@@ -43,7 +43,7 @@ def alert_on_bad_writes(
     path = f"{output}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
     reader = changes.sparkSession.read.schema(alerts.schema)
-    return StreamJob(writer, output, lambda: reader.parquet(path))
+    return StreamJob(changes.sparkSession, writer, output, lambda: reader.parquet(path))
 
 
 def stream_bad_write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def _keep_copies(
     def outcomes() -> DataFrame:
         return table.read().where("status != 'WITHDRAWN'")
 
-    return StreamJob(plan.writeStream.foreachBatch(write_batch), output, outcomes)
+    return StreamJob(table.spark, plan.writeStream.foreachBatch(write_batch), output, outcomes)
 
 
 def _report(outcomes: DataFrame, *key: str) -> DataFrame:

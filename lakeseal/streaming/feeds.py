@@ -1,6 +1,7 @@
 """Reading feeds as streams, and running a job over one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeseal.filesystem import scratch_folder
+from lakeseal.filesystem import is_local, scratch_folder
 from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.tables import Tables
 
@@ -16,6 +17,14 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 _MIN_ROWS_PER_CORE = 10_000
 
+# A stream that drops repeats remembers every version id, which soon outgrows the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -25,21 +34,41 @@ class StreamJob:
     goes on where it stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     output: str
     result: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Follow the feed until the query is stopped."""
-        return self._saving_progress().trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every))
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, then stop and return the output table."""
-        self._saving_progress().trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.result()
 
-    def _saving_progress(self) -> DataStreamWriter:
-        return self.writer.option("checkpointLocation", f"{self.output}/progress")
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A query copies the session's settings as it starts, so they need not outlast that.
+        with _state_defaults(self.spark):
+            return writer.start(checkpointLocation=f"{self.output}/progress")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for stream state that the session leaves open."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition of the state writes files in every batch, and Spark's default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def read_feed(

@@ -40,7 +40,7 @@ def track_encryption_lag(versions: DataFrame, manifest: Manifest, output: str) -
         clock.upsert(newest, batch_id)
 
     writer = versions.writeStream.foreachBatch(write_batch)
-    return StreamJob(writer, output, lambda: _lags(writes.read(), clock.read()))
+    return StreamJob(spark, writer, output, lambda: _lags(writes.read(), clock.read()))
 
 
 def _writes_of_interest(versions: DataFrame, manifest: Manifest) -> DataFrame:

@@ -37,7 +37,7 @@ def track_key_usage(versions: DataFrame, output: str) -> StreamJob:
         counts.upsert(_add_up(changes, *_COUNTED_BY), batch_id)
 
     writer = versions.writeStream.foreachBatch(write_batch)
-    return StreamJob(writer, output, lambda: counts.read().where("live_objects > 0"))
+    return StreamJob(spark, writer, output, lambda: counts.read().where("live_objects > 0"))
 
 
 def _moves(batch: DataFrame, known: DataFrame | None) -> DataFrame:

@@ -133,6 +133,15 @@ def test_a_late_put_joins_two_rotation_runs(spark, tmp_path, output):
         assert tuples(runs.select("copies")) == expected
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path, VERSIONS)
+    feed.deliver(plain("a"))
+    before = spark.conf.getAll
+    track_write_rates(feed.stream(), output).catch_up()
+    assert list(Path(output, "progress", "state").rglob("*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_a_put_goes_from_pending_to_overdue_to_encrypted(make_tables, tmp_path, output):
     tables = make_tables()
     feed = Feed(tables.spark, tmp_path, VERSIONS)
