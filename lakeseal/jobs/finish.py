@@ -21,6 +21,7 @@ from lakeseal.functions.names import (
 from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.envelope import open_objects
 from lakeseal.operators.keys import with_descriptor
+from lakeseal.operators.marks import with_marks, without_objects
 from lakeseal.operators.selection import filter_exclude, with_winning_rule
 from lakeseal.plans.load import awaits_load
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
@@ -66,12 +67,13 @@ def promote(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str)
     """
     with new_run(objects.sparkSession, output) as run:
         run.write("verdicts", verify_copies(objects, manifest, ring))
-        promotions = Lookup.measured(_promotions(run))
+        both_keys = "explode(array(source_key, copy_key)) AS object_key"
+        marks = _promotions(run).selectExpr("bucket", both_keys, "true AS concerned")
         store = (
-            objects.withColumn("source_key", source_key(ROTATED_PREFIX))
-            .join(promotions.join_side, ["bucket", "source_key"], "left")
-            .where("promoted IS NULL OR object_key != source_key")
-            .withColumn("object_key", F.expr("if(promoted, source_key, object_key)"))
+            with_marks(objects, marks)
+            .withColumn("source_key", source_key(ROTATED_PREFIX))
+            .where("NOT concerned OR object_key != source_key")
+            .withColumn("object_key", F.expr("if(concerned, source_key, object_key)"))
         )
         run.write("objects", store.select(OBJECT_COLUMNS))
     return run
@@ -102,13 +104,7 @@ def purge_plaintext(objects: DataFrame, ring: Keyring, output: str) -> Run:
     )
     with new_run(objects.sparkSession, output) as run:
         run.write_split(actions, deletions="action = 'DELETED'", otherwise="retained")
-        deleted = Lookup.measured(run.read("deletions").select(OBJECT_NAME))
-        if deleted.fits_broadcast:
-            store = objects.join(deleted.join_side, OBJECT_NAME, "left_anti")
-        else:
-            # Only plain objects can be deleted, so the others go around the shuffle.
-            kept = objects.where(awaits_load()).join(deleted.join_side, OBJECT_NAME, "left_anti")
-            store = kept.unionByName(objects.where(~awaits_load()))
+        store = without_objects(objects, run.read("deletions"))
         run.write("objects", store.select(OBJECT_COLUMNS))
     return run
 
@@ -139,8 +135,7 @@ def _copies_and_likely_sources(objects: DataFrame) -> DataFrame:
 
 
 def _promotions(run: Run) -> DataFrame:
-    promoted = run.read("verdicts").where("verdict IN ('VERIFIED', 'ATTRIBUTES_DIFFER')")
-    return promoted.selectExpr("bucket", "source_key", "true AS promoted")
+    return run.read("verdicts").where("verdict IN ('VERIFIED', 'ATTRIBUTES_DIFFER')")
 
 
 def verify_rotated_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +149,12 @@ def promote_rotated_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "promotion")
     run = promote(tables.objects, tables.rotation_manifest, tables.ring, output)
-    promotions = _promotions(run).withColumnRenamed("source_key", "object_key")
+    promotions = _promotions(run).selectExpr("bucket", "source_key AS object_key", "verdict")
     return (
         with_descriptor(run.read("objects"))
         .withColumn("content_sha256", digest("content"))
         .join(promotions, OBJECT_NAME, "left")
-        .withColumn("promoted", F.expr("promoted IS TRUE"))
+        .withColumn("promoted", F.expr("verdict IS NOT NULL"))
         .select(*OBJECT_NAME, "promoted", "version_id", "size", *KEY_NAME, "content_sha256")
     )
 

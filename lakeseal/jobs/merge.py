@@ -8,6 +8,7 @@ from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import digest
 from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.keys import with_descriptor
+from lakeseal.operators.marks import without_objects
 from lakeseal.operators.versions import VERSION_ORDER, latest_versions
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
 from lakeseal.sources.runs import Run, new_run
@@ -18,16 +19,16 @@ def merge_changes(objects: DataFrame, changes: DataFrame, output: str) -> Run:
     """Let each object's latest version decide, be it the stored one or a change.
 
     The run holds the resulting store as ``objects`` and the changes that took effect as
-    ``applied``. Those are worked out without payloads, so the store is only shuffled if their
-    names are too many to broadcast. Merging the same changes again changes nothing.
+    ``applied``. Those are worked out without payloads. Merging the same changes again changes
+    nothing.
     """
     version = [*OBJECT_NAME, "version_id"]
     with new_run(objects.sparkSession, output) as run:
-        applied = Lookup.measured(run.write("applied", _effective_changes(objects, changes)))
-        kept = objects.join(applied.join_side, OBJECT_NAME, "left_anti")
+        applied = run.write("applied", _effective_changes(objects, changes))
+        kept = without_objects(objects, applied)
         puts = (
             changes.where("NOT is_delete_marker")
-            .join(applied.join_side, version, "left_semi")
+            .join(Lookup.measured(applied).join_side, version, "left_semi")
             .dropDuplicates(version)
         )
         run.write("objects", kept.select(OBJECT_COLUMNS).union(puts.select(OBJECT_COLUMNS)))

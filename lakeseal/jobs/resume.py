@@ -7,7 +7,7 @@ The run's ``copies`` table is the whole set: the store's copies with the new one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
+from lakeseal.execution import materialize
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, is_under
 from lakeseal.operators.copies import (
@@ -17,8 +17,10 @@ from lakeseal.operators.copies import (
     rotated_copy_listing,
     rotation_outcomes,
 )
-from lakeseal.plans.load import plan_load
-from lakeseal.plans.rotation import plan_rotation
+from lakeseal.operators.marks import with_marks, without_objects
+from lakeseal.operators.selection import with_winning_rule
+from lakeseal.plans.load import awaits_load, plan_load, with_load_key
+from lakeseal.plans.rotation import plan_rotation, with_target
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
 from lakeseal.sources.manifests import Manifest
@@ -28,23 +30,27 @@ from lakeseal.sources.tables import Tables
 
 def resume_rotation(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Rotate only the objects that have no younger copy under their target key."""
-    plan = _skip_up_to_date(plan_rotation(objects, manifest, ring), rotated_copy_listing(objects))
+    copied = with_winning_rule(objects, manifest).join(rotated_copy_listing(objects), OBJECT_NAME)
+    plan = _skipping(plan_rotation(_with_copy_state(objects, with_target(copied)), manifest, ring))
     return _merge(rotation_outcomes(plan), objects.where(is_under(ROTATED_PREFIX)), output)
 
 
 def resume_load(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Encrypt only the plain objects that have no younger, sealed copy under their load key."""
-    plan = _skip_up_to_date(plan_load(objects, manifest, ring), loaded_copy_listing(objects))
+    loadable = with_load_key(objects.where(awaits_load()), manifest)
+    copied = loadable.join(loaded_copy_listing(objects), OBJECT_NAME)
+    plan = _skipping(plan_load(_with_copy_state(objects, copied), manifest, ring))
     return _merge(load_outcomes(plan), objects.where(is_under(LOADED_PREFIX)), output)
 
 
-def _skip_up_to_date(plan: DataFrame, copies: DataFrame) -> DataFrame:
-    return (
-        plan.join(Lookup.computed(copies, "existing-copies").join_side, OBJECT_NAME, "left")
-        .withColumn("status", F.expr(f"if({COPY_IS_CURRENT}, 'SKIPPED', status)"))
-        .fillna(False, "had_copy")
-        .drop("copy_label", "copy_version", "copy_modified")
-    )
+def _with_copy_state(objects: DataFrame, copied: DataFrame) -> DataFrame:
+    """Mark the objects that have a copy, and those whose copy is current. No payload is read."""
+    states = copied.selectExpr(*OBJECT_NAME, "had_copy", f"{COPY_IS_CURRENT} AS is_current")
+    return with_marks(objects, materialize(states, "copy-states"))
+
+
+def _skipping(plan: DataFrame) -> DataFrame:
+    return plan.withColumn("status", F.expr("if(is_current, 'SKIPPED', status)")).drop("is_current")
 
 
 def _merge(outcomes: DataFrame, existing_copies: DataFrame, output: str) -> Run:
@@ -52,8 +58,7 @@ def _merge(outcomes: DataFrame, existing_copies: DataFrame, output: str) -> Run:
         written = run.write_split(
             outcomes, copies="status = 'OK'", skipped="status = 'SKIPPED'", otherwise="failures"
         )
-        replaced = Lookup.measured(run.read("copies").where("had_copy").select(OBJECT_NAME))
-        kept = existing_copies.join(replaced.join_side, OBJECT_NAME, "left_anti")
+        kept = without_objects(existing_copies, run.read("copies").where("had_copy"))
         padded = written.limit(0).unionByName(kept.select(OBJECT_COLUMNS), allowMissingColumns=True)
         run.write("copies", padded)
     return run

@@ -12,7 +12,7 @@ from lakeseal.operators.keys import with_descriptor
 from lakeseal.plans.decryption import plan_decryption
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
-from lakeseal.sources.tables import Tables, with_source_file
+from lakeseal.sources.tables import Tables, file_metadata
 
 # Each is tested by itself. A comparison with a null claim or null clear bytes finds nothing.
 FINDINGS = {
@@ -44,7 +44,9 @@ def spot_check(objects: DataFrame, ring: Keyring, per_key: int) -> DataFrame:
     The sample is drawn from names alone, and each task passes on only its own best candidates.
     Payloads are then read from just the files that hold a sampled object.
     """
-    sealed = with_source_file(objects).where("wrapped_key IS NOT NULL")
+    file = file_metadata(objects, "file_path")
+    sealed = objects.withColumn("source_file", F.lit("") if file is None else file)
+    sealed = sealed.where("wrapped_key IS NOT NULL")
     by_ticket = Window.partitionBy(KEY_NAME).orderBy(digest(object_path()), "bucket")
     sample = (
         with_descriptor(sealed)

@@ -4,8 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakeseal.schemas import CHANGE_SCHEMA, OBJECT_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.keyrings import Keyring, current_keyring, read_secrets
@@ -32,12 +31,14 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VERSION_SCHEMA).parquet(path)
 
 
-def with_source_file(rows: DataFrame) -> DataFrame:
-    """Add ``source_file``, a filter on which skips whole files. It is empty if there is no file."""
+def file_metadata(rows: DataFrame, field: str) -> Column | None:
+    """A field of Spark's record of where each row was read, or ``None`` if there is no such."""
     try:
-        return rows.withColumn("source_file", rows.metadataColumn("_metadata")["file_path"])
+        column = rows.metadataColumn("_metadata")[field]
+        rows.select(column)
     except AnalysisException:
-        return rows.withColumn("source_file", F.lit(""))
+        return None
+    return column
 
 
 @dataclass(frozen=True)

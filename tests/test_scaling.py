@@ -10,6 +10,7 @@ from lakeseal.catalog import named_queries
 from lakeseal.execution import BROADCAST_LIMIT_SETTING, Lookup
 from lakeseal.operators.components import connected_components
 from lakeseal.operators.copies import load_outcomes, rotation_outcomes
+from lakeseal.operators.marks import with_marks, without_objects
 from lakeseal.operators.ordering import with_total_before
 from lakeseal.plans.load import plan_load
 from lakeseal.plans.rotation import plan_rotation
@@ -103,6 +104,30 @@ def test_a_join_side_is_broadcast_only_below_the_limit(spark, plan_of, setting):
                 assert strategy in plan_of(spark.range(10).join(measure(side).join_side, "id"))
 
 
+@pytest.mark.parametrize("limit, expected_shuffles", [(10**6, 0), (10**4, 0), (10**2, 2)])
+def test_marks_shuffle_payloads_only_as_a_last_resort(
+    spark, plan_of, setting, output, limit, expected_shuffles
+):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("'lake' AS bucket", "string(id) AS object_key")
+    rows.write.parquet(output)
+    objects = spark.read.parquet(output).where("object_key != '6'")
+    marks = rows.where("object_key % 2 = 0").selectExpr("*", "true a", "object_key % 3 = 0 AS b")
+    with setting(BROADCAST_LIMIT_SETTING, str(limit)):
+        marked = with_marks(objects, marks)
+    assert shuffles(plan_of(marked)) == expected_shuffles
+    expected = [("lake", str(n), n % 2 == 0, n % 6 == 0) for n in range(3000) if n != 6]
+    assert sorted(tuples(marked)) == sorted(expected)
+
+
+def test_marks_stay_exact_when_objects_share_a_row_of_a_file(spark, setting, output):
+    spark.range(500).write.parquet(output)
+    keys = "explode(array('keep' || id, 'drop' || id)) AS object_key"
+    objects = spark.read.parquet(output).selectExpr("'lake' AS bucket", keys)
+    with setting(BROADCAST_LIMIT_SETTING, "10000"):
+        kept = without_objects(objects, objects.where("object_key LIKE 'drop%'"))
+    assert sorted(tuples(kept)) == sorted(("lake", f"keep{n}") for n in range(500))
+
+
 def test_running_totals_are_exact_when_a_group_spans_many_ranges(spark, setting):
     rows = spark.range(3000).selectExpr("int(id % 10 = 0) AS bucket", "id", "id % 17 AS size")
     with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
