@@ -14,6 +14,8 @@ from lakeseal.jobs.strict import FaultyLine
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.streaming.feeds import StreamJob
 
+FAILURE_TABLES = ("failures", "lost", "set_aside", "still_exposed")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -22,6 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     function = options.pop("function")
     every, save_to = options.pop("every", None), options.pop("save_to", None)
+    fail_on_errors = options.pop("fail_on_errors", False)
     try:
         result = function(SparkSession.builder.getOrCreate(), **options)
     except FaultyLine as fault:
@@ -31,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     match result:
         case Run():
             _report(result)
+            return int(fail_on_errors and _has_failures(result))
         case StreamJob() if every:
             result.start(every).awaitTermination()
         case StreamJob():
@@ -47,6 +51,12 @@ def _report(run: Run) -> None:
     print(run.folder)
 
 
+def _has_failures(run: Run) -> bool:
+    if run.has("status"):
+        return not run.read("status").where("status NOT IN ('OK', 'WRITTEN')").isEmpty()
+    return any(run.has(table) and not run.read(table).isEmpty() for table in FAILURE_TABLES)
+
+
 def _deliver(rows: DataFrame, save_to: str | None) -> None:
     if save_to is None:
         rows.drop("content", "wrapped_key").show(truncate=64)
@@ -76,7 +86,11 @@ def _add_command(commands, name: str, function: Callable) -> None:
     signature = inspect.signature(function)
     for parameter in list(signature.parameters.values())[1:]:
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_for(parameter))
-    if signature.return_annotation is not Run:
+    if signature.return_annotation is Run:
+        parser.add_argument(
+            "--fail-on-errors", action="store_true", help="exit with 1 if an object was set aside"
+        )
+    else:
         parser.add_argument("--save-to", help="write the result here instead of showing it")
     if signature.return_annotation is StreamJob:
         parser.add_argument("--every", help="keep following the feed, for example '1 minute'")

@@ -8,7 +8,7 @@ from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import metadata_with_descriptor
 from lakeseal.jobs.rewrap import rewrap
-from lakeseal.operators.envelope import open_objects
+from lakeseal.operators.envelope import envelope_id, open_objects
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.sources.tables import Tables
@@ -17,13 +17,14 @@ from lakeseal.sources.tables import Tables
 def apply_updates(objects: DataFrame, updates: DataFrame, output: str) -> Run:
     """Write the store as ``objects``, with each update's descriptor and, if given, wrapped key.
 
-    An update only applies to the version it was made from. On an object that has been overwritten
-    since, it would put in the key to a payload that is no longer there.
+    An update only applies to the envelope it was made from. On an object that has been overwritten
+    or re-encrypted since, it would put in the key to a payload that is no longer there.
     """
-    version = [*OBJECT_NAME, "version_id"]
+    envelope = [*OBJECT_NAME, "envelope_id"]
     wrapped_key = "wrapped_key" if "wrapped_key" in updates.columns else "binary(NULL)"
-    changes = updates.selectExpr(*version, "key_descriptor", f"{wrapped_key} AS new_wrapped_key")
-    updated = objects.join(Lookup.measured(changes).join_side, version, "left").withColumns(
+    changes = updates.selectExpr(*envelope, "key_descriptor", f"{wrapped_key} AS new_wrapped_key")
+    current = objects.select("*", envelope_id())
+    updated = current.join(Lookup.measured(changes).join_side, envelope, "left").withColumns(
         {
             "user_metadata": F.nvl2(
                 "key_descriptor", metadata_with_descriptor("key_descriptor"), "user_metadata"

@@ -9,7 +9,7 @@ from lakeseal.functions import crypto
 from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import canonical_descriptor
 from lakeseal.functions.status import first_that_applies
-from lakeseal.operators.envelope import unwrapped_key
+from lakeseal.operators.envelope import envelope_id, unwrapped_key
 from lakeseal.operators.keys import key_columns, with_own_key
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
 from lakeseal.sources.keyrings import current_keyring, published_keys
@@ -50,7 +50,7 @@ def recover_keys(
         .withColumn("status", status)
         .selectExpr(
             *OBJECT_NAME,
-            "version_id",
+            "envelope_id",
             "status",
             "found.label AS found_label",
             "found.version AS found_version",
@@ -74,9 +74,10 @@ def _unopened(objects: DataFrame, secrets: DataFrame) -> DataFrame:
     return (
         with_column_once(keyed, "data_key", unwrapped_key("own"))
         .where(crypto.decrypt("content", "data_key").isNull())
+        .select("*", envelope_id())
         .selectExpr(
             *OBJECT_NAME,
-            "version_id",
+            "envelope_id",
             "content",
             "wrapped_key",
             "own_label",
@@ -120,4 +121,4 @@ def recover_lost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys of objects whose descriptor is lost or wrong, or whose secret is gone."""
     tables = Tables(spark, data_dir)
     run = recover_keys(tables.objects, tables.secrets, scratch_folder(spark, "key-recovery"))
-    return run.read("metadata_updates", "lost").drop("version_id", "key_descriptor")
+    return run.read("metadata_updates", "lost").drop("envelope_id", "key_descriptor")

@@ -8,7 +8,7 @@ from lakeseal.filesystem import scratch_folder
 from lakeseal.functions import crypto
 from lakeseal.functions.descriptors import canonical_descriptor
 from lakeseal.functions.status import if_ok, if_ready, settled
-from lakeseal.operators.envelope import unwrapped_key
+from lakeseal.operators.envelope import envelope_id, unwrapped_key
 from lakeseal.operators.keys import key_columns
 from lakeseal.plans.rotation import plan_rotation
 from lakeseal.schemas import OBJECT_NAME
@@ -28,7 +28,7 @@ def rewrap(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -
     unwrapped = with_column_once(plan, "data_key", if_ready(unwrapped_key("old")))
     updates = unwrapped.withColumn("status", settled(UNWRAP_FAILED="data_key IS NULL")).select(
         *OBJECT_NAME,
-        "version_id",
+        envelope_id(),
         "new_label",
         F.expr("nvl2(new_label, new_version, NULL) AS new_version"),
         "status",
@@ -45,4 +45,4 @@ def rewrap_data_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "rewrap")
     run = rewrap(tables.objects, tables.rotation_manifest, tables.ring, output)
-    return run.read("metadata_updates", "failures").drop("version_id")
+    return run.read("metadata_updates", "failures").drop("envelope_id")

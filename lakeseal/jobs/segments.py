@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import byte_count, digest, total
 from lakeseal.jobs.files import selected_files, store_as_tree
-from lakeseal.operators.envelope import unwrapped_key
+from lakeseal.operators.envelope import unwrapped_key, with_read_errors
 from lakeseal.operators.keys import with_descriptor, with_secret
 from lakeseal.operators.segments import (
     open_segments,
@@ -60,13 +60,13 @@ def load_tree_in_segments(
 
     A file is read in spans of about ``span_bytes``, by as many tasks as it takes. They must all
     use one data key, also after a retry, so each file's wrapped key is first fixed in the run's
-    ``files`` table, which lists the files that cannot be loaded as well.
+    ``files`` table. Those that cannot be loaded go to ``failures``.
     """
     listing = selected_files(spark, root, manifest)
     plan = plan_load(read_file_metadata(listing, root), manifest, ring)
-    files = with_wrapped_data_key(plan).selectExpr(
+    files = with_wrapped_data_key(with_read_errors(plan)).selectExpr(
         *OBJECT_NAME,
-        "coalesce(read_error, status) AS status",
+        "status",
         "size AS object_bytes",
         f"{segment_bytes:d} AS segment_bytes",
         "key_descriptor",
@@ -74,7 +74,8 @@ def load_tree_in_segments(
     )
     span_bytes = max(1, span_bytes // segment_bytes) * segment_bytes
     with new_run(spark, output) as run:
-        ready = run.write("files", files).where("status = 'READY'")
+        run.write_split(files, files="status = 'READY'", otherwise="failures")
+        ready = run.read("files")
         tasks = read_task_count(spark, *ready.select(F.count("*"), total("object_bytes")).first())
         starts = F.expr(f"explode(sequence(0, greatest(object_bytes - 1, 0), {span_bytes}))")
         spans = (

@@ -30,6 +30,11 @@ def unwrapped_key(role: str) -> Column:
     return crypto.unwrap("wrapped_key", *key_columns(role))
 
 
+def envelope_id() -> Column:
+    """A number that changes whenever an object is sealed or wrapped anew."""
+    return F.xxhash64("wrapped_key").alias("envelope_id")
+
+
 def with_read_errors(plan: DataFrame) -> DataFrame:
     """Let a reader's ``read_error`` be the status, since nothing else is known of such objects."""
     return plan.withColumn("status", F.coalesce("read_error", "status")).drop("read_error")

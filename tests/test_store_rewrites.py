@@ -157,15 +157,18 @@ def test_recovered_descriptors_repair_the_store(make_tables, output):
 def test_recovery_in_several_passes_finds_the_same_keys(spark, folders, output):
     tables = Tables(spark, folders["awkward"])
     run = recover_keys(tables.objects, tables.secrets, output, keys_per_pass=12)
-    found = run.read("metadata_updates", "lost").drop("version_id", "key_descriptor")
+    found = run.read("metadata_updates", "lost").drop("envelope_id", "key_descriptor")
     assert_same_rows(tuples(found), Model(tables.folder).recover_lost_keys())
 
 
-def test_a_rewrapped_key_is_not_applied_to_an_object_overwritten_since(make_tables, output):
-    then, now = make_tables(sealed("a", b"then")), make_tables(sealed("a", b"now"))
-    updates = rewrap(then.objects, then.rotation_manifest, then.ring, output)
-    run = apply_updates(now.objects, updates.read("metadata_updates"), output)
-    assert by_key(run.read("objects")) == by_key(now.objects)
+def test_a_rewrapped_key_is_not_applied_to_a_payload_written_since(make_tables, output):
+    tables = make_tables(sealed("a", b"then"))
+    rewrapped = rewrap(tables.objects, tables.rotation_manifest, tables.ring, output)
+    overwritten = make_tables(sealed("a", b"now")).objects
+    replaced = replace_key(tables.objects, tables.ring, *OLD_KEY, "next", "v3", output)
+    for store in (overwritten, replaced.read("objects").select(OBJECT_COLUMNS)):
+        run = apply_updates(store, rewrapped.read("metadata_updates"), output)
+        assert by_key(run.read("objects")) == by_key(store)
 
 
 def test_a_listing_can_be_read_one_bucket_at_a_time(make_tables, output):
