@@ -41,10 +41,12 @@ from lakeseal.streaming.feeds import StreamJob, read_feed
 from lakeseal.streaming.lag import track_encryption_lag
 from lakeseal.streaming.usage import track_key_usage
 
-COMMANDS: dict[str, Callable[..., Run | StreamJob]] = {}
+Command = Callable[..., Run | StreamJob | DataFrame]
 
+COMMANDS: dict[str, Command] = {}
 
-def command(function: Callable[..., Run | StreamJob]) -> Callable[..., Run | StreamJob]:
+
+def command(function: Command) -> Command:
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -128,6 +130,12 @@ def rotate_files(
     return files.rotate_tree(spark, root, *_rotation(spark, manifest, secrets), copy_root, output)
 
 
+@command
+def preview_files(spark: SparkSession, root: str, manifest: str, secrets: str) -> DataFrame:
+    """Show what a rotation would do to a file tree, from the files' headers alone."""
+    return files.preview_tree_rotation(spark, root, *_rotation(spark, manifest, secrets))
+
+
 @command
 def rotate_client_objects(
     spark: SparkSession, store: str, manifest: str, secrets: str, output: str

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import byte_count, digest, total
-from lakeseal.jobs.files import selected_files, store_as_tree
+from lakeseal.jobs.files import selected_files
 from lakeseal.operators.envelope import unwrapped_key, with_read_errors
 from lakeseal.operators.keys import with_descriptor, with_secret
 from lakeseal.operators.segments import (
@@ -98,7 +98,8 @@ def decrypt_range(
     return run
 
 
-def _describe_segments(run: Run, ring: Keyring) -> DataFrame:
+def describe_segments(run: Run, ring: Keyring) -> DataFrame:
+    """The place, key, size and digest of each written segment, decrypted alone."""
     return open_segments(run.read("segments"), ring).select(
         *OBJECT_NAME,
         "segment_no",
@@ -117,15 +118,4 @@ def encrypt_in_segments(
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "segments")
     run = load_in_segments(tables.objects, tables.load_manifest, tables.ring, output, segment_bytes)
-    return _describe_segments(run, tables.ring)
-
-
-def encrypt_files_in_segments(
-    spark: SparkSession, data_dir: str, *, segment_bytes: int = SEGMENT_BYTES
-) -> DataFrame:
-    """Encrypt the plain objects as a file tree in segments, without holding any file whole."""
-    tables = Tables(spark, data_dir)
-    root = store_as_tree(tables, only="wrapped_key IS NULL")
-    manifest, output = tables.load_manifest, scratch_folder(spark, "segments")
-    run = load_tree_in_segments(spark, root, manifest, tables.ring, output, segment_bytes)
-    return _describe_segments(run, tables.ring)
+    return describe_segments(run, tables.ring)

@@ -193,9 +193,6 @@ class Model:
             and min("".join(segments)) >= " "
         )
 
-    def _files(self, items):
-        return [item for item in items if item.content is not None and self._file_safe(item)]
-
     def _latest_puts(self):
         ordered = sorted(self.changes.values(), key=lambda o: (o.last_modified, o.version_id))
         return [o for o in {o.name: o for o in ordered}.values() if not o.is_delete_marker]
@@ -245,18 +242,6 @@ class Model:
             written = only_if(wrote, sha(o.plaintext))
             yield *o.name, o.rule.number, action, wrote and bool(copy), *written
 
-    def rotate_file_store(self):
-        for o in self._files(self.selected):
-            path = f"{o.bucket}/{ROTATED}{o.object_key}"
-            copy = only_if(o.moves, path, *(o.target or (None, None)), sha(o.plaintext))
-            yield *o.name, o.rule.number, o.status if o.sealed else "NO_DESCRIPTOR", *copy
-
-    def file_store_dry_run(self):
-        for o in self._files(self.selected):
-            keys = only_if(o.sealed, *o.labels, o.target and o.target[0])
-            status = first("READY", **o.key_faults) if o.sealed else "NO_DESCRIPTOR"
-            yield *o.name, o.rule.number, len(o.content), *keys, o.rule.key[1], status
-
     def bulk_encrypt_arn_keys(self):
         for o in self.items:
             if rule := o.load_rule:
@@ -280,12 +265,6 @@ class Model:
             written = only_if(wrote, sha(o.content))
             yield *o.name, o.load_rule.number, action, wrote and bool(copy), *written
 
-    def bulk_encrypt_files(self):
-        for o in self._files(self.loadable):
-            rule, path = o.load_rule, f"{o.bucket}/{LOADED}{o.object_key}"
-            copy = (*only_if(o.loads, path, rule.arn), *measures(o.content, o.loads))
-            yield *o.name, rule.number, *rule.key, o.load_status, *copy
-
     def bulk_decrypt(self):
         for o in self.sealed:
             status = first(
@@ -425,9 +404,6 @@ class Model:
     def encrypt_in_segments(self):
         return self._segments(self.loadable)
 
-    def encrypt_files_in_segments(self):
-        return self._segments(self._files(self.loadable))
-
     def integrity_scrub(self):
         for o in self.items:
             readable = o.content is not None

@@ -54,10 +54,10 @@ def test_query_gives_the_expected_rows(checks, name, data_dir):
     "name",
     [
         "data_key_reuse_audit",
+        "export_plaintext_files",
         "merge_store_changes",
         "promote_rotated_copies",
         "purge_loaded_plaintext",
-        "rotate_file_store",
         "rotate_manifest_resume",
         "rotation_batches",
         "sampled_decrypt_check",

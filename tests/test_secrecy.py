@@ -4,6 +4,7 @@ import pytest
 
 from lakeseal.catalog import named_queries
 from lakeseal.filesystem import SHARED_FOLDER_SETTING
+from lakeseal.jobs.files import export_tree, rotate_tree
 from lakeseal.operators.copies import rotation_outcomes
 from lakeseal.plans.rotation import plan_rotation
 from lakeseal.sources.runs import new_run
@@ -16,6 +17,13 @@ KEYS = [secret(OLD_KEY), secret(NEW_KEY), DATA_KEY]
 SPELLINGS = [text for key in KEYS for text in (b64(key), key.hex(), key.hex().upper())]
 
 
+def assert_nothing_secret_below(folder):
+    written = b"".join(path.read_bytes() for path in folder.rglob("*") if path.is_file())
+    assert b"lake" in written
+    forbidden = [PLAINTEXT, *KEYS, *(text.encode() for text in SPELLINGS)]
+    assert not [value for value in forbidden if value in written]
+
+
 def test_plans_and_reprs_show_no_key(make_tables, capsys):
     tables = make_tables(sealed("a"))
     plan = plan_rotation(tables.objects, tables.rotation_manifest, tables.ring)
@@ -41,7 +49,6 @@ def test_a_table_with_key_material_is_refused(make_tables, output):
         "recover_lost_keys",
         "replace_leaked_key",
         "rewrap_data_keys",
-        "rotate_file_store",
         "rotate_manifest",
         "stream_rotate_changes",
     ],
@@ -55,7 +62,17 @@ def test_nothing_that_a_query_writes_holds_a_key_or_plaintext(name, make_tables,
         setting("spark.sql.parquet.compression.codec", "none"),
     ):
         assert named_queries()[name](tables.spark, tables.folder).collect()
-    written = b"".join(path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
-    assert b"lake" in written
-    forbidden = [PLAINTEXT, *KEYS, *(text.encode() for text in SPELLINGS)]
-    assert not [value for value in forbidden if value in written]
+    assert_nothing_secret_below(tmp_path)
+
+
+def test_rotating_a_file_tree_writes_no_key_or_plaintext(make_tables, setting, tmp_path, output):
+    tables = make_tables(sealed("a", PLAINTEXT, data_key=DATA_KEY))
+    root, copy_root = str(tmp_path / "tree"), str(tmp_path / "copies")
+    with (
+        setting(SHARED_FOLDER_SETTING, str(tmp_path)),
+        setting("spark.sql.parquet.compression.codec", "none"),
+    ):
+        export_tree(tables.objects, root, output)
+        rotate_tree(tables.spark, root, tables.rotation_manifest, tables.ring, copy_root, output)
+    assert (tmp_path / "copies/lake/re-encrypted/a").exists()
+    assert_nothing_secret_below(tmp_path)
