@@ -16,6 +16,7 @@ from lakeseal.streaming.upserts import UpsertTable
 
 DEADLINE = "INTERVAL 24 HOURS"
 _CELL = [*OBJECT_NAME, "day"]
+_CHANGED = "is_new OR (NOT is_copy AND next_copy IS DISTINCT FROM matched)"
 
 
 def track_encryption_lag(versions: DataFrame, manifest: Manifest, output: str) -> StreamJob:
@@ -31,11 +32,16 @@ def track_encryption_lag(versions: DataFrame, manifest: Manifest, output: str) -
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = _writes_of_interest(batch, manifest)
+        known = None
         if batch_id:
             cells = Lookup.measured(arrived.select(_CELL)).join_side
             known = writes.read(lambda rows: rows.join(cells, _CELL, "left_semi"))
-            arrived = arrived.unionByName(known.select(arrived.columns))
-        writes.upsert(_with_next_copy(arrived.distinct()), batch_id)
+        in_play = _merged(arrived, known).persist()
+        try:
+            changed = _with_next_copy(in_play).where(_CHANGED)
+            writes.upsert(changed.select(*arrived.columns, "next_copy"), batch_id)
+        finally:
+            in_play.unpersist()
         newest = batch.groupBy("bucket").agg(F.max("last_modified").alias("feed_time"))
         clock.upsert(newest, batch_id)
 
@@ -62,11 +68,40 @@ def _writes_of_interest(versions: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def _merged(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Each write once, with whether it ``is_new`` and the copy that it had ``matched`` before."""
+    columns = arrived.columns
+    writes = arrived.selectExpr("*", "true AS is_new", "NULL AS matched")
+    if known is not None:
+        writes = writes.union(known.selectExpr(*columns, "false", "next_copy"))
+    return writes.groupBy(columns).agg(
+        F.bool_or("is_new").alias("is_new"), F.max("matched").alias("matched")
+    )
+
+
 def _with_next_copy(writes: DataFrame) -> DataFrame:
-    """Add the earliest copy at or after each write, as a running minimum and so without pairs."""
-    from_then_on = Window.partitionBy(_CELL).orderBy(F.desc("last_modified"))
-    copy = F.expr("if(is_copy, struct(last_modified, version_id), NULL)")
-    return writes.withColumn("next_copy", F.min(copy).over(from_then_on))
+    """Add the earliest copy at or after each write, as a running minimum and so without pairs.
+
+    The minimum runs within each minute, and then over one row per minute, so that even a cell with
+    a large share of all writes is spread over many tasks.
+    """
+    minute_of_cell = [*_CELL, "minute"]
+    minute = F.expr("(last_modified - cast(day AS timestamp_ntz)) div INTERVAL 1 MINUTE")
+    writes = writes.withColumn("minute", minute)
+    first_copy = F.expr("min(if(is_copy, struct(last_modified, version_id), NULL))")
+    rest_of_minute = Window.partitionBy(minute_of_cell).orderBy(F.desc("last_modified"))
+    later_minutes = Window.partitionBy(_CELL).orderBy(F.desc("minute"))
+    later_minutes = later_minutes.rowsBetween(Window.unboundedPreceding, -1)
+    after_minute = (
+        writes.groupBy(minute_of_cell)
+        .agg(first_copy.alias("first_copy"))
+        .select(*minute_of_cell, F.min("first_copy").over(later_minutes).alias("after_minute"))
+    )
+    return (
+        writes.withColumn("in_minute", first_copy.over(rest_of_minute))
+        .join(after_minute, minute_of_cell)
+        .withColumn("next_copy", F.coalesce("in_minute", "after_minute"))
+    )
 
 
 def _lags(writes: DataFrame, clock: DataFrame) -> DataFrame:
