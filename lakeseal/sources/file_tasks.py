@@ -55,10 +55,10 @@ def walk(
 
 def _children(volume: Volume, folder: str, scope: Scope) -> Iterator[Entry]:
     for name, size in volume.entries(folder):
-        if size is not None and not name.startswith(PARTIAL_PREFIX):
+        if size is None and not _may_hold_selected(folder + name, scope):
+            continue
+        if not name.startswith(PARTIAL_PREFIX):
             yield folder + name, size
-        elif size is None and _may_hold_selected(f"{folder}{name}/", scope):
-            yield f"{folder}{name}/", None
 
 
 def _may_hold_selected(folder: str, scope: Scope) -> bool:

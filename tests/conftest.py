@@ -2,6 +2,7 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from lakeseal.filesystem import SHARED_FOLDER_SETTING
@@ -9,6 +10,12 @@ from lakeseal.sources.tables import Tables
 from tests.support.awkward import write_awkward_folder
 from tests.support.rows import write_folder
 
+# One example can be a whole Spark job, and a test run should not depend on chance.
+settings.register_profile(
+    "spark", deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

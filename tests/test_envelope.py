@@ -1,7 +1,7 @@
 """What the jobs write is opened here with OpenSSL. Damage is made up for the tests."""
 
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lakeseal.jobs.decrypt import decrypt
@@ -122,7 +122,7 @@ def test_rewrapping_keeps_the_data_key(make_tables, output):
     assert unwrap(update["wrapped_key"], NEW_KEY, secret(NEW_KEY)) == data_key_of(source)
 
 
-@settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3)
 @given(st.dictionaries(st.text().map("in/{}".format), st.binary(), min_size=20))
 @example({"in/": b""})
 def test_load_rotate_and_decrypt_return_any_input(spark, make_tables, output, contents):

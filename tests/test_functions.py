@@ -4,7 +4,7 @@ import re
 
 import pyarrow as pa
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -90,7 +90,7 @@ def test_path_limits_count_bytes(table_of):
     assert dict(tuples(names.select("object_key", is_valid_path()))) == cases
 
 
-@settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5)
 @given(TEXTS)
 def test_text_functions_agree_with_plain_python(table_of, texts):
     rows = table_of(text=texts).select(
