@@ -311,6 +311,15 @@ def encrypt_remote(
     return remote.load_remote(resolve_name(remote_store), *steering, output, client_format)
 
 
+@command
+def encrypt_remote_with_arn_keys(
+    spark: SparkSession, remote_store: str, manifest: str, output: str, client_format: bool = False
+) -> Run:
+    """Encrypt a remote store under keys derived from the manifest's ARNs, which are not secret."""
+    store, rules = resolve_name(remote_store), _load_manifest(spark, manifest)
+    return remote.load_remote(store, rules, None, output, client_format)
+
+
 @command
 def download_remote(
     spark: SparkSession,

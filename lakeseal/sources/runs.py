@@ -6,7 +6,7 @@ stopped stays invisible, a rerun doubles nothing, and no earlier output is overw
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -102,9 +102,10 @@ def new_run(spark: SparkSession, output: str, number: int | None = None) -> Iter
     SharedPath(spark, f"{run.folder}/{PUBLISHED_MARKER}").touch()
 
 
-def published_runs(spark: SparkSession, output: str) -> list[Run]:
-    """The finished runs below ``output``, oldest first."""
-    markers = SharedPath(spark, f"{output}/run-*/{PUBLISHED_MARKER}").glob()
+def published_runs(spark: SparkSession, output: str, numbers: Sequence[int] = ()) -> list[Run]:
+    """The finished runs below ``output``, oldest first: all, or those with the given numbers."""
+    wanted = "{" + ",".join(f"{number:010d}" for number in numbers) + "}" if numbers else "*"
+    markers = SharedPath(spark, f"{output}/run-{wanted}-*/{PUBLISHED_MARKER}").glob()
     return [Run(spark, marker.rpartition("/")[0]) for marker in markers]
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.names import LOADED_PREFIX, is_under, source_key
 from lakeseal.functions.status import first_that_applies
@@ -32,10 +31,7 @@ def track_encryption_lag(versions: DataFrame, manifest: Manifest, output: str) -
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = _writes_of_interest(batch, manifest)
-        known = None
-        if batch_id:
-            cells = Lookup.measured(arrived.select(_CELL)).join_side
-            known = writes.read(lambda rows: rows.join(cells, _CELL, "left_semi"))
+        known = writes.read_after(batch_id - 1, arrived.select(_CELL)) if batch_id else None
         in_play = _merged(arrived, known).persist()
         try:
             changed = _with_next_copy(in_play).where(_CHANGED)

@@ -6,13 +6,14 @@ is delivered again after a stop is recognised and skipped. To keep reads short,
 folds the seven before it into its own run, every sixty-fourth the sixty-three, and so on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeseal.sources.runs import Run, new_run, published_runs
+from lakeseal.execution import Lookup
+from lakeseal.sources.runs import Run, latest_run, new_run, published_runs
 
 FOLD_EVERY = 8
 _TABLE = "rows"
@@ -37,38 +38,40 @@ class UpsertTable:
         """Publish a batch's rows unless that was done before, and return them as published."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._schema = rows.schema
-        runs = self._published()
-        if batch_id in runs:
+        if published_runs(self.spark, self.folder, [batch_id]):
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            first = batch_id - _batches_in_run(batch_id) + 1
-            if first < batch_id:
-                rows = self._resolve(self._scan(_covering(runs, first, batch_id - 1)).union(rows))
+            if folded := _covering(batch_id - _batches_in_run(batch_id) + 1, batch_id - 1):
+                rows = self._resolve(self._scan(folded).union(rows))
             with new_run(self.spark, self.folder, batch_id) as run:
                 run.write(_TABLE, rows)
-            runs[batch_id] = run
-        return self._scan([runs[batch_id]]).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self._scan([batch_id]).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may pick whole keys, ahead of the shuffle by key."""
-        runs = self._published()
-        if not runs:
-            raise FileNotFoundError(f"No batch has been written to {self.folder}")
-        return self._resolve(narrow(self._scan(_covering(runs, 0, max(runs))))).drop("batch_id")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_after(latest_run(self.spark, self.folder).number)
+
+    def read_after(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as a batch left them: all, or those ``matching`` a table of some key columns."""
+        rows = self._scan(_covering(0, batch_id))
+        if matching is not None:
+            rows = rows.join(Lookup.measured(matching).join_side, matching.columns, "left_semi")
+        return self._resolve(rows).drop("batch_id")
 
     def folded_runs(self) -> list[Run]:
         """The runs that later ones have taken in. They can go once no reader is using them."""
-        runs = self._published()
-        current = _covering(runs, 0, max(runs, default=-1))
-        return [run for run in runs.values() if run not in current]
-
-    def _published(self) -> dict[int, Run]:
-        return {run.number: run for run in published_runs(self.spark, self.folder)}
-
-    def _scan(self, runs: list[Run]) -> DataFrame:
+        runs = published_runs(self.spark, self.folder)
+        # The last batch may yet be delivered again, and then reads the table as it was before.
+        needed = {number for run in runs[-2:] for number in _covering(0, run.number)}
+        return [run for run in runs if run.number not in needed]
+
+    def _scan(self, numbers: list[int]) -> DataFrame:
+        runs = {run.number: run for run in published_runs(self.spark, self.folder, numbers)}
+        if missing := sorted(set(numbers) - runs.keys()):
+            raise FileNotFoundError(f"The runs {missing} are missing below {self.folder}")
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(run.path(_TABLE) for run in runs))
+        return reader.parquet(*(run.path(_TABLE) for run in runs.values()))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         # Spark applies a limit on a row number within each task too, so a hot key stays small.
@@ -84,10 +87,10 @@ def _batches_in_run(batch_id: int) -> int:
     return batches
 
 
-def _covering(runs: dict[int, Run], first: int, last: int) -> list[Run]:
-    """The fewest runs that hold the batches from ``first`` to ``last``."""
-    covering = []
+def _covering(first: int, last: int) -> list[int]:
+    """The numbers of the fewest runs that hold the batches from ``first`` to ``last``."""
+    numbers = []
     while last >= first:
-        covering.append(runs[last])
+        numbers.append(last)
         last -= _batches_in_run(last)
-    return covering
+    return numbers

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import total
 from lakeseal.operators.keys import with_descriptor
@@ -27,13 +26,10 @@ def track_key_usage(versions: DataFrame, output: str) -> StreamJob:
     counts = UpsertTable(spark, f"{output}/counts", _COUNTED_BY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = None
-        if batch_id:
-            names = Lookup.measured(batch.select(OBJECT_NAME)).join_side
-            known = objects.read(lambda rows: rows.join(names, OBJECT_NAME, "left_semi"))
+        known = objects.read_after(batch_id - 1, batch.select(OBJECT_NAME)) if batch_id else None
         changes = _count_changes(objects.upsert(_moves(batch, known), batch_id))
         if batch_id:
-            changes = changes.unionByName(counts.read())
+            changes = changes.unionByName(counts.read_after(batch_id - 1))
         counts.upsert(_add_up(changes, *_COUNTED_BY), batch_id)
 
     writer = versions.writeStream.foreachBatch(write_batch)

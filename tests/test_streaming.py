@@ -1,5 +1,6 @@
 """Streams across restarts, repeated batches and awkward arrival orders."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -75,7 +76,11 @@ def repeatable_rows(result):
 
 
 @pytest.mark.parametrize("job, table, steering", JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_restarts_lose_and_double_nothing(spark, folders, tmp_path, output, job, table, steering):
+def test_restarts_lose_and_double_nothing(
+    spark, folders, tmp_path, output, monkeypatch, job, table, steering
+):
+    # The second batch then also folds the first into its run.
+    monkeypatch.setattr("lakeseal.streaming.upserts.FOLD_EVERY", 2)
     tables, feed = Tables(spark, folders["awkward"]), Feed(spark, tmp_path, table)
     steering = [getattr(tables, name) for name in steering]
     rows = pq.read_table(tables.path(table)).to_pylist()
@@ -187,4 +192,10 @@ def test_an_upsert_table_folds_its_batches_without_changing(spark, output, monke
         assert sorted(tuples(table.upsert(rows, batch_id))) == [(n, batch_id) for n in ids]
         expected |= dict.fromkeys(ids, batch_id)
         assert sorted(tuples(table.read())) == sorted(expected.items())
+
     assert [run.number for run in table.folded_runs()] == [0, 1, 2, 4]
+    for run in table.folded_runs():
+        shutil.rmtree(run.folder.removeprefix("file:"))
+    assert sorted(tuples(table.read())) == sorted(expected.items())
+    with pytest.raises(FileNotFoundError, match="missing"):
+        table.read_after(4)
