@@ -27,6 +27,8 @@ PREAMBLE_BYTES = struct.calcsize(PREAMBLE)
 BATCH_ROWS = 4096
 BATCH_BYTES = 32 * 1024 * 1024
 
+Batches = Iterable[pa.RecordBatch]
+# The key prefixes of interest by bucket, or None for everything.
 Scope = dict[str, list[str]] | None
 
 
@@ -115,25 +117,30 @@ def read_header(file: BinaryIO, file_bytes: int) -> bytes | None:
     return None
 
 
-def write(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def write(batches: Batches, root: str, read_back: bool) -> Batches:
     """Write the files that the first three columns describe, as path, header and content.
 
-    These columns give way to the size and digest of each file, read back from where it now lies.
+    A null path writes nothing. The other columns are passed on and, with ``read_back``, joined by
+    the size and digest of each file as it now lies on the volume.
     """
     volume = open_volume(root)
     for batch in batches:
-        receipts = [write_file(volume, *file) for file in rows_of([batch.select([0, 1, 2])])]
-        yield (
-            batch.select(range(3, batch.num_columns))
-            .append_column("file_bytes", pa.array([size for size, _ in receipts], pa.int64()))
-            .append_column("file_sha256", pa.array([sha for _, sha in receipts], pa.string()))
-        )
-
-
-def write_file(volume: Volume, path: str | None, header: bytes | None, content: bytes) -> tuple:
-    """Write one file, sealed if it has a header, and return its size and digest."""
-    if path is None:
-        return None, None
+        sizes, digests = [], []
+        for path, header, content in rows_of([batch.select([0, 1, 2])]):
+            if path is not None:
+                write_file(volume, path, header, content)
+            size, digest = _measure(volume, path) if path and read_back else (None, None)
+            sizes.append(size)
+            digests.append(digest)
+        report = batch.select(range(3, batch.num_columns))
+        if read_back:
+            report = report.append_column("file_bytes", pa.array(sizes, pa.int64()))
+            report = report.append_column("file_sha256", pa.array(digests, pa.string()))
+        yield report
+
+
+def write_file(volume: Volume, path: str, header: bytes | None, content: bytes) -> None:
+    """Write one file, which is a sealed one if it has a header."""
     if not {"", ".", ".."}.isdisjoint(path.split("/")):
         raise ValueError(f"Not a path below the root: {path!r}")
     if header is None:
@@ -141,18 +148,21 @@ def write_file(volume: Volume, path: str | None, header: bytes | None, content:
     else:
         preamble = struct.pack(PREAMBLE, MAGIC, len(header), zlib.crc32(header))
         volume.write(path, preamble, header, content)
+
+
+def _measure(volume: Volume, path: str) -> tuple[int, str]:
     with volume.open(path) as file:
         stored = file.read()
     return len(stored), hashlib.sha256(stored).hexdigest()
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_of(batches: Batches) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples."""
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     """Tuples as Arrow batches, bounded in bytes as well as rows because payloads vary so much."""
     batch, held = [], 0
     for row in rows:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from lakeseal.execution import materialize
 from lakeseal.filesystem import SharedPath
 from lakeseal.functions.names import object_path
+from lakeseal.functions.status import if_ok
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME, OBJECT_SCHEMA
 from lakeseal.sources import file_tasks
 from lakeseal.sources.file_tasks import Scope, batches_of, rows_of
@@ -122,15 +123,14 @@ def read_file_spans(spans: DataFrame, root: str) -> DataFrame:
     """Add ``content``: the ``span_bytes`` bytes from ``span_start`` on, of each row's file."""
     leading = [*OBJECT_NAME, "span_start", "span_bytes"]
     ordered = spans.select(*leading, *spans.drop(*leading).columns)
-    read = partial(file_tasks.read_spans, root=SharedPath(spans.sparkSession, root).uri())
+    read = partial(file_tasks.read_spans, root=_uri(spans, root))
     return map_rows(ordered, read, f"{ordered.schema.toDDL()}, content binary")
 
 
 def _read(listing: DataFrame, root: str, max_bytes: int | None) -> DataFrame:
-    root = SharedPath(listing.sparkSession, root).uri()
     files = map_rows(
         listing.select(*OBJECT_NAME, "file_bytes"),
-        partial(file_tasks.read, root=root, max_bytes=max_bytes),
+        partial(file_tasks.read, root=_uri(listing, root), max_bytes=max_bytes),
         "bucket string, object_key string, header binary, size bigint, content binary,"
         " read_error string",
     )
@@ -142,27 +142,29 @@ def _read(listing: DataFrame, root: str, max_bytes: int | None) -> DataFrame:
 def write_object_files(objects: DataFrame, root: str, report: list[str]) -> DataFrame:
     """Write the objects whose ``status`` is ``OK``. A sealed one's file keeps its metadata.
 
-    Both writers are lazy: the files appear when the result is computed. It has the ``report``
-    columns of every row, with ``file_bytes`` and ``file_sha256`` where a file was written.
-    A retried task simply replaces its files.
+    Both writers are lazy: the files appear when the result, which has the ``report`` columns of
+    every row, is computed. A retried task simply replaces its files.
     """
     header = F.to_json(F.struct(*_HEADER_SCHEMA.fieldNames()), _HEADER_OPTIONS)
-    header_if_sealed = F.when(F.col("wrapped_key").isNotNull(), header)
-    return _write(objects, root, header_if_sealed, "content", report)
+    files = _files(objects, F.when(F.col("wrapped_key").isNotNull(), header), "content", report)
+    write = partial(file_tasks.write, root=_uri(objects, root), read_back=False)
+    return files.mapInArrow(write, objects.select(report).schema)
 
 
 def write_plaintext_files(rows: DataFrame, root: str, report: list[str]) -> DataFrame:
-    """Write the ``plaintext`` of the rows whose ``status`` is ``OK`` as ordinary files."""
-    return _write(rows, root, F.lit(None), "plaintext", report)
+    """Write the ``plaintext`` of the rows whose ``status`` is ``OK`` as ordinary files.
 
+    Nothing authenticates these later, so each is read back for ``file_bytes`` and ``file_sha256``.
+    """
+    write = partial(file_tasks.write, root=_uri(rows, root), read_back=True)
+    columns = f"{rows.select(report).schema.toDDL()}, file_bytes bigint, file_sha256 string"
+    return _files(rows, F.lit(None), "plaintext", report).mapInArrow(write, columns)
 
-def _write(rows: DataFrame, root: str, header: Column, body: str, report: list[str]) -> DataFrame:
-    write = partial(file_tasks.write, root=SharedPath(rows.sparkSession, root).uri())
-    files = rows.select(
-        F.when(F.expr("status = 'OK'"), object_path()).alias("file_path"),
-        header.cast("binary").alias("file_header"),
-        body,
-        *report,
-    )
-    receipts = StructType.fromDDL("file_bytes bigint, file_sha256 string")
-    return files.mapInArrow(write, StructType([*files.schema[3:], *receipts]))
+
+def _files(rows: DataFrame, header: Column, body: str, report: list[str]) -> DataFrame:
+    path = if_ok(object_path()).alias("file_path")
+    return rows.select(path, header.cast("binary").alias("file_header"), body, *report)
+
+
+def _uri(rows: DataFrame, root: str) -> str:
+    return SharedPath(rows.sparkSession, root).uri()

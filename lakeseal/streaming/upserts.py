@@ -38,7 +38,10 @@ class UpsertTable:
         """Publish a batch's rows unless that was done before, and return them as published."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._schema = rows.schema
-        if published_runs(self.spark, self.folder, [batch_id]):
+        published = published_runs(self.spark, self.folder, [batch_id, batch_id + 1])
+        if published and published[-1].number > batch_id:
+            raise RuntimeError(f"{self.folder} is ahead of its stream. Was the progress deleted?")
+        if published:
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -183,6 +183,14 @@ def test_an_archive_of_one_file_is_replayed_in_several_batches(spark, folders, o
     assert len(sizes) == 3 and sum(sizes) == tables.versions.count()
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, output):
+    table = UpsertTable(spark, output, ["id"])
+    for batch_id in (0, 1, 1):
+        table.upsert(spark.range(1), batch_id)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.upsert(spark.range(1), 0)
+
+
 def test_an_upsert_table_folds_its_batches_without_changing(spark, output, monkeypatch):
     monkeypatch.setattr("lakeseal.streaming.upserts.FOLD_EVERY", 2)
     table, expected = UpsertTable(spark, output, ["id"]), {}
