@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
         # Lets a test point the shared folder at one that it can inspect.
         .config("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
