@@ -1,18 +1,24 @@
 """Control over how a plan runs: size-checked join sides, lineage cuts and single evaluation."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.filesystem import scratch_folder
+from lakeseal.filesystem import passing_folder, scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.lakeseal.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_PINNED_ROWS = 20_000
 _BYTES_PER_FIELD = 16
 
+# Computes rows into a table and returns a scan of it.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -69,10 +75,20 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function like ``materialize`` whose tables are removed at the end of the ``with`` block."""
+    numbers = count()
+    with passing_folder(spark, purpose) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -49,6 +51,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.uri()
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        SharedPath(spark, folder)._call("delete", True)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this one machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,34 +1,32 @@
 """Connected components of a graph that is given as a table of edges."""
 
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.execution import materialize
+from lakeseal.execution import Keep, materialize
+
 
-MAX_LOCAL_EDGES = 100_000
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges ``(a, b)`` with its ``component``: the smallest one it reaches."""
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    attached = attach_to_smallest(edges, partial(materialize, purpose="components"))
+    return nodes.join(attached, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """Each ``node`` of the edges ``(a, b)`` with its ``component``: the smallest node it reaches.
+def attach_to_smallest(edges: DataFrame, keep: Keep) -> DataFrame:
+    """The ``component`` of each ``node`` that is not itself the smallest of its component.
 
-    A graph of up to ``max_local_edges`` edges is solved in one step by union-find. A larger one
-    alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond", which need a polylogarithmic number of passes even for long chains.
     """
-    kind = edges.schema["a"].dataType.simpleString()
-    few = edges.select("a", "b").limit(max_local_edges + 1).collect()
-    if len(few) <= max_local_edges:
-        columns = f"node {kind}, component {kind}"
-        return edges.sparkSession.createDataFrame(_union_find(few), columns)
-
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = _downward(edges)
-    while not _are_stars(links := materialize(links, "components")):
+    while not _are_stars(links := keep(links)):
         links = _small_star(_large_star(links))
-    return nodes.join(links, F.col("node") == F.col("a"), "left").select(
-        "node", F.coalesce("b", "node").alias("component")
-    )
+    return links.toDF("node", "component")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -53,18 +51,3 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, a, true, b, false) AS (node, is_child)")
     tangled = ends.groupBy("node").agg(F.expr("any(is_child) AND count(*) > 1").alias("tangled"))
     return tangled.where("tangled").isEmpty()
-
-
-def _union_find(edges: list[tuple]) -> pa.Table:
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in edges:
-        low, high = sorted((root(a), root(b)))
-        parents[high] = low
-    return pa.table({"node": list(parents), "component": [root(node) for node in list(parents)]})

@@ -144,10 +144,10 @@ def write_file(volume: Volume, path: str, header: bytes | None, content: bytes)
     if not {"", ".", ".."}.isdisjoint(path.split("/")):
         raise ValueError(f"Not a path below the root: {path!r}")
     if header is None:
-        volume.write(path, content)
+        volume.write(path, [content])
     else:
         preamble = struct.pack(PREAMBLE, MAGIC, len(header), zlib.crc32(header))
-        volume.write(path, preamble, header, content)
+        volume.write(path, [preamble, header, content])
 
 
 def _measure(volume: Volume, path: str) -> tuple[int, str]:

@@ -104,11 +104,11 @@ def test_files_that_are_gone_or_too_large_are_reported(spark, tmp_path):
 def test_a_failed_write_keeps_the_old_file_and_a_rerun_leaves_no_stray(kind, tmp_path):
     write_file(kind(str(tmp_path)), "a/b.gz", None, b"old")
     with pytest.raises(TypeError):
-        kind(str(tmp_path)).write("a/b.gz", b"half of the new", None)
+        kind(str(tmp_path)).write("a/b.gz", [b"half of the new", None])
     assert files_below(tmp_path)["a/b.gz"] == b"old"
     assert list(walk([("", None)], lambda: kind(str(tmp_path)), None, 10)) == [("a/b.gz", 3)]
 
-    kind(str(tmp_path)).write("a/b.gz", b"new")
+    kind(str(tmp_path)).write("a/b.gz", [b"new"])
     assert files_below(tmp_path) == {"a/b.gz": b"new"}
 
 
@@ -116,7 +116,7 @@ def test_racing_attempts_never_show_a_mixed_file(tmp_path):
     def attempt(letter):
         volume, seen = MountedVolume(str(tmp_path)), set()
         for _ in range(200):
-            volume.write("a/b", letter * 20_000, letter * 20_000)
+            volume.write("a/b", [letter * 20_000, letter * 20_000])
             seen.add((tmp_path / "a/b").read_bytes())
         return seen
 

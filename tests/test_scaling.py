@@ -140,11 +140,10 @@ def test_running_totals_are_exact_when_a_group_spans_many_ranges(spark, setting)
         assert before == (0, *accumulate(sizes[:-1]))
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 1000])
-def test_components_follow_chains_of_any_length(spark, max_local_edges):
+def test_components_follow_chains_of_any_length(spark):
     nodes = random.Random(0).sample(range(100), 100)
     chain, star, lone = nodes[:70], nodes[70:99], nodes[99:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), (lone[0], lone[0])]
-    components = connected_components(spark.createDataFrame(edges, "a int, b int"), max_local_edges)
+    components = connected_components(spark.createDataFrame(edges, "a int, b int"))
     expected = [(node, min(group)) for group in (chain, star, lone) for node in group]
     assert sorted(tuples(components)) == sorted(expected)
