@@ -38,9 +38,7 @@ COVERS = {
 TEXT_BYTES_PER_BUCKET = 8 << 20
 TEXT_BYTES_PER_BATCH = 4 << 20
 
-_CUT = StructType.fromDDL(
-    "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
-)
+_CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -92,7 +90,7 @@ def cut_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     shared = anchors.find(rows.mapInArrow(partial(_anchors, cover, anchors), PACK_SCHEMA))
     anchored = rows.join(shared, "doc_id", "left")
     repeats = windows.find(anchored.mapInArrow(partial(_extend, cover, windows), PACK_SCHEMA))
-    schema = StructType([rows.schema["doc_id"], rows.schema["rest"], *_CUT])
+    schema = StructType([rows.schema["doc_id"], rows.schema["rest"], *StructType.fromDDL(_CUT)])
     return rows.join(repeats, "doc_id", "left").mapInArrow(partial(_cut, cover), schema)
 
 
@@ -152,7 +150,7 @@ def _marked(batch: pa.RecordBatch, words: Words, width: int) -> np.ndarray:
 
 def _cut(cover: Cover, batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        words = Words.of(batch["text"])
+        words = Words.of(texts := batch["text"])
         gone = covered(_marked(batch, words, cover.width), cover.width, len(words))
         goes_on = np.zeros(len(words) + 1, bool)
         goes_on[1:-1] = gone[:-1] & gone[1:]
@@ -164,14 +162,16 @@ def _cut(cover: Cover, batches: Batches) -> Batches:
         )
         n_removed = np.bincount(owners, end - first, len(batch)).astype(np.int64)
         remaining = _texts_without(words, first, end, owners).view(pa.large_string())
-        columns = [
-            pc.if_else(n_removed > 0, remaining.cast(batch["text"].type), batch["text"]),
-            words.counts,
-            n_removed,
-            lists(np.searchsorted(first, words.offsets), spans),
-        ]
-        names = ["doc_id", "rest", *_CUT.names]
-        yield pa.record_batch([batch["doc_id"], batch["rest"], *columns], names)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "rest": batch["rest"],
+                "text": pc.if_else(n_removed > 0, remaining.cast(texts.type), texts),
+                "n_words": words.counts,
+                "n_removed": n_removed,
+                "removed": lists(np.searchsorted(first, words.offsets), spans),
+            }
+        )
 
 
 def _texts_without(words: Words, first: np.ndarray, end: np.ndarray, owners: np.ndarray) -> pa.Array:
