@@ -77,8 +77,8 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_features: int = 16_384,
-    penalty: float = 1.0,
+    max_features: int = 2048,
+    penalty: float = 0.2,
 ) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` that ``labels`` marks with ``toxic`` 1 or 0.
 
@@ -173,7 +173,7 @@ def _document_counts(batches: Batches) -> Batches:
 
 
 def _vectors(features: Features, batches: Batches) -> Batches:
-    """Labels and features, in the layout of Spark's sparse vectors: kind 0, size, indices, values."""
+    """Labels and features, laid out as Spark's sparse vectors: kind 0, size, indices, values."""
     layout = to_arrow_type(VectorUDT.sqlType())
     for batch in small_batches(batches, _SLICE_BYTES):
         rows, columns, values = features.of(batch["text"])
