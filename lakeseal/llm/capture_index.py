@@ -2,8 +2,8 @@
 
 Every task sorts the index lines that it reads into runs of bounded length, and cuts each run into
 blocks at the borders of key ranges. A range's runs then meet in one task, where a loser tree merges
-them. Their blocks are delivered in the order in which the merge asks for them (Knuth's forecasting),
-so the task holds one block per run.
+them. Their blocks are delivered in the order in which the merge asks for them (Knuth's
+forecasting), so the task holds one block per run.
 """
 
 import math
@@ -46,7 +46,9 @@ class _Block(NamedTuple):
     lines: bytes
 
 
-_BLOCK_SCHEMA = "range_no int, after string, run long, first_line long, continued boolean, lines binary"
+_BLOCK_SCHEMA = (
+    "range_no int, after string, run long, first_line long, continued boolean, lines binary"
+)
 
 
 def url_key(url: Column | str) -> Column:

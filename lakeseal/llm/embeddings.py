@@ -194,7 +194,7 @@ def _close_pairs(
     closeness: Closeness, left: pa.Table, right: pa.Table, same: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     queries, targets = _vectors(left), _vectors(right)
-    places = (_project(side, closeness.projections, closeness.seed, 2) for side in (queries, targets))
+    places = (_project(v, closeness.projections, closeness.seed, 2) for v in (queries, targets))
     passing = count_collisions(*places, closeness.half_window) >= closeness.min_collisions
     a, b = np.nonzero(np.triu(passing, 1) if same else passing)
 

@@ -91,7 +91,7 @@ _CREATIVE_COMMONS = {
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Full texts, headers, names and SPDX tags of common licenses, and the reservation of rights."""
+    """Texts, headers, names and SPDX tags of common licenses, and the reservation of rights."""
     templates = [
         ("MIT", _MIT),
         ("MIT", "the MIT License"),

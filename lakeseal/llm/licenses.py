@@ -102,7 +102,8 @@ def licenses_in(
 def scan_licenses(docs: DataFrame, **options) -> DataFrame:
     """Each row's ``doc_id``, its distinct ``licenses`` and the ``matches`` of ``licenses_in``.
 
-    Rows are scanned alone and without a shuffle, whatever their id is and however often they repeat.
+    Rows are scanned alone and without a shuffle, also repeated ones and those without an id. An
+    empty table gives no rows.
     """
     found = docs.select("doc_id", licenses_in("text", **options).alias("matches"))
     names = F.array_sort(F.array_distinct("matches.license")).alias("licenses")
@@ -119,7 +120,8 @@ def _folded_words(texts: list[str], folding: np.ndarray) -> Words:
 def _matches(index: TemplateIndex, texts: list[str], min_coverage: float, band: int) -> list[list]:
     words = _folded_words(texts, index.folding)
     found, taken = [[] for _ in texts], np.zeros(len(words), bool)
-    for _, template, first, end, row, coverage in sorted(_aligned(index, words, min_coverage, band)):
+    best_first = sorted(_aligned(index, words, min_coverage, band))
+    for _, template, first, end, row, coverage in best_first:
         if taken[first:end].mean() < 0.5:
             taken[first:end] = True
             span = np.array([words.starts[first], words.ends[end - 1]]) - words.text_offsets[row]

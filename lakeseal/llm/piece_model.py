@@ -1,4 +1,4 @@
-"""A SentencePiece model file, as the arrays that tasks probe. Its size is that of the vocabulary."""
+"""A SentencePiece model file as the arrays that tasks probe, which grow with its vocabulary."""
 
 import os
 from collections.abc import Iterator
@@ -131,9 +131,9 @@ class PieceModel:
     def step_scores(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What it adds to a path if each piece follows the one ``before`` it.
 
-        For a unigram model that is the piece's log probability. The scores of a byte-pair model only
-        rank its merges, and their sum means nothing. But its encoding is the one and only path on
-        which all neighbours stay apart, so such a step is free and any other is impossible.
+        For a unigram model that is the piece's log probability. The scores of a byte-pair model
+        only rank its merges, and their sum means nothing. But its encoding is the one and only path
+        on which all neighbours stay apart, so such a step is free and any other is impossible.
         """
         if self.histories is None:
             return self.scores[pieces]

@@ -51,9 +51,9 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text that piece ids spell; null for null.
 
-    Control pieces spell nothing, a null or foreign id is the unknown piece, and byte pieces that are
-    no UTF-8 give U+FFFD. A text comes back as it was, except for what the model normalises and for
-    the character U+2581, which the model cannot tell from a space.
+    Control pieces spell nothing, a null or foreign id is the unknown piece, and byte pieces that
+    are no UTF-8 give U+FFFD. A text comes back as it was, except for what the model normalises and
+    for the character U+2581, which the model cannot tell from a space.
     """
     surfaces = pa.concat_arrays([model.surfaces, model.opening_surfaces])
     unknown = model.unknown

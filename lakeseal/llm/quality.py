@@ -135,7 +135,8 @@ def _measure(batches: Batches) -> Batches:
             np.bincount(_owners_of_repeated_lines(words), minlength=len(batch)),
             np.bincount(owners[_in_repeated_window(words)], minlength=len(batch)),
         ]
-        yield pa.record_batch([batch["id"], batch["host"], *measures], ["doc_id", "host", *MEASURES])
+        names = ["doc_id", "host", *MEASURES]
+        yield pa.record_batch([batch["id"], batch["host"], *measures], names)
 
 
 def _count_bytes(words: Words, chosen: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ ALLOW_LIST = (
     # Placeholders and listed alphabets
     r"(?i).*(?:example|sample|dummy|placeholder|changeme|abcdefgh|01234567).*",
     # Words, and the names and paths that are made of words and numbers
-    r"(?:[A-Z]?[a-z]{2,}+|(?<![A-Za-z0-9])(?:[A-Z]++|[a-z]?[0-9]*+)(?![A-Za-z0-9])|[+/_-])++",
+    r"(?:[A-Za-z][a-z]++|(?<![A-Za-z0-9])(?:[A-Z]++|[a-z]?[0-9]*+)(?![A-Za-z0-9])|[+/_-])++",
 )
 
 _SCAN_BLOCK = 256
@@ -59,8 +59,8 @@ def secrets_in(text: Column | str = "text", allow_list: Sequence[str] = ALLOW_LI
 
     Each has a ``kind``, the ``start`` and exclusive ``end`` of its match in code points, and
     ``secret_start``, which skips the name in an assignment. Matches are leftmost and do not overlap
-    within a kind. An ``entropy`` finding is left out if a pattern's secret covers it, and only these
-    are subject to the allow list. Null and empty texts have none; long ones are read whole.
+    within a kind. An ``entropy`` finding is left out if a pattern's secret covers it, and only
+    these are subject to the allow list. Null and empty texts have none; long ones are read whole.
     """
 
     def scan(text: Column) -> Column:

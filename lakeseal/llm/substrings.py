@@ -174,7 +174,9 @@ def _cut(cover: Cover, batches: Batches) -> Batches:
         )
 
 
-def _texts_without(words: Words, first: np.ndarray, end: np.ndarray, owners: np.ndarray) -> pa.Array:
+def _texts_without(
+    words: Words, first: np.ndarray, end: np.ndarray, owners: np.ndarray
+) -> pa.Array:
     text_ends = words.text_offsets[1:] - 1
     cut_from = words.starts[first]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[end], text_ends[owners])

@@ -14,7 +14,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup, materialize, working_tables
@@ -59,13 +59,7 @@ def write_archives(
     nothing refers to. An empty table gives no files.
     """
     spark = pages.sparkSession
-    seconds = F.lit(None)
-    if captured_at:
-        zoned = dict(pages.dtypes)[captured_at] == "timestamp"
-        epoch = F.expr("timestamp_ntz'1970-01-01'")
-        seconds = (
-            F.unix_seconds(captured_at) if zoned else F.timestamp_diff("SECOND", epoch, captured_at)
-        )
+    seconds = _epoch_seconds(pages, captured_at) if captured_at else F.lit(None)
     payload = F.ifnull("html", F.lit("")).cast("binary")
     captures = pages.select(
         F.col("page_id").cast("long"), F.unhex(F.sha2(payload, 256)), "url", seconds, payload
@@ -89,7 +83,8 @@ def write_archives(
             .sortWithinPartitions("page_id", "url", "seconds", "payload")
         )
         write = partial(_write_files, root=SharedPath(spark, folder).uri(), file_bytes=file_bytes)
-        return materialize(map_rows(records, write, "file string, n_records long, size long"), "warc")
+        files = map_rows(records, write, "file string, n_records long, size long")
+        return materialize(files, "warc")
 
 
 def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
@@ -99,11 +94,19 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataF
     size and digest of its response's. Records of other writers have no ``page_id``. A file that is
     cut or damaged fails the job.
     """
-    read = partial(_read_files, root=SharedPath(files.sparkSession, folder).uri(), payloads=payloads)
+    root = SharedPath(files.sparkSession, folder).uri()
+    read = partial(_read_files, root=root, payloads=payloads)
     dealt = files.select("file").repartitionByRange(max(1, files.count()), "file")
     return map_rows(dealt, read, RECORD_SCHEMA)
 
 
+def _epoch_seconds(pages: DataFrame, column: str) -> Column:
+    """A time without a zone is taken for UTC, whatever the session's zone is."""
+    if dict(pages.dtypes)[column] == "timestamp":
+        return F.unix_seconds(column)
+    return (F.col(column) - F.expr("timestamp_ntz'1970-01-01'")).cast("long")
+
+
 def _digest(content: bytes) -> str:
     return b32encode(sha1(content, usedforsecurity=False).digest()).decode()
 
