@@ -14,7 +14,7 @@ from lakeseal.jobs.strict import FaultyLine
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.streaming.feeds import StreamJob
 
-FAILURE_TABLES = ("failures", "lost", "set_aside", "still_exposed")
+FAILURE_TABLES = ("failures", "lost", "set_aside", "stale", "still_exposed")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -52,8 +52,9 @@ def _report(run: Run) -> None:
 
 
 def _has_failures(run: Run) -> bool:
-    if run.has("status"):
-        return not run.read("status").where("status NOT IN ('OK', 'WRITTEN')").isEmpty()
+    failed = "status NOT IN ('OK', 'WRITTEN', 'NOT_SEALED')"
+    if run.has("status") and not run.read("status").where(failed).isEmpty():
+        return True
     return any(run.has(table) and not run.read(table).isEmpty() for table in FAILURE_TABLES)
 
 

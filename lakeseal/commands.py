@@ -2,7 +2,8 @@
 
 ``store`` is an object table and ``root`` a file tree. ``manifest`` is a JSON Lines file and
 ``secrets`` a JSON file, or either is a ``.parquet`` table. ``output`` receives the run.
-``remote_store`` names a ``RemoteStore`` object as ``module:attribute``.
+``segments`` is the table of segments beside a segmented ``store``. ``remote_store`` names
+a ``RemoteStore`` object as ``module:attribute``.
 """
 
 from collections.abc import Callable
@@ -10,18 +11,31 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeseal.jobs import (
+    client_objects,
+    exposure,
+    files,
+    finish,
+    metadata_updates,
+    remote,
+    resume,
+    segment_reads,
+    segment_rotation,
+    steps,
+    tree_conversion,
+)
 from lakeseal.jobs import decrypt as decryption
-from lakeseal.jobs import exposure, files, finish, remote, resume, segments
 from lakeseal.jobs import load as loading
 from lakeseal.jobs import rewrap as rewrapping
 from lakeseal.jobs import rotate as rotation
+from lakeseal.jobs import segments as segmenting
 from lakeseal.jobs.listing import write_listing
 from lakeseal.jobs.merge import add_objects, merge_changes
-from lakeseal.jobs.metadata_updates import apply_updates
 from lakeseal.jobs.recovery import recover_keys
 from lakeseal.jobs.strict import rotate_strictly
 from lakeseal.learning.ciphertext import detect_ciphertext
 from lakeseal.learning.key_family import suggest_families
+from lakeseal.operators.segments import SegmentedStore
 from lakeseal.operators.selection import filter_key_range, filter_prefix
 from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
 from lakeseal.sources.keyrings import Keyring, current_keyring, read_secrets, read_single_key
@@ -33,7 +47,14 @@ from lakeseal.sources.manifests import (
     single_rotation_rule,
 )
 from lakeseal.sources.runs import Run
-from lakeseal.sources.tables import read_changes, read_objects, read_versions
+from lakeseal.sources.tables import (
+    read_changes,
+    read_objects,
+    read_range_requests,
+    read_segmented_objects,
+    read_segments,
+    read_versions,
+)
 from lakeseal.streaming.activity import track_rotation_runs, track_write_rates
 from lakeseal.streaming.alerts import alert_on_bad_writes
 from lakeseal.streaming.copies import encrypt_changes, rotate_changes
@@ -67,6 +88,10 @@ def _load_manifest(spark: SparkSession, manifest: str) -> Manifest:
     return parse_load_manifest(read_manifest_lines(spark, manifest))
 
 
+def _segmented(spark: SparkSession, store: str, segments: str) -> SegmentedStore:
+    return SegmentedStore(read_segmented_objects(spark, store), read_segments(spark, segments))
+
+
 def _changes(spark: SparkSession, feed: str) -> DataFrame:
     return read_feed(spark, feed, CHANGE_SCHEMA)
 
@@ -92,6 +117,20 @@ def rotate(
     return rotation.rotate(objects, *_rotation(spark, manifest, secrets), output)
 
 
+@command
+def rotate_in_steps(
+    spark: SparkSession,
+    store: str,
+    manifest: str,
+    secrets: str,
+    output: str,
+    step_bytes: int = steps.STEP_BYTES,
+) -> Run:
+    """Rotate a large store step by step. Started again, it does only the unfinished steps."""
+    objects, steering = read_objects(spark, store), _rotation(spark, manifest, secrets)
+    return steps.rotate_in_steps(objects, *steering, output, step_bytes)
+
+
 @command
 def rotate_prefix(
     spark: SparkSession,
@@ -124,10 +163,17 @@ def rotate_resume(spark: SparkSession, store: str, manifest: str, secrets: str,
 
 @command
 def rotate_files(
-    spark: SparkSession, root: str, manifest: str, secrets: str, copy_root: str, output: str
+    spark: SparkSession,
+    root: str,
+    manifest: str,
+    secrets: str,
+    copy_root: str,
+    output: str,
+    strict: bool = False,
 ) -> Run:
-    """Rotate a file tree into another."""
-    return files.rotate_tree(spark, root, *_rotation(spark, manifest, secrets), copy_root, output)
+    """Rotate a file tree into another; if strict, only up to the first bad line or file."""
+    job = files.rotate_tree_strictly if strict else files.rotate_tree
+    return job(spark, root, *_rotation(spark, manifest, secrets), copy_root, output)
 
 
 @command
@@ -141,8 +187,15 @@ def rotate_client_objects(
     spark: SparkSession, store: str, manifest: str, secrets: str, output: str
 ) -> Run:
     """Rotate objects in the format of the storage vendor's encryption client."""
-    objects = read_objects(spark, store)
-    return rotation.rotate_client_objects(objects, *_rotation(spark, manifest, secrets), output)
+    objects, steering = read_objects(spark, store), _rotation(spark, manifest, secrets)
+    return client_objects.rotate_client_objects(objects, *steering, output)
+
+
+@command
+def import_client_objects(spark: SparkSession, store: str, secrets: str, output: str) -> Run:
+    """Convert the objects of the storage vendor's encryption client to an authenticated table."""
+    objects, formats = read_objects(spark, store), ("V1", "V2", "V2_GCM")
+    return client_objects.import_client_objects(objects, _ring(spark, secrets), output, formats)
 
 
 @command
@@ -152,6 +205,13 @@ def rewrap(spark: SparkSession, store: str, manifest: str, secrets: str, output:
     return rewrapping.rewrap(objects, *_rotation(spark, manifest, secrets), output)
 
 
+@command
+def rewrap_store(spark: SparkSession, store: str, manifest: str, secrets: str, output: str) -> Run:
+    """Write the store with the selected objects' data keys wrapped under their new keys."""
+    objects = read_objects(spark, store)
+    return metadata_updates.rewrap_store(objects, *_rotation(spark, manifest, secrets), output)
+
+
 @command
 def promote(spark: SparkSession, store: str, manifest: str, secrets: str, output: str) -> Run:
     """Write the store with each verified rotated copy in its source's place."""
@@ -194,11 +254,11 @@ def encrypt_segments(
     manifest: str,
     secrets: str,
     output: str,
-    segment_bytes: int = segments.SEGMENT_BYTES,
+    segment_bytes: int = segmenting.SEGMENT_BYTES,
 ) -> Run:
     """Encrypt plain objects as separately authenticated segments."""
     objects, steering = read_objects(spark, store), _load(spark, manifest, secrets)
-    return segments.load_in_segments(objects, *steering, output, segment_bytes)
+    return segmenting.load_in_segments(objects, *steering, output, segment_bytes)
 
 
 @command
@@ -208,27 +268,60 @@ def encrypt_file_segments(
     manifest: str,
     secrets: str,
     output: str,
-    segment_bytes: int = segments.SEGMENT_BYTES,
+    segment_bytes: int = segmenting.SEGMENT_BYTES,
 ) -> Run:
     """Encrypt ordinary files of any size as separately authenticated segments."""
     steering = _load(spark, manifest, secrets)
-    return segments.load_tree_in_segments(spark, root, *steering, output, segment_bytes)
+    return segmenting.load_tree_in_segments(spark, root, *steering, output, segment_bytes)
+
+
+@command
+def rotate_segments(
+    spark: SparkSession, store: str, segments: str, manifest: str, secrets: str, output: str
+) -> Run:
+    """Rotate segmented objects, each with all of its segments or not at all."""
+    steering = _rotation(spark, manifest, secrets)
+    return segment_rotation.rotate_segments(_segmented(spark, store, segments), *steering, output)
 
 
 @command
 def decrypt_segments(
     spark: SparkSession,
-    table: str,
+    store: str,
+    segments: str,
+    secrets: str,
+    root: str,
+    output: str,
+    bucket: str | None = None,
+    prefix: str = "",
+) -> Run:
+    """Decrypt segmented objects into one ordinary file each."""
+    tables, ring = _segmented(spark, store, segments), _ring(spark, secrets)
+    return segment_reads.export_segments(tables, ring, root, output, bucket, prefix)
+
+
+@command
+def read_ranges(
+    spark: SparkSession, store: str, segments: str, requests: str, secrets: str, output: str
+) -> Run:
+    """Decrypt the byte ranges of segmented objects that a table of requests names."""
+    tables, wanted = _segmented(spark, store, segments), read_range_requests(spark, requests)
+    return segment_reads.read_ranges(tables, wanted, _ring(spark, secrets), output)
+
+
+@command
+def decrypt_files(
+    spark: SparkSession,
+    root: str,
     secrets: str,
+    plain_root: str,
     output: str,
     bucket: str | None = None,
     prefix: str = "",
-    start: int = 0,
-    stop: int | None = None,
 ) -> Run:
-    """Decrypt a table of segments, or one byte range of each of its objects."""
-    chosen = filter_prefix(spark.read.parquet(table), bucket, prefix)
-    return segments.decrypt_range(chosen, _ring(spark, secrets), output, start, stop)
+    """Decrypt a tree of sealed files into a tree of ordinary ones."""
+    ring = _ring(spark, secrets)
+    return files.decrypt_tree(spark, root, ring, plain_root, output, bucket, prefix)
 
 
 @command
@@ -291,10 +384,20 @@ def rotate_remote(
     secrets: str,
     output: str,
     client_format: bool = False,
+    strict: bool = False,
 ) -> Run:
-    """Rotate a remote store, putting the copies into its buckets."""
+    """Rotate a remote store rule by rule; if strict, only up to the first bad line or object."""
+    store, steering = resolve_name(remote_store), _rotation(spark, manifest, secrets)
+    return remote.rotate_remote(store, *steering, output, client_format, strict)
+
+
+@command
+def preview_remote(
+    spark: SparkSession, remote_store: str, manifest: str, secrets: str
+) -> DataFrame:
+    """Show what a rotation would do to a remote store, from its objects' metadata alone."""
     steering = _rotation(spark, manifest, secrets)
-    return remote.rotate_remote(resolve_name(remote_store), *steering, output, client_format)
+    return remote.preview_remote_rotation(resolve_name(remote_store), *steering)
 
 
 @command
@@ -336,6 +439,25 @@ def download_remote(
     return remote.download_remote(spark, store, ring, bucket, prefix, root, output, client_format)
 
 
+@command
+def download_remote_with_key(
+    spark: SparkSession,
+    remote_store: str,
+    label: str,
+    version: str,
+    secret_file: str,
+    bucket: str,
+    prefix: str,
+    root: str,
+    output: str,
+    client_format: bool = False,
+) -> Run:
+    """Decrypt what one key protects under a remote prefix. A file holds its base64 secret."""
+    store, ring = resolve_name(remote_store), read_single_key(spark, secret_file, label, version)
+    place = (bucket, prefix, root, output)
+    return remote.download_remote(spark, store, ring, *place, client_format, key=(label, version))
+
+
 @command
 def replace_key(
     spark: SparkSession,
@@ -367,7 +489,8 @@ def recover(spark: SparkSession, store: str, secrets: str, output: str) -> Run:
 @command
 def update_metadata(spark: SparkSession, store: str, updates: str, output: str) -> Run:
     """Write the store with the metadata updates of a rewrap or a recovery applied."""
-    return apply_updates(read_objects(spark, store), spark.read.parquet(updates), output)
+    objects = read_objects(spark, store)
+    return metadata_updates.apply_updates(objects, spark.read.parquet(updates), output)
 
 
 @command
@@ -393,13 +516,13 @@ def list_objects(
 @command
 def export_files(spark: SparkSession, store: str, root: str, output: str) -> Run:
     """Lay an object table out as a file tree, without decrypting."""
-    return files.export_tree(read_objects(spark, store), root, output)
+    return tree_conversion.export_tree(read_objects(spark, store), root, output)
 
 
 @command
 def import_files(spark: SparkSession, root: str, output: str) -> Run:
     """Read a file tree into an object table, without decrypting."""
-    return files.import_tree(spark, root, output)
+    return tree_conversion.import_tree(spark, root, output)
 
 
 @command

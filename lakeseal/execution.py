@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +21,16 @@ Keep = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of a join: broadcast if its measured size allows, otherwise shuffled.
-
-    ``rows`` holds the table's contents if it was small enough to pin in memory.
-    """
+    """The smaller side of a join: broadcast if its measured size allows, otherwise shuffled."""
 
     table: DataFrame
     fits_broadcast: bool
-    rows: pa.Table | None = None
 
     @classmethod
     def measured(cls, table: DataFrame) -> "Lookup":
         """Measure a flat table with one aggregation. It should be cheap to read twice."""
-        lengths = [
-            f"coalesce(octet_length({name}), 0)"
-            for name, kind in table.dtypes
-            if kind in ("string", "binary")
-        ]
-        row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths])
-        size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-        return cls(table, size < _broadcast_limit(table))
+        size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+        return cls(table, size < broadcast_limit(table))
 
     @classmethod
     def computed(cls, table: DataFrame, purpose: str) -> "Lookup":
@@ -55,21 +44,28 @@ class Lookup:
         One that turns out to be large stays distributed, and is measured instead.
         """
         rows = table.limit(MAX_PINNED_ROWS + 1).toArrow()
-        if rows.num_rows > MAX_PINNED_ROWS or rows.nbytes >= _broadcast_limit(table):
+        if rows.num_rows > MAX_PINNED_ROWS or rows.nbytes >= broadcast_limit(table):
             return cls.measured(table)
-        return cls(table.sparkSession.createDataFrame(rows, table.schema), True, rows)
+        return cls(table.sparkSession.createDataFrame(rows, table.schema), True)
 
     @property
     def join_side(self) -> DataFrame:
         """The table, with the join strategy that suits its size."""
         return self.table.hint("broadcast" if self.fits_broadcast else "merge")
 
-    def __repr__(self) -> str:
-        # The rows may be keys, so they are kept out of tracebacks and logs.
-        return f"Lookup({self.table!r})"
+
+def row_bytes(table: DataFrame) -> Column:
+    """About what a row of a flat table takes in a broadcast."""
+    lengths = [
+        f"coalesce(octet_length({name}), 0)"
+        for name, kind in table.dtypes
+        if kind in ("string", "binary")
+    ]
+    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *lengths]))
 
 
-def _broadcast_limit(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """The size in bytes up to which the session lets the jobs broadcast a table."""
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 

@@ -38,6 +38,10 @@ class SharedPath:
         self._call("mkdirs")
         self._call("deleteOnExit")
 
+    def remove_own_folder(self) -> None:
+        """Remove a folder that the caller has itself created, under a fresh name, in this run."""
+        self._call("delete", True)
+
     def _call(self, method: str, *arguments):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         filesystem = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -58,7 +62,7 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        SharedPath(spark, folder)._call("delete", True)
+        SharedPath(spark, folder).remove_own_folder()
 
 
 def is_local(spark: SparkSession) -> bool:

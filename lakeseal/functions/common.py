@@ -1,7 +1,7 @@
 """Small expressions that most jobs and reports share."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,3 +45,21 @@ def json_members(text: ColumnOrName) -> Column:
 def timestamp_literal(moment: datetime) -> Column:
     """The wall-clock reading of ``moment``, unaffected by the session's time zone."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """This moment, fixed now so that all rows and all attempts of a task agree on it."""
+    return timestamp_literal(datetime.now(UTC))
+
+
+def any_of(conditions: Sequence[str]) -> str:
+    """SQL conditions joined by OR, as a balanced tree that no length makes too deep to plan."""
+    if len(conditions) <= 1:
+        return f"({conditions[0]})" if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({any_of(conditions[:middle])} OR {any_of(conditions[middle:])})"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a SQL constant, whatever the session's rules for escapes are."""
+    return f"string(x'{text.encode().hex()}')"

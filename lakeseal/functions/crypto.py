@@ -23,6 +23,12 @@ def decrypt(message: ColumnOrName, key: ColumnOrName, bound_to: Column | None =
     return F.try_aes_decrypt(message, key, F.lit("GCM"), aad=bound_to)
 
 
+def segment_place(number: ColumnOrName, is_last: Column) -> Column:
+    """What a segment is bound to: its number in eight big-endian bytes, and 1 if it is the last."""
+    flag = F.when(is_last, "01").otherwise("00")
+    return F.unhex(F.concat(F.lpad(F.hex(number), 16, "0"), flag))
+
+
 def wrap(
     data_key: ColumnOrName, label: ColumnOrName, version: ColumnOrName, secret: ColumnOrName
 ) -> Column:

@@ -4,10 +4,9 @@ One scan decrypts both sides where they lie, and only digests are shuffled to co
 decisions are written as a table before they are applied, and the store is rewritten as a new one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import target_label
@@ -21,7 +20,7 @@ from lakeseal.functions.names import (
 from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.envelope import open_objects
 from lakeseal.operators.keys import with_descriptor
-from lakeseal.operators.marks import with_marks, without_objects
+from lakeseal.operators.marks import gathered, marked_parts, without_objects
 from lakeseal.operators.selection import filter_exclude, with_winning_rule
 from lakeseal.plans.load import awaits_load
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
@@ -32,8 +31,12 @@ from lakeseal.sources.tables import Tables
 
 
 def verify_copies(objects: DataFrame, manifest: Manifest, ring: Keyring) -> DataFrame:
-    """A verdict on each rotated copy: ``VERIFIED``, or the first thing that is wrong with it."""
-    ruled = with_winning_rule(_copies_and_likely_sources(objects), manifest, keep_unselected=True)
+    """A verdict on each rotated copy: ``VERIFIED``, or the first thing that is wrong with it.
+
+    Copies are paired with their sources by name first, and no other object is decrypted.
+    """
+    both_keys = F.explode(F.array("object_key", source_key(ROTATED_PREFIX))).alias("object_key")
+    names = objects.where(is_under(ROTATED_PREFIX)).select("bucket", both_keys)
     facts = F.struct(
         digest("plaintext").alias("sha256"),
         F.expr("nvl2(kek_label, array(kek_label, kek_version), NULL)").alias("key"),
@@ -49,7 +52,10 @@ def verify_copies(objects: DataFrame, manifest: Manifest, ring: Keyring) -> Data
         ATTRIBUTES_DIFFER="copy.attributes IS DISTINCT FROM source.attributes",
         otherwise="VERIFIED",
     )
-    pairs = _side_by_side(open_objects(ruled, ring), ROTATED_PREFIX, facts)
+    parts = marked_parts(objects, names, "inner")
+    ruled = (with_winning_rule(part, manifest, keep_unselected=True) for part in parts)
+    opened = (open_objects(part, ring).select(*OBJECT_NAME, facts.alias("facts")) for part in ruled)
+    pairs = _side_by_side(gathered(opened), ROTATED_PREFIX)
     return pairs.where("copy IS NOT NULL").select(
         "bucket",
         destination_key(ROTATED_PREFIX).alias("copy_key"),
@@ -69,13 +75,13 @@ def promote(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str)
         run.write("verdicts", verify_copies(objects, manifest, ring))
         both_keys = "explode(array(source_key, copy_key)) AS object_key"
         marks = _promotions(run).selectExpr("bucket", both_keys, "true AS concerned")
-        store = (
-            with_marks(objects, marks)
-            .withColumn("source_key", source_key(ROTATED_PREFIX))
-            .where("NOT concerned OR object_key != source_key")
-            .withColumn("object_key", F.expr("if(concerned, source_key, object_key)"))
-        )
-        run.write("objects", store.select(OBJECT_COLUMNS))
+        for part in marked_parts(objects, marks):
+            store = (
+                part.withColumn("source_key", source_key(ROTATED_PREFIX))
+                .where("concerned IS NULL OR object_key != source_key")
+                .withColumn("object_key", F.expr("if(concerned, source_key, object_key)"))
+            )
+            run.write("objects", store.select(OBJECT_COLUMNS))
     return run
 
 
@@ -95,8 +101,8 @@ def purge_plaintext(objects: DataFrame, ring: Keyring, output: str) -> Run:
         KEPT_DIFFERENT="copy.sha256 != source.sha256",
         otherwise="DELETED",
     )
-    originals = _side_by_side(opened, LOADED_PREFIX, facts).where("source IS NOT NULL")
-    actions = filter_exclude(originals, LOADED_PREFIX).select(
+    pairs = _side_by_side(opened.withColumn("facts", facts), LOADED_PREFIX)
+    actions = filter_exclude(pairs.where("source IS NOT NULL"), LOADED_PREFIX).select(
         *OBJECT_NAME,
         action.alias("action"),
         F.col("copy.version_id").alias("copy_version_id"),
@@ -104,12 +110,12 @@ def purge_plaintext(objects: DataFrame, ring: Keyring, output: str) -> Run:
     )
     with new_run(objects.sparkSession, output) as run:
         run.write_split(actions, deletions="action = 'DELETED'", otherwise="retained")
-        store = without_objects(objects, run.read("deletions"))
-        run.write("objects", store.select(OBJECT_COLUMNS))
+        for part in without_objects(objects, run.read("deletions")):
+            run.write("objects", part.select(OBJECT_COLUMNS))
     return run
 
 
-def _side_by_side(objects: DataFrame, prefix: str, facts: Column) -> DataFrame:
+def _side_by_side(objects: DataFrame, prefix: str) -> DataFrame:
     """Per name, the ``facts`` of the object itself as ``source`` and of its copy as ``copy``.
 
     Either may be null. A copy shows up twice, because it can be a source in its turn.
@@ -117,7 +123,7 @@ def _side_by_side(objects: DataFrame, prefix: str, facts: Column) -> DataFrame:
     sides = "stack(2, object_key, facts, NULL, copy_of, NULL, facts) AS (object_key, source, copy)"
     copy_of = F.when(is_under(prefix), source_key(prefix))
     return (
-        objects.withColumns({"facts": facts, "copy_of": copy_of})
+        objects.withColumn("copy_of", copy_of)
         .selectExpr("bucket", sides)
         .where("object_key IS NOT NULL")
         .groupBy(OBJECT_NAME)
@@ -125,15 +131,6 @@ def _side_by_side(objects: DataFrame, prefix: str, facts: Column) -> DataFrame:
     )
 
 
-def _copies_and_likely_sources(objects: DataFrame) -> DataFrame:
-    """Leave out the objects without a rotated copy, unless finding them would shuffle payloads."""
-    named = objects.withColumn("source_key", source_key(ROTATED_PREFIX))
-    copied = Lookup.measured(named.where(is_under(ROTATED_PREFIX)).select("bucket", "source_key"))
-    if not copied.fits_broadcast:
-        return objects
-    return named.join(copied.join_side, ["bucket", "source_key"], "left_semi")
-
-
 def _promotions(run: Run) -> DataFrame:
     return run.read("verdicts").where("verdict IN ('VERIFIED', 'ATTRIBUTES_DIFFER')")
 

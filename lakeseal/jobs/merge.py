@@ -1,14 +1,15 @@
 """Bringing an object table up to date with a batch of puts and deletes."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import digest
 from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.keys import with_descriptor
-from lakeseal.operators.marks import without_objects
+from lakeseal.operators.marks import marked_parts, with_place, without_objects
 from lakeseal.operators.versions import VERSION_ORDER, latest_versions
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
 from lakeseal.sources.runs import Run, new_run
@@ -19,19 +20,17 @@ def merge_changes(objects: DataFrame, changes: DataFrame, output: str) -> Run:
     """Let each object's latest version decide, be it the stored one or a change.
 
     The run holds the resulting store as ``objects`` and the changes that took effect as
-    ``applied``. Those are worked out without payloads. Merging the same changes again changes
-    nothing.
+    ``applied``. Those are worked out without payloads, as is which row of a repeated put is taken.
+    Merging the same changes again changes nothing.
     """
     version = [*OBJECT_NAME, "version_id"]
+    puts = with_place(changes).where("NOT is_delete_marker")
     with new_run(objects.sparkSession, output) as run:
         applied = run.write("applied", _effective_changes(objects, changes))
-        kept = without_objects(objects, applied)
-        puts = (
-            changes.where("NOT is_delete_marker")
-            .join(Lookup.measured(applied).join_side, version, "left_semi")
-            .dropDuplicates(version)
-        )
-        run.write("objects", kept.select(OBJECT_COLUMNS).union(puts.select(OBJECT_COLUMNS)))
+        taken = puts.join(applied, version).groupBy(version).agg(F.min("place").alias("place"))
+        added = marked_parts(puts, taken, "inner", on=taken.columns)
+        for part in chain(without_objects(objects, applied), added):
+            run.write("objects", part.select(OBJECT_COLUMNS))
     return run
 
 

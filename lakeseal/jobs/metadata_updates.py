@@ -1,15 +1,18 @@
-"""Applying the metadata updates from a rewrap or a key recovery to the store."""
+"""Rewriting the store with other descriptors and wrapped keys. Payloads are copied as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import digest
 from lakeseal.functions.descriptors import metadata_with_descriptor
-from lakeseal.jobs.rewrap import rewrap
+from lakeseal.jobs.rewrap import with_rewrapped_key
 from lakeseal.operators.envelope import envelope_id, open_objects
+from lakeseal.operators.marks import marked_parts
+from lakeseal.plans.rotation import plan_rotation
 from lakeseal.schemas import KEY_NAME, OBJECT_COLUMNS, OBJECT_NAME
+from lakeseal.sources.keyrings import Keyring
+from lakeseal.sources.manifests import Manifest
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.sources.tables import Tables
 
@@ -23,26 +26,38 @@ def apply_updates(objects: DataFrame, updates: DataFrame, output: str) -> Run:
     envelope = [*OBJECT_NAME, "envelope_id"]
     wrapped_key = "wrapped_key" if "wrapped_key" in updates.columns else "binary(NULL)"
     changes = updates.selectExpr(*envelope, "key_descriptor", f"{wrapped_key} AS new_wrapped_key")
-    current = objects.select("*", envelope_id())
-    updated = current.join(Lookup.measured(changes).join_side, envelope, "left").withColumns(
-        {
-            "user_metadata": F.nvl2(
-                "key_descriptor", metadata_with_descriptor("key_descriptor"), "user_metadata"
-            ),
-            "wrapped_key": F.coalesce("new_wrapped_key", "wrapped_key"),
-        }
-    )
     with new_run(objects.sparkSession, output) as run:
-        run.write("objects", updated.select(OBJECT_COLUMNS))
+        for part in marked_parts(objects.select("*", envelope_id()), changes, on=envelope):
+            run.write("objects", _updated(part))
     return run
 
 
+def rewrap_store(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
+    """Write the store as ``objects``, rewrapping the selected data keys within that one scan.
+
+    ``failures`` names the selected objects that stay under their old key, and tells why.
+    """
+    rewrapped = with_rewrapped_key(plan_rotation(objects, manifest, ring, keep_unselected=True))
+    failures = rewrapped.where("status NOT IN ('OK', 'UNSELECTED')").select(*OBJECT_NAME, "status")
+    with new_run(objects.sparkSession, output) as run:
+        run.write_all(objects=_updated(rewrapped), failures=failures)
+    return run
+
+
+def _updated(rows: DataFrame) -> DataFrame:
+    metadata = metadata_with_descriptor("key_descriptor")
+    changes = {
+        "user_metadata": F.nvl2("key_descriptor", metadata, "user_metadata"),
+        "wrapped_key": F.coalesce("new_wrapped_key", "wrapped_key"),
+    }
+    return rows.withColumns(changes).select(OBJECT_COLUMNS)
+
+
 def apply_rewrapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrap by the rotation manifest, apply that to the store, and open each resulting object."""
+    """Rewrite the store with its keys rewrapped by the manifest, and open each resulting object."""
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "rewrap")
-    rewrapped = rewrap(tables.objects, tables.rotation_manifest, tables.ring, f"{output}/updates")
-    run = apply_updates(tables.objects, rewrapped.read("metadata_updates"), f"{output}/store")
+    run = rewrap_store(tables.objects, tables.rotation_manifest, tables.ring, output)
     return open_objects(run.read("objects"), tables.ring).select(
         *OBJECT_NAME, *KEY_NAME, digest("plaintext").alias("plain_sha256")
     )

@@ -4,10 +4,11 @@ The run's ``copies`` table is the whole set: the store's copies with the new one
 ``failures`` lists the objects to retry and ``skipped`` those whose copy was up to date.
 """
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeseal.execution import materialize
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, is_under
 from lakeseal.operators.copies import (
@@ -17,7 +18,7 @@ from lakeseal.operators.copies import (
     rotated_copy_listing,
     rotation_outcomes,
 )
-from lakeseal.operators.marks import with_marks, without_objects
+from lakeseal.operators.marks import marked_parts, without_objects
 from lakeseal.operators.selection import with_winning_rule
 from lakeseal.plans.load import awaits_load, plan_load, with_load_key
 from lakeseal.plans.rotation import plan_rotation, with_target
@@ -31,36 +32,40 @@ from lakeseal.sources.tables import Tables
 def resume_rotation(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Rotate only the objects that have no younger copy under their target key."""
     copied = with_winning_rule(objects, manifest).join(rotated_copy_listing(objects), OBJECT_NAME)
-    plan = _skipping(plan_rotation(_with_copy_state(objects, with_target(copied)), manifest, ring))
-    return _merge(rotation_outcomes(plan), objects.where(is_under(ROTATED_PREFIX)), output)
+    parts = _with_copy_state(objects, with_target(copied))
+    outcomes = (rotation_outcomes(_skipping(plan_rotation(part, manifest, ring))) for part in parts)
+    return _merge(outcomes, objects.where(is_under(ROTATED_PREFIX)), output)
 
 
 def resume_load(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Encrypt only the plain objects that have no younger, sealed copy under their load key."""
     loadable = with_load_key(objects.where(awaits_load()), manifest)
     copied = loadable.join(loaded_copy_listing(objects), OBJECT_NAME)
-    plan = _skipping(plan_load(_with_copy_state(objects, copied), manifest, ring))
-    return _merge(load_outcomes(plan), objects.where(is_under(LOADED_PREFIX)), output)
+    parts = _with_copy_state(objects, copied)
+    outcomes = (load_outcomes(_skipping(plan_load(part, manifest, ring))) for part in parts)
+    return _merge(outcomes, objects.where(is_under(LOADED_PREFIX)), output)
 
 
-def _with_copy_state(objects: DataFrame, copied: DataFrame) -> DataFrame:
-    """Mark the objects that have a copy, and those whose copy is current. No payload is read."""
+def _with_copy_state(objects: DataFrame, copied: DataFrame) -> Iterator[DataFrame]:
+    """In parts, the objects marked by whether they have a copy and whether that is current."""
     states = copied.selectExpr(*OBJECT_NAME, "had_copy", f"{COPY_IS_CURRENT} AS is_current")
-    return with_marks(objects, materialize(states, "copy-states"))
+    return (part.fillna(False, "had_copy") for part in marked_parts(objects, states))
 
 
 def _skipping(plan: DataFrame) -> DataFrame:
     return plan.withColumn("status", F.expr("if(is_current, 'SKIPPED', status)")).drop("is_current")
 
 
-def _merge(outcomes: DataFrame, existing_copies: DataFrame, output: str) -> Run:
-    with new_run(outcomes.sparkSession, output) as run:
-        written = run.write_split(
-            outcomes, copies="status = 'OK'", skipped="status = 'SKIPPED'", otherwise="failures"
-        )
-        kept = without_objects(existing_copies, run.read("copies").where("had_copy"))
-        padded = written.limit(0).unionByName(kept.select(OBJECT_COLUMNS), allowMissingColumns=True)
-        run.write("copies", padded)
+def _merge(outcomes: Iterable[DataFrame], existing_copies: DataFrame, output: str) -> Run:
+    with new_run(existing_copies.sparkSession, output) as run:
+        for part in outcomes:
+            run.write_split(
+                part, copies="status = 'OK'", skipped="status = 'SKIPPED'", otherwise="failures"
+            )
+        made = run.read("copies")
+        for part in without_objects(existing_copies, made.where("had_copy")):
+            kept = part.select(OBJECT_COLUMNS)
+            run.write("copies", made.limit(0).unionByName(kept, allowMissingColumns=True))
     return run
 
 

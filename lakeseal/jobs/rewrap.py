@@ -18,22 +18,31 @@ from lakeseal.sources.runs import Run, new_run
 from lakeseal.sources.tables import Tables
 
 
+def with_rewrapped_key(plan: DataFrame) -> DataFrame:
+    """Settle a rotation plan, adding ``key_descriptor`` and ``new_wrapped_key`` where it is OK."""
+    unwrapped = with_column_once(plan, "data_key", if_ready(unwrapped_key("old")))
+    return unwrapped.withColumn("status", settled(UNWRAP_FAILED="data_key IS NULL")).withColumns(
+        {
+            "key_descriptor": if_ok(canonical_descriptor("new_label", "new_version")),
+            "new_wrapped_key": crypto.wrap("data_key", *key_columns("new")),
+        }
+    )
+
+
 def rewrap(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> Run:
     """Write each selected object's new descriptor and wrapped key as ``metadata_updates``.
 
     This lets an old key be retired at the cost of a metadata scan. It is no answer to a leak,
     since whoever had the old key may have kept the data keys.
     """
-    plan = plan_rotation(objects, manifest, ring)
-    unwrapped = with_column_once(plan, "data_key", if_ready(unwrapped_key("old")))
-    updates = unwrapped.withColumn("status", settled(UNWRAP_FAILED="data_key IS NULL")).select(
+    updates = with_rewrapped_key(plan_rotation(objects, manifest, ring)).select(
         *OBJECT_NAME,
         envelope_id(),
         "new_label",
         F.expr("nvl2(new_label, new_version, NULL) AS new_version"),
         "status",
-        if_ok(canonical_descriptor("new_label", "new_version")).alias("key_descriptor"),
-        crypto.wrap("data_key", *key_columns("new")).alias("wrapped_key"),
+        "key_descriptor",
+        F.col("new_wrapped_key").alias("wrapped_key"),
     )
     with new_run(objects.sparkSession, output) as run:
         run.write_split(updates, metadata_updates="status = 'OK'", otherwise="failures")

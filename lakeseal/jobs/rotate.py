@@ -11,7 +11,6 @@ from lakeseal.functions import crypto
 from lakeseal.functions.common import digest, total
 from lakeseal.functions.descriptors import descriptor_text
 from lakeseal.jobs.results import publish_outcomes
-from lakeseal.operators.client_envelope import client_rotation_outcomes
 from lakeseal.operators.copies import rotation_outcomes
 from lakeseal.operators.envelope import unwrapped_key
 from lakeseal.operators.keys import with_secret
@@ -29,14 +28,6 @@ def rotate(objects: DataFrame, manifest: Manifest, ring: Keyring, output: str) -
     return publish_outcomes(outcomes, manifest, output)
 
 
-def rotate_client_objects(
-    objects: DataFrame, manifest: Manifest, ring: Keyring, output: str
-) -> Run:
-    """Rotate what the storage vendor's encryption client wrote, into copies that it can read."""
-    outcomes = client_rotation_outcomes(plan_rotation(objects, manifest, ring))
-    return publish_outcomes(outcomes, manifest, output)
-
-
 def summarize_by_key(rotation: Run, ring: Keyring) -> DataFrame:
     """Count a finished rotation's objects per pair of keys, and test the copies as written.
 

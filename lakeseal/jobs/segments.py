@@ -1,31 +1,44 @@
-"""Loading objects in segments, so that they can be read by range and need not fit in memory."""
+"""Loading objects in segments, so that they can be read by range and need not fit in memory.
+
+A run holds a segmented store as the tables ``segmented_objects`` and ``object_segments``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeseal.execution import materialize
 from lakeseal.filesystem import scratch_folder
-from lakeseal.functions.common import byte_count, digest, total
-from lakeseal.jobs.files import selected_files
-from lakeseal.operators.envelope import unwrapped_key, with_read_errors
-from lakeseal.operators.keys import with_descriptor, with_secret
+from lakeseal.functions.common import byte_count, digest, total, utc_now
+from lakeseal.jobs.files import plan_tree_load
+from lakeseal.jobs.tree_conversion import store_as_tree
+from lakeseal.operators.envelope import with_wrapped_data_key
+from lakeseal.operators.marks import gathered
 from lakeseal.operators.segments import (
+    SegmentedStore,
+    data_key_from,
     open_segments,
-    read_range,
-    seal_segments,
-    with_wrapped_data_key,
+    plan_reading,
+    seal_spans,
+    segment_parts,
 )
 from lakeseal.plans.load import plan_load
-from lakeseal.schemas import KEY_NAME, OBJECT_NAME
-from lakeseal.sources.file_trees import read_file_metadata, read_file_spans, read_task_count
+from lakeseal.schemas import KEY_NAME, OBJECT_NAME, SEGMENT_COLUMNS, SEGMENTED_OBJECT_COLUMNS
+from lakeseal.sources.file_trees import list_tree, read_file_spans, read_task_count
 from lakeseal.sources.keyrings import Keyring
 from lakeseal.sources.manifests import Manifest
 from lakeseal.sources.runs import Run, new_run
 from lakeseal.sources.tables import Tables
 
-SEGMENT_BYTES = 4096
+SEGMENT_BYTES = 1024 * 1024
 SPAN_BYTES = 8 * 1024 * 1024
 
 
+def store_of(run: Run) -> SegmentedStore:
+    """The segmented store that a run wrote."""
+    objects = run.read("segmented_objects").select(SEGMENTED_OBJECT_COLUMNS)
+    return SegmentedStore(objects, run.read("object_segments").select(SEGMENT_COLUMNS))
+
+
 def load_in_segments(
     objects: DataFrame,
     manifest: Manifest,
@@ -33,17 +46,17 @@ def load_in_segments(
     output: str,
     segment_bytes: int = SEGMENT_BYTES,
 ) -> Run:
-    """Encrypt each loadable object that has content and a usable key into ``segments``."""
+    """Encrypt each loadable object that has content and a usable key into segments.
+
+    An object's row is written along with its first segment, so that both have the same data key.
+    """
     ready = plan_load(objects, manifest, ring).where("status = 'READY' AND content IS NOT NULL")
-    spans = with_wrapped_data_key(ready).withColumns(
-        {
-            "first_segment": F.lit(0),
-            "segment_bytes": F.lit(segment_bytes),
-            "object_bytes": byte_count("content"),
-        }
-    )
+    keyed = _as_segmented(ready.withColumn("size", byte_count("content")), segment_bytes)
+    segments = seal_spans(keyed.withColumn("first_segment", F.lit(0)))
+    described = F.when(F.col("segment_no") == 0, F.struct(SEGMENTED_OBJECT_COLUMNS)).alias("object")
     with new_run(objects.sparkSession, output) as run:
-        run.write("segments", seal_segments(spans))
+        written = run.write("object_segments", segments.select(*SEGMENT_COLUMNS, described))
+        run.write("segmented_objects", written.where("segment_no = 0").select("object.*"))
     return run
 
 
@@ -56,66 +69,81 @@ def load_tree_in_segments(
     segment_bytes: int = SEGMENT_BYTES,
     span_bytes: int = SPAN_BYTES,
 ) -> Run:
-    """Encrypt the selected ordinary files into ``segments``, whatever their size.
+    """Encrypt the selected files into segments, whatever their size and content.
 
     A file is read in spans of about ``span_bytes``, by as many tasks as it takes. They must all
-    use one data key, also after a retry, so each file's wrapped key is first fixed in the run's
-    ``files`` table. Those that cannot be loaded go to ``failures``.
+    use one data key, also after a retry, so the objects are written first. Files that cannot be
+    loaded go to ``failures``, and what is no object to ``set_aside``.
     """
-    listing = selected_files(spark, root, manifest)
-    plan = plan_load(read_file_metadata(listing, root), manifest, ring)
-    files = with_wrapped_data_key(with_read_errors(plan)).selectExpr(
-        *OBJECT_NAME,
-        "status",
-        "size AS object_bytes",
-        f"{segment_bytes:d} AS segment_bytes",
-        "key_descriptor",
-        "wrapped_key",
+    listing = list_tree(spark, root, manifest.scope)
+    plan = plan_tree_load(listing.files, root, manifest, ring).withColumns(
+        {"version_id": F.monotonically_increasing_id(), "last_modified": utc_now()}
     )
+    files = _as_segmented(plan, segment_bytes)
+    key = ["new_label", "new_version"]
     span_bytes = max(1, span_bytes // segment_bytes) * segment_bytes
     with new_run(spark, output) as run:
-        run.write_split(files, files="status = 'READY'", otherwise="failures")
-        ready = run.read("files")
-        tasks = read_task_count(spark, *ready.select(F.count("*"), total("object_bytes")).first())
-        starts = F.expr(f"explode(sequence(0, greatest(object_bytes - 1, 0), {span_bytes}))")
+        planned = files.select(*SEGMENTED_OBJECT_COLUMNS, *key, "status")
+        run.write_split(planned, segmented_objects="status = 'READY'", otherwise="failures")
+        ready = run.read("segmented_objects")
+        tasks = read_task_count(spark, *ready.select(F.count("*"), total("content_length")).first())
+        starts = F.expr(f"explode(sequence(0, greatest(content_length - 1, 0), {span_bytes}))")
         spans = (
             ready.withColumn("span_start", starts)
-            .withColumn("span_bytes", F.expr(f"least({span_bytes}, object_bytes - span_start)"))
+            .withColumn("span_bytes", F.expr(f"least({span_bytes}, content_length - span_start)"))
             .withColumn("first_segment", F.expr("span_start div segment_bytes"))
-            .repartition(tasks, *OBJECT_NAME, "span_start")
+            .repartition(tasks, "version_id", "span_start")
         )
-        keyed = with_secret(with_descriptor(read_file_spans(spans, root)), ring)
-        run.write("segments", seal_segments(keyed.withColumn("data_key", unwrapped_key("kek"))))
+        data_key = data_key_from(ring, "wrapped_key", *key)
+        segments = seal_spans(read_file_spans(spans, root).withColumn("data_key", data_key))
+        run.write_all(object_segments=segments.select(SEGMENT_COLUMNS), set_aside=listing.set_aside)
     return run
 
 
-def decrypt_range(
-    segments: DataFrame, ring: Keyring, output: str, start: int = 0, stop: int | None = None
-) -> Run:
-    """Write the bytes ``start:stop`` of each segmented object, as pieces in ``plaintext``."""
-    with new_run(segments.sparkSession, output) as run:
-        run.write("plaintext", read_range(segments, ring, start, stop))
-    return run
+def describe_segments(store: SegmentedStore, ring: Keyring) -> DataFrame:
+    """The place, key, size and digest of each segment, decrypted alone."""
+    plan = materialize(plan_reading(store.objects, ring), "segmented")
+    return gathered(
+        open_segments(part, ring).select(
+            *OBJECT_NAME,
+            "segment_no",
+            "plain_offset",
+            "is_last",
+            *KEY_NAME,
+            byte_count("plaintext").alias("plain_bytes"),
+            digest("plaintext").alias("plain_sha256"),
+        )
+        for part in segment_parts(plan, store.segments, *OBJECT_NAME)
+    )
 
 
-def describe_segments(run: Run, ring: Keyring) -> DataFrame:
-    """The place, key, size and digest of each written segment, decrypted alone."""
-    return open_segments(run.read("segments"), ring).select(
-        *OBJECT_NAME,
-        "segment_no",
-        "plain_offset",
-        "is_last",
-        *KEY_NAME,
-        byte_count("plaintext").alias("plain_bytes"),
-        digest("plaintext").alias("plain_sha256"),
+def _as_segmented(plan: DataFrame, segment_bytes: int) -> DataFrame:
+    return with_wrapped_data_key(plan).withColumns(
+        {
+            "content_length": F.col("size"),
+            "segment_bytes": F.lit(segment_bytes).cast("bigint"),
+            "content_md5": F.lit(None).cast("string"),
+            "sse_kms_key_id": F.col("key_arn"),
+        }
     )
 
 
 def encrypt_in_segments(
-    spark: SparkSession, data_dir: str, *, segment_bytes: int = SEGMENT_BYTES
+    spark: SparkSession, data_dir: str, *, segment_bytes: int = 4096
 ) -> DataFrame:
     """Encrypt the loadable objects in segments, and describe each one as decrypted alone."""
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "segments")
     run = load_in_segments(tables.objects, tables.load_manifest, tables.ring, output, segment_bytes)
-    return describe_segments(run, tables.ring)
+    return describe_segments(store_of(run), tables.ring)
+
+
+def encrypt_files_in_segments(
+    spark: SparkSession, data_dir: str, *, segment_bytes: int = 4096
+) -> DataFrame:
+    """Encrypt the plain objects as a file tree in segments, without holding any file whole."""
+    tables = Tables(spark, data_dir)
+    root, output = store_as_tree(tables, "wrapped_key IS NULL"), scratch_folder(spark, "segments")
+    steering = tables.load_manifest, tables.ring
+    run = load_tree_in_segments(spark, root, *steering, output, segment_bytes)
+    return describe_segments(store_of(run), tables.ring)

@@ -4,12 +4,10 @@ An outcome has the columns of an object table, describing the copy, along with `
 plan's own columns, and ``source_*`` columns that tell what the copy was made from.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.functions.common import timestamp_literal
+from lakeseal.functions.common import utc_now
 from lakeseal.functions.descriptors import (
     DESCRIPTOR_ENTRY,
     LOWER_LABEL,
@@ -118,7 +116,7 @@ def _copy_listing(copies: DataFrame) -> DataFrame:
 
 
 def _as_copies(plan: DataFrame, prefix: str, **attributes: Column) -> DataFrame:
-    now = timestamp_literal(datetime.now(UTC))
+    now = utc_now()
     return plan.withColumns(
         {
             "source_key": F.col("object_key"),

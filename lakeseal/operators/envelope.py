@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeseal.execution import with_column_once
 from lakeseal.functions import crypto
 from lakeseal.functions.common import byte_count, digest
+from lakeseal.functions.descriptors import canonical_descriptor
 from lakeseal.functions.names import object_path
 from lakeseal.functions.status import if_ok, if_ready, settled
 from lakeseal.operators.keys import key_columns, with_own_key, without_secrets
@@ -54,6 +55,13 @@ def fresh_data_key(spark: SparkSession) -> Column:
     return F.substring(drawn, 1, crypto.DATA_KEY_BYTES)
 
 
+def with_wrapped_data_key(plan: DataFrame) -> DataFrame:
+    """Give each object a ``data_key``, wrapped under the ``new`` key, and its descriptor."""
+    keyed = plan.withColumn("data_key", fresh_data_key(plan.sparkSession))
+    wrapped = with_column_once(keyed, "wrapped_key", crypto.wrap("data_key", *key_columns("new")))
+    return wrapped.withColumn("key_descriptor", canonical_descriptor("new_label", "new_version"))
+
+
 def open_objects(objects: DataFrame, ring: Keyring) -> DataFrame:
     """Add each object's own key and its ``plaintext``, which is null unless the object opens."""
     plaintext = crypto.decrypt("content", unwrapped_key("own"))
@@ -62,7 +70,12 @@ def open_objects(objects: DataFrame, ring: Keyring) -> DataFrame:
 
 def decrypt_payloads(plan: DataFrame, role: str) -> DataFrame:
     """Add ``plaintext`` where the payload authenticates under the key in ``role``."""
-    plaintext = if_ready(crypto.decrypt("content", unwrapped_key(role)))
+    return decrypt_with(plan, unwrapped_key(role))
+
+
+def decrypt_with(plan: DataFrame, data_key: Column) -> DataFrame:
+    """Add ``plaintext`` where the payload authenticates under a data key."""
+    plaintext = if_ready(crypto.decrypt("content", data_key))
     status = settled(READ_FAILED="content IS NULL", DECRYPT_FAILED="plaintext IS NULL")
     return with_column_once(plan, "plaintext", plaintext).withColumn("status", status)
 
@@ -75,16 +88,16 @@ def with_content_as_plaintext(plan: DataFrame) -> DataFrame:
 
 def encrypt_payloads(plan: DataFrame) -> DataFrame:
     """Seal each object's content under the ``new`` key."""
-    return _seal(with_content_as_plaintext(plan))
+    return seal_plaintext(with_content_as_plaintext(plan))
 
 
 def reencrypt_payloads(plan: DataFrame) -> DataFrame:
     """Decrypt each whole payload with the ``old`` key and seal it anew under the ``new`` key."""
-    return _seal(decrypt_payloads(plan, "old"))
+    return seal_plaintext(decrypt_payloads(plan, "old"))
 
 
-def _seal(rows: DataFrame) -> DataFrame:
-    """Replace the payload columns, which become null where there is no ``plaintext``."""
+def seal_plaintext(rows: DataFrame) -> DataFrame:
+    """Seal ``plaintext`` under the ``new`` key. The payload columns are null where it is."""
     sealed = rows.withColumn("data_key", if_ok(fresh_data_key(rows.sparkSession))).withColumns(
         {
             "content": crypto.encrypt("plaintext", "data_key"),

@@ -1,58 +1,87 @@
-"""Bringing yes-or-no decisions, made on names alone, back to the rows that hold the payloads."""
+"""Bringing decisions, made on narrow rows, back to the rows that hold the payloads.
 
-from pyspark.sql import DataFrame
+Payloads are never shuffled for that. The decisions are sorted by the file in which their rows lie,
+and the files are then read in groups, each with a broadcast of only its own decisions.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
+from lakeseal.execution import broadcast_limit, materialize, row_bytes
 from lakeseal.schemas import OBJECT_NAME
 from lakeseal.sources.tables import file_metadata
 
-_BLOCK = ["file_id", "block_no"]
-_ROWS_PER_BLOCK = 64
+MIN_PART_BYTES = 16 * 1024
+
+
+def marked_parts(
+    rows: DataFrame, marks: DataFrame, how: str = "left", on: Sequence[str] = OBJECT_NAME
+) -> Iterator[DataFrame]:
+    """A ``left`` or ``inner`` join with the distinct rows of a flat table, in one or more parts.
+
+    Each part broadcasts no more than the limit, so the parts should be computed one after another.
+    An inner join opens only the files that hold a marked row. Rows that do not come straight from
+    files count as one file, which is read once for each of its parts.
+    """
+    file = file_metadata(rows, "file_path")
+    filed = rows.withColumn("source_file", F.lit("") if file is None else file)
+    keys = [*on, "source_file"]
+    located = filed.select(keys).join(marks, list(on)).distinct()
+    located = materialize(located.sortWithinPartitions("source_file"), "marks")
+    sizes = located.groupBy("source_file").agg(F.sum(row_bytes(located))).collect()
+    limit = max(MIN_PART_BYTES, broadcast_limit(rows))
+    for in_group, files, size in file_groups(sizes, limit):
+        if how == "inner":
+            in_group &= F.col("source_file").isin(files)
+        slices = max(1, math.ceil(size / limit))
+        for number in range(slices):
+            share = in_group & (slices == 1 or F.pmod(F.xxhash64(*on), F.lit(slices)) == number)
+            side = F.broadcast(located.where(share))
+            yield filed.where(share).join(side, keys, how).drop("source_file")
+
+
+def file_groups(
+    sizes: Iterable[tuple[str, int]], limit: int
+) -> Iterator[tuple[Column, list[str], int]]:
+    """Group files in path order up to a total size, as condition, files and size of each group.
+
+    The conditions are ranges of ``source_file`` that together cover all paths, listed or not.
+    """
+    groups, totals = [[]], [0]
+    for file, size in sorted(sizes):
+        if groups[-1] and totals[-1] + size > limit:
+            groups.append([])
+            totals.append(0)
+        groups[-1].append(file)
+        totals[-1] += size
+    starts = [F.col("source_file") >= files[0] for files in groups[1:]]
+    reached = [F.lit(True), *starts, F.lit(False)]
+    for number, files in enumerate(groups):
+        yield reached[number] & ~reached[number + 1], files, totals[number]
+
+
+def gathered(parts: Iterable[DataFrame]) -> DataFrame:
+    """The parts as one table. All but the last are computed now, so no two broadcasts coexist."""
+    *earlier, last = parts
+    return reduce(DataFrame.union, [*(materialize(part, "part") for part in earlier), last])
+
+
+def without_objects(objects: DataFrame, names: DataFrame) -> Iterator[DataFrame]:
+    """In parts, the objects that a table of names leaves out."""
+    for part in marked_parts(objects, names.selectExpr(*OBJECT_NAME, "true AS is_named")):
+        yield part.where("is_named IS NULL").select(objects.columns)
 
 
-def with_marks(objects: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add the boolean columns of ``marks``, which are false for the objects that it does not name.
+def with_place(rows: DataFrame) -> DataFrame:
+    """Add ``place``, a number that tells repeated rows apart and is the same in every scan.
 
-    ``marks`` has one row per ``bucket`` and ``object_key``, and should be a written table. If it is
-    too large to broadcast, it is recast as one bit per row of the objects' Parquet files, which is
-    up to a hundred times smaller. Only if that fails too are the payloads shuffled.
+    Rows that do not come straight from files have no such place until they are written.
     """
-    by_name = Lookup.measured(marks)
-    flags = marks.drop(*OBJECT_NAME).columns
-    marked = None if by_name.fits_broadcast else _marked_by_position(objects, by_name, flags)
-    if marked is None:
-        marked = objects.join(by_name.join_side, OBJECT_NAME, "left")
-    return marked.fillna(False, flags).select(*objects.columns, *flags)
-
-
-def without_objects(objects: DataFrame, names: DataFrame) -> DataFrame:
-    """The objects that a written table of distinct names leaves out."""
-    marked = with_marks(objects, names.selectExpr(*OBJECT_NAME, "true AS is_named"))
-    return marked.where("NOT is_named").drop("is_named")
-
-
-def _marked_by_position(objects: DataFrame, by_name: Lookup, flags: list[str]) -> DataFrame | None:
-    file, row = file_metadata(objects, "file_path"), file_metadata(objects, "row_index")
-    if file is None or row is None:
-        return None
-    located = objects.withColumns({"file_id": F.unhex(F.md5(file)), "row": row}).selectExpr(
-        "*",
-        f"row div {_ROWS_PER_BLOCK} AS block_no",
-        f"shiftleft(1L, int(row % {_ROWS_PER_BLOCK})) AS row_bit",
-    )
-    blocks = (
-        located.join(by_name.join_side, OBJECT_NAME, "left")
-        .groupBy(_BLOCK)
-        .agg(
-            F.expr("count(*) > bit_count(bit_or(row_bit)) AS ambiguous"),
-            *(F.expr(f"bit_or(if({flag}, row_bit, 0)) AS {flag}") for flag in flags),
-        )
-        .where(" OR ".join(f"{flag} != 0" for flag in flags))
-    )
-    masks = Lookup.computed(blocks, "row-marks")
-    # Several objects share a position if they were derived from their files by a join.
-    if not masks.fits_broadcast or not masks.table.where("ambiguous").isEmpty():
-        return None
-    bits = {flag: F.expr(f"({flag} & row_bit) != 0") for flag in flags}
-    return located.join(masks.join_side, _BLOCK, "left").withColumns(bits)
+    if file_metadata(rows, "row_index") is None:
+        rows = materialize(rows, "placed")
+    place = F.xxhash64(file_metadata(rows, "file_path"), file_metadata(rows, "row_index"))
+    return rows.withColumn("place", place)

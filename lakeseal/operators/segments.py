@@ -1,46 +1,65 @@
 """Objects as separately authenticated segments, for range reads and objects beyond memory.
 
-A segment row has the object's name, ``segment_no``, ``segment_bytes`` (plaintext bytes per full
-segment), ``object_bytes``, its own ``content``, and the object's ``wrapped_key`` and
-``key_descriptor``. All segments of an object share one data key. Each is bound to the object's
-name and size and to its own place, so one that is moved or borrowed does not authenticate, and
-the size tells how many there must be.
+A segmented store is two tables. ``objects`` has each object's name, wrapped data key,
+``content_length`` and ``segment_bytes``, which together say what segments it must have.
+``segments`` has their content by ``version_id`` and ``segment_no``. Each segment is bound to its
+number and to whether it is the last, so one that is moved, borrowed or made the end does not
+authenticate.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.execution import with_column_once
+from lakeseal.execution import Lookup, with_column_once
 from lakeseal.functions import crypto
 from lakeseal.functions.common import using
-from lakeseal.functions.descriptors import canonical_descriptor
-from lakeseal.operators.envelope import fresh_data_key, unwrapped_key
-from lakeseal.operators.keys import key_columns, with_descriptor, with_secret
-from lakeseal.schemas import OBJECT_NAME
-from lakeseal.sources.keyrings import Keyring
+from lakeseal.functions.status import settled
+from lakeseal.operators.envelope import unwrapped_key
+from lakeseal.operators.keys import with_descriptor, with_secret
+from lakeseal.operators.marks import gathered, marked_parts, with_place
+from lakeseal.schemas import KEY_NAME
+from lakeseal.sources.keyrings import Keyring, secrets_by_name
+
+SEGMENT_NAME = ["version_id", "segment_no"]
+# What it takes, besides the ring, to open a segment of an object.
+ENVELOPE = [*KEY_NAME, "wrapped_key", "content_length", "segment_bytes"]
+
+
+class SegmentedStore(NamedTuple):
+    """The two tables of a segmented store."""
 
-SEGMENT_PLACE = [*OBJECT_NAME, "segment_no", "segment_bytes", "object_bytes"]
+    objects: DataFrame
+    segments: DataFrame
 
 
-class DamagedSegments(Exception):
-    """An object's segments are changed, moved, missing or mixed with those of another."""
+def last_segment(size: str = "content_length") -> Column:
+    """The number of the last segment for a byte count, given in SQL. Empty content has one too."""
+    return F.expr(f"(greatest({size}, 1) - 1) div greatest(segment_bytes, 1)")
 
 
-def segment_count(size: str = "object_bytes") -> Column:
-    """The number of segments for a byte count, given in SQL. Empty content has one."""
-    return F.expr(f"greatest({size} - 1, 0) div segment_bytes + 1")
+def unlocks(role: str) -> Column:
+    """Whether the key in ``role`` unwraps an object's data key, and its two sizes make sense."""
+    return unwrapped_key(role).isNotNull() & F.expr("content_length >= 0 AND segment_bytes >= 1")
 
 
-def with_wrapped_data_key(plan: DataFrame) -> DataFrame:
-    """Give each object a ``data_key``, wrapped under the ``new`` key, and its descriptor."""
-    keyed = plan.withColumn("data_key", fresh_data_key(plan.sparkSession))
-    wrapped = with_column_once(keyed, "wrapped_key", crypto.wrap("data_key", *key_columns("new")))
-    return wrapped.withColumn("key_descriptor", canonical_descriptor("new_label", "new_version"))
+def plan_reading(objects: DataFrame, ring: Keyring) -> DataFrame:
+    """The objects with their descriptor and the status ``READY`` or ``LOCKED``, without any key."""
+    status = F.when(unlocks("kek"), "READY").otherwise("LOCKED")
+    keyed = with_secret(with_descriptor(objects), ring)
+    return with_column_once(keyed, "status", status).drop("kek_secret")
 
 
-def seal_segments(spans: DataFrame) -> DataFrame:
+def sealed_segment(plaintext: str, data_key: Column | str) -> Column:
+    """A segment's content."""
+    return crypto.encrypt(plaintext, data_key, _bound_to())
+
+
+def seal_spans(spans: DataFrame) -> DataFrame:
     """Cut the plain ``content`` of each row into segments from number ``first_segment`` on."""
-    numbers = F.sequence(F.lit(0), segment_count("octet_length(content)") - 1)
+    numbers = F.sequence(F.lit(0), last_segment("octet_length(content)"))
     size = F.col("segment_bytes")
 
     def cut(content: Column) -> Column:
@@ -51,66 +70,68 @@ def seal_segments(spans: DataFrame) -> DataFrame:
     return (
         spans.select("*", F.posexplode(pieces).alias("piece_no", "piece"))
         .withColumn("segment_no", F.expr("bigint(first_segment) + piece_no"))
-        .withColumn("content", crypto.encrypt("piece", "data_key", _place()))
-        .select(*SEGMENT_PLACE, "key_descriptor", "wrapped_key", "content")
+        .withColumn("content", sealed_segment("piece", "data_key"))
+        .drop("piece", "piece_no", "data_key")
     )
 
 
-def open_segments(segments: DataFrame, ring: Keyring) -> DataFrame:
-    """Decrypt each segment by itself. ``plaintext`` is null if it does not authenticate."""
-    keyed = with_secret(with_descriptor(segments), ring)
-    plaintext = crypto.decrypt("content", unwrapped_key("kek"), _place())
-    return (
-        with_column_once(keyed, "plaintext", plaintext)
-        .withColumn("plain_offset", F.expr("segment_no * segment_bytes"))
-        .withColumn("is_last", F.col("segment_no") == segment_count() - 1)
-        .drop("kek_secret", "content")
-    )
+def segment_parts(
+    plan: DataFrame, segments: DataFrame, *carried: str, wanted: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """In parts, the segments of a written plan's ``READY`` objects, each once and without strays.
+
+    They have their object's ``ENVELOPE`` and ``carried`` columns. ``wanted`` restricts them to
+    those that it names, and adds its other columns. All that is decided without reading any
+    content.
+    """
+    objects = plan.where("status = 'READY'").select("version_id", *ENVELOPE, *carried)
+    placed = with_place(segments)
+    present = placed.groupBy(SEGMENT_NAME).agg(F.min("place").alias("place"))
+    if wanted is not None:
+        present = present.join(wanted, SEGMENT_NAME)
+    marks = present.join(Lookup.measured(objects).join_side, "version_id")
+    marks = marks.where(F.col("segment_no").between(0, last_segment()))
+    return marked_parts(placed, marks, "inner", on=[*SEGMENT_NAME, "place"])
 
 
-def read_range(
-    segments: DataFrame, ring: Keyring, start: int = 0, stop: int | None = None
-) -> DataFrame:
-    """The bytes ``start:stop`` of each object, as pieces of ``plaintext`` at ``plain_offset``.
+def data_key_from(ring: Keyring, wrapped_key: str, label: str, version: str) -> Column:
+    """A data key, unwrapped without a join, which could change the order of the rows."""
+    secret = secrets_by_name(ring)[F.array(label, version)]
+    return crypto.unwrap(wrapped_key, label, version, secret)
 
-    Raises ``DamagedSegments`` unless every segment that the range needs is there, once, and
-    authenticates. Only those are decrypted, or the last one for a range beyond an object's end.
-    """
-    if start < 0 or (stop is not None and stop <= start):
-        raise ValueError(f"Not a byte range: {start}:{stop}")
-    last = segment_count() - 1
-    end = F.least("object_bytes", F.lit(stop).cast("bigint"))
-    ranged = segments.withColumn("end", end).withColumns(
+
+def open_segments(segments: DataFrame, ring: Keyring) -> DataFrame:
+    """Add ``plain_offset``, ``is_last``, and the ``plaintext`` of the segments that are sound."""
+    data_key = data_key_from(ring, "wrapped_key", *KEY_NAME)
+    due_bytes = "least(segment_bytes, content_length - segment_no * segment_bytes)"
+    plaintext = crypto.decrypt("content", data_key, _bound_to())
+    opened = with_column_once(segments, "plaintext", plaintext)
+    return opened.withColumns(
         {
-            "first_needed": F.least(F.expr(f"{start}L div segment_bytes"), last),
-            "last_needed": F.least(F.expr("greatest(end - 1, 0) div segment_bytes"), last),
+            "plaintext": F.expr(f"if(octet_length(plaintext) = {due_bytes}, plaintext, NULL)"),
+            "plain_offset": F.expr("segment_no * segment_bytes"),
+            "is_last": F.col("segment_no") == last_segment(),
         }
     )
-    needed = "segment_no BETWEEN first_needed AND last_needed"
-    opened = open_segments(ranged.where(needed), ring)
-    _require_whole(opened, ranged)
-    offset = F.greatest("plain_offset", F.lit(start))
-    length = F.least(F.col("end") - offset, "segment_bytes")
-    piece = F.substring("plaintext", offset - F.col("plain_offset") + 1, length)
-    return opened.where(length >= 0).select(
-        *OBJECT_NAME, offset.alias("plain_offset"), piece.alias("plaintext")
-    )
 
 
-def _require_whole(opened: DataFrame, all_segments: DataFrame) -> None:
-    # One row per segment first, so that the check of a huge object is spread over many tasks.
-    places = opened.groupBy(*OBJECT_NAME, "wrapped_key", "segment_no").agg(
-        F.expr("count(*) = 1 AND count(plaintext) = 1").alias("sound"),
-        F.expr("max(last_needed - first_needed + 1)").alias("needed"),
+def check_segments(plan: DataFrame, segments: DataFrame, ring: Keyring) -> DataFrame:
+    """Turn ``READY`` into ``SEGMENT_MISSING`` or ``SEGMENT_CHANGED`` unless all are sound."""
+    counts = gathered(
+        open_segments(part, ring)
+        .groupBy("version_id")
+        .agg(F.count("content").alias("present"), F.count("plaintext").alias("sound"))
+        for part in segment_parts(plan, segments)
     )
-    writes = places.groupBy(*OBJECT_NAME, "wrapped_key").agg(
-        F.expr("every(sound) AND count(*) = max(needed)").alias("whole")
+    totals = counts.groupBy("version_id").sum("present", "sound").toDF(*counts.columns)
+    status = settled(
+        SEGMENT_MISSING="coalesce(present, 0) <= last",
+        SEGMENT_CHANGED="sound <= last",
+        READY="true",
     )
-    whole = writes.groupBy(OBJECT_NAME).agg(F.expr("count(*) = 1 AND every(whole)").alias("whole"))
-    names = all_segments.select(OBJECT_NAME).distinct()
-    if damaged := names.join(whole.where("whole"), OBJECT_NAME, "left_anti").first():
-        raise DamagedSegments(f"Cannot read {damaged.bucket}/{damaged.object_key}")
+    checked = plan.join(totals, "version_id", "left").withColumn("last", last_segment())
+    return checked.withColumn("status", status).select(plan.columns)
 
 
-def _place() -> Column:
-    return F.to_json(F.struct(*SEGMENT_PLACE))
+def _bound_to() -> Column:
+    return crypto.segment_place("segment_no", F.col("segment_no") == last_segment())

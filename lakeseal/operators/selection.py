@@ -16,6 +16,11 @@ def filter_prefix(objects: DataFrame, bucket: str | None = None, prefix: str = "
     return objects.where(is_under(prefix)) if prefix else objects
 
 
+def prefix_scope(bucket: str | None, prefix: str) -> dict[str, list[str]] | None:
+    """Where a listing has to look for what ``filter_prefix`` keeps."""
+    return None if bucket is None else {bucket: [prefix]}
+
+
 def filter_key_range(objects: DataFrame, first_key: str | None, last_key: str | None) -> DataFrame:
     """The keys from ``first_key`` through ``last_key`` in UTF-8 order. ``None`` is an open end."""
     if first_key is not None:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Lookup
 from lakeseal.functions.common import digest, total
 from lakeseal.functions.descriptors import descriptor_text
 from lakeseal.functions.names import object_path
 from lakeseal.operators.envelope import decrypt_payloads, open_objects
 from lakeseal.operators.keys import with_descriptor
+from lakeseal.operators.marks import gathered, marked_parts
 from lakeseal.plans.decryption import plan_decryption
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
 from lakeseal.sources.keyrings import Keyring
-from lakeseal.sources.tables import Tables, file_metadata
+from lakeseal.sources.tables import Tables
 
 # Each is tested by itself. A comparison with a null claim or null clear bytes finds nothing.
 FINDINGS = {
@@ -44,14 +44,12 @@ def spot_check(objects: DataFrame, ring: Keyring, per_key: int) -> DataFrame:
     The sample is drawn from names alone, and each task passes on only its own best candidates.
     Payloads are then read from just the files that hold a sampled object.
     """
-    file = file_metadata(objects, "file_path")
-    sealed = objects.withColumn("source_file", F.lit("") if file is None else file)
-    sealed = sealed.where("wrapped_key IS NOT NULL")
+    sealed = objects.where("wrapped_key IS NOT NULL")
     by_ticket = Window.partitionBy(KEY_NAME).orderBy(digest(object_path()), "bucket")
     sample = (
         with_descriptor(sealed)
         .where("kek_label IS NOT NULL")
-        .select(*OBJECT_NAME, *KEY_NAME, "source_file")
+        .select(*OBJECT_NAME, *KEY_NAME)
         .withColumn("sample_rank", F.row_number().over(by_ticket))
         .where(F.col("sample_rank") <= per_key)
     )
@@ -60,13 +58,11 @@ def spot_check(objects: DataFrame, ring: Keyring, per_key: int) -> DataFrame:
         .groupBy(KEY_NAME)
         .agg(total("count").alias("population"))
     )
-    chosen = Lookup.pinned(sample.join(populations, KEY_NAME).drop(*KEY_NAME))
-    if chosen.rows is not None:
-        files = chosen.rows["source_file"].unique().to_pylist()
-        sealed = sealed.where(F.col("source_file").isin(files))
-    plan = plan_decryption(sealed.join(chosen.join_side, OBJECT_NAME), ring)
-    return decrypt_payloads(plan, "kek").select(
-        *OBJECT_NAME, *KEY_NAME, "population", "sample_rank", "status"
+    chosen = sample.join(populations, KEY_NAME).drop(*KEY_NAME)
+    report = [*OBJECT_NAME, *KEY_NAME, "population", "sample_rank", "status"]
+    return gathered(
+        decrypt_payloads(plan_decryption(part, ring), "kek").select(report)
+        for part in marked_parts(sealed, chosen, "inner")
     )
 
 

@@ -16,7 +16,7 @@ from lakeseal.functions.status import first_that_applies, if_ok
 from lakeseal.operators.envelope import unwrapped_key
 from lakeseal.operators.keys import with_own_key
 from lakeseal.schemas import OBJECT_NAME
-from lakeseal.sources.keyrings import Keyring
+from lakeseal.sources.keyrings import Keyring, secrets_by_name
 from lakeseal.sources.tables import Tables
 
 
@@ -29,13 +29,9 @@ def peel_layers(objects: DataFrame, ring: Keyring) -> DataFrame:
     """
     chain = Window.partitionBy("bucket", "base_key").orderBy("layers")
     links = _links(objects, ring).withColumn("holders", F.collect_list("holder").over(chain))
-    # The ring comes from a single document, so it is small enough to be a single value.
-    secrets = ring.table.selectExpr(
-        "map_from_entries(collect_list(struct(array(kek_label, kek_version), kek_secret)))"
-    )
     start = F.expr("struct(content AS bytes, layers AS remaining)")
     peeled = with_column_once(
-        links.withColumn("secrets", F.when(F.expr("layers > 1"), secrets.scalar())),
+        links.withColumn("secrets", F.when(F.expr("layers > 1"), secrets_by_name(ring))),
         "peeled",
         F.aggregate(F.reverse("holders"), start, _remove_layer, _describe),
     ).withColumn("peeled", F.coalesce("single_layer", "peeled"))

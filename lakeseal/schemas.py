@@ -44,3 +44,13 @@ VERSION_SCHEMA = StructType(
 )
 MANIFEST_SCHEMA = "line_no bigint, line string"
 SECRETS_SCHEMA = "revision bigint, published_at timestamp_ntz, body string"
+
+SEGMENTED_OBJECT_SCHEMA = (
+    "version_id bigint, bucket string, object_key string, last_modified timestamp_ntz,"
+    " content_length bigint, segment_bytes bigint, content_md5 string, sse_kms_key_id string,"
+    " key_descriptor string, wrapped_key binary"
+)
+SEGMENTED_OBJECT_COLUMNS = SEGMENTED_OBJECT_SCHEMA.split()[::2]
+SEGMENT_SCHEMA = "version_id bigint, segment_no bigint, content binary"
+SEGMENT_COLUMNS = SEGMENT_SCHEMA.split()[::2]
+RANGE_REQUEST_SCHEMA = "request_id bigint, version_id bigint, first_byte bigint, last_byte bigint"

@@ -3,20 +3,23 @@
 A plain object's file is its bare content. A sealed object's file starts with a preamble (a magic
 number, then the length and CRC-32 of the header) and a JSON header with its metadata and wrapped
 key. Keeping them in one file means that no crash can part a payload from its key.
+
+Content travels as *pieces*: consecutive rows of one task, so that no file has to fit in memory.
 """
 
-import hashlib
+import os
 import struct
 import sys
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from hashlib import file_digest, sha256
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from lakeseal.sources.volumes import PARTIAL_PREFIX, Entry, Volume, open_volume
+from lakeseal.sources.volumes import FILE, FOLDER, STAGING, Entry, Volume, open_volume
 
 # Sent along with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,84 +35,83 @@ Batches = Iterable[pa.RecordBatch]
 Scope = dict[str, list[str]] | None
 
 
+class Piece(NamedTuple):
+    """A row for the writer. A file is written only if all its pieces have the status ``OK``."""
+
+    path: str
+    header: bytes | None
+    is_last: bool
+    status: str
+    content: bytes | None
+    plaintext: bytes | None
+    report: tuple
+
+
+class _BadPiece(Exception):
+    """Carries the status for which a file is given up."""
+
+
 def walk(
     entries: Iterable[Entry], connect: Callable[[], Volume], scope: Scope, budget: int
 ) -> Iterator[Entry]:
-    """Replace the folders among ``(path, size)`` entries, those without a size, by their files.
+    """Replace the folders among ``(path, kind)`` entries by what they hold.
 
     Once ``budget`` names have been seen, subfolders are yielded unopened, for other tasks.
     """
     volume = connect()
-    for start, size in entries:
-        if size is not None:
-            yield start, size
+    for start, kind in entries:
+        if kind != FOLDER:
+            yield start, kind
             continue
         pending = deque([start])
         while pending and (budget > 0 or pending[0] == start):
-            for path, size in _children(volume, pending.popleft(), scope):
+            for path, kind in _children(volume, pending.popleft(), scope):
                 budget -= 1
-                if size is None and budget > 0:
+                if kind == FOLDER and budget > 0:
                     pending.append(path)
                 else:
-                    yield path, size
-        yield from ((folder, None) for folder in pending)
+                    yield path, kind
+        yield from ((folder, FOLDER) for folder in pending)
 
 
 def _children(volume: Volume, folder: str, scope: Scope) -> Iterator[Entry]:
-    for name, size in volume.entries(folder):
-        if size is None and not _may_hold_selected(folder + name, scope):
-            continue
-        if not name.startswith(PARTIAL_PREFIX):
-            yield folder + name, size
+    for name, kind in volume.entries(folder):
+        if kind == FILE or _may_hold_selected(folder + name, scope):
+            yield folder + name, kind
 
 
 def _may_hold_selected(folder: str, scope: Scope) -> bool:
-    if scope is None:
+    if scope is None or folder.startswith(STAGING):
         return True
     bucket, _, key = folder.partition("/")
     return any(key.startswith(prefix) or prefix.startswith(key) for prefix in scope.get(bucket, ()))
 
 
-def read(files: Iterable[tuple], root: str, max_bytes: int | None) -> Iterator[tuple]:
-    """Yield ``(bucket, key, header, size, content, error)``; headers only if ``max_bytes`` is None.
+def read_headers(files: Iterable[tuple], root: str, bare: bool) -> Iterator[tuple]:
+    """Extend each ``(bucket, key)`` by its header, its content's start and size, and an error.
 
-    A file that is gone or forbidden is reported. Other errors fail the task, which Spark retries.
+    ``bare`` files have no header, whatever they start with. A file that is gone or forbidden is
+    reported. Other errors fail the task, which Spark retries.
     """
     volume = open_volume(root)
-    for bucket, key, size in files:
-        header = content = error = None
+    for bucket, key in files:
         try:
             with volume.open(f"{bucket}/{key}") as file:
-                header = read_header(file, size)
-                size -= file.tell()
-                if max_bytes is not None and size > max_bytes:
-                    error = "TOO_LARGE"
-                elif max_bytes is not None:
-                    content = file.read()
+                header = None if bare else read_header(file)
+                start = file.tell()
+                found = header, start, file.seek(0, os.SEEK_END) - start, None
         except (FileNotFoundError, PermissionError):
-            error = "READ_FAILED"
-        yield bucket, key, header, size, content, error
-
-
-def read_spans(spans: Iterable[tuple], root: str) -> Iterator[tuple]:
-    """Append the bytes that each row names with its first four values: bucket, key, start, size."""
-    volume = open_volume(root)
-    for span in spans:
-        bucket, key, start, size = span[:4]
-        with volume.open(f"{bucket}/{key}") as file:
-            file.seek(start)
-            content = file.read(size)
-        if len(content) != size:
-            raise OSError(f"{bucket}/{key} has shrunk since it was listed")
-        yield *span, content
+            found = None, None, None, "READ_FAILED"
+        yield bucket, key, *found
 
 
-def read_header(file: BinaryIO, file_bytes: int) -> bytes | None:
+def read_header(file: BinaryIO) -> bytes | None:
     """The header of a sealed file or ``None``, leaving the position at the content."""
     preamble = file.read(PREAMBLE_BYTES)
     if len(preamble) == PREAMBLE_BYTES:
         magic, length, checksum = struct.unpack(PREAMBLE, preamble)
-        if magic == MAGIC and 0 < length <= file_bytes:
+        if magic == MAGIC and 0 < length <= file.seek(0, os.SEEK_END):
+            file.seek(PREAMBLE_BYTES)
             header = file.read(length)
             if zlib.crc32(header) == checksum:
                 return header
@@ -117,43 +119,107 @@ def read_header(file: BinaryIO, file_bytes: int) -> bytes | None:
     return None
 
 
-def write(batches: Batches, root: str, read_back: bool) -> Batches:
-    """Write the files that the first three columns describe, as path, header and content.
+def file_start(header: bytes | None) -> bytes:
+    """What comes before a file's content: nothing, or the preamble and header of a sealed one."""
+    if header is None:
+        return b""
+    return struct.pack(PREAMBLE, MAGIC, len(header), zlib.crc32(header)) + header
+
+
+def read_pieces(files: Iterable[tuple], root: str) -> Iterator[tuple]:
+    """Read each ``(path, start, size, piece_bytes, *rest)`` as ``(*rest, number, is_last, bytes)``.
 
-    A null path writes nothing. The other columns are passed on and, with ``read_back``, joined by
-    the size and digest of each file as it now lies on the volume.
+    The last piece has no bytes if the path is null, or the file is gone or has changed its size.
     """
     volume = open_volume(root)
-    for batch in batches:
-        sizes, digests = [], []
-        for path, header, content in rows_of([batch.select([0, 1, 2])]):
+    for path, start, size, piece_bytes, *rest in files:
+        number, content = 0, None
+        try:
             if path is not None:
-                write_file(volume, path, header, content)
-            size, digest = _measure(volume, path) if path and read_back else (None, None)
-            sizes.append(size)
-            digests.append(digest)
-        report = batch.select(range(3, batch.num_columns))
+                with volume.open(path) as file:
+                    file.seek(start)
+                    while size - number * piece_bytes > piece_bytes:
+                        yield *rest, number, False, file.read(piece_bytes)
+                        number += 1
+                    last = file.read(size - number * piece_bytes)
+                    if file.tell() == start + size == file.seek(0, os.SEEK_END):
+                        content = last
+        except (FileNotFoundError, PermissionError):
+            content = None
+        yield *rest, number, True, content
+
+
+def read_spans(spans: Iterable[tuple], root: str) -> Iterator[tuple]:
+    """Append the bytes that each row names with its first four values: bucket, key, start, size."""
+    volume = open_volume(root)
+    for span in spans:
+        bucket, key, start, size = span[:4]
+        with volume.open(f"{bucket}/{key}") as file:
+            file.seek(start)
+            content = file.read(size)
+        if len(content) != size:
+            raise OSError(f"{bucket}/{key} has shrunk since it was listed")
+        yield *span, content
+
+
+def write(rows: Iterable[tuple], root: str | None, read_back: bool) -> Iterator[tuple]:
+    """Write a file from each run of pieces, and yield its report, status, byte count and digest.
+
+    The last two describe the pieces' ``plaintext`` or, with ``read_back``, the file as it now lies
+    on the volume. Without a root, the pieces are only judged.
+    """
+    volume = open_volume(root) if root else None
+    pieces = (Piece(*row[:6], row[6:]) for row in rows)
+
+    def parts_from(piece: Piece) -> Iterator[bytes]:
+        nonlocal size
+        yield file_start(piece.header)
+        while piece.status == "OK":
+            yield piece.content
+            size += len(piece.plaintext or b"")
+            digest.update(piece.plaintext or b"")
+            if piece.is_last:
+                return
+            piece = next(pieces)
+        status = piece.status
+        while not piece.is_last:
+            piece = next(pieces)
+        raise _BadPiece(status)
+
+    for first in pieces:
+        size, digest, parts = 0, sha256(), parts_from(first)
+        try:
+            if volume is None or first.status != "OK":
+                deque(parts, maxlen=0)
+            else:
+                write_file(volume, first.path, list(parts) if first.is_last else parts)
+        except _BadPiece as bad:
+            yield *first.report, bad.args[0], None, None
+            continue
         if read_back:
-            report = report.append_column("file_bytes", pa.array(sizes, pa.int64()))
-            report = report.append_column("file_sha256", pa.array(digests, pa.string()))
-        yield report
+            with volume.open(first.path) as file:
+                digest, size = file_digest(file, sha256), file.tell()
+        yield *first.report, "OK", size, digest.hexdigest()
 
 
-def write_file(volume: Volume, path: str, header: bytes | None, content: bytes) -> None:
-    """Write one file, which is a sealed one if it has a header."""
+def write_file(volume: Volume, path: str, parts: Iterable[bytes]) -> None:
+    """Write one file, unless its path could lead out of the volume."""
     if not {"", ".", ".."}.isdisjoint(path.split("/")):
         raise ValueError(f"Not a path below the root: {path!r}")
-    if header is None:
-        volume.write(path, [content])
-    else:
-        preamble = struct.pack(PREAMBLE, MAGIC, len(header), zlib.crc32(header))
-        volume.write(path, [preamble, header, content])
+    volume.write(path, parts)
 
 
-def _measure(volume: Volume, path: str) -> tuple[int, str]:
-    with volume.open(path) as file:
-        stored = file.read()
-    return len(stored), hashlib.sha256(stored).hexdigest()
+def digest_pieces(batches: Batches, column: str, name: str) -> Batches:
+    """Give the row that ``is_last`` of each run of pieces the digest of the whole run's bytes."""
+    running = sha256()
+    for batch in batches:
+        digests = []
+        for piece, is_last in zip(batch[column], batch["is_last"].to_pylist(), strict=True):
+            if piece.is_valid:
+                running.update(piece.as_buffer())
+            digests.append(running.hexdigest() if is_last and piece.is_valid else None)
+            running = sha256() if is_last else running
+        yield batch.append_column(name, pa.array(digests, pa.string()))
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:

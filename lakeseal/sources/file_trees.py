@@ -1,34 +1,51 @@
-"""A store kept as a file tree, with one file per object at ``<root>/<bucket>/<object_key>``."""
+"""A store kept as a file tree, with one file per object at ``<root>/<bucket>/<object_key>``.
+
+Files are read and written as *pieces*: rows with a ``piece_no`` and ``is_last`` that follow each
+other within a task. Nothing that could shuffle them may come between the reader and the writer.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from lakeseal.execution import materialize
 from lakeseal.filesystem import SharedPath
+from lakeseal.functions.common import text_literal
 from lakeseal.functions.names import object_path
-from lakeseal.functions.status import if_ok
+from lakeseal.functions.status import first_that_applies, if_ready
 from lakeseal.schemas import OBJECT_COLUMNS, OBJECT_NAME, OBJECT_SCHEMA
 from lakeseal.sources import file_tasks
 from lakeseal.sources.file_tasks import Scope, batches_of, rows_of
-from lakeseal.sources.volumes import Volume, open_volume
+from lakeseal.sources.volumes import FILE, FOLDER, STAGING, Volume, open_volume
 
-MAX_OBJECT_BYTES = 512 * 1024 * 1024
 ENTRIES_PER_LISTING_TASK = 100_000
 FOLDERS_PER_LISTING_TASK = 1_000
 BYTES_PER_READ_TASK = 256 * 1024 * 1024
-FILES_PER_READ_TASK = 50_000
+FILES_PER_READ_TASK = 10_000
 
+# A header with ``segment_bytes`` says that the content is a series of segments, not one message.
 _HEADER_SCHEMA = StructType(
     [field for field in OBJECT_SCHEMA if field.name not in (*OBJECT_NAME, "size", "content")]
-)
+).add("segment_bytes", LongType())
 _HEADER_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class Listing(NamedTuple):
+    """The ``bucket`` and ``object_key`` of all files, and the ``path`` of everything else.
+
+    The ``status`` of what is set aside is ``NOT_A_FILE`` (such as a link), ``BAD_NAME`` (not
+    UTF-8), ``NO_BUCKET`` (a file right below the root) or ``UNFINISHED`` (left by a killed writer).
+    """
+
+    files: DataFrame
+    set_aside: DataFrame
+
+
 def map_rows(
     rows: DataFrame, task: Callable[[Iterable[tuple]], Iterator[tuple]], columns: str
 ) -> DataFrame:
@@ -38,16 +55,15 @@ def map_rows(
     return rows.mapInArrow(lambda batches: batches_of(task(rows_of(batches)), arrow_schema), schema)
 
 
-def list_files(
+def list_tree(
     spark: SparkSession,
     root: str,
     scope: Scope = None,
     entries_per_task: int = ENTRIES_PER_LISTING_TASK,
-) -> DataFrame:
-    """The ``bucket``, ``object_key`` and ``file_bytes`` of every file, hidden or empty or not.
+) -> Listing:
+    """List every file, hidden or empty or not, in partitions that suit reading them.
 
     ``scope`` gives key prefixes by bucket; folders that cannot hold such keys are not entered.
-    The result is partitioned for reading the files.
     """
     connect = partial(open_volume, SharedPath(spark, root).uri())
     top = spark.range(0, 1, 1, 1).selectExpr("'' AS path")
@@ -60,63 +76,87 @@ def list_folders(
     scope: Scope,
     entries_per_task: int = ENTRIES_PER_LISTING_TASK,
     listing_tasks: int | None = None,
-) -> DataFrame:
+) -> Listing:
     """List everything below each ``path``, on the volume that a task gets from ``connect``.
 
     Each task walks a bounded number of entries and hands back the folders it did not reach. Those
     are dealt out again, so a bucket that holds most of the tree is still listed by many tasks.
     """
     cores = folders.sparkSession.sparkContext.defaultParallelism
+    is_folder = F.col("kind") == FOLDER
 
     def list_below(entries: DataFrame, budget: int) -> DataFrame:
         walk = partial(file_tasks.walk, connect=connect, scope=scope, budget=budget)
-        return map_rows(entries, walk, "path string, file_bytes bigint")
+        return map_rows(entries, walk, "path string, kind string")
 
     # Which folders a budget reaches depends on the order of the entries, which a retried task may
     # see differently. So what goes into a shuffle is listed one whole level at a time.
-    top = list_below(folders.selectExpr("path", "bigint(NULL) AS file_bytes"), budget=0)
+    top = list_below(folders.select("path", F.lit(FOLDER).alias("kind")), budget=0)
     frontier = list_below(top.repartition(listing_tasks or cores, "path"), budget=0)
-    passes, unopened, files, size = [], 1, 0, 0
+    passes, unopened, files = [], 1, 0
     while unopened:
         tasks = listing_tasks or max(cores, unopened // FOLDERS_PER_LISTING_TASK)
         dealt = frontier.repartition(tasks, "path")
         found = materialize(list_below(dealt, entries_per_task), "listing")
-        unopened, more_files, more_bytes = found.selectExpr(
-            "count_if(file_bytes IS NULL)", "count(file_bytes)", "coalesce(sum(file_bytes), 0)"
-        ).first()
-        files, size = files + more_files, size + more_bytes
+        unopened, more_files = found.select(F.count_if(is_folder), F.count_if(~is_folder)).first()
+        files += more_files
         passes.append(found)
-        frontier = found.where("file_bytes IS NULL")
-
-    return (
-        reduce(DataFrame.union, passes)
-        .where("file_bytes IS NOT NULL AND contains(path, '/')")
-        .selectExpr(
-            "substring_index(path, '/', 1) AS bucket",
-            "substr(path, instr(path, '/') + 1) AS object_key",
-            "file_bytes",
-        )
-        .repartition(read_task_count(folders.sparkSession, files, size), *OBJECT_NAME)
+        frontier = found.where(is_folder)
+
+    misplaced = first_that_applies(
+        UNFINISHED=f"startswith(path, {text_literal(STAGING)})",
+        NO_BUCKET=f"kind = '{FILE}' AND NOT contains(path, '/')",
+    )
+    entries = reduce(DataFrame.union, passes).where(~is_folder)
+    entries = entries.select("path", F.coalesce(misplaced, "kind").alias("status"))
+    names = entries.where(F.col("status") == FILE).selectExpr(
+        "substring_index(path, '/', 1) AS bucket",
+        "substr(path, instr(path, '/') + 1) AS object_key",
+    )
+    return Listing(
+        names.repartition(read_task_count(folders.sparkSession, files), *OBJECT_NAME),
+        entries.where(F.col("status") != FILE),
     )
 
 
-def read_task_count(spark: SparkSession, files: int, size: int) -> int:
+def read_task_count(spark: SparkSession, files: int, size: int = 0) -> int:
     """How many tasks should read this many files of ``size`` bytes in all."""
     cores = spark.sparkContext.defaultParallelism
     return max(cores, files // FILES_PER_READ_TASK, size // BYTES_PER_READ_TASK)
 
 
-def read_file_metadata(listing: DataFrame, root: str) -> DataFrame:
-    """The listed files as an object table with null content. Only their headers are read."""
-    return _read(listing, root, None)
+def read_file_metadata(files: DataFrame, root: str, bare: bool = False) -> DataFrame:
+    """Files as an object table without content. A plain file has no metadata besides its size.
+
+    Only headers are read, and ``bare`` takes every file for a plain one. The extra columns are
+    ``segment_bytes``, ``content_start``, and ``read_error``, which is ``READ_FAILED`` or null.
+    """
+    headers = map_rows(
+        files.select(OBJECT_NAME),
+        partial(file_tasks.read_headers, root=_uri(files, root), bare=bare),
+        "bucket string, object_key string, header binary, content_start bigint, size bigint,"
+        " read_error string",
+    )
+    header = F.from_json(F.col("header").cast("string"), _HEADER_SCHEMA, _HEADER_OPTIONS)
+    parsed = headers.withColumns({"header": header, "content": F.lit(None).cast("binary")})
+    parsed = parsed.select("*", "header.*")
+    return parsed.select(*OBJECT_COLUMNS, "segment_bytes", "content_start", "read_error")
 
 
-def read_files(listing: DataFrame, root: str, max_bytes: int = MAX_OBJECT_BYTES) -> DataFrame:
-    """The listed files as an object table. A plain file has no metadata besides its size.
+def read_pieces(plan: DataFrame, root: str, piece_bytes: Column) -> DataFrame:
+    """Repeat each row of file metadata for the pieces of its ``content``, in order.
 
-    The extra column ``read_error`` is ``TOO_LARGE`` or ``READ_FAILED`` where content is missing.
+    A null ``piece_bytes`` reads a file whole. One that is not ``READY`` gives a single piece
+    without content, and one that cannot be read to its end has none in its last.
     """
-    return _read(listing, root, max_bytes)
+    rest = plan.drop("content", "content_start")
+    length = F.greatest(F.coalesce(piece_bytes, "size"), F.lit(1)).alias("piece_bytes")
+    extent = [if_ready(object_path()).alias("path"), "content_start", F.col("size").alias("extent")]
+    return map_rows(
+        plan.select(*extent, length, *rest.columns),
+        partial(file_tasks.read_pieces, root=_uri(plan, root)),
+        f"{rest.schema.toDDL()}, piece_no bigint, is_last boolean, content binary",
+    )
 
 
 def read_file_spans(spans: DataFrame, root: str) -> DataFrame:
@@ -127,43 +167,55 @@ def read_file_spans(spans: DataFrame, root: str) -> DataFrame:
     return map_rows(ordered, read, f"{ordered.schema.toDDL()}, content binary")
 
 
-def _read(listing: DataFrame, root: str, max_bytes: int | None) -> DataFrame:
-    files = map_rows(
-        listing.select(*OBJECT_NAME, "file_bytes"),
-        partial(file_tasks.read, root=_uri(listing, root), max_bytes=max_bytes),
-        "bucket string, object_key string, header binary, size bigint, content binary,"
-        " read_error string",
-    )
-    header = F.from_json(F.col("header").cast("string"), _HEADER_SCHEMA, _HEADER_OPTIONS)
-    parsed = files.withColumn("header", header).select("*", "header.*")
-    return parsed.select(*OBJECT_COLUMNS, "read_error")
+def with_whole_digest(pieces: DataFrame, column: str, name: str) -> DataFrame:
+    """Give the last piece of each whole the digest of all its pieces' ``column``."""
+    digest = partial(file_tasks.digest_pieces, column=column, name=name)
+    return pieces.mapInArrow(digest, f"{pieces.schema.toDDL()}, {name} string")
+
 
+def write_object_files(pieces: DataFrame, root: str | None, report: list[str]) -> DataFrame:
+    """Write the objects whose pieces are all ``OK``. A sealed one's file keeps its metadata.
 
-def write_object_files(objects: DataFrame, root: str, report: list[str]) -> DataFrame:
-    """Write the objects whose ``status`` is ``OK``. A sealed one's file keeps its metadata.
+    The result has one row per object: the ``report`` columns, the first other status or ``OK``, and
+    ``content_length`` and ``plain_sha256`` of the pieces' ``plaintext``. Rows without ``is_last``
+    are whole objects, and without a root nothing is written.
 
-    Both writers are lazy: the files appear when the result, which has the ``report`` columns of
-    every row, is computed. A retried task simply replaces its files.
+    Both writers are lazy: the files appear when the result is computed. A retried task simply
+    replaces its files.
     """
-    header = F.to_json(F.struct(*_HEADER_SCHEMA.fieldNames()), _HEADER_OPTIONS)
-    files = _files(objects, F.when(F.col("wrapped_key").isNotNull(), header), "content", report)
-    write = partial(file_tasks.write, root=_uri(objects, root), read_back=False)
-    return files.mapInArrow(write, objects.select(report).schema)
+    fields = [name for name in _HEADER_SCHEMA.fieldNames() if name in pieces.columns]
+    header = F.when(F.expr("wrapped_key IS NOT NULL"), F.to_json(F.struct(fields), _HEADER_OPTIONS))
+    plaintext = F.col("plaintext") if "plaintext" in pieces.columns else F.lit(None)
+    written = _write(pieces, root, header, F.col("content"), plaintext, report, read_back=False)
+    return written.toDF(*report, "status", "content_length", "plain_sha256")
 
 
-def write_plaintext_files(rows: DataFrame, root: str, report: list[str]) -> DataFrame:
-    """Write the ``plaintext`` of the rows whose ``status`` is ``OK`` as ordinary files.
+def write_plaintext_files(pieces: DataFrame, root: str, report: list[str]) -> DataFrame:
+    """Write ``plaintext`` as ordinary files, in the manner of ``write_object_files``.
 
     Nothing authenticates these later, so each is read back for ``file_bytes`` and ``file_sha256``.
     """
-    write = partial(file_tasks.write, root=_uri(rows, root), read_back=True)
-    columns = f"{rows.select(report).schema.toDDL()}, file_bytes bigint, file_sha256 string"
-    return _files(rows, F.lit(None), "plaintext", report).mapInArrow(write, columns)
-
-
-def _files(rows: DataFrame, header: Column, body: str, report: list[str]) -> DataFrame:
-    path = if_ok(object_path()).alias("file_path")
-    return rows.select(path, header.cast("binary").alias("file_header"), body, *report)
+    nothing = F.lit(None)
+    written = _write(pieces, root, nothing, F.col("plaintext"), nothing, report, read_back=True)
+    return written.toDF(*report, "status", "file_bytes", "file_sha256")
+
+
+def _write(
+    pieces: DataFrame,
+    root: str | None,
+    header: Column,
+    content: Column,
+    plaintext: Column,
+    report: list[str],
+    read_back: bool,
+) -> DataFrame:
+    is_last = F.col("is_last") if "is_last" in pieces.columns else F.lit(True)
+    header, plaintext = header.cast("binary"), plaintext.cast("binary")
+    fields = [object_path(), header, is_last, "status", content, plaintext]
+    rows = pieces.select(*fields, *report).toDF(*file_tasks.Piece._fields[:-1], *report)
+    write = partial(file_tasks.write, root=root and _uri(pieces, root), read_back=read_back)
+    outcome = "status string, byte_count bigint, sha256 string"
+    return map_rows(rows, write, f"{pieces.select(report).schema.toDDL()}, {outcome}")
 
 
 def _uri(rows: DataFrame, root: str) -> str:

@@ -16,6 +16,7 @@ from lakeseal.functions.key_material import bare_secret, secret_status
 from lakeseal.functions.status import if_ok
 from lakeseal.schemas import SECRETS_SCHEMA
 from lakeseal.sources.text_files import is_table, read_one_file
+from lakeseal.sources.validation import warn_of
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +40,10 @@ def current_keys(secrets: DataFrame) -> DataFrame:
 def current_keyring(secrets: DataFrame) -> Keyring:
     """The current keys, validated and fixed for the length of a job."""
     ring = Lookup.pinned(current_keys(secrets))
-    if ring.rows is not None:
-        keys = ring.rows.drop_columns("kek_secret").to_pylist()
-        if not keys:
-            log.warning("The secrets document lists no keys. Is it a JSON object?")
-        if unusable := [tuple(key.values()) for key in keys if key["status"] != "OK"]:
-            log.warning("These keys are not usable: %s", unusable)
+    keys = ring.table.drop("kek_secret")
+    if not keys.take(1):
+        log.warning("The secrets document lists no keys. Is it a JSON object?")
+    warn_of(keys.where("status != 'OK'"), "These keys are not usable: %s")
     return ring
 
 
@@ -67,6 +66,15 @@ def secret_of(ring: Keyring, label: str, version: str) -> Column:
     return secret.scalar()
 
 
+def secrets_by_name(ring: Keyring) -> Column:
+    """A map from ``array(label, version)`` to a key's bytes, for where a join will not do.
+
+    A ring comes from a single document, so it is small enough to be a single value.
+    """
+    entries = "collect_list(struct(array(kek_label, kek_version), kek_secret))"
+    return ring.table.selectExpr(f"map_from_entries({entries})").scalar()
+
+
 def listed_keys(secrets: DataFrame) -> DataFrame:
     """One row per document and key that it lists, usable or not."""
     labels = _explode_members(secrets, "body", "kek_label", "versions")

@@ -1,21 +1,20 @@
 """Manifests: JSON Lines files in which each line picks objects and names a key for them."""
 
-import logging
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
+from functools import cached_property
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup
-from lakeseal.functions.common import json_members
-from lakeseal.functions.names import ROTATED_PREFIX, is_under
+from lakeseal.functions.common import any_of, json_members, text_literal
+from lakeseal.functions.names import ROTATED_PREFIX
 from lakeseal.functions.status import first_that_applies
 from lakeseal.schemas import MANIFEST_SCHEMA
 from lakeseal.sources.text_files import is_table, read_one_file
-
-log = logging.getLogger(__name__)
+from lakeseal.sources.validation import warn_of
 
 # The manifest formats: the JSON member that each rule column is read from.
 ROTATION_MEMBERS = {
@@ -35,7 +34,9 @@ LOAD_MEMBERS = {
 }
 OPTIONAL_MEMBER = "exclude"
 
-MAX_PUSHED_PREFIXES = 32
+# More prefixes than this are shortened, to ever fewer characters, until this many cover them all.
+SCOPE_PREFIXES = 256
+_SHORTENED_LENGTHS = (1024, 64, 32, 24, 16, 12, 8, 6, 4, 3, 2, 1)
 
 
 @dataclass(frozen=True)
@@ -73,30 +74,36 @@ class Manifest:
         widened = Lookup(self.lines.withColumns(nothing), self.verdicts.fits_broadcast)
         return replace(self, verdicts=widened)
 
-    def prefixes_by_bucket(self) -> dict[str, list[str]] | None:
-        """Where selected objects can lie, or ``None`` if the manifest is too large to say."""
-        if self.verdicts.rows is None:
-            return None
+    @cached_property
+    def scope(self) -> dict[str, list[str]]:
+        """By bucket, a few key prefixes under which all selected objects lie."""
+        starts = self.rules.where("NOT excludes_all").select("bucket", "prefix")
+
+        def shortened(length: int) -> DataFrame:
+            return starts.withColumn("prefix", F.substring("prefix", 1, length)).distinct()
+
+        for choice in chain([starts], map(shortened, _SHORTENED_LENGTHS)):
+            if len(found := choice.take(SCOPE_PREFIXES + 1)) <= SCOPE_PREFIXES:
+                break
+        else:
+            found = shortened(0).collect()
         prefixes: dict[str, list[str]] = {}
-        for line in self.verdicts.rows.to_pylist():
-            if line["status"] == "OK" and not line["excludes_all"]:
-                prefixes.setdefault(line["bucket"], []).append(line["prefix"])
+        for bucket, prefix in sorted(found):
+            prefixes.setdefault(bucket, []).append(prefix)
         return {bucket: _outermost(listed) for bucket, listed in prefixes.items()}
 
     def scan_filter(self) -> Column:
-        """A literal condition that every selected object meets.
+        """The scope as a literal condition, which every selected object meets.
 
         Unlike the join with the rules it reaches the Parquet scan, so that a manifest for a
-        corner of the store reads only that corner.
+        corner of each bucket reads only those corners.
         """
-        scope = self.prefixes_by_bucket()
-        if scope is None:
-            return F.lit(True)
-        in_buckets = F.col("bucket").isin(sorted(scope))
-        prefixes = _outermost([prefix for listed in scope.values() for prefix in listed])
-        if not any(prefixes) or len(prefixes) > MAX_PUSHED_PREFIXES:
-            return in_buckets
-        return in_buckets & reduce(or_, map(is_under, prefixes))
+        buckets: dict[str, list[str]] = {}
+        for bucket, prefixes in self.scope.items():
+            tests = [f"startswith(object_key, {text_literal(p)})" for p in prefixes if p]
+            buckets.setdefault(any_of(tests or ["true"]), []).append(text_literal(bucket))
+        corners = [f"bucket IN ({', '.join(names)}) AND {test}" for test, names in buckets.items()]
+        return F.expr(any_of(corners))
 
 
 def _outermost(prefixes: list[str]) -> list[str]:
@@ -118,12 +125,12 @@ def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_rotation_manifest(lines: DataFrame) -> Manifest:
     """Validate rotation rules. They never select the copies that a rotation wrote."""
-    return _manifest(judge_lines(lines, ROTATION_MEMBERS), ROTATED_PREFIX)
+    return _manifest(Lookup.pinned(judge_lines(lines, ROTATION_MEMBERS)), ROTATED_PREFIX)
 
 
 def parse_load_manifest(lines: DataFrame) -> Manifest:
     """Validate load rules."""
-    return _manifest(judge_lines(lines, LOAD_MEMBERS), None)
+    return _manifest(Lookup.pinned(judge_lines(lines, LOAD_MEMBERS)), None)
 
 
 def single_rotation_rule(
@@ -135,8 +142,13 @@ def single_rotation_rule(
     exclude: str | None = None,
 ) -> Manifest:
     """A rotation manifest of one rule, for rotating a prefix without a manifest file."""
-    buckets = spark.range(0, 1, 1, 1).toDF("rule_id").withColumn("bucket", F.lit(bucket))
-    return rotation_rule_per_bucket(buckets, prefix, label, version, exclude)
+    values = (pa.array([value], pa.string()) for value in (bucket, prefix, exclude, label, version))
+    excludes_all = exclude is not None and prefix.startswith(exclude)
+    rule = pa.table(
+        [[0], ["OK"], *values, [excludes_all]],
+        ["rule_id", "status", *ROTATION_MEMBERS, "excludes_all"],
+    )
+    return _manifest(Lookup(spark.createDataFrame(rule), fits_broadcast=True), ROTATED_PREFIX)
 
 
 def rotation_rule_per_bucket(
@@ -171,11 +183,11 @@ def judge_lines(lines: DataFrame, members: dict[str, str]) -> DataFrame:
     )
 
 
-def _manifest(parsed: DataFrame, reserved_prefix: str | None) -> Manifest:
-    verdicts = Lookup.pinned(parsed)
-    lines = [] if verdicts.rows is None else verdicts.rows.to_pylist()
-    if invalid := sorted(line["rule_id"] for line in lines if line["status"] != "OK"):
-        log.warning("Manifest lines %s are invalid and select nothing.", invalid)
-    if idle := sorted(line["rule_id"] for line in lines if line["excludes_all"]):
-        log.warning("Manifest lines %s exclude everything that their prefix selects.", idle)
+def _manifest(verdicts: Lookup, reserved_prefix: str | None) -> Manifest:
+    warnings = {
+        "status != 'OK'": "Manifest lines %s are invalid and select nothing.",
+        "excludes_all": "Manifest lines %s exclude everything that their prefix selects.",
+    }
+    for condition, message in warnings.items():
+        warn_of(verdicts.table.where(condition).select("rule_id"), message)
     return Manifest(verdicts, reserved_prefix)

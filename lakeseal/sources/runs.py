@@ -45,7 +45,7 @@ class Run:
         return f"{self.folder}/table={table}"
 
     def has(self, table: str) -> bool:
-        return SharedPath(self.spark, self.path(table)).exists()
+        return bool(SharedPath(self.spark, self.path(table)).glob())
 
     def read(self, *tables: str) -> DataFrame:
         """One table, or several that have the same columns."""
@@ -115,3 +115,10 @@ def latest_run(spark: SparkSession, output: str) -> Run:
     if not runs:
         raise FileNotFoundError(f"No finished run below {output}")
     return runs[-1]
+
+
+def combined(runs: Sequence[Run]) -> Run:
+    """Runs below one output, to be read as one. Its folder is a pattern that matches just them."""
+    output = runs[0].folder.rpartition("/")[0]
+    names = ",".join(run.folder.rpartition("/")[2] for run in runs)
+    return Run(runs[0].spark, f"{output}/{{{names}}}")

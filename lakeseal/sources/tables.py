@@ -6,7 +6,14 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lakeseal.schemas import CHANGE_SCHEMA, OBJECT_SCHEMA, VERSION_SCHEMA
+from lakeseal.schemas import (
+    CHANGE_SCHEMA,
+    OBJECT_SCHEMA,
+    RANGE_REQUEST_SCHEMA,
+    SEGMENT_SCHEMA,
+    SEGMENTED_OBJECT_SCHEMA,
+    VERSION_SCHEMA,
+)
 from lakeseal.sources.keyrings import Keyring, current_keyring, read_secrets
 from lakeseal.sources.manifests import (
     Manifest,
@@ -31,6 +38,22 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VERSION_SCHEMA).parquet(path)
 
 
+def read_segmented_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table that describe objects which are encrypted in segments."""
+    objects = spark.read.schema(SEGMENTED_OBJECT_SCHEMA).parquet(path)
+    return objects.where("segment_bytes IS NOT NULL")
+
+
+def read_segments(spark: SparkSession, path: str) -> DataFrame:
+    """The segments of such objects."""
+    return spark.read.schema(SEGMENT_SCHEMA).parquet(path)
+
+
+def read_range_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Requests for byte ranges of segmented objects."""
+    return spark.read.schema(RANGE_REQUEST_SCHEMA).parquet(path)
+
+
 def file_metadata(rows: DataFrame, field: str) -> Column | None:
     """A field of Spark's record of where each row was read, or ``None`` if there is no such."""
     try:
@@ -63,6 +86,22 @@ class Tables:
     def versions(self) -> DataFrame:
         return read_versions(self.spark, self.path("object_versions"))
 
+    @cached_property
+    def client_objects(self) -> DataFrame:
+        return read_objects(self.spark, self.path("client_objects"))
+
+    @cached_property
+    def segmented_objects(self) -> DataFrame:
+        return read_segmented_objects(self.spark, self.path("segmented_objects"))
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return read_segments(self.spark, self.path("object_segments"))
+
+    @cached_property
+    def range_requests(self) -> DataFrame:
+        return read_range_requests(self.spark, self.path("range_requests"))
+
     @cached_property
     def secrets(self) -> DataFrame:
         return read_secrets(self.spark, self.path("secrets_documents"))

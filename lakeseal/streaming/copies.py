@@ -21,7 +21,7 @@ from lakeseal.sources.keyrings import Keyring
 from lakeseal.sources.manifests import Manifest
 from lakeseal.sources.tables import Tables
 from lakeseal.streaming.feeds import StreamJob, replay_changes
-from lakeseal.streaming.upserts import UpsertTable
+from lakeseal.streaming.upserts import PayloadTable
 
 
 def rotate_changes(changes: DataFrame, manifest: Manifest, ring: Keyring, output: str) -> StreamJob:
@@ -59,7 +59,7 @@ def _keep_copies(
     plan: DataFrame, carry_out: Callable[[DataFrame], DataFrame], output: str
 ) -> StreamJob:
     order = ["source_modified", "source_version_id"]
-    table = UpsertTable(plan.sparkSession, f"{output}/copies", OBJECT_NAME, order)
+    table = PayloadTable(plan.sparkSession, f"{output}/copies", OBJECT_NAME, order)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(carry_out(batch), batch_id)

@@ -26,7 +26,7 @@ def track_encryption_lag(versions: DataFrame, manifest: Manifest, output: str) -
     unmatched put is ``OVERDUE`` or ``PENDING`` follows from the feed's clock when it is read.
     """
     spark = versions.sparkSession
-    writes = UpsertTable(spark, f"{output}/writes", [*_CELL, "version_id"])
+    writes = UpsertTable(spark, f"{output}/writes", [*_CELL, "version_id"], zone=F.unix_date("day"))
     clock = UpsertTable(spark, f"{output}/clock", ["bucket"], ["feed_time"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -6,37 +6,54 @@ is delivered again after a stop is recognised and skipped. To keep reads short,
 folds the seven before it into its own run, every sixty-fourth the sixty-three, and so on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeseal.execution import Lookup
+from lakeseal.execution import Lookup, broadcast_limit, row_bytes
+from lakeseal.filesystem import SharedPath
+from lakeseal.functions.common import any_of
+from lakeseal.operators.marks import gathered, marked_parts, with_place
 from lakeseal.sources.runs import Run, latest_run, new_run, published_runs
 
 FOLD_EVERY = 8
+# A folded run stays for so many more batches, for the sake of readers that began before the fold.
+GRACE_BATCHES = 64
+ZONES = 1 << 16
+MAX_ZONE_RANGES = 64
 _TABLE = "rows"
 
 
 class UpsertTable:
     """A table with one row per ``key``: the greatest by ``order``, or else the last written.
 
-    Every batch from 0 on must be upserted, even an empty one.
+    Every batch from 0 on must be upserted, even an empty one. ``zone`` is a number that follows
+    from the key, and that keys which tend to arrive together share. Files are sorted by it, so a
+    lookup reads only the Parquet pages of its own zones.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        zone: Column | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self._key = list(key)
         self._order = [*order, "batch_id"]
+        self._zone = F.lit(0) if zone is None else F.pmod(zone, F.lit(ZONES)).cast("int")
         self._schema: StructType | None = None
+        self._own_runs: dict[int, Run] = {}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Publish a batch's rows unless that was done before, and return them as published."""
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "zone": self._zone})
         self._schema = rows.schema
         published = published_runs(self.spark, self.folder, [batch_id, batch_id + 1])
         if published and published[-1].number > batch_id:
@@ -45,11 +62,13 @@ class UpsertTable:
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            if folded := _covering(batch_id - _batches_in_run(batch_id) + 1, batch_id - 1):
-                rows = self._resolve(self._scan(folded).union(rows))
+            folded = _covering(batch_id - _batches_in_run(batch_id) + 1, batch_id - 1)
             with new_run(self.spark, self.folder, batch_id) as run:
-                run.write(_TABLE, rows)
-        return self._scan([batch_id]).where(F.col("batch_id") == batch_id).drop("batch_id")
+                for part in self._contents(rows, self._scan(folded) if folded else None):
+                    run.write(_TABLE, part)
+            self._own_runs[batch_id] = run
+            self._reclaim(batch_id)
+        return self._scan([batch_id]).where(F.col("batch_id") == batch_id).drop("batch_id", "zone")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -59,16 +78,28 @@ class UpsertTable:
         """The rows as a batch left them: all, or those ``matching`` a table of some key columns."""
         rows = self._scan(_covering(0, batch_id))
         if matching is not None:
-            rows = rows.join(Lookup.measured(matching).join_side, matching.columns, "left_semi")
-        return self._resolve(rows).drop("batch_id")
+            keys = matching.distinct()
+            sizes = dict(keys.groupBy(self._zone).agg(F.sum(row_bytes(keys))).collect())
+            probe = Lookup(keys, sum(sizes.values()) < broadcast_limit(keys)).join_side
+            rows = rows.where(_in_zones(sorted(sizes))).join(probe, keys.columns, "left_semi")
+        return self._resolve(rows).drop("batch_id", "zone")
 
     def folded_runs(self) -> list[Run]:
-        """The runs that later ones have taken in. They can go once no reader is using them."""
+        """The runs that later ones have taken in. They can go once no reader is using them.
+
+        A running stream removes those that it wrote itself, but not those from before its start.
+        """
         runs = published_runs(self.spark, self.folder)
         # The last batch may yet be delivered again, and then reads the table as it was before.
         needed = {number for run in runs[-2:] for number in _covering(0, run.number)}
         return [run for run in runs if run.number not in needed]
 
+    def _reclaim(self, batch_id: int) -> None:
+        recent = range(batch_id - GRACE_BATCHES, batch_id + 1)
+        needed = {number for last in recent for number in _covering(0, last)}
+        for number in self._own_runs.keys() - needed:
+            SharedPath(self.spark, self._own_runs.pop(number).folder).remove_own_folder()
+
     def _scan(self, numbers: list[int]) -> DataFrame:
         runs = {run.number: run for run in published_runs(self.spark, self.folder, numbers)}
         if missing := sorted(set(numbers) - runs.keys()):
@@ -76,6 +107,11 @@ class UpsertTable:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*(run.path(_TABLE) for run in runs.values()))
 
+    def _contents(self, rows: DataFrame, folded: DataFrame | None) -> Iterable[DataFrame]:
+        """What a run holds: a batch's rows, and what is still current of the runs that it folds."""
+        merged = rows if folded is None else self._resolve(folded.union(rows))
+        yield merged.sortWithinPartitions("zone")
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         # Spark applies a limit on a row number within each task too, so a hot key stays small.
         newest_first = Window.partitionBy(self._key).orderBy(*map(F.desc, self._order))
@@ -83,6 +119,36 @@ class UpsertTable:
         return ranked.where("age = 1").drop("age")
 
 
+class PayloadTable(UpsertTable):
+    """An upsert table of wide rows. Winners are found on the narrow columns, and no row moves."""
+
+    def _contents(self, rows: DataFrame, folded: DataFrame | None) -> Iterable[DataFrame]:
+        yield rows
+        if folded is not None:
+            yield from self._current_parts(folded)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return gathered(self._current_parts(rows))
+
+    def _current_parts(self, rows: DataFrame) -> Iterable[DataFrame]:
+        placed = with_place(rows)
+        winners = super()._resolve(placed).select(*self._key, "place")
+        parts = marked_parts(placed, winners, "inner", on=winners.columns)
+        return (part.select(rows.columns) for part in parts)
+
+
+def _in_zones(zones: list[int]) -> str:
+    """A condition that these sorted zones meet, and that leaves out the widest gaps between them.
+
+    Rows that were written before tables had zones have none, and always meet it.
+    """
+    gaps = sorted(pairwise(zones), key=lambda gap: gap[0] - gap[1])[: MAX_ZONE_RANGES - 1]
+    inner_ends = [end for gap in gaps if gap[1] > gap[0] + 1 for end in gap]
+    ends = sorted(zones[:1] + inner_ends + zones[-1:])
+    ranges = [f"zone >= {a} AND zone <= {b}" for a, b in zip(ends[::2], ends[1::2], strict=True)]
+    return any_of([*ranges, "zone IS NULL"])
+
+
 def _batches_in_run(batch_id: int) -> int:
     batches = 1
     while (batch_id + 1) % (batches * FOLD_EVERY) == 0:

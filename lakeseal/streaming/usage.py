@@ -1,9 +1,11 @@
 """A running count of the live objects under each key."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeseal.filesystem import scratch_folder
 from lakeseal.functions.common import total
+from lakeseal.functions.names import folder
 from lakeseal.operators.keys import with_descriptor
 from lakeseal.operators.versions import latest
 from lakeseal.schemas import KEY_NAME, OBJECT_NAME
@@ -22,7 +24,8 @@ def track_key_usage(versions: DataFrame, output: str) -> StreamJob:
     one it displaced, and each batch applies the difference between the two to the counts.
     """
     spark = versions.sparkSession
-    objects = UpsertTable(spark, f"{output}/objects", OBJECT_NAME)
+    by_folder = F.xxhash64("bucket", folder("object_key"))
+    objects = UpsertTable(spark, f"{output}/objects", OBJECT_NAME, zone=by_folder)
     counts = UpsertTable(spark, f"{output}/counts", _COUNTED_BY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ import ctypes
 import ctypes.util
 import os
 
-_GET_TAG, _SET_TAG = 0x10, 0x11
+_GET_TAG, _SET_TAG, _ALLOW_WRAP = 0x10, 0x11, 0x1
 _openssl = ctypes.CDLL(ctypes.util.find_library("crypto"))
 
 
@@ -14,12 +14,13 @@ def _pointer(function: str) -> ctypes.c_void_p:
 
 
 def cipher(mode, encrypting, key, data, iv=None, associated=b""):
-    """Run AES in ``ecb``, ``cbc`` or ``gcm``, whose tag trails the data. ``None`` on failure."""
+    """Run AES in ``ecb``, ``cbc``, ``wrap`` or ``gcm``, whose tag trails. ``None`` on failure."""
     if len(key) not in (16, 24, 32):
         return None
     context, size = _pointer("EVP_CIPHER_CTX_new"), ctypes.c_int()
     try:
         algorithm = _pointer(f"EVP_aes_{len(key) * 8}_{mode}")
+        _openssl.EVP_CIPHER_CTX_set_flags(context, _ALLOW_WRAP)
         _openssl.EVP_CipherInit_ex(context, algorithm, None, key, iv, int(encrypting))
         if mode == "gcm" and not encrypting:
             data, tag = data[:-16], data[-16:]
@@ -29,9 +30,9 @@ def cipher(mode, encrypting, key, data, iv=None, associated=b""):
                 context, None, ctypes.byref(size), associated, len(associated)
             )
         buffer = ctypes.create_string_buffer(len(data) + 32)
-        _openssl.EVP_CipherUpdate(context, buffer, ctypes.byref(size), data, len(data))
+        fed = _openssl.EVP_CipherUpdate(context, buffer, ctypes.byref(size), data, len(data))
         result = buffer.raw[: size.value]
-        if _openssl.EVP_CipherFinal_ex(context, buffer, ctypes.byref(size)) != 1:
+        if fed != 1 or _openssl.EVP_CipherFinal_ex(context, buffer, ctypes.byref(size)) != 1:
             _openssl.ERR_clear_error()
             return None
         result += buffer.raw[: size.value]

@@ -6,6 +6,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
+from tests.support.client_objects import FORMATS, client_object
 from tests.support.model import LOADED, ROTATED, arn_key, canonical, family
 from tests.support.rows import (
     ARN,
@@ -19,6 +20,7 @@ from tests.support.rows import (
     secrets_body,
     write_folder,
 )
+from tests.support.segmented import damaged, range_requests, segmented
 
 BUCKETS = ["quorva-lake"] * 6 + ["007", "Größe =%:", "", "a/b", "..", "x" * 300]
 FOLDERS = ["", "data/", "data/", "database/", "data/skip/", "Data/", "a_/", "aX/", "_h/", "d=1/z/"]
@@ -203,6 +205,33 @@ class Generator(random.Random):
         self.shuffle(rows)
         return rows
 
+    def client_object(self, bucket, name):
+        under, plaintext = self.choice([*OLD_KEYS, DROPPED, CHANGED, BROKEN]), self.payload()
+        kek, entries = key_bytes(under), {"x-amz-matdesc": self.descriptor(under)}
+        if self.random() < 0.2:
+            kek = arn_key(ARN)
+            entries = {"x-amz-matdesc": "{}", "dpKekLabel": under[0], "dpKekVersion": under[1]}
+        row = client_object(name, plaintext, self.choice([*FORMATS, "V1", "V2"]), kek, **entries)
+        if self.random() < 0.3:
+            entry, value = self.choice([*row["user_metadata"].items(), ("x-amz-key", "stale")])
+            value = value or ""
+            spoilt = [None, "", value[:-1], value + "\n", "0" + value, value.swapcase()]
+            row["user_metadata"][entry] = self.choice(spoilt if "matdesc" not in entry else [None])
+        return self.weathered(row, bucket, plaintext)
+
+    def segmented_store(self, names):
+        objects, segments = [], []
+        for bucket, name in names:
+            under = self.choice([*OLD_KEYS, DROPPED, CHANGED]) if objects else OLD_KEYS[0]
+            plaintext = self.randbytes(self.choice([0, 1, 16, 17, 70, 160]) if objects else 500)
+            whole = segmented(name, plaintext, 16, under, key_bytes(under), bucket=bucket)
+            row, own = damaged(self, *whole) if objects and self.random() < 0.6 else whole
+            objects.append(row | ({"key_descriptor": self.descriptor(under)} if objects else {}))
+            segments += own
+        self.shuffle(segments)
+        requests = range_requests(self, objects, 1500)
+        return dict(segmented_objects=objects, object_segments=segments, range_requests=requests)
+
 
 def write_awkward_folder(folder, seed=0):
     generator = Generator(seed)
@@ -212,6 +241,8 @@ def write_awkward_folder(folder, seed=0):
         rows += generator.source_and_copies(generator.choice(BUCKETS), generator.key())
     store = list({(row["bucket"], row["object_key"]): row for row in rows}.values())
     changes, versions = generator.feed(store, 400), generator.feed(store, 1200)
-    return write_folder(
-        folder, store, changes, versions, ROTATION_LINES, LOAD_LINES, secrets_documents()
-    )
+    names = [(row["bucket"], row["object_key"]) for row in store]
+    others = generator.segmented_store(names[:400])
+    others["client_objects"] = [generator.client_object(*name) for name in names[:700]]
+    steering = (ROTATION_LINES, LOAD_LINES, secrets_documents())
+    return write_folder(folder, store, changes, versions, *steering, **others)

@@ -1,4 +1,4 @@
-"""Writing and reading the encryption client's two formats with OpenSSL."""
+"""Writing and reading the encryption client's formats with OpenSSL."""
 
 import base64
 import os
@@ -8,25 +8,27 @@ from tests.support.model import canonical, parse_descriptor
 from tests.support.rows import OLD_KEY, b64, plain, secret
 
 GCM = "AES/GCM/NoPadding"
+FORMATS = ("V1", "V2", "V2_GCM")
 
 
-def client_object(key, plaintext, version, kek=None, **entries):
-    kek, data_key, iv = kek or secret(OLD_KEY), os.urandom(32), os.urandom(20 - 4 * version)
-    if version == 1:
+def client_object(key, plaintext, format, kek=None, **entries):
+    kek, data_key = kek or secret(OLD_KEY), os.urandom(32)
+    mode, iv = ("cbc", os.urandom(16)) if format == "V1" else ("gcm", os.urandom(12))
+    if format == "V1":
         envelope = {"x-amz-key": b64(aes.cipher("ecb", True, kek, data_key))}
     else:
-        envelope = {
-            "x-amz-key-v2": b64(aes.encrypt(kek, data_key, GCM.encode())),
-            "x-amz-cek-alg": GCM,
-            "x-amz-wrap-alg": "AES/GCM",
-            "x-amz-tag-len": "128",
-        }
+        wrap, wrapped_key = {
+            "V2": ("AESWrap", aes.cipher("wrap", True, kek, data_key)),
+            "V2_GCM": ("AES/GCM", aes.encrypt(kek, data_key, GCM.encode())),
+        }[format]
+        envelope = {"x-amz-key-v2": b64(wrapped_key), "x-amz-wrap-alg": wrap}
+        envelope |= {"x-amz-cek-alg": GCM, "x-amz-tag-len": "128"}
     envelope |= {
         "x-amz-iv": b64(iv),
         "x-amz-matdesc": canonical(OLD_KEY),
         "x-amz-unencrypted-content-length": str(len(plaintext)),
     }
-    content = aes.cipher("cbc" if version == 1 else "gcm", True, data_key, plaintext, iv)
+    content = aes.cipher(mode, True, data_key, plaintext, iv)
     return plain(key, content, user_metadata=envelope | entries)
 
 
@@ -37,4 +39,6 @@ def client_plaintext(metadata, content, kek=None):
         wrapped_key = base64.b64decode(metadata["x-amz-key"], validate=True)
         return aes.cipher("cbc", False, aes.cipher("ecb", False, kek, wrapped_key), content, iv)
     wrapped_key = base64.b64decode(metadata["x-amz-key-v2"], validate=True)
+    if metadata["x-amz-wrap-alg"] == "AESWrap":
+        return aes.cipher("gcm", False, aes.cipher("wrap", False, kek, wrapped_key), content, iv)
     return aes.cipher("gcm", False, aes.decrypt(kek, wrapped_key, GCM.encode()), content, iv)

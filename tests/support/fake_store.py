@@ -17,7 +17,7 @@ class StoreError(Exception):
 
 
 class FakeClient:
-    """Serves the bucket ``lake`` three names to a page, and records each call in a folder."""
+    """Serves the same objects in two buckets, three to a page, and records calls in a folder."""
 
     def __init__(self, objects, log):
         self.objects, self.log = objects, log
@@ -26,16 +26,21 @@ class FakeClient:
         (self.log / f"{time.time_ns()}-{uuid.uuid4()}").write_bytes(pickle.dumps((call, arguments)))
 
     def list_objects_v2(self, Bucket, Prefix, StartAfter="", ContinuationToken=""):
-        if Bucket != "lake":
+        if Bucket not in ("lake", "pond"):
             raise StoreError("NoSuchBucket")
         after = StartAfter or ContinuationToken
         keys = sorted(key for key in self.objects if key.startswith(Prefix) and key > after)
         page = {"Contents": [{"Key": key, "Size": 1} for key in keys[:3]]}
         return page | ({"IsTruncated": True, "NextContinuationToken": keys[2]} if keys[3:] else {})
 
+    def head_object(self, Bucket, Key):
+        if self.objects[Key] is None:
+            raise StoreError("404")
+        return self.objects[Key] | {"Body": None, "ContentLength": 1}
+
     def get_object(self, Bucket, Key):
         self.record("get", Key=Key)
-        if self.objects[Key] is None:
+        if self.objects[Key]["Body"] is None:
             raise StoreError("NoSuchKey")
         return self.objects[Key] | {"Body": io.BytesIO(self.objects[Key]["Body"])}
 

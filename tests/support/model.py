@@ -66,6 +66,10 @@ def unwrap(wrapped_key, key, secret):
     return aes.decrypt(secret, wrapped_key, canonical(key).encode())
 
 
+def segment_place(number, is_last):
+    return number.to_bytes(8) + bytes([is_last])
+
+
 def first(otherwise="OK", **conditions):
     return next((name for name, holds in conditions.items() if holds), otherwise)
 
@@ -151,6 +155,75 @@ class Item:
         self.loads = self.load_status == "OK"
 
 
+class ClientItem(Item):
+    """An object of the encryption client."""
+
+    def __init__(self, row, model):
+        entries = {k: v for k, v in row["user_metadata"] or () if v is not None}
+        declared = [entries.get(f"x-amz-{name}") for name in ("cek-alg", "tag-len", "wrap-alg")]
+        self.format = "V1" if "x-amz-key" in entries else None
+        if "x-amz-key-v2" in entries:
+            wraps = {"AESWrap": "V2", "AES/GCM": "V2_GCM"}
+            self.format = declared[:2] == ["AES/GCM/NoPadding", "128"] and wraps.get(declared[2])
+        super().__init__(row | {"wrapped_key": b"" if self.format else None}, model)
+        self.plaintext = self._open() if self.format and self.secret and self.content else None
+        self.read_faults["DECRYPT_FAILED"] = self.plaintext is None
+        clear = self.plaintext or b""
+        length, md5 = str(len(clear)), base64.b64encode(hashlib.md5(clear).digest()).decode()
+        noted_length = entries.get("x-amz-unencrypted-content-length", length)
+        self.claim_wrong = noted_length != length or self.content_md5 not in (None, md5)
+
+    def _entry(self, name, size):
+        text = self.metadata.get(f"x-amz-{name}") or ""
+        if re.fullmatch("([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==)?", text):
+            return value if len(value := base64.b64decode(text)) == size else None
+        return None
+
+    def _open(self):
+        mode, iv_bytes, entry, size, wrap = {
+            "V1": ("cbc", 16, "key", 48, "ecb"),
+            "V2": ("gcm", 12, "key-v2", 40, "wrap"),
+            "V2_GCM": ("gcm", 12, "key-v2", 60, None),
+        }[self.format]
+        if not (iv := self._entry("iv", iv_bytes)) or not (wrapped := self._entry(entry, size)):
+            return None
+        if wrap:
+            data_key = aes.cipher(wrap, False, self.secret, wrapped)
+        else:
+            data_key = aes.decrypt(self.secret, wrapped, b"AES/GCM/NoPadding")
+        usable = len(data_key or b"") == 32
+        return aes.cipher(mode, False, data_key, self.content, iv) if usable else None
+
+
+class SegmentedItem(Item):
+    """A segmented object, with the plaintext of its sound segments by number."""
+
+    def __init__(self, row, segments, model):
+        metadata = {"x-amz-matdesc": row["key_descriptor"]}
+        super().__init__(row | {"user_metadata": metadata, "content": None}, model)
+        size, step = self.content_length, self.segment_bytes
+        self.unlocks = self.data_key is not None and size >= 0 and step >= 1
+        self.count = max(1, -(-size // step)) if self.unlocks else 0
+        self.present = {n for n, content in segments.items() if content is not None}
+        self.sound = {}
+        for n in filter(lambda n: 0 <= n < self.count, self.present):
+            piece = aes.decrypt(self.data_key, segments[n], segment_place(n, n == self.count - 1))
+            if piece is not None and len(piece) == min(step, size - n * step):
+                self.sound[n] = piece
+
+    def faults(self, numbers):
+        return {
+            "LOCKED": not self.unlocks,
+            "SEGMENT_MISSING": any(n not in self.present for n in numbers),
+            "SEGMENT_CHANGED": any(n not in self.sound for n in numbers),
+        }
+
+
+def folders_of(items):
+    names = (item.name for item in items)
+    return {(bucket, key[:at]) for bucket, key in names for at in range(len(key)) if key[at] == "/"}
+
+
 class Model:
     """A data folder in memory. Each public method yields the rows of the query of its name."""
 
@@ -173,26 +246,38 @@ class Model:
         self.selected = [item for item in self.items if item.rule]
         self.loadable = [item for item in self.items if item.loadable]
         self.sealed = [item for item in self.items if item.sealed]
-        self.folders = {
-            (bucket, key[:position])
-            for bucket, key in self.by_name
-            for position, character in enumerate(key)
-            if character == "/"
+        self.folders = folders_of(self.items)
+        self.client_items = [ClientItem(row, self) for row in rows("client_objects")]
+        segments = defaultdict(dict)
+        for row in rows("object_segments"):
+            segments[row["version_id"]][row["segment_no"]] = row["content"]
+        self.segmented = {
+            row["version_id"]: SegmentedItem(row, segments[row["version_id"]], self)
+            for row in rows("segmented_objects")
         }
+        self.requests = rows("range_requests")
 
     def _copy(self, item, prefix):
         return self.by_name.get((item.bucket, prefix + item.object_key))
 
-    def _file_safe(self, item):
+    def _file_safe(self, item, folders=None):
         segments = [item.bucket, *item.object_key.split("/")]
         return (
             len(item.object_key.encode()) <= 1024
-            and item.name not in self.folders
+            and item.name not in (self.folders if folders is None else folders)
             and "/" not in item.bucket
             and all(s not in ("", ".", "..") and len(s.encode()) <= 255 for s in segments)
             and min("".join(segments)) >= " "
         )
 
+    def _files(self, items):
+        return [item for item in items if item.content is not None and self._file_safe(item)]
+
+    def _exported(self, item, status, plaintext):
+        written = status == "WRITTEN"
+        path = only_if(written, "/".join(item.name))
+        return *item.name, status, *path, *measures(plaintext, written)
+
     def _latest_puts(self):
         ordered = sorted(self.changes.values(), key=lambda o: (o.last_modified, o.version_id))
         return [o for o in {o.name: o for o in ordered}.values() if not o.is_delete_marker]
@@ -288,8 +373,7 @@ class Model:
     def export_plaintext_files(self):
         for o in self.sealed:
             status = first("WRITTEN", UNREADABLE=not o.opens, UNSAFE_NAME=not self._file_safe(o))
-            path = only_if(status == "WRITTEN", "/".join(o.name))
-            yield *o.name, status, *path, *measures(o.plaintext, status == "WRITTEN")
+            yield self._exported(o, status, o.plaintext)
 
     def count_processed(self):
         for rule in filter(None, self.rotation_lines.values()):
@@ -480,3 +564,79 @@ class Model:
             )
             if alert != "OK":
                 yield o.version_id, *o.name, o.last_modified, alert, *o.labels
+
+    def rotate_file_store(self):
+        for o in self._files(self.selected):
+            path = f"{o.bucket}/{ROTATED}{o.object_key}"
+            copy = only_if(o.moves, path, *(o.target or (None, None)), sha(o.plaintext))
+            yield *o.name, o.rule.number, o.status if o.sealed else "NO_DESCRIPTOR", *copy
+
+    def file_store_dry_run(self):
+        for o in self._files(self.selected):
+            keys = only_if(o.sealed, *o.labels, o.target and o.target[0])
+            status = first("READY", **o.key_faults) if o.sealed else "NO_DESCRIPTOR"
+            yield *o.name, o.rule.number, len(o.content), *keys, o.rule.key[1], status
+
+    def bulk_encrypt_files(self):
+        for o in self._files(self.loadable):
+            rule, path = o.load_rule, f"{o.bucket}/{LOADED}{o.object_key}"
+            copy = (*only_if(o.loads, path, rule.arn), *measures(o.content, o.loads))
+            yield *o.name, rule.number, *rule.key, o.load_status, *copy
+
+    def encrypt_files_in_segments(self):
+        return self._segments(self._files(self.loadable))
+
+    def decrypt_file_store(self):
+        for o in self._files(self.items):
+            faults = {"NOT_SEALED": not o.sealed, "NO_KEY": not o.secret, **o.read_faults}
+            yield self._exported(o, first("WRITTEN", **faults), o.plaintext)
+
+    def rotate_client_library_objects(self):
+        for o in filter(lambda o: o.rule, self.client_items):
+            faults = {**o.key_faults, "UNSUPPORTED_FORMAT": not o.format, **o.read_faults}
+            status = first(**faults, CLAIM_WRONG=o.format == "V1" and o.claim_wrong)
+            keys = (*o.labels, o.target and o.target[0], o.rule.key[1])
+            copy = measures(o.plaintext, status == "OK")
+            yield *o.name, o.rule.number, ROTATED + o.object_key, *keys, status, *copy
+
+    def import_client_library_objects(self):
+        for o in self.client_items:
+            supported = o.format in ("V1", "V2")
+            key = o.entries if o.is_loader and supported else o.labels
+            keys = {"NO_KEY": not o.secret, "MISSING_NEW_KEY": key not in self.ring}
+            faults = {"UNSUPPORTED_FORMAT": not supported, **keys, **o.read_faults}
+            status = first(**faults, CLAIM_WRONG=o.claim_wrong)
+            proven = o.format == "V2" or o.content_md5 is not None
+            yield *o.name, *key, status, *only_if(status == "OK", proven, sha(o.plaintext))
+
+    def export_segmented_files(self):
+        folders = folders_of(self.segmented.values())
+        for o in self.segmented.values():
+            unsafe = not self._file_safe(o, folders)
+            status = first("WRITTEN", **o.faults(range(o.count)), UNSAFE_NAME=unsafe)
+            plaintext = b"".join(piece for _, piece in sorted(o.sound.items()))
+            yield o.version_id, *self._exported(o, status, plaintext)
+
+    def rotate_segmented_objects(self):
+        for o in self.segmented.values():
+            if o.target in self.ring and first(**o.faults(range(o.count))) == "OK":
+                copy = (o.bucket, ROTATED + o.object_key, canonical(o.target))
+                yield from ((o.version_id, n, *copy, *measures(o.sound[n])) for n in o.sound)
+
+    def read_segment_ranges(self):
+        for request in self.requests:
+            number, version_id, start, end = request.values()
+            o = self.segmented.get(version_id)
+            if o is None or not o.unlocks:
+                yield number, version_id, "LOCKED" if o else "NO_OBJECT", *[None] * 4
+                continue
+            stop = o.content_length if end is None else min(end + 1, o.content_length)
+            if start is None or not 0 <= start < stop:
+                yield number, version_id, "BAD_RANGE", *[None] * 4
+                continue
+            needed = range(start // o.segment_bytes, (stop - 1) // o.segment_bytes + 1)
+            pieces = [piece for n, piece in sorted(o.sound.items()) if n in needed]
+            bad = len(needed) - len(pieces), next((n for n in needed if n not in o.sound), None)
+            content = b"".join(pieces)[start % o.segment_bytes :][: stop - start]
+            status = first(**o.faults(needed))
+            yield number, version_id, status, *bad, *measures(content, status == "OK")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakeseal.schemas import CHANGE_SCHEMA, OBJECT_SCHEMA, VERSION_SCHEMA
+from lakeseal.schemas import CHANGE_SCHEMA, OBJECT_SCHEMA, SEGMENTED_OBJECT_COLUMNS, VERSION_SCHEMA
 from tests.support import aes
 from tests.support.model import canonical, parse_descriptor, unwrap
 
@@ -22,10 +22,27 @@ NEW_KEY = ("next_billing", "v3")
 ARN = "arn:example:kms:test:0:key/00000000-1111-2222-3333-444444444444"
 
 _LINES = pa.schema({"line_no": pa.int64(), "line": pa.string()})
+_OBJECTS = to_arrow_schema(OBJECT_SCHEMA)
 SCHEMAS = {
-    "stored_objects": to_arrow_schema(OBJECT_SCHEMA),
+    "stored_objects": _OBJECTS,
     "object_changes": to_arrow_schema(CHANGE_SCHEMA),
     "object_versions": to_arrow_schema(VERSION_SCHEMA),
+    "client_objects": pa.schema(
+        field for field in _OBJECTS if field.name not in ("content_length", "cipher", "wrapped_key")
+    ),
+    "segmented_objects": pa.schema(
+        [
+            *(field for field in _OBJECTS if field.name in SEGMENTED_OBJECT_COLUMNS),
+            ("segment_bytes", pa.int64()),
+            ("key_descriptor", pa.string()),
+        ]
+    ),
+    "object_segments": pa.schema(
+        {"version_id": pa.int64(), "segment_no": pa.int64(), "content": pa.binary()}
+    ),
+    "range_requests": pa.schema(
+        dict.fromkeys(["request_id", "version_id", "first_byte", "last_byte"], pa.int64())
+    ),
     "rotation_manifest": _LINES,
     "load_manifest": _LINES,
     "secrets_documents": pa.schema(
@@ -100,7 +117,7 @@ def write_table(path, table, rows):
 
 
 def write_folder(
-    folder, objects=(), changes=(), versions=(), rotation=None, load=None, secrets=None
+    folder, objects=(), changes=(), versions=(), rotation=None, load=None, secrets=None, **others
 ):
     """Write a data folder. By default one rule of each kind covers the bucket ``lake``."""
 
@@ -118,8 +135,8 @@ def write_folder(
         "load_manifest": numbered(load, load_line()),
         "secrets_documents": secrets,
     }
-    for table, rows in tables.items():
-        write_table(f"{folder}/{table}.parquet", table, rows)
+    for table in SCHEMAS:
+        write_table(f"{folder}/{table}.parquet", table, (tables | others).get(table, ()))
     return str(folder)
 
 

@@ -1,13 +1,13 @@
-"""Rotation in the encryption client's formats. Damage is made up for the tests."""
+"""Rotating and importing the encryption client's formats. Damage is made up for the tests."""
 
-from lakeseal.jobs.rotate import rotate_client_objects
-from tests.support.client_objects import client_object, client_plaintext
+from lakeseal.jobs.client_objects import import_client_objects, rotate_client_objects
+from tests.support.client_objects import FORMATS, client_object, client_plaintext
 from tests.support.model import canonical
-from tests.support.rows import NEW_KEY, by_key, sealed, tuples
+from tests.support.rows import NEW_KEY, OLD_KEY, by_key, plaintext_of, sealed, tuples
 
 
 def test_copies_keep_their_format_and_open_under_the_new_key(make_tables, output):
-    cases = {f"{v}-{size}": (b"x" * size, v) for v in (1, 2) for size in (0, 15, 16, 1000)}
+    cases = {f"{v}-{size}": (b"x" * size, v) for v in FORMATS for size in (0, 15, 16, 1000)}
     sources = {key: client_object(key, *case) for key, case in cases.items()}
     tables = make_tables(*sources.values())
     run = rotate_client_objects(tables.objects, tables.rotation_manifest, tables.ring, output)
@@ -22,19 +22,37 @@ def test_copies_keep_their_format_and_open_under_the_new_key(make_tables, output
 
 
 def test_nothing_doubtful_is_re_encrypted(make_tables, output):
-    whole = client_object("cut", b"x" * 40, 1)
+    whole = client_object("cut", b"x" * 40, "V1")
     undecryptable = [
-        *(client_object(f"wrong-key-{n}", b"text", 1, kek=n.to_bytes(32)) for n in range(2000)),
-        client_object("wrong-key", b"text", 2, kek=bytes(32)),
-        client_object("length", b"text", 1, **{"x-amz-unencrypted-content-length": "5"}),
-        client_object("md5", b"text", 1, **{"x-amz-unencrypted-content-md5": "AAAA"}),
-        client_object("iv", b"text", 2, **{"x-amz-iv": "not base64!"}),
+        *(client_object(f"wrong-key-{n}", b"text", "V1", kek=n.to_bytes(32)) for n in range(2000)),
+        client_object("wrong-key", b"text", "V2", kek=bytes(32)),
+        client_object("wrong-gcm-key", b"text", "V2_GCM", kek=bytes(32)),
+        client_object("iv", b"text", "V2", **{"x-amz-iv": "not base64!"}),
         whole | {"content": whole["content"][:32]},
     ]
-    unsupported = [sealed("own"), client_object("kms", b"text", 2, **{"x-amz-wrap-alg": "kms"})]
-    tables = make_tables(*undecryptable, *unsupported)
+    contradicted = [
+        client_object("length", b"text", "V1", **{"x-amz-unencrypted-content-length": "5"}),
+        client_object("md5", b"text", "V1", **{"x-amz-unencrypted-content-md5": "AAAA"}),
+        client_object("content-md5", b"text", "V1") | {"content_md5": "AAAA"},
+    ]
+    unsupported = [sealed("own"), client_object("kms", b"text", "V2", **{"x-amz-wrap-alg": "kms"})]
+    tables = make_tables(*undecryptable, *contradicted, *unsupported)
     run = rotate_client_objects(tables.objects, tables.rotation_manifest, tables.ring, output)
     assert dict(tuples(run.read("status").groupBy("status").count())) == {
         "DECRYPT_FAILED": len(undecryptable),
+        "CLAIM_WRONG": len(contradicted),
         "UNSUPPORTED_FORMAT": len(unsupported),
     }
+
+
+def test_imported_objects_open_as_sealed_ones_and_keep_their_other_metadata(make_tables, output):
+    respelt = '{"dpKekLabel": "kek_billing", "dpKekVersion": "v1"}'
+    entries = {"owner": "finance", "x-amz-matdesc": respelt}
+    sources = [client_object(name, name.encode(), name, **entries) for name in FORMATS]
+    tables = make_tables(client_objects=[row | {"content_type": "text/csv"} for row in sources])
+    run = import_client_objects(tables.client_objects, tables.ring, output, FORMATS)
+    imported = by_key(run.read("objects"))
+    for name in FORMATS:
+        row = imported[name]
+        assert (plaintext_of(row), row["content_type"]) == (name.encode(), "text/csv")
+        assert dict(row["user_metadata"]) == entries | {"x-amz-matdesc": canonical(OLD_KEY)}

@@ -1,28 +1,54 @@
+"""The jobs on file trees. All damage here is made up for the tests."""
+
+import hashlib
 import os
+import random
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+import lakeseal
+from lakeseal.execution import BROADCAST_LIMIT_SETTING
 from lakeseal.jobs.decrypt import export_plaintext
-from lakeseal.jobs.files import export_tree, import_tree, load_tree, rotate_tree
-from lakeseal.sources.file_tasks import MAGIC, walk, write_file
-from lakeseal.sources.file_trees import list_files, read_file_metadata, read_files
+from lakeseal.jobs.files import decrypt_tree, load_tree, rotate_tree, rotate_tree_strictly
+from lakeseal.jobs.segment_reads import export_segments
+from lakeseal.jobs.strict import FaultyLine
+from lakeseal.jobs.tree_conversion import export_tree, import_tree
+from lakeseal.operators.segments import SegmentedStore
+from lakeseal.schemas import OBJECT_COLUMNS
+from lakeseal.sources.file_tasks import MAGIC, file_start, read_pieces, write_file
+from lakeseal.sources.file_trees import list_tree, read_file_metadata
+from lakeseal.sources.tables import read_segmented_objects, read_segments
 from lakeseal.sources.volumes import MountedVolume, UriVolume
-from tests.support.rows import ARN, NOON, by_key, plaintext_of, sealed, tuples
+from tests.support.rows import ARN, NOON, by_key, plaintext_of, rotation_line, sealed, tuples
+from tests.support.trees import files_below, make_files
 
 SAFE_KEYS = ["_SUCCESS", ".dot", "_h/y", "x._COPYING_", "d=1/z", "sp ace+%.txt", "größe/表", "a:*"]
+SAFE_KEYS += [".lakeseal-partial-x", ".staging/0/x"]
 UNSAFE_KEYS = ["../x", "/abs", "dir/", "a//b", "a/./b", "new\nline", "x" * 256, "", "_h"]
 
+KILLED_WRITER = """
+import os, sys
+from lakeseal.sources import volumes
+
+def parts():
+    yield b"half" * 100_000
+    os.kill(os.getpid(), 9)
+
+getattr(volumes, sys.argv[1])(sys.argv[2]).write(sys.argv[3], parts())
+"""
+
 
-def files_below(root):
-    return {str(p.relative_to(root)): p.read_bytes() for p in root.rglob("*") if p.is_file()}
+def kill_a_writer(kind, root, path):
+    command = [sys.executable, "-c", KILLED_WRITER, kind.__name__, str(root), path]
+    assert subprocess.run(command, cwd=Path(lakeseal.__file__).parents[1]).returncode == -9
 
 
-def make_files(root, contents):
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    return str(root)
+def statuses(run):
+    return dict(tuples(run.read("status").select("object_key", "status")))
 
 
 def test_a_sealed_object_comes_back_from_its_file_with_every_column(make_tables, tmp_path, output):
@@ -35,26 +61,39 @@ def test_a_sealed_object_comes_back_from_its_file_with_every_column(make_tables,
     root = str(tmp_path / "a root %20")
     exported = export_tree(tables.objects, root, output)
     assert set(by_key(exported.read("set_aside"))) == set(UNSAFE_KEYS)
-    imported = import_tree(tables.spark, root, output).read("objects").drop("read_error")
+    imported = import_tree(tables.spark, root, output).read("objects").select(OBJECT_COLUMNS)
     stored = by_key(tables.objects)
     assert by_key(imported) == {key: stored[key] for key in SAFE_KEYS}
 
 
-def test_an_export_holds_exactly_the_safe_files_also_after_a_rerun(make_tables, tmp_path, output):
+def test_an_export_holds_exactly_the_safe_files_also_after_a_kill(make_tables, tmp_path, output):
     contents = {key: key.encode() for key in SAFE_KEYS} | {"empty": b""}
     tables = make_tables(*map(sealed, contents, contents.values()), *map(sealed, UNSAFE_KEYS))
     expected = {f"root/lake/{key}": content for key, content in contents.items()}
     outside = tmp_path / "outside"
     make_files(outside, {"root/lake/.dot": b"from an earlier run, and longer"})
+    kill_a_writer(MountedVolume, outside / "root", "lake/empty")
     for _ in range(2):
-        export_plaintext(tables.objects, tables.ring, str(outside / "root"), output)
-        assert files_below(outside) == expected
+        run = export_plaintext(tables.objects, tables.ring, str(outside / "root"), output)
+        assert files_below(outside) == expected and run.read("stale").isEmpty()
+
+
+def test_an_export_only_names_the_stale_files_of_its_prefix(make_tables, tmp_path, output):
+    earlier = dict.fromkeys(["lake/in/cut", "lake/in/gone", "lake/out", "other/in/x"], b"old")
+    root = make_files(tmp_path / "root", earlier)
+    kill_a_writer(UriVolume, root, "lake/in/cut")
+    (unfinished,) = files_below(tmp_path / "root").keys() - earlier.keys()
+    tables = make_tables(sealed("in/cut", content=b"cut"), sealed("in/fine"))
+    run = export_plaintext(tables.objects, tables.ring, root, output, "lake", "in/")
+    assert set(by_key(run.read("stale"), "path")) == {"lake/in/cut", "lake/in/gone", unfinished}
+    assert earlier.items() < files_below(tmp_path / "root").items()
 
 
 def test_files_go_through_a_load_and_a_rotation_unchanged(spark, make_tables, tmp_path, output):
     tables = make_tables()
     contents = {f"lake/{key}": key.encode() for key in SAFE_KEYS}
     contents |= {"lake/empty": b"", "lake/lookalike": MAGIC + bytes([0, 0, 0, 2]) + b"1234{}"}
+    contents |= {"lake/with-header": file_start(b'{"wrapped_key":"AAAA"}') + b"text"}
     root = make_files(tmp_path / "plain", contents)
     loaded, rotated = str(tmp_path / "loaded"), str(tmp_path / "rotated")
 
@@ -64,50 +103,119 @@ def test_files_go_through_a_load_and_a_rotation_unchanged(spark, make_tables, tm
 
     assert files_below(tmp_path / "plain") == contents
     assert files_below(tmp_path / "loaded") == before
-    copies = by_key(read_files(list_files(spark, rotated), rotated))
+    copies = by_key(import_tree(spark, rotated, output).read("objects"))
     assert contents == {
         key.replace("re-encrypted/encrypted", "lake"): plaintext_of(copy)
         for key, copy in copies.items()
     }
+    assert all(copy["content_length"] == len(plaintext_of(copy)) for copy in copies.values())
     assert {copy["sse_kms_key_id"] for copy in copies.values()} == {ARN}
 
 
+def test_a_large_file_is_imported_loaded_and_rotated(spark, make_tables, tmp_path, output):
+    tables, size = make_tables(), 513 * 1024 * 1024
+    root = make_files(tmp_path / "plain", {"lake/large": b"start"})
+    with open(tmp_path / "plain/lake/large", "r+b") as file:
+        file.truncate(size)
+        digest = hashlib.file_digest(file, "sha256").hexdigest()
+    loaded, rotated = str(tmp_path / "loaded"), str(tmp_path / "rotated")
+
+    imported = import_tree(spark, root, output, value_bytes=size - 1)
+    assert tuples(imported.read("objects").select("size", "content_sha256")) == [(size, digest)]
+    assert imported.read("spans").selectExpr("sum(octet_length(content))").first()[0] == size
+    runs = [
+        load_tree(spark, root, tables.load_manifest, tables.ring, loaded, output),
+        rotate_tree(spark, loaded, tables.rotation_manifest, tables.ring, rotated, output),
+    ]
+    for run in runs:
+        outcome = run.read("status").select("status", "content_length", "plain_sha256")
+        assert tuples(outcome) == [("OK", size, digest)]
+
+
+def test_files_in_segments_come_back_whole_or_not_at_all(
+    spark, make_tables, tmp_path, output, setting
+):
+    good = {str(size): random.Random(size).randbytes(size) for size in (9, 10, 11, 20, 45)}
+    tables, contents = make_tables(), good | dict.fromkeys(["cut", "flipped"], good["45"])
+    make_files(tmp_path / "plain/lake", contents)
+    plain, loaded, rotated, out = (str(tmp_path / name) for name in ("plain", "1", "2", "3"))
+    load_tree(spark, plain, tables.load_manifest, tables.ring, loaded, output, segment_bytes=10)
+    copies = files_below(tmp_path / "1/lake/encrypted")
+    damage = {"cut": copies["cut"][: -(5 + 28)], "flipped": copies["flipped"][:-16] + bytes(16)}
+    make_files(tmp_path / "1/lake/encrypted", damage)
+
+    with setting(BROADCAST_LIMIT_SETTING, "0"):
+        run = rotate_tree(spark, loaded, tables.rotation_manifest, tables.ring, rotated, output)
+        decrypt_tree(spark, rotated, tables.ring, out, output, "lake", "re-")
+    failed = {key for key, status in statuses(run).items() if status == "DECRYPT_FAILED"}
+    assert failed == {"encrypted/cut", "encrypted/flipped"}
+    assert len(files_below(tmp_path / "2")) == len(good)
+    assert files_below(tmp_path / "3/lake/re-encrypted/encrypted") == good
+
+    imported = import_tree(spark, rotated, output)
+    objects = read_segmented_objects(spark, imported.path("objects"))
+    store = SegmentedStore(objects, read_segments(spark, imported.path("spans")))
+    export_segments(store, tables.ring, str(tmp_path / "4"), output)
+    in_segments = {key: content for key, content in good.items() if len(content) > 10}
+    assert files_below(tmp_path / "4/lake/re-encrypted/encrypted") == in_segments
+
+
+def test_a_strict_rotation_of_files_stops_at_the_first_bad_one(make_tables, tmp_path, output):
+    objects = [sealed("a"), sealed("b1"), sealed("b2", content=b"cut"), sealed("c")]
+    tables = make_tables(*objects, rotation=list(map(rotation_line, "abc")))
+    root = tmp_path / "tree"
+    export_tree(tables.objects, str(root), output)
+    steering = (tables.rotation_manifest, tables.ring, str(tmp_path / "copies"), output)
+    with pytest.raises(FaultyLine, match="line 1 cannot rotate 'b2'"):
+        rotate_tree_strictly(tables.spark, str(root), *steering)
+    assert list(files_below(tmp_path / "copies")) == ["lake/re-encrypted/a"]
+
+
 def test_a_tree_beyond_one_tasks_budget_is_listed_once_and_whole(spark, tmp_path):
     names = [f"hot/{a}/{b}/{c}" for a in range(4) for b in range(4) for c in range(3)]
-    names += ["cold/a", "deep/" + "d/" * 12 + "a"]
+    names += ["cold/a", "deep/" + "d/" * 12 + "a", ".staging/a"]
     root = make_files(tmp_path, dict.fromkeys([*names, "beside-the-buckets"], b""))
     os.symlink(tmp_path, tmp_path / "cold" / "loop")
-    listed = tuples(list_files(spark, root, entries_per_task=5))
-    assert sorted(f"{bucket}/{key}" for bucket, key, _ in listed) == sorted(names)
+    os.mkdir(root.encode() + b"/cold/\xff")
+    listing = list_tree(spark, root, entries_per_task=5)
+    assert sorted(f"{bucket}/{key}" for bucket, key in tuples(listing.files)) == sorted(names)
+    assert dict(tuples(listing.set_aside)) == {
+        "beside-the-buckets": "NO_BUCKET",
+        "cold/loop": "NOT_A_FILE",
+        "cold/\\xff": "BAD_NAME",
+    }
 
 
 def test_folders_outside_the_scope_are_not_entered(spark, tmp_path):
     names = ["a/data/x/1", "a/database/2", "a/logs/3", "b/data/4"]
-    listing = list_files(spark, make_files(tmp_path, dict.fromkeys(names, b"")), {"a": ["data"]})
-    assert set(by_key(listing)) == {"data/x/1", "database/2"}
+    listing = list_tree(spark, make_files(tmp_path, dict.fromkeys(names, b"")), {"a": ["data"]})
+    assert set(by_key(listing.files)) == {"data/x/1", "database/2"}
 
 
-def test_files_that_are_gone_or_too_large_are_reported(spark, tmp_path):
-    root = make_files(tmp_path, {"a/gone": b"", "a/large": b"123", "a/fine": b"12"})
-    listing = list_files(spark, root)
+def test_files_that_are_gone_or_have_changed_size_are_reported(spark, tmp_path):
+    root = make_files(tmp_path, {"a/gone": b"", "a/fine": b"123"})
+    listing = list_tree(spark, root)
     (tmp_path / "a/gone").unlink()
-    read = read_files(listing, root, max_bytes=2).select("object_key", "content", "read_error")
-    assert sorted(tuples(read)) == [
-        ("fine", b"12", None),
-        ("gone", None, "READ_FAILED"),
-        ("large", None, "TOO_LARGE"),
-    ]
-    assert by_key(read_file_metadata(listing, root))["large"]["size"] == 3
+    read = read_file_metadata(listing.files, root).select("object_key", "size", "read_error")
+    assert sorted(tuples(read)) == [("fine", 3, None), ("gone", None, "READ_FAILED")]
+
+    def pieces(path, size):
+        return list(read_pieces([(path, 0, size, 2)], f"file:{root}"))
+
+    assert pieces("a/fine", 3) == [(0, False, b"12"), (1, True, b"3")]
+    assert pieces("a/fine", 4)[-1] == (1, True, None)
+    assert pieces("a/fine", 2) == pieces("a/gone", 0) == [(0, True, None)]
 
 
 @pytest.mark.parametrize("kind", [MountedVolume, UriVolume])
-def test_a_failed_write_keeps_the_old_file_and_a_rerun_leaves_no_stray(kind, tmp_path):
-    write_file(kind(str(tmp_path)), "a/b.gz", None, b"old")
+def test_a_failed_or_killed_write_keeps_the_old_file_and_a_rerun_leaves_no_stray(kind, tmp_path):
+    kind(str(tmp_path)).write("a/b.gz", [b"old"])
     with pytest.raises(TypeError):
         kind(str(tmp_path)).write("a/b.gz", [b"half of the new", None])
-    assert files_below(tmp_path)["a/b.gz"] == b"old"
-    assert list(walk([("", None)], lambda: kind(str(tmp_path)), None, 10)) == [("a/b.gz", 3)]
+    assert files_below(tmp_path) == {"a/b.gz": b"old"}
 
+    kill_a_writer(kind, tmp_path, "a/b.gz")
+    assert files_below(tmp_path / "a") == {"b.gz": b"old"} and len(files_below(tmp_path)) == 2
     kind(str(tmp_path)).write("a/b.gz", [b"new"])
     assert files_below(tmp_path) == {"a/b.gz": b"new"}
 
@@ -129,4 +237,4 @@ def test_racing_attempts_never_show_a_mixed_file(tmp_path):
 @pytest.mark.parametrize("path", ["a/../../x", "/etc/x", "a/"])
 def test_the_writer_itself_refuses_paths_that_leave_the_root(tmp_path, path):
     with pytest.raises(ValueError, match="below the root"):
-        write_file(MountedVolume(str(tmp_path / "root")), path, None, b"")
+        write_file(MountedVolume(str(tmp_path / "root")), path, [b""])

@@ -8,7 +8,6 @@ import pytest
 
 from lakeseal.catalog import equivalent_sql, named_queries
 from lakeseal.execution import BROADCAST_LIMIT_SETTING
-from lakeseal.filesystem import SHARED_FOLDER_SETTING
 from tests.support.model import Model
 from tests.support.rows import SCHEMAS, assert_same_rows, tuples
 
@@ -68,19 +67,3 @@ def test_query_gives_the_expected_rows(checks, name, data_dir):
 def test_query_gives_the_same_rows_when_nothing_fits_a_broadcast(spark, name, folders, setting):
     with setting(BROADCAST_LIMIT_SETTING, "0"):
         assert_right(spark, name, folders["awkward"])
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "bulk_encrypt_resume",
-        "merge_store_changes",
-        "promote_rotated_copies",
-        "purge_loaded_plaintext",
-        "rotate_manifest_resume",
-    ],
-)
-def test_query_gives_the_same_rows_when_only_row_bits_fit(spark, name, folders, setting, tmp_path):
-    with setting(BROADCAST_LIMIT_SETTING, "2000"), setting(SHARED_FOLDER_SETTING, str(tmp_path)):
-        assert_right(spark, name, folders["awkward"])
-    assert list(tmp_path.glob("row-marks-*"))

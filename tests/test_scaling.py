@@ -8,22 +8,28 @@ import pytest
 
 from lakeseal.catalog import named_queries
 from lakeseal.execution import BROADCAST_LIMIT_SETTING, Lookup
+from lakeseal.jobs.finish import verify_copies
 from lakeseal.operators.components import connected_components
 from lakeseal.operators.copies import load_outcomes, rotation_outcomes
-from lakeseal.operators.marks import with_marks, without_objects
+from lakeseal.operators.envelope import open_objects
+from lakeseal.operators.marks import MIN_PART_BYTES, gathered, marked_parts, without_objects
 from lakeseal.operators.ordering import with_total_before
+from lakeseal.operators.selection import selected_objects
 from lakeseal.plans.load import plan_load
 from lakeseal.plans.rotation import plan_rotation
 from lakeseal.reports.integrity import scrub, spot_check
+from lakeseal.sources.runs import Run
 from lakeseal.sources.tables import Tables, read_objects
-from tests.support.rows import rotation_line, sealed, tuples, write_table
+from tests.support.plans import exchanged_columns
+from tests.support.rows import assert_same_rows, rotation_line, sealed, tuples, write_table
+from tests.test_queries import assert_right
 
 
 @pytest.fixture
 def plan_of(capsys, setting):
     def explain(rows):
         with (
-            setting("spark.sql.maxMetadataStringLength", "10000"),
+            setting("spark.sql.maxMetadataStringLength", "100000"),
             setting("spark.sql.debug.maxToStringFields", "1000"),
         ):
             rows.explain()
@@ -36,6 +42,10 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
+def pushed_filters(plan):
+    return re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan).group(1)
+
+
 def test_payloads_are_processed_once_and_without_a_shuffle(spark, folders, plan_of, setting):
     tables = Tables(spark, folders["sample"])
     objects, ring = tables.objects, tables.ring
@@ -52,11 +62,35 @@ def test_payloads_are_processed_once_and_without_a_shuffle(spark, folders, plan_
 
 def test_a_manifests_buckets_and_prefixes_reach_the_scan(make_tables, plan_of):
     tables = make_tables(sealed("a"), rotation=[rotation_line("data/"), rotation_line("data/x/")])
-    plan = plan_of(plan_rotation(tables.objects, tables.rotation_manifest, tables.ring))
-    pushed = re.search(r"PushedFilters: \[(.*)\], ReadSchema", plan).group(1)
+    pushed = pushed_filters(plan_of(selected_objects(tables.objects, tables.rotation_manifest)))
     assert "EqualTo(bucket,lake)" in pushed and "StringStartsWith(object_key,data/)" in pushed
 
 
+def test_every_prefix_of_a_realistic_manifest_reaches_the_scan(spark, folders, plan_of):
+    tables = Tables(spark, folders["sample"])
+    manifests = {plan_rotation: tables.rotation_manifest, plan_load: tables.load_manifest}
+    for plan, manifest in manifests.items():
+        pushed = pushed_filters(plan_of(plan(tables.objects, manifest, tables.ring)))
+        prefixes = {prefix for listed in manifest.scope.values() for prefix in listed} - {""}
+        assert len(prefixes) > 3
+        assert all(f"StringStartsWith(object_key,{prefix})" in pushed for prefix in prefixes)
+
+
+@pytest.mark.parametrize("rules, last_pushed", [(100, "data/00099/"), (30_000, "data/299")])
+def test_a_manifest_of_any_size_is_validated_and_prunes_beside_an_empty_prefix(
+    make_tables, plan_of, caplog, monkeypatch, rules, last_pushed
+):
+    monkeypatch.setattr("lakeseal.sources.manifests.SCOPE_PREFIXES", 301)
+    lines = [rotation_line(f"data/{n:05d}/") for n in range(rules)]
+    lines += ["{", rotation_line("", "all")]
+    objects = [sealed("data/00099/a"), sealed("data/0009"), sealed("x"), sealed("y", bucket="all")]
+    tables = make_tables(*objects, rotation=lines)
+    selected = selected_objects(tables.objects, tables.rotation_manifest)
+    assert f"[{rules}] are invalid" in caplog.text
+    assert f"StringStartsWith(object_key,{last_pushed})" in pushed_filters(plan_of(selected))
+    assert sorted(tuples(selected.select("object_key"))) == [("data/00099/a",), ("y",)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -104,28 +138,76 @@ def test_a_join_side_is_broadcast_only_below_the_limit(spark, plan_of, setting):
                 assert strategy in plan_of(spark.range(10).join(measure(side).join_side, "id"))
 
 
-@pytest.mark.parametrize("limit, expected_shuffles", [(10**6, 0), (10**4, 0), (10**2, 2)])
-def test_marks_shuffle_payloads_only_as_a_last_resort(
-    spark, plan_of, setting, output, limit, expected_shuffles
+@pytest.mark.parametrize("limit, several_parts", [(10**7, False), (2 * 10**5, True), (0, True)])
+def test_marks_reach_their_rows_in_bounded_parts_without_a_shuffle(
+    spark, plan_of, setting, output, limit, several_parts
 ):
-    rows = spark.range(0, 3000, 1, 3).selectExpr("'lake' AS bucket", "string(id) AS object_key")
+    rows = spark.range(0, 1800, 1, 3).selectExpr("'lake' AS bucket", "string(id) AS object_key")
     rows.write.parquet(output)
     objects = spark.read.parquet(output).where("object_key != '6'")
-    marks = rows.where("object_key % 2 = 0").selectExpr("*", "true a", "object_key % 3 = 0 AS b")
+    step = 2 if limit else 6
+    marks = rows.where(f"object_key % {step} = 0").selectExpr("*", "repeat('x', 100) AS note")
     with setting(BROADCAST_LIMIT_SETTING, str(limit)):
-        marked = with_marks(objects, marks)
-    assert shuffles(plan_of(marked)) == expected_shuffles
-    expected = [("lake", str(n), n % 2 == 0, n % 6 == 0) for n in range(3000) if n != 6]
-    assert sorted(tuples(marked)) == sorted(expected)
+        parts = list(marked_parts(objects, marks))
+    assert (len(parts) > 1) == several_parts and not any(shuffles(plan_of(part)) for part in parts)
+    results = list(map(tuples, parts))
+    assert max(sum(len(row[2] or "") for row in rows) for rows in results) < limit + MIN_PART_BYTES
+    expected = [("lake", str(n), None if n % step else "x" * 100) for n in range(1800) if n != 6]
+    assert_same_rows(sum(results, []), expected)
 
 
-def test_marks_stay_exact_when_objects_share_a_row_of_a_file(spark, setting, output):
+def test_marks_stay_exact_when_objects_share_a_row_of_a_file_or_have_none(spark, setting, output):
     spark.range(500).write.parquet(output)
     keys = "explode(array('keep' || id, 'drop' || id)) AS object_key"
-    objects = spark.read.parquet(output).selectExpr("'lake' AS bucket", keys)
-    with setting(BROADCAST_LIMIT_SETTING, "10000"):
-        kept = without_objects(objects, objects.where("object_key LIKE 'drop%'"))
-    assert sorted(tuples(kept)) == sorted(("lake", f"keep{n}") for n in range(500))
+    for source in (spark.read.parquet(output), spark.range(500)):
+        objects = source.selectExpr("'lake' AS bucket", keys)
+        with setting(BROADCAST_LIMIT_SETTING, "30000"):
+            kept = gathered(without_objects(objects, objects.where("object_key LIKE 'drop%'")))
+        assert sorted(tuples(kept)) == sorted(("lake", f"keep{n}") for n in range(500))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "apply_rewrapped_keys",
+        "bulk_encrypt_resume",
+        "merge_store_changes",
+        "promote_rotated_copies",
+        "purge_loaded_plaintext",
+        "rotate_manifest_resume",
+        "stream_rotate_changes",
+    ],
+)
+def test_no_payload_is_shuffled_when_decisions_exceed_the_broadcast_limit(
+    spark, folders, setting, monkeypatch, name
+):
+    written, write = [], Run.write
+    monkeypatch.setattr(Run, "write", lambda *call: written.append(call[2]) or write(*call))
+    split = Run.write_split
+    monkeypatch.setattr(
+        Run, "write_split", lambda run, rows, **how: written.append(rows) or split(run, rows, **how)
+    )
+    monkeypatch.setattr("lakeseal.streaming.upserts.FOLD_EVERY", 2)
+    with (
+        setting(BROADCAST_LIMIT_SETTING, str(MIN_PART_BYTES)),
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        assert_right(spark, name, folders["awkward"])
+        assert any("content" in rows.columns for rows in written)
+        assert not any("content" in exchanged_columns(rows) for rows in written)
+
+
+def test_only_copies_and_their_sources_are_decrypted_to_verify(make_tables, setting, monkeypatch):
+    tables, opened = make_tables(*map(sealed, ["a", "re-encrypted/a", "b", "re-encrypted/c"])), []
+
+    def recording(objects, ring):
+        opened.extend(key for (key,) in tuples(objects.select("object_key")))
+        return open_objects(objects, ring)
+
+    monkeypatch.setattr("lakeseal.jobs.finish.open_objects", recording)
+    with setting(BROADCAST_LIMIT_SETTING, "0"):
+        verify_copies(tables.objects, tables.rotation_manifest, tables.ring)
+    assert sorted(opened) == ["a", "re-encrypted/a", "re-encrypted/c"]
 
 
 def test_running_totals_are_exact_when_a_group_spans_many_ranges(spark, setting):

@@ -4,11 +4,14 @@ import pytest
 
 from lakeseal.catalog import named_queries
 from lakeseal.filesystem import SHARED_FOLDER_SETTING
-from lakeseal.jobs.files import export_tree, rotate_tree
+from lakeseal.jobs.files import rotate_tree
+from lakeseal.jobs.tree_conversion import export_tree
 from lakeseal.operators.copies import rotation_outcomes
 from lakeseal.plans.rotation import plan_rotation
 from lakeseal.sources.runs import new_run
+from tests.support.client_objects import client_object
 from tests.support.rows import NEW_KEY, OLD_KEY, b64, sealed, secret
+from tests.support.segmented import segmented
 
 # Made up for the tests.
 PLAINTEXT = b"the confidential payload"
@@ -44,19 +47,23 @@ def test_a_table_with_key_material_is_refused(make_tables, output):
     "name",
     [
         "data_key_reuse_audit",
+        "import_client_library_objects",
         "key_sharing_groups",
         "promote_rotated_copies",
         "recover_lost_keys",
         "replace_leaked_key",
         "rewrap_data_keys",
         "rotate_manifest",
+        "rotate_segmented_objects",
         "stream_rotate_changes",
     ],
 )
 def test_nothing_that_a_query_writes_holds_a_key_or_plaintext(name, make_tables, setting, tmp_path):
     rows = [sealed(key, PLAINTEXT, data_key=DATA_KEY) for key in ("a", "re-encrypted/a")]
     rows.append(sealed("lost", PLAINTEXT, data_key=DATA_KEY, user_metadata=None))
-    tables = make_tables(*rows, changes=rows)
+    large, segments = segmented("a", PLAINTEXT * 2, len(PLAINTEXT))
+    others = {"segmented_objects": [large], "client_objects": [client_object("a", PLAINTEXT, "V2")]}
+    tables = make_tables(*rows, changes=rows, object_segments=segments, **others)
     with (
         setting(SHARED_FOLDER_SETTING, str(tmp_path)),
         setting("spark.sql.parquet.compression.codec", "none"),

@@ -6,44 +6,48 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from lakeseal.jobs.segments import load_in_segments, load_tree_in_segments
-from lakeseal.operators.segments import DamagedSegments, read_range
-from lakeseal.sources.tables import Tables
-from tests.support.rows import plain, tuples, write_folder
+from lakeseal.execution import BROADCAST_LIMIT_SETTING
+from lakeseal.jobs.segment_reads import export_segments, read_ranges
+from lakeseal.jobs.segment_rotation import rotate_segments
+from lakeseal.jobs.segments import load_in_segments, load_tree_in_segments, store_of
+from lakeseal.operators.segments import SegmentedStore, open_segments
+from lakeseal.schemas import RANGE_REQUEST_SCHEMA, SEGMENT_SCHEMA
+from tests.support import aes
+from tests.support.model import segment_place, unwrap
+from tests.support.rows import ARN, NEW_KEY, OLD_KEY, by_key, plain, secret, tuples
+from tests.support.segmented import segmented
+from tests.support.trees import files_below, make_files
 
 SIZES = {"empty": 0, "short": 7, "even": 20, "long": 45, "twin": 45}
 CONTENTS = {key: random.Random(key).randbytes(size) for key, size in SIZES.items()}
-SECOND = "object_key = 'long' AND segment_no = 1"
 
 
-@pytest.fixture(scope="module")
-def tables(spark, tmp_path_factory):
-    objects = [plain(key, content) for key, content in CONTENTS.items()]
-    return Tables(spark, write_folder(tmp_path_factory.mktemp("store"), objects))
-
-
-@pytest.fixture(scope="module")
-def two_loads(tables, tmp_path_factory):
-    steering = (tables.load_manifest, tables.ring, str(tmp_path_factory.mktemp("output")))
-    return [load_in_segments(tables.objects, *steering, 10).read("segments") for _ in range(2)]
-
-
-def joined(pieces):
-    contents = dict.fromkeys(CONTENTS, b"")
-    for _, key, _, piece in sorted(tuples(pieces)):
-        contents[key] += piece
-    return contents
-
-
-@pytest.mark.parametrize("start, stop", [(0, None), (3, 6), (9, 21), (10, 20), (25, 99), (60, 70)])
-def test_any_range_reads_back(tables, two_loads, start, stop):
-    pieces = read_range(two_loads[0], tables.ring, start, stop)
-    assert joined(pieces) == {key: content[start:stop] for key, content in CONTENTS.items()}
-
-
-def test_each_object_has_one_wrapped_key_of_its_own(two_loads):
-    keys = tuples(two_loads[0].select("object_key", "wrapped_key").distinct())
-    assert len(keys) == len({wrapped_key for _, wrapped_key in keys}) == len(CONTENTS)
+def test_loaded_files_are_rotated_and_decrypted_to_the_same_bytes(
+    spark, make_tables, tmp_path, output, setting
+):
+    tables, root = make_tables(), make_files(tmp_path / "tree/lake", CONTENTS).removesuffix("/lake")
+    load = load_tree_in_segments(spark, root, tables.load_manifest, tables.ring, output, 10, 25)
+    loaded = store_of(load)
+    assert loaded.segments.count() == 1 + 1 + 2 + 5 + 5
+    with setting(BROADCAST_LIMIT_SETTING, "0"):
+        rotated = store_of(rotate_segments(loaded, tables.rotation_manifest, tables.ring, output))
+        export_segments(rotated, tables.ring, str(tmp_path / "out"), output)
+    assert files_below(tmp_path / "out/lake/re-encrypted") == CONTENTS
+
+    def data_keys(store, under):
+        rows = by_key(store.objects, "version_id").items()
+        return {id: unwrap(row["wrapped_key"], under, secret(under)) for id, row in rows}
+
+    old_keys, new_keys = data_keys(loaded, OLD_KEY), data_keys(rotated, NEW_KEY)
+    assert len({*old_keys.values(), *new_keys.values()} - {None}) == 2 * len(CONTENTS)
+    assert set(data_keys(rotated, OLD_KEY).values()) == {None}
+    assert tuples(rotated.objects.select("sse_kms_key_id").distinct()) == [(ARN,)]
+    segments = tuples(rotated.segments)
+    assert len({content[:12] for *_, content in segments}) == len(segments)
+    for id, number, content in segments:
+        places = [segment_place(number, is_last) for is_last in (False, True)]
+        assert any(aes.decrypt(new_keys[id], content, place) is not None for place in places)
+        assert all(aes.decrypt(old_keys[id], content, place) is None for place in places)
 
 
 def test_the_time_to_cut_an_object_is_linear_in_its_size(make_tables, output):
@@ -52,51 +56,78 @@ def test_the_time_to_cut_an_object_is_linear_in_its_size(make_tables, output):
     start = time.monotonic()
     run = load_in_segments(tables.objects, tables.load_manifest, tables.ring, output, 4096)
     assert time.monotonic() - start < 45
-    assert run.read("segments").count() == 8192
-
-
-def replacing_second(segments, other):
-    return segments.where(f"NOT ({SECOND})").unionByName(other)
-
-
-TAMPERING = {
-    "changed": lambda own, _: replacing_second(
-        own, own.where(SECOND).withColumn("content", F.expr("overlay(content, x'00000000', 14)"))
-    ),
-    "moved": lambda own, _: own.withColumn(
-        "segment_no", F.expr("if(object_key = 'even', 1 - segment_no, segment_no)")
-    ),
-    "missing": lambda own, _: own.where(f"NOT ({SECOND})"),
-    "cut off": lambda own, _: own.where("segment_no < 4"),
-    "cut off and resized": lambda own, _: own.where("segment_no < 4").withColumn(
-        "object_bytes", F.expr("least(object_bytes, 40)")
-    ),
-    "doubled": lambda own, _: own.union(own.where(SECOND)),
-    "from another object": lambda own, _: replacing_second(
-        own, own.where("object_key = 'twin'").withColumn("object_key", F.lit("long")).where(SECOND)
-    ),
-    "from another load": lambda own, other: replacing_second(own, other.where(SECOND)),
-}
-
-
-@pytest.mark.parametrize("how", TAMPERING)
-def test_reading_fails_after_tampering(tables, two_loads, how):
-    with pytest.raises(DamagedSegments):
-        read_range(TAMPERING[how](*two_loads), tables.ring)
-
-
-def test_a_range_needs_only_its_own_segments(tables, two_loads):
-    incomplete = TAMPERING["missing"](*two_loads)
-    assert joined(read_range(incomplete, tables.ring, 20))["long"] == CONTENTS["long"][20:]
-    with pytest.raises(DamagedSegments, match="lake/long"):
-        read_range(incomplete, tables.ring, 12, 15)
-
-
-def test_files_read_in_several_spans_give_the_same_objects(tables, tmp_path, output):
-    (tmp_path / "tree/lake").mkdir(parents=True)
-    for key, content in CONTENTS.items():
-        (tmp_path / "tree/lake" / key).write_bytes(content)
-    steering = (tables.load_manifest, tables.ring, output)
-    run = load_tree_in_segments(tables.spark, str(tmp_path / "tree"), *steering, 10, span_bytes=25)
-    assert run.read("segments").count() == 1 + 1 + 2 + 5 + 5
-    assert joined(read_range(run.read("segments"), tables.ring)) == CONTENTS
+    assert store_of(run).segments.count() == 8192
+
+
+def test_nothing_of_a_tampered_object_is_written(spark, make_tables, tmp_path, output):
+    # Each takes an object's five segments, those of a second load of it, and another object's.
+    tampering = {
+        "untouched": ("WRITTEN", lambda own, *_: own),
+        "changed": ("SEGMENT_CHANGED", lambda own, *_: own | {1: own[1][::-1]}),
+        "moved": ("SEGMENT_CHANGED", lambda own, *_: own | {0: own[1], 1: own[0]}),
+        "missing": ("SEGMENT_MISSING", lambda own, *_: {n: own[n] for n in (0, 2, 3, 4)}),
+        "cut off": ("SEGMENT_MISSING", lambda own, *_: {n: own[n] for n in range(4)}),
+        "cut off and resized": ("SEGMENT_CHANGED", lambda own, *_: {n: own[n] for n in range(4)}),
+        "from another load": ("SEGMENT_CHANGED", lambda own, again, _: own | {1: again[1]}),
+        "from another object": ("SEGMENT_CHANGED", lambda own, _, other: own | {1: other[1]}),
+    }
+    tables = make_tables(*(plain(key, CONTENTS["long"]) for key in tampering))
+    steering = (tables.load_manifest, tables.ring, output, 10)
+    first, second = (store_of(load_in_segments(tables.objects, *steering)) for _ in range(2))
+    ids = dict(tuples(first.objects.select("object_key", "version_id")))
+    loads = tuples(first.segments), tuples(second.segments)
+
+    def segments(load, key):
+        return {number: content for id, number, content in loads[load] if id == ids[key]}
+
+    rows = [
+        (ids[key], *segment)
+        for key, (_, tamper) in tampering.items()
+        for segment in tamper(segments(0, key), segments(1, key), segments(0, "untouched")).items()
+    ]
+    length = F.expr("if(endswith(object_key, 'resized'), 40, content_length)")
+    objects = first.objects.withColumn("content_length", length)
+    store = SegmentedStore(objects, spark.createDataFrame(rows * 2, SEGMENT_SCHEMA))
+    run = export_segments(store, tables.ring, str(tmp_path / "out"), output)
+    statuses = dict(tuples(run.read("status").select("object_key", "status")))
+    assert statuses == {key: status for key, (status, _) in tampering.items()}
+    assert files_below(tmp_path / "out") == {"lake/untouched": CONTENTS["long"]}
+
+
+def test_a_range_needs_and_decrypts_only_its_own_segments(spark, make_tables, output, monkeypatch):
+    content = random.Random(0).randbytes(95)
+    row, segments = segmented("a", content)
+    tables = make_tables(segmented_objects=[row], object_segments=segments[:1] + segments[2:])
+    ranges = [(3, 6), (9, 10), (20, 29), (29, 41), (85, None), (94, 999)]
+    requests = [(number, row["version_id"], *ends) for number, ends in enumerate(ranges)]
+    opened = set()
+
+    def recording(rows, ring):
+        opened.update(number for (number,) in tuples(rows.select("segment_no")))
+        return open_segments(rows, ring)
+
+    monkeypatch.setattr("lakeseal.jobs.segment_reads.open_segments", recording)
+    store = SegmentedStore(tables.segmented_objects, tables.segments)
+    wanted = spark.createDataFrame(requests, RANGE_REQUEST_SCHEMA)
+    run = read_ranges(store, wanted, tables.ring, output)
+
+    delivered = {}
+    for request, offset, piece, *_ in sorted(tuples(run.read("plaintext"))):
+        assert content[offset:].startswith(piece)
+        delivered[request] = delivered.get(request, b"") + piece
+    good = {0: content[3:7], 2: content[20:30], 3: content[29:42], 4: content[85:], 5: content[94:]}
+    assert delivered == good and opened == {0, 2, 3, 4, 8, 9}
+    assert by_key(run.read("status"), "request_id")[1]["status"] == "SEGMENT_MISSING"
+
+
+@pytest.mark.parametrize(
+    "fault, status", [({"wrapped_key": None}, "LOCKED"), ({}, "SEGMENT_MISSING")]
+)
+def test_a_rotation_sets_a_damaged_object_aside_whole(make_tables, output, fault, status):
+    row, segments = segmented("a", CONTENTS["long"], **fault)
+    tables = make_tables(segmented_objects=[row], object_segments=segments[1:])
+    store = SegmentedStore(tables.segmented_objects, tables.segments)
+    run = rotate_segments(store, tables.rotation_manifest, tables.ring, output)
+    assert tuples(run.read("status").select("status")) == [(status,)]
+    assert tuples(run.read("rule_counts").select("ok", "failed")) == [(0, 1)]
+    assert all(table.isEmpty() for table in store_of(run))

@@ -42,7 +42,7 @@ def test_the_last_matching_rule_wins_even_over_a_longer_prefix(make_tables):
 def test_a_manifest_too_long_to_pin_selects_the_same(make_tables, monkeypatch):
     monkeypatch.setattr("lakeseal.execution.MAX_PINNED_ROWS", 2)
     tables = make_tables(*map(plain, "abcd"), rotation=list(map(rotation_line, "abc")))
-    assert tables.rotation_manifest.prefixes_by_bucket() is None
+    assert tables.rotation_manifest.scope == {"lake": ["a", "b", "c"]}
     assert set(by_key(with_winning_rule(tables.objects, tables.rotation_manifest))) == set("abc")
 
 

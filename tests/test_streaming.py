@@ -6,9 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lakeseal.execution import BROADCAST_LIMIT_SETTING
 from lakeseal.operators.copies import status_of
 from lakeseal.schemas import CHANGE_SCHEMA, VERSION_SCHEMA
+from lakeseal.sources.runs import published_runs
 from lakeseal.sources.tables import Tables
 from lakeseal.streaming.activity import track_rotation_runs, track_write_rates
 from lakeseal.streaming.alerts import alert_on_bad_writes
@@ -17,6 +20,7 @@ from lakeseal.streaming.feeds import read_feed, replay
 from lakeseal.streaming.lag import track_encryption_lag
 from lakeseal.streaming.upserts import UpsertTable
 from lakeseal.streaming.usage import track_key_usage
+from tests.support.plans import nodes_of, rows_scanned
 from tests.support.rows import (
     ARN,
     NOON,
@@ -207,3 +211,27 @@ def test_an_upsert_table_folds_its_batches_without_changing(spark, output, monke
     assert sorted(tuples(table.read())) == sorted(expected.items())
     with pytest.raises(FileNotFoundError, match="missing"):
         table.read_after(4)
+
+
+def test_a_stream_removes_the_folded_runs_that_it_wrote_and_no_others(spark, output, monkeypatch):
+    monkeypatch.setattr("lakeseal.streaming.upserts.FOLD_EVERY", 2)
+    monkeypatch.setattr("lakeseal.streaming.upserts.GRACE_BATCHES", 1)
+    for batches in ([0], [1, 2, 3, 4]):
+        table = UpsertTable(spark, output, ["id"])
+        for batch_id in batches:
+            table.upsert(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert [run.number for run in published_runs(spark, output)] == [0, 3, 4]
+    assert table.read().count() == 5
+
+
+def test_a_lookup_reads_only_its_zones_and_sends_a_hot_key_once_per_task(spark, output, setting):
+    table = UpsertTable(spark, output, ["id"], zone=F.xxhash64("id"))
+    table.upsert(spark.range(0, 400_000, 1, 1), 0)
+    probes = spark.range(0, 30_000, 1, 2).selectExpr("if(id = 9, 123456L, 7L) AS id")
+    with setting(BROADCAST_LIMIT_SETTING, "0"):
+        found = table.read_after(0, probes)
+    assert sorted(found.collect()) == [(7,), (123456,)]
+    assert 0 < rows_scanned(found) < 100_000
+    shuffles = [node for node in nodes_of(found) if node.nodeName() == "Exchange"]
+    of_probes = [node for node in shuffles if "Scan parquet" not in node.toString()]
+    assert [node.metrics().apply("shuffleRecordsWritten").value() for node in of_probes] == [3]
