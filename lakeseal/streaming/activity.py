@@ -12,7 +12,6 @@ from lakeseal.functions.common import count_where, total
 from lakeseal.functions.names import LOADED_PREFIX, ROTATED_PREFIX, is_under
 from lakeseal.operators.keys import with_descriptor
 from lakeseal.schemas import KEY_NAME
-from lakeseal.sources.runs import latest_run, new_run
 from lakeseal.sources.tables import Tables
 from lakeseal.streaming.feeds import StreamJob, replay_versions
 from lakeseal.streaming.upserts import UpsertTable
@@ -52,8 +51,8 @@ def track_rotation_runs(versions: DataFrame, output: str, gap_minutes: int = 30)
     """Group each bucket's writes of rotated copies into runs, which a longer pause separates.
 
     The stream counts per time slot as long as the gap, so that all puts of a slot share a run and
-    a busy bucket is spread over its slots. Joining slots into runs is then a small job, done anew
-    for each batch, which is how a late put comes to join two runs into one.
+    a busy bucket is spread over its slots. A batch writes only the slots that it changes. They are
+    joined into runs when the result is read, which is how a late put comes to join two runs.
     """
     gap = f"INTERVAL {gap_minutes:d} MINUTES"
     slot = F.expr(f"(last_modified - timestamp_ntz '0001-01-01 00:00:00') div {gap}")
@@ -69,14 +68,9 @@ def track_rotation_runs(versions: DataFrame, output: str, gap_minutes: int = 30)
             total("size").alias("bytes"),
         )
     )
-    spark, folder = versions.sparkSession, f"{output}/rotations"
-
-    def write_batch(all_slots: DataFrame, batch_id: int) -> None:
-        with new_run(spark, folder, batch_id) as run:
-            run.write("rotations", _join_slots(all_slots, gap))
-
-    writer = slots.writeStream.outputMode("complete").foreachBatch(write_batch)
-    return StreamJob(spark, writer, output, lambda: latest_run(spark, folder).read("rotations"))
+    table = UpsertTable(versions.sparkSession, f"{output}/slots", ["bucket", "slot", *KEY_NAME])
+    writer = slots.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(table.spark, writer, output, lambda: _join_slots(table.read(), gap))
 
 
 def _join_slots(slots: DataFrame, gap: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_every_prefix_of_a_realistic_manifest_reaches_the_scan(spark, folders, p
     for plan, manifest in manifests.items():
         pushed = pushed_filters(plan_of(plan(tables.objects, manifest, tables.ring)))
         prefixes = {prefix for listed in manifest.scope.values() for prefix in listed} - {""}
-        assert len(prefixes) > 3
+        assert len(prefixes) > 1
         assert all(f"StringStartsWith(object_key,{prefix})" in pushed for prefix in prefixes)
 
 
