@@ -8,10 +8,12 @@ entropy is high for the run's class of characters, unless the allow list explain
 import math
 import string
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeseal.functions.common import using
 from lakeseal.llm.tables import read_table, whole_text
 
 # Known shapes by kind: the pattern, the group that is the secret, and that group's least length.
@@ -59,20 +61,23 @@ def secrets_in(text: Column | str = "text", allow_list: Sequence[str] = ALLOW_LI
 
     Each has a ``kind``, the ``start`` and exclusive ``end`` of its match in code points, and
     ``secret_start``, which skips the name in an assignment. Matches are leftmost and do not overlap
-    within a kind. An ``entropy`` finding is left out if a pattern's secret covers it, and only
-    these are subject to the allow list. Null and empty texts have none; long ones are read whole.
+    within a kind, but one secret can be of several kinds. The allow list applies to ``entropy``
+    alone. Null and empty texts have no findings, and long ones are read whole.
     """
 
     def scan(text: Column) -> Column:
         known = F.concat(*(_known(text, kind) for kind in PATTERNS))
         found = F.array_sort(F.concat(known, _random_looking(text, allow_list)))
-        return F.transform(_let(found, _without_covered), lambda span: span.dropFields("rank"))
+        return F.transform(found, lambda span: span.dropFields("rank"))
 
-    return _let(whole_text(text), scan)
+    return using(whole_text(text), scan)
 
 
 def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
-    """Each row's ``doc_id`` and ``findings``. Rows are scanned alone, whatever their id is."""
+    """Each row's ``doc_id`` and the ``findings`` of ``secrets_in``.
+
+    Rows are scanned alone, also repeated ones and those without an id. An empty table gives none.
+    """
     return docs.select("doc_id", secrets_in("text", allow_list).alias("findings"))
 
 
@@ -100,14 +105,14 @@ def mask_secrets(
             F.split(whole_text(), "").alias("characters"),
             _running(spans["end"], F.greatest).alias("reach"),
         )
-        changed = _let(parts, lambda part: replace(part["characters"], spans, part["reach"]))
+        changed = using(parts, lambda part: replace(part["characters"], spans, part["reach"]))
         return F.when(F.size(spans) > 0, changed).otherwise(F.col("text"))
 
     secrets = F.transform(
         secrets_in("text", allow_list),
         lambda span: F.struct(span["secret_start"].alias("secret_start"), span["end"].alias("end")),
     )
-    return docs.withColumn("text", _let(F.array_sort(secrets), masked))
+    return docs.withColumn("text", using(F.array_sort(secrets), masked))
 
 
 def peak_entropy(run: Column) -> Column:
@@ -117,7 +122,7 @@ def peak_entropy(run: Column) -> Column:
     changes two counts, so it changes two terms of the sum.
     """
     terms = [count * math.log2(count) if count else 0.0 for count in range(WINDOW + 2)]
-    gain = F.lit([after - before for before, after in zip(terms, terms[1:], strict=False)])
+    gain = F.lit([after - before for before, after in pairwise(terms)])
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
@@ -140,7 +145,7 @@ def peak_entropy(run: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
 
     symbols = F.transform(F.split(run, ""), lambda symbol: F.instr(F.lit(ALPHABET), symbol) - 1)
-    return math.log2(WINDOW) - _let(symbols, slide) / WINDOW
+    return math.log2(WINDOW) - using(symbols, slide) / WINDOW
 
 
 def _known(text: Column, kind: str) -> Column:
@@ -165,7 +170,7 @@ def _random_looking(text: Column, allow_list: Sequence[str]) -> Column:
         return ~allowed & (peak_entropy(run) >= needed)
 
     def secret_length(match: Column) -> Column:
-        return F.when(_let(F.rtrim(match, F.lit("=")), is_secret), F.length(match))
+        return F.when(using(F.rtrim(match, F.lit("=")), is_secret), F.length(match))
 
     return _spans(text, "entropy", CANDIDATE, secret_length)
 
@@ -194,22 +199,7 @@ def _spans(
         spans = F.filter(F.zip_with(matches, ends, span), lambda s: s["secret_start"].isNotNull())
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
-
-
-def _without_covered(spans: Column) -> Column:
-    """Ordered spans, less the entropy findings that lie within an earlier span."""
-
-    def uncovered(reach: Column) -> Column:
-        return F.filter(spans, lambda s, at: (s["kind"] != "entropy") | (s["end"] > reach[at]))
-
-    several = _let(_running(spans["end"], F.greatest), uncovered)
-    return F.when(F.size(spans) > 1, several).otherwise(spans)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return using(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -233,7 +223,7 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
 
         return F.aggregate(firsts, F.array(F.lit(0)), append_block)
 
-    return _let(numbers, in_blocks)
+    return using(numbers, in_blocks)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
