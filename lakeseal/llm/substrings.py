@@ -9,6 +9,7 @@ Occurrences are never paired, so a passage in a million documents costs a millio
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,7 +70,7 @@ def cut_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
 
     Each row gives ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed``,
     the ``removed`` spans of word numbers (end exclusive), and its other columns as the struct
-    ``rest``. Words are split at ASCII white space and compared unchanged, by hashes of more than
+    ``rest``. Words are split at ASCII white space and compared unchanged, by hashes of at least
     64 bits. Windows are judged on the input, and a word takes the white space after it along.
 
     Null, empty and short texts stay as they are, and long ones are read whole. Repeats within one
@@ -86,10 +87,13 @@ def cut_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     anchors = Search(in_other_document, np.uint32, buckets)
     windows = Search(in_earlier_document, np.uint64, buckets)
 
+    def find(search: Search, occurrences: Callable, texts: DataFrame) -> DataFrame:
+        # Packs depend on which texts share a batch, so a retried task must see the same order.
+        ordered = texts.sortWithinPartitions("doc_id")
+        return search.find(ordered.mapInArrow(partial(occurrences, cover, search), PACK_SCHEMA))
+
     # Both joins take all of ``rows``, which lets them share one shuffle of the texts.
-    shared = anchors.find(rows.mapInArrow(partial(_anchors, cover, anchors), PACK_SCHEMA))
-    anchored = rows.join(shared, "doc_id", "left")
-    repeats = windows.find(anchored.mapInArrow(partial(_extend, cover, windows), PACK_SCHEMA))
+    repeats = find(windows, _extend, rows.join(find(anchors, _anchors, rows), "doc_id", "left"))
     schema = StructType([rows.schema["doc_id"], rows.schema["rest"], *StructType.fromDDL(_CUT)])
     return rows.join(repeats, "doc_id", "left").mapInArrow(partial(_cut, cover), schema)
 
