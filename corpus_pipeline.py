@@ -6,6 +6,8 @@ changed text. Null and empty texts pass through unless the classifier rejects th
 room in a sequence. Repeated rows share one fate, and an empty table gives an empty plan.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the tables documents and labels")
+    parser.add_argument("plan", help="a new folder for the packing plan")
+    paths = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), paths.corpus).write.parquet(paths.plan)

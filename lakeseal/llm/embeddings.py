@@ -213,7 +213,7 @@ def _close_pairs(
 
 
 def _smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Contract a tile's links, so that a dense group leaves it as one row per member."""
+    """Reduce a tile's links, so that a dense group leaves it as one row per member."""
     roots = np.arange(size)
     while (open_links := roots[a] != roots[b]).any():
         a, b = roots[a[open_links]], roots[b[open_links]]

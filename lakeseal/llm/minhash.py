@@ -147,11 +147,9 @@ def _links(
     )
     members = keep(members.join(distinct.select("id", weight.alias("weight")), "id"))
     wanted = Lookup.measured(members.selectExpr("id AS doc_id")).join_side
-    sets = keep(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-            partial(_full_sets, similarity=similarity), "id long, shingles array<long>"
-        )
-    )
+    in_groups = texts.join(wanted, "doc_id", "left_semi").distinct()
+    full_sets = partial(_full_sets, similarity=similarity)
+    sets = keep(in_groups.mapInArrow(full_sets, "id long, shingles array<long>"))
 
     def compare(marked: DataFrame) -> DataFrame:
         link = partial(_link_blocks, similarity=similarity, min_shared=similarity.min_shared)

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import documents, prose, words_of
-from tests.support.rows import tuples
+from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.support.rows import assert_same_rows, tuples
 
 # Abuse and a credential, both made up for the test.
 INSULT = "you gazzig bixhead"
@@ -57,3 +57,17 @@ def test_a_run_packs_exactly_the_cleaned_words(spark, tmp_path, texts, cleaned):
     write_corpus(spark, tmp_path, texts)
     packed = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "n_tokens")
     assert dict(tuples(packed)) == {id: len(words_of(text)) for id, text in cleaned.items()}
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_lets_odd_but_clean_rows_through(spark, tmp_path, name):
+    write_corpus(spark, tmp_path, {})
+    rows = [*enumerate([*ODD_TEXTS, words("long", 50_000)]), (None, words(0)), *[(9, words(0))] * 2]
+    docs = documents(spark, rows).withColumn("source", F.lit(None).cast("string"))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, str(tmp_path))
+    if stage is corpus_pipeline.pack_sequences:
+        packed = sum(size for (size,) in tuples(result.select("n_tokens")))
+        assert packed == sum(len(words_of(text)) for _, text in rows)
+    else:
+        assert_same_rows(tuples(result), tuples(docs))
