@@ -6,6 +6,8 @@ the substrings that end there probe the sorted piece keys, and a maximum over th
 backpointer. The ids are those of the SentencePiece library, and nothing is shuffled.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,9 +29,9 @@ from lakeseal.llm.tables import read_table
 from lakeseal.llm.words import byte_strings, code_points
 
 # The more text a batch has, the more of its words are repeats that need no search.
-_TEXT_BYTES_PER_BATCH = 6 << 20
+_TEXT_BYTES_PER_BATCH = 2 << 20
 _CHARACTERS_PER_SEARCH = 1 << 18
-_IDS_PER_BATCH = 1 << 20
+_IDS_PER_BATCH = 1 << 18
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
@@ -41,9 +43,10 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     """
 
     @F.arrow_udf("array<int>")
-    def encode_pieces(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, _TEXT_BYTES_PER_BATCH)
-        return pa.concat_arrays([_encode(model, texts[part]) for part in parts])
+    def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, _TEXT_BYTES_PER_BATCH):
+                yield _encode(model, texts[part])
 
     return encode_pieces(F.make_valid_utf8(text))
 
@@ -59,9 +62,11 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     unknown = model.unknown
 
     @F.arrow_udf("binary")
-    def decode_pieces(rows: pa.Array) -> pa.Array:
-        parts = bounded_slices(rows.value_lengths().fill_null(0).to_numpy(), _IDS_PER_BATCH)
-        return pa.concat_arrays([_decode(surfaces, unknown, rows[part]) for part in parts])
+    def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            lengths = rows.value_lengths().fill_null(0).to_numpy()
+            for part in bounded_slices(lengths, _IDS_PER_BATCH):
+                yield _decode(surfaces, unknown, rows[part])
 
     return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 

@@ -6,9 +6,18 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that a folder holds as ``<name>.parquet``."""
+    """The table that a folder holds as ``<name>.parquet``.
+
+    A session that leaves the size of Arrow batches open is given ``BATCH_BYTES``. A batch of texts
+    exists several times over outside the executor's heap, and Spark would let it reach 64 MiB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
