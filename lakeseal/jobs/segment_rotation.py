@@ -56,11 +56,12 @@ def rotate_segments(store: SegmentedStore, manifest: Manifest, ring: Keyring, ou
         settled(OK="true").alias("status"),
     )
     new_key = ["new_wrapped_key", "new_label", "new_version"]
+    data_key = data_key_from(ring, "new_wrapped_key", "new")
     with new_run(plan.sparkSession, output) as run:
         for part in segment_parts(checked, store.segments, *new_key):
             segments = open_segments(part, ring).select(
                 *SEGMENT_NAME,
-                sealed_segment("plaintext", data_key_from(ring, *new_key)).alias("content"),
+                sealed_segment("plaintext", data_key).alias("content"),
                 byte_count("plaintext").alias("plain_bytes"),
                 digest("plaintext").alias("plain_sha256"),
             )

@@ -80,10 +80,9 @@ def load_tree_in_segments(
         {"version_id": F.monotonically_increasing_id(), "last_modified": utc_now()}
     )
     files = _as_segmented(plan, segment_bytes)
-    key = ["new_label", "new_version"]
     span_bytes = max(1, span_bytes // segment_bytes) * segment_bytes
     with new_run(spark, output) as run:
-        planned = files.select(*SEGMENTED_OBJECT_COLUMNS, *key, "status")
+        planned = files.select(*SEGMENTED_OBJECT_COLUMNS, "new_label", "new_version", "status")
         run.write_split(planned, segmented_objects="status = 'READY'", otherwise="failures")
         ready = run.read("segmented_objects")
         tasks = read_task_count(spark, *ready.select(F.count("*"), total("content_length")).first())
@@ -94,7 +93,7 @@ def load_tree_in_segments(
             .withColumn("first_segment", F.expr("span_start div segment_bytes"))
             .repartition(tasks, "version_id", "span_start")
         )
-        data_key = data_key_from(ring, "wrapped_key", *key)
+        data_key = data_key_from(ring, "wrapped_key", "new")
         segments = seal_spans(read_file_spans(spans, root).withColumn("data_key", data_key))
         run.write_all(object_segments=segments.select(SEGMENT_COLUMNS), set_aside=listing.set_aside)
     return run

@@ -4,7 +4,7 @@ A row can refer to several keys, each in a *role* such as ``old``, ``new`` or ``
 three columns: ``<role>_label``, ``<role>_version`` and, once looked up, ``<role>_secret``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeseal.execution import with_column_once
@@ -18,7 +18,7 @@ from lakeseal.functions.descriptors import (
     metadata_entry,
 )
 from lakeseal.functions.key_material import arn_key
-from lakeseal.sources.keyrings import Keyring
+from lakeseal.sources.keyrings import Keyring, secrets_by_name
 
 
 def key_columns(role: str) -> tuple[str, str, str]:
@@ -55,6 +55,12 @@ def with_secret(rows: DataFrame, ring: Keyring, role: str = "kek") -> DataFrame:
     return rows.join(keys, [label, version], "left")
 
 
+def secret_in(ring: Keyring, role: str) -> Column:
+    """A key's bytes, found without a join, which could move the rows or change their order."""
+    label, version, _ = key_columns(role)
+    return secrets_by_name(ring)[F.array(label, version)]
+
+
 def with_key_usable(rows: DataFrame, ring: Keyring) -> DataFrame:
     """Add ``key_usable``: whether the ring can supply the ``kek`` key, null if none is named."""
     usable = F.expr("nvl2(kek_label, kek_secret IS NOT NULL, NULL)")

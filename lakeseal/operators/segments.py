@@ -18,10 +18,10 @@ from lakeseal.functions import crypto
 from lakeseal.functions.common import using
 from lakeseal.functions.status import settled
 from lakeseal.operators.envelope import unwrapped_key
-from lakeseal.operators.keys import with_descriptor, with_secret
+from lakeseal.operators.keys import key_columns, secret_in, with_descriptor, with_secret
 from lakeseal.operators.marks import gathered, marked_parts, with_place
 from lakeseal.schemas import KEY_NAME
-from lakeseal.sources.keyrings import Keyring, secrets_by_name
+from lakeseal.sources.keyrings import Keyring
 
 SEGMENT_NAME = ["version_id", "segment_no"]
 # What it takes, besides the ring, to open a segment of an object.
@@ -94,15 +94,15 @@ def segment_parts(
     return marked_parts(placed, marks, "inner", on=[*SEGMENT_NAME, "place"])
 
 
-def data_key_from(ring: Keyring, wrapped_key: str, label: str, version: str) -> Column:
-    """A data key, unwrapped without a join, which could change the order of the rows."""
-    secret = secrets_by_name(ring)[F.array(label, version)]
-    return crypto.unwrap(wrapped_key, label, version, secret)
+def data_key_from(ring: Keyring, wrapped_key: str, role: str) -> Column:
+    """The data key in a column, unwrapped by the ring key in ``role``."""
+    label, version, _ = key_columns(role)
+    return crypto.unwrap(wrapped_key, label, version, secret_in(ring, role))
 
 
 def open_segments(segments: DataFrame, ring: Keyring) -> DataFrame:
     """Add ``plain_offset``, ``is_last``, and the ``plaintext`` of the segments that are sound."""
-    data_key = data_key_from(ring, "wrapped_key", *KEY_NAME)
+    data_key = data_key_from(ring, "wrapped_key", "kek")
     due_bytes = "least(segment_bytes, content_length - segment_no * segment_bytes)"
     plaintext = crypto.decrypt("content", data_key, _bound_to())
     opened = with_column_once(segments, "plaintext", plaintext)
