@@ -35,8 +35,9 @@ class Closeness:
     """When two vectors are linked, and how their links are searched for.
 
     A pair with exactly ``min_cosine`` is found with a probability of ``recall``, whatever the size
-    of the table, and a closer one more surely. ``cell_size`` is the size aimed at for a cell, and
-    that of the blocks into which a crowded cell is cut.
+    of the table, and a closer one more surely. The pairs of one dense group meet the same lines,
+    so they tend to be missed together. ``cell_size`` is the size aimed at for a cell, and that of
+    the blocks into which a crowded cell is cut.
     """
 
     min_cosine: float = 0.93

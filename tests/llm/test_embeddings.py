@@ -50,11 +50,20 @@ def test_a_search_that_accepts_no_miss_has_exactly_the_links_of_brute_force(hard
     assert_same_rows(tuples(found), expected)
 
 
-def test_a_search_reaches_the_recall_that_it_is_calibrated_for(hard_case):
+def test_the_default_search_finds_nearly_all_links_and_no_others(hard_case):
     vectors, expected = hard_case
-    found = sorted(tuples(embedding_components(vectors, Closeness(recall=0.99, cell_size=64))))
+    found = sorted(tuples(embedding_components(vectors, Closeness(cell_size=64))))
     links, due = (np.array([row[1] for row in rows]) for rows in (found, expected))
-    assert (links <= due).all() and links.sum() >= 0.99 * due.sum()
+    assert (links <= due).all() and links.sum() >= Closeness().recall * due.sum()
+
+
+def test_unrelated_pairs_at_the_threshold_are_found_at_the_calibrated_rate(spark):
+    draw = np.random.default_rng(0)
+    base = unit(draw.standard_normal((3000, 32)))
+    vectors = np.vstack([base, turned(base, 0.930001, draw)]).tolist()
+    rows = spark.createDataFrame([(id, vector, 0) for id, vector in enumerate(vectors)], SCHEMA)
+    found = embedding_components(rows, Closeness(recall=0.9, cell_size=256))
+    assert 0.9 <= found.where("NOT kept").count() / len(base) < 1
 
 
 def test_odd_vectors_link_with_nothing_and_extreme_ones_still_do(spark):
