@@ -145,10 +145,20 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
 
 
-def _project(vectors: np.ndarray, lines: int, *seed: int) -> np.ndarray:
-    """The places of the vectors' directions on random lines, with one row for each line."""
-    directions = np.random.default_rng(seed).standard_normal((lines, vectors.shape[1]))
-    return directions @ vectors.T / np.linalg.norm(vectors, axis=1)
+def _project(vectors: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The places of the vectors' directions on lines, with one row for each line."""
+    return lines @ vectors.T / np.linalg.norm(vectors, axis=1)
+
+
+def _cutting_lines(closeness: Closeness, count: int, dimension: int) -> np.ndarray:
+    return np.random.default_rng([closeness.seed, 1]).standard_normal((count, dimension))
+
+
+def _counting_lines(closeness: Closeness, dimension: int) -> np.ndarray:
+    """Random lines in orthogonal sets, so that no unlucky draw widens the gaps of all pairs."""
+    draw, count = np.random.default_rng([closeness.seed, 2]), closeness.projections
+    sets = draw.standard_normal((math.ceil(count / dimension), dimension, min(count, dimension)))
+    return np.hstack(np.linalg.qr(sets).Q).T[:count] * math.sqrt(dimension)
 
 
 def _place(closeness: Closeness, batches: Batches) -> Batches:
@@ -158,7 +168,8 @@ def _place(closeness: Closeness, batches: Batches) -> Batches:
         for shape in np.unique(shapes, axis=0):
             rows, signs = batch.filter((shapes == shape).all(1)), int(shape[1])
             cuttings = closeness.cuttings(signs)
-            sides = _project(_vectors(rows), cuttings * signs, closeness.seed, 1).T > 0
+            lines = _cutting_lines(closeness, cuttings * signs, dimension=shape[0])
+            sides = _project(_vectors(rows), lines).T > 0
             cells = sides.reshape(len(rows), cuttings, signs) @ (1 << np.arange(signs))
             offsets = cuttings * np.arange(len(rows) + 1)
             yield rows.append_column("cells", lists(offsets, cells.ravel()))
@@ -195,7 +206,8 @@ def _close_pairs(
     closeness: Closeness, left: pa.Table, right: pa.Table, same: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     queries, targets = _vectors(left), _vectors(right)
-    places = (_project(v, closeness.projections, closeness.seed, 2) for v in (queries, targets))
+    lines = _counting_lines(closeness, dimension=queries.shape[1])
+    places = _project(queries, lines), _project(targets, lines)
     passing = count_collisions(*places, closeness.half_window) >= closeness.min_collisions
     a, b = np.nonzero(np.triu(passing, 1) if same else passing)
 
