@@ -520,9 +520,11 @@ def export_files(spark: SparkSession, store: str, root: str, output: str) -> Run
 
 
 @command
-def import_files(spark: SparkSession, root: str, output: str) -> Run:
-    """Read a file tree into an object table, without decrypting."""
-    return tree_conversion.import_tree(spark, root, output)
+def import_files(
+    spark: SparkSession, root: str, output: str, value_bytes: int = tree_conversion.VALUE_BYTES
+) -> Run:
+    """Read a file tree into an object table, and large files into spans, without decrypting."""
+    return tree_conversion.import_tree(spark, root, output, value_bytes)
 
 
 @command

@@ -120,7 +120,7 @@ def test_a_large_file_is_imported_loaded_and_rotated(spark, make_tables, tmp_pat
         digest = hashlib.file_digest(file, "sha256").hexdigest()
     loaded, rotated = str(tmp_path / "loaded"), str(tmp_path / "rotated")
 
-    imported = import_tree(spark, root, output, value_bytes=size - 1)
+    imported = import_tree(spark, root, output)
     assert tuples(imported.read("objects").select("size", "content_sha256")) == [(size, digest)]
     assert imported.read("spans").selectExpr("sum(octet_length(content))").first()[0] == size
     runs = [
