@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Keep, materialize
+from lakeseal.execution import Keep, materialize, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,6 +29,23 @@ def attach_to_smallest(edges: DataFrame, keep: Keep) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def with_lowest(links: DataFrame, end: str) -> DataFrame:
+    """Add to links with ``a > b`` the ``lowest`` among the node at one ``end`` and its neighbours.
+
+    One node can be in most of the links. They are therefore joined by node and salt, and a node's
+    answer is repeated for just those salts that its links have.
+    """
+    salt = F.pmod(F.xxhash64("a", "b"), F.lit(shuffle_partitions(links)))
+    salted = links.withColumn("salt", salt)
+    answers = (
+        salted.selectExpr(f"stack(2, a, b, NULL, {end}, {end}, salt) AS ({end}, near, salt)")
+        .groupBy(end)
+        .agg(F.min("near").alias("lowest"), F.collect_set("salt").alias("salts"))
+        .select(end, "lowest", F.explode("salts").alias("salt"))
+    )
+    return salted.join(answers, [end, "salt"]).select("a", "b", "lowest")
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater node ``a`` to its smaller node ``b``."""
     return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
@@ -36,14 +53,12 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its smallest neighbour."""
-    lowest = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("lowest"))
-    return _downward(links.join(lowest, "b", "left").selectExpr("a", "coalesce(lowest, b) AS b"))
+    return _downward(with_lowest(links, "b").selectExpr("a", "lowest AS b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("a").agg(F.min("b").alias("lowest"))
-    return _downward(links.join(lowest, "a").select("b", "lowest").union(lowest).toDF("a", "b"))
+    return _downward(with_lowest(links, "a").selectExpr("if(b = lowest, a, b) AS a", "lowest AS b"))
 
 
 def _are_stars(links: DataFrame) -> bool:
