@@ -17,8 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.execution import materialize, working_tables
-from lakeseal.llm.skew import shuffle_partitions
+from lakeseal.execution import materialize, shuffle_partitions, working_tables
 from lakeseal.sources.file_trees import map_rows
 
 INDEX_FIELDS = (

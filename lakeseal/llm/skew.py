@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeseal.execution import Keep
+from lakeseal.execution import Keep, shuffle_partitions
 
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 64
@@ -16,11 +16,6 @@ MIN_HOT_ROWS = 64
 Compare = Callable[[pa.Table, pa.Table, bool], pa.Table]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Inner join with a table that has one row per key, whose ``n_rows`` counts that key's rows.
 
@@ -36,14 +31,22 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
 
 
 def compare_in_tiles(
-    members: DataFrame, payloads: DataFrame, compare: Compare, schema: str, keep: Keep
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Compare,
+    schema: str,
+    keep: Keep,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Let every ``active`` member of a ``group`` meet each other member exactly once.
 
     A group is cut into blocks whose ``weight`` adds up to about 1, and ``compare`` gets two blocks
-    at a time, with the columns that ``payloads`` has for each ``id``. So no task holds more than
-    two blocks, however large the group. Members that are not active do not meet each other.
+    at a time, joined with ``payloads`` on the columns that both tables have. So no task holds more
+    than two blocks, however large the group. Members that are not active do not meet each other.
+    A member that meets more than ``fan_out`` blocks is copied for them by several tasks.
     """
+    identity = [name for name in payloads.columns if name in members.columns]
+    hashed = f"xxhash64({', '.join(identity)})"
     sizes = members.groupBy("group").agg(
         F.count("*").alias("n_rows"),
         F.count_if("active").alias("n_active"),
@@ -53,14 +56,13 @@ def compare_in_tiles(
     placed = join_groups(members, keep(sizes.where("n_rows > 1 AND n_active > 0")), "group")
     blocks = placed.selectExpr(
         *members.drop("active", "weight").columns,
-        "if(active, pmod(xxhash64(id), active_blocks),"
-        " active_blocks + pmod(xxhash64(id), other_blocks)) AS block",
+        f"if(active, pmod({hashed}, active_blocks),"
+        f" active_blocks + pmod({hashed}, other_blocks)) AS block",
         "active_blocks + if(active, other_blocks, 0) AS partners",
         "n_active = 1 AS alone",
     )
     tiles = (
-        blocks.join(payloads, "id")
-        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+        _for_each_partner(blocks.join(payloads, identity), fan_out)
         .where("NOT (alone AND block = partner)")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partners", "partner", "alone")
@@ -72,3 +74,12 @@ def compare_in_tiles(
         return compare(left, right, low == high)
 
     return tiles.groupBy("group", "low", "high").applyInArrow(compare_tile, schema)
+
+
+def _for_each_partner(rows: DataFrame, fan_out: int) -> DataFrame:
+    """Repeat each row for every ``partner`` below ``partners``, in stripes of ``fan_out``."""
+    stripes = rows.withColumn("stripe", F.expr(f"explode(sequence(0, partners - 1, {fan_out}))"))
+    is_wide = F.col("partners") > fan_out
+    dealt = stripes.where(is_wide).repartition(shuffle_partitions(rows), "group", "block", "stripe")
+    partner = F.expr(f"explode(sequence(stripe, least(stripe + {fan_out}, partners) - 1))")
+    return stripes.where(~is_wide).union(dealt).withColumn("partner", partner).drop("stripe")

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeseal.execution import shuffle_partitions
 from lakeseal.llm.arrays import Batches, covered, flat, lists, owners_of, small_batches
 from lakeseal.llm.occurrences import PACK_SCHEMA, Search, in_earlier_document, in_other_document
-from lakeseal.llm.skew import shuffle_partitions
 from lakeseal.llm.tables import read_table
 from lakeseal.llm.words import Words, byte_strings, window_hashes, window_starts
 

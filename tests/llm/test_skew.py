@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from lakeseal.execution import working_tables
@@ -18,7 +19,8 @@ def test_rows_of_a_hot_key_stay_in_their_partitions(spark, setting):
     assert len({partition for _, key, partition in joined if key == -1}) == 6
 
 
-def test_active_members_meet_everyone_once_in_small_tiles(spark):
+@pytest.mark.parametrize("fan_out", [2, 4, 4096])
+def test_active_members_meet_everyone_once_in_small_tiles(spark, fan_out):
     def meetings(left, right, same):
         a, b = left["name"].to_pylist(), right["name"].to_pylist()
         pairs = [sorted((x, y)) for x in a for y in b if x < y or not same]
@@ -31,7 +33,7 @@ def test_active_members_meet_everyone_once_in_small_tiles(spark):
     payloads = spark.range(90).selectExpr("id", "id AS name")
     with working_tables(spark, "test") as keep:
         columns = "pair array<long>, size long"
-        met = tuples(compare_in_tiles(members, payloads, meetings, columns, keep))
+        met = tuples(compare_in_tiles(members, payloads, meetings, columns, keep, fan_out))
     pairs = combinations(range(90), 2)
     expected = [[a, b] for a, b in pairs if a // 80 == b // 80 and 0 in (a % 3, b % 3)]
     assert sorted(pair for pair, _ in met) == expected
