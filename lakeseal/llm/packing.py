@@ -13,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeseal.execution import materialize
-from lakeseal.llm.arrays import text_slices
+from lakeseal.llm.arrays import lists, offsets_of, ranges, run_starts, text_slices
 from lakeseal.llm.tables import read_table
 from lakeseal.llm.words import Words
 
@@ -65,34 +66,46 @@ def pack_documents(
     A document whose length is null, zero or negative gets one row without tokens or a place. Every
     row is packed, also a repeated one or one without an id. An empty table gives no rows.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("There must be permitted sequence lengths, all of them positive")
-    longest = max(costs)
     lengths = docs.select("doc_id", n_tokens).toDF("doc_id", "length")
-    # Equal rows are numbered, so that even a great many of them spread over all shards.
-    counted = lengths.groupBy(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.expr("greatest(bigint(length), 0)").alias("length"),
-    ).agg(F.count("*").alias("repeats"))
-    chunks = (
-        materialize(counted, "lengths")
-        .selectExpr("*", "explode(sequence(1, repeats)) AS repeat")
-        .selectExpr("*", f"explode(sequence(0, greatest(length - 1, 0) DIV {longest})) AS chunk_no")
-        .withColumn("first_token", F.col("chunk_no") * longest)
-        .withColumn("n_tokens", F.expr(f"least(length - first_token, {longest})"))
-    )
-    filled = chunks.where("n_tokens > 0")
-    shards = max(1, math.ceil(filled.count() / shard_chunks))
-    shard = F.pmod(F.xxhash64("doc_id", "length", "repeat", "chunk_no"), F.lit(shards))
-    schema = ", ".join(f"{name} long" for name in _CHUNK + _PLACE)
+    chunks, shards = _dealt_chunks(lengths, costs, shard_chunks)
     return (
-        filled.select(*_CHUNK, shard.alias("shard"))
+        chunks.where("n_tokens > 0")
+        .select(*_CHUNK, "shard")
         .groupBy("shard")
-        .applyInArrow(partial(_pack_shard, dict(costs), shards), schema)
+        .applyInArrow(partial(_pack_shard, dict(costs), shards), _longs(*_CHUNK, *_PLACE))
         .unionByName(chunks.where("n_tokens = 0").select(*_CHUNK), allowMissingColumns=True)
     )
 
 
+def pack_tokens(
+    docs: DataFrame,
+    token_ids: Column | str,
+    pad_id: int,
+    costs: Costs = DEFAULT_COSTS,
+    shard_chunks: int = 4096,
+) -> DataFrame:
+    """Pack arrays of token ids as ``pack_documents`` does, and give the sequences themselves.
+
+    A row has a ``sequence_id``, its ``token_ids``, padded to a permitted length, and its ``chunks``
+    in order, whose ``offset`` and ``n_tokens`` are the borders for an attention mask. Long arrays
+    are cut and lose nothing, null and empty ones take no room, and a null token becomes ``pad_id``.
+    Every row is packed, also a repeated one or one without an id. An empty table gives no rows.
+    """
+    rows = docs.select("doc_id", token_ids).toDF("doc_id", "tokens")
+    rows = rows.withColumns({"length": F.array_size("tokens"), "digest": F.xxhash64("tokens")})
+    chunks, shards = _dealt_chunks(rows, costs, shard_chunks)
+    held = f"array<struct<{_longs(*_CHUNK, 'offset')}>>"
+    return (
+        chunks.where("n_tokens > 0")
+        .selectExpr(*_CHUNK, "shard", "slice(tokens, int(first_token) + 1, int(n_tokens)) tokens")
+        .groupBy("shard")
+        .applyInArrow(
+            partial(_fill_shard, dict(costs), shards, pad_id),
+            f"sequence_id long, token_ids array<int>, chunks {held}",
+        )
+    )
+
+
 def sequence_usage(packed: DataFrame) -> DataFrame:
     """Per ``sequence_length``: the number of sequences, their tokens and their padding."""
     return (
@@ -145,12 +158,56 @@ def _open_bin(size: int, unclaimed: list[int], costs: Costs) -> int:
     return length
 
 
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _dealt_chunks(rows: DataFrame, costs: Costs, shard_chunks: int) -> tuple[DataFrame, int]:
+    """Each row's chunks, cut by its ``length`` and dealt to a ``shard``, and the shard count."""
+    if not costs or min(costs) < 1:
+        raise ValueError("There must be permitted sequence lengths, all of them positive")
+    longest = max(costs)
+    typed = {"doc_id": F.expr("bigint(doc_id)"), "length": F.expr("greatest(bigint(length), 0)")}
+    # Equal rows are numbered, so that even a great many of them spread over all shards.
+    counted = rows.withColumns(typed).groupBy(rows.columns).agg(F.count("*").alias("repeats"))
+    chunks = (
+        materialize(counted, "lengths")
+        .selectExpr("*", "explode(sequence(1, repeats)) AS repeat")
+        .selectExpr("*", f"explode(sequence(0, greatest(length - 1, 0) DIV {longest})) AS chunk_no")
+        .withColumn("first_token", F.col("chunk_no") * longest)
+        .withColumn("n_tokens", F.expr(f"least(length - first_token, {longest})"))
+    )
+    shards = max(1, math.ceil(chunks.where("n_tokens > 0").count() / shard_chunks))
+    hashed = F.xxhash64(*rows.drop("tokens").columns, "repeat", "chunk_no")
+    return chunks.withColumn("shard", F.pmod(hashed, F.lit(shards))), shards
+
+
 def _pack_shard(costs, shards, chunks):
     order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("chunk_no", "ascending")]
     chunks = chunks.sort_by(order)
     bins, offsets, lengths = map(np.array, best_fit(chunks["n_tokens"].to_pylist(), costs))
     places = [bins * shards + chunks["shard"].to_numpy(), lengths[bins], offsets]
-    return pa.table([*chunks.select(_CHUNK).columns, *places], list(_CHUNK + _PLACE))
+    chunks = chunks.drop_columns("shard")
+    return pa.table([*chunks.columns, *places], [*chunks.column_names, *_PLACE])
+
+
+def _fill_shard(costs, shards, pad_id, chunks):
+    order = [("sequence_id", "ascending"), ("offset", "ascending")]
+    placed = _pack_shard(costs, shards, chunks).sort_by(order)
+    opens = run_starts(placed["sequence_id"].to_numpy())
+    starts = offsets_of(placed["sequence_length"].to_numpy()[opens])
+    firsts = starts[np.cumsum(opens) - 1] + placed["offset"].to_numpy()
+    token_ids = np.full(starts[-1], pad_id, np.int32)
+    tokens = pc.list_flatten(placed["tokens"]).fill_null(pad_id).to_numpy()
+    token_ids[ranges(firsts, placed["n_tokens"].to_numpy())] = tokens
+    held = placed.select([*_CHUNK, "offset"]).to_struct_array().combine_chunks()
+    return pa.table(
+        {
+            "sequence_id": placed["sequence_id"].filter(opens),
+            "token_ids": lists(starts, token_ids),
+            "chunks": lists(np.append(np.flatnonzero(opens), len(placed)), held),
+        }
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from lakeseal.llm.packing import (
     DEFAULT_COSTS,
     best_fit,
     pack_documents,
+    pack_tokens,
     packed_sequences,
     sequence_usage,
     transformer_costs,
     word_count,
 )
-from tests.llm.support import ODD_TEXTS, documents, words_of
+from tests.llm.support import ODD_TEXTS, documents, with_clashes, words_of
 from tests.support.rows import assert_same_rows, tuples
 
 
@@ -55,6 +56,31 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
     assert_same_rows(tuples(pack_documents(docs.repartition(7), word_count(), costs, 50)), packed)
 
 
+def test_sequences_give_back_every_token_of_every_row(spark):
+    rows = [(id, list(range(1000 * id, 1000 * id + id * 7 % 45))) for id in range(1, 120)]
+    rows += [(200, list(range(5000))), (201, None), (202, []), (203, [5, None]), (None, [1, 2])]
+    rows += [rows[0]] * 40 + [(1, [9] * 7)]
+    docs = with_clashes(spark.createDataFrame(rows, "doc_id long, ids array<int>"))
+    packed = pack_tokens(docs, "ids", -1, {8: 8, 16: 17, 32: 36}, shard_chunks=64).collect()
+    assert len({row.sequence_id for row in packed}) == len(packed)
+    found = []
+    for _, token_ids, chunks in packed:
+        end = 0
+        for id, _, first_token, n_tokens, offset in chunks:
+            assert offset == end
+            end += n_tokens
+            found.append((id, first_token, token_ids[offset:end]))
+        assert len(token_ids) == min(length for length in (8, 16, 32) if length >= end)
+        assert set(token_ids[end:]) <= {-1}
+    expected = [
+        (id, first, [-1 if token is None else token for token in ids[first : first + 32]])
+        for id, ids in rows
+        for first in range(0, len(ids or []), 32)
+    ]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert pack_tokens(docs.limit(0), "ids", -1).collect() == []
+
+
 def test_an_item_goes_where_it_leaves_the_least_room():
     assert best_fit([7, 4, 4, 2], {10: 10})[0] == [0, 1, 1, 1]
 
