@@ -7,9 +7,12 @@ count reaches what a pair at the threshold reaches with near certainty.
 
 Counting is done within cells, so that its cost does not grow with the square of a label's rows. The
 signs of further projections cut a label into cells, in as many independent ways as recall needs.
+A row goes to its cells as one byte per line. Its vector, however long, follows only to those cells
+in which it has a pair to verify.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,8 +30,14 @@ from lakeseal.operators.components import attach_to_smallest
 
 # Half a window's width, in standard deviations of the gap between two vectors at the threshold.
 WINDOW_DEVIATIONS = 1.5
+# Places on a line have unit variance. They are rounded to this many steps a unit, to fit a byte.
+STEPS_PER_UNIT = 32
 _VALUES_PER_STEP = 1 << 20
 
+# A variant tells apart different rows that have the same id.
+_IDENTITY = ["id", "variant"]
+_MEMBER = ["group", "cutting", *_IDENTITY]
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -54,6 +63,11 @@ class Closeness:
     def half_window(self) -> float:
         return WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.min_cosine)
 
+    @property
+    def half_window_steps(self) -> int:
+        """Half a window for rounded places, wide enough to keep every collision of exact ones."""
+        return math.ceil(self.half_window * STEPS_PER_UNIT)
+
     @property
     def min_collisions(self) -> int:
         """The count that passes. It may cost half of the accepted misses, and cells the rest."""
@@ -73,7 +87,8 @@ def embedding_components(vectors: DataFrame, closeness: Closeness = Closeness())
     have the minimum cosine in double precision. A component is named after its smallest id, which
     is the one kept. A row links with nothing if its id or label is null, or its vector is null,
     empty or zero or holds a null or non-finite value. Repeated rows are linked with each other and
-    get equal results. An empty table gives no rows.
+    get equal results. Different rows with one id count their own links, and what they reach is one
+    component. An empty table gives no rows.
     """
     usable = F.expr(
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -93,11 +108,13 @@ def embedding_components(vectors: DataFrame, closeness: Closeness = Closeness())
             .groupBy("digest")
             .agg(F.min("vec_id"), F.count("*"), F.first("space"), F.first("vector"))
             .toDF("digest", "id", "copies", "space", "vector")
+            .withColumn("variant", F.hash("digest"))
         )
         found = keep(_search(distinct.drop("digest"), closeness, keep))
         attached = attach_to_smallest(found.selectExpr("id AS a", "reaches AS b"), keep)
+        counts = found.groupBy(_IDENTITY).agg(F.sum("links").alias("links"))
         classes = (
-            distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+            distinct.join(counts, _IDENTITY, "left")
             .join(attached.withColumnRenamed("node", "id"), "id", "left")
             .selectExpr(
                 "digest",
@@ -121,24 +138,31 @@ def _search(distinct: DataFrame, closeness: Closeness, keep: Keep) -> DataFrame:
     sizes = keep(distinct.groupBy("space").agg(F.count("*").alias("n_rows")))
     signs = F.greatest(F.ceil(F.log2(F.col("n_rows") / closeness.cell_size)), F.lit(0))
     sized = join_groups(distinct, sizes, "space").withColumn("signs", signs).drop("n_rows")
-    columns = f"{sized.schema.toNullable().toDDL()}, cells array<long>"
+    columns = f"{sized.schema.toNullable().toDDL()}, cells array<int>, places array<byte>"
     placed = keep(sized.mapInArrow(partial(_place, closeness), columns))
-    members = placed.selectExpr("id", "space", "posexplode(cells) AS (cutting, cell)").select(
-        F.concat_ws(" ", "cutting", "cell", "space").alias("group"),
-        "id",
-        "cutting",
-        F.lit(True).alias("active"),
-        F.lit(1 / closeness.cell_size).alias("weight"),
+    members = placed.selectExpr("*", "posexplode(cells) AS (cutting, cell)").withColumn(
+        "group", F.concat_ws(" ", "cutting", "cell", "space")
     )
-    payloads = placed.select("id", "copies", "vector", "cells")
-    link = partial(_link_blocks, closeness)
-    return compare_in_tiles(members, payloads, link, "id long, links long, reaches long", keep)
+
+    def in_tiles(rows: DataFrame, compare: Callable, schema: str, *needed: str) -> DataFrame:
+        alike = {"active": F.lit(True), "weight": F.lit(1 / closeness.cell_size)}
+        rows = rows.select(_MEMBER).withColumns(alike)
+        payloads = placed.select(*_IDENTITY, "cells", "places", *needed)
+        return compare_in_tiles(rows, payloads, partial(compare, closeness), schema, keep)
+
+    candidates = in_tiles(members, _candidates, "group string, cutting int, id long, variant int")
+    links = "id long, variant int, links long, reaches long"
+    return in_tiles(keep(candidates.distinct()), _link_blocks, links, "copies", "vector")
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat(column)[0].reshape(len(column), -1)
 
 
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return lists(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+
+
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Doubles, scaled by powers of two, which changes no cosine and keeps squares in range."""
     vectors = _matrix(rows["vector"]).astype(np.float64)
@@ -161,18 +185,24 @@ def _counting_lines(closeness: Closeness, dimension: int) -> np.ndarray:
     return np.hstack(np.linalg.qr(sets).Q).T[:count] * math.sqrt(dimension)
 
 
+def rounded_places(vectors: np.ndarray, closeness: Closeness) -> np.ndarray:
+    """One byte for each line and vector. Clipping far places only brings them closer together."""
+    places = _project(vectors, _counting_lines(closeness, dimension=vectors.shape[1]))
+    return np.floor(places * STEPS_PER_UNIT).clip(-128, 127).astype(np.int8)
+
+
 def _place(closeness: Closeness, batches: Batches) -> Batches:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         shapes = np.column_stack([lengths, batch["signs"].to_numpy()])
         for shape in np.unique(shapes, axis=0):
             rows, signs = batch.filter((shapes == shape).all(1)), int(shape[1])
-            cuttings = closeness.cuttings(signs)
+            vectors, cuttings = _vectors(rows), closeness.cuttings(signs)
             lines = _cutting_lines(closeness, cuttings * signs, dimension=shape[0])
-            sides = _project(_vectors(rows), lines).T > 0
+            sides = _project(vectors, lines).T > 0
             cells = sides.reshape(len(rows), cuttings, signs) @ (1 << np.arange(signs))
-            offsets = cuttings * np.arange(len(rows) + 1)
-            yield rows.append_column("cells", lists(offsets, cells.ravel()))
+            rows = rows.append_column("cells", _row_lists(cells.astype(np.int32)))
+            yield rows.append_column("places", _row_lists(rounded_places(vectors, closeness).T))
 
 
 def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: float) -> np.ndarray:
@@ -189,40 +219,48 @@ def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: floa
     return counts
 
 
-def _link_blocks(closeness: Closeness, left: pa.Table, right: pa.Table, same: bool) -> pa.Table:
-    a = b = np.zeros(0, np.int64)
-    if len(left) and len(right):
-        a, b = _close_pairs(closeness, left, right, same)
-    ids, nodes = np.unique(np.append(left["id"], right["id"]), return_inverse=True)
-    ends = nodes[a], nodes[len(left) + b]
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, ends[0], right["copies"].to_numpy()[b])
-    np.add.at(links, ends[1], left["copies"].to_numpy()[a])
-    reaches = ids[_smallest_reachable(len(ids), *ends)]
-    return pa.table({"id": ids, "links": links, "reaches": reaches}).filter(links > 0)
-
-
-def _close_pairs(
+def _colliding_pairs(
     closeness: Closeness, left: pa.Table, right: pa.Table, same: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    queries, targets = _vectors(left), _vectors(right)
-    lines = _counting_lines(closeness, dimension=queries.shape[1])
-    places = _project(queries, lines), _project(targets, lines)
-    passing = count_collisions(*places, closeness.half_window) >= closeness.min_collisions
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A tile's rows, and the two row numbers of each pair whose count passes."""
+    rows = left if same else pa.concat_tables([left, right])
+    if not (len(left) and len(right)):
+        return rows, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places = (_matrix(block["places"]).T.astype(np.int16, "C") for block in (left, right))
+    passing = count_collisions(*places, closeness.half_window_steps) >= closeness.min_collisions
     a, b = np.nonzero(np.triu(passing, 1) if same else passing)
+    b = b + len(rows) - len(right)
 
     # A pair counts only in the first cutting that puts it in one cell.
-    left_cells, right_cells = _matrix(left["cells"]), _matrix(right["cells"])
-    for earlier in range(left["cutting"][0].as_py()):
-        new = left_cells[a, earlier] != right_cells[b, earlier]
+    for earlier in _matrix(rows["cells"]).T[: rows["cutting"][0].as_py()]:
+        new = earlier[a] != earlier[b]
         a, b = a[new], b[new]
+    return rows, a, b
+
 
-    products, step = np.zeros(len(a)), max(1, _VALUES_PER_STEP // queries.shape[1])
+def _candidates(closeness: Closeness, left: pa.Table, right: pa.Table, same: bool) -> pa.Table:
+    rows, a, b = _colliding_pairs(closeness, left, right, same)
+    return rows.select(_MEMBER).filter(np.bincount(np.append(a, b), minlength=len(rows)) > 0)
+
+
+def _link_blocks(closeness: Closeness, left: pa.Table, right: pa.Table, same: bool) -> pa.Table:
+    rows, a, b = _colliding_pairs(closeness, left, right, same)
+    close = _cosines(_vectors(rows), a, b) >= closeness.min_cosine
+    a, b = a[close], b[close]
+    links = np.zeros(len(rows), np.int64)
+    np.add.at(links, np.append(a, b), rows["copies"].to_numpy()[np.append(b, a)])
+    ids, nodes = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    reaches = ids[_smallest_reachable(len(ids), nodes[a], nodes[b])][nodes]
+    found = {"id": rows["id"], "variant": rows["variant"], "links": links, "reaches": reaches}
+    return pa.table(found).filter(links > 0)
+
+
+def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    products, step = np.zeros(len(a)), max(1, _VALUES_PER_STEP // vectors.shape[1])
     for part in (slice(start, start + step) for start in range(0, len(a), step)):
-        products[part] = np.einsum("ij,ij->i", queries[a[part]], targets[b[part]])
-    norms = np.linalg.norm(queries, axis=1)[a] * np.linalg.norm(targets, axis=1)[b]
-    close = products / norms >= closeness.min_cosine
-    return a[close], b[close]
+        products[part] = np.einsum("ij,ij->i", vectors[a[part]], vectors[b[part]])
+    norms = np.linalg.norm(vectors, axis=1)
+    return products / (norms[a] * norms[b])
 
 
 def _smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

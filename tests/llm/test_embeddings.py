@@ -6,6 +6,7 @@ from lakeseal.llm.embeddings import (
     count_collisions,
     embedding_components,
     near_duplicate_embeddings,
+    rounded_places,
 )
 from tests.llm.support import assert_matches_sql, smallest_reachable, with_clashes
 from tests.support.rows import assert_same_rows, tuples
@@ -87,5 +88,23 @@ def test_collisions_are_counted_exactly_and_few_distant_pairs_pass():
         assert (counts >= closeness.min_collisions).mean() < 0.001
 
 
+@pytest.mark.parametrize("dimension", [64, 768])
+def test_one_byte_a_line_tells_pairs_at_the_threshold_from_distant_ones(dimension):
+    draw, closeness = np.random.default_rng(0), Closeness()
+    base = unit(draw.standard_normal((500, dimension)))
+    sides = base, turned(base, closeness.min_cosine, draw)
+    places = (rounded_places(side, closeness).astype(np.int16) for side in sides)
+    passing = count_collisions(*places, closeness.half_window_steps) >= closeness.min_collisions
+    assert passing.diagonal().all() and passing[~np.eye(500, dtype=bool)].mean() < 0.002
+
+
+def test_different_rows_with_one_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 1), (1, [1.0, 0.0, 0.0], 0), (1, [-1.0, 0.0], 0)]
+    rows += [(2, [1.0, 0.1], 0), (3, [0.1, 1.0], 0), (4, [1.0, 0.1, 0.0], 0)]
+    expected = [(1, 1, 1, True)] * 2 + [(1, 0, 1, True)] * 2
+    expected += [(2, 1, 1, False), (3, 0, 3, True), (4, 1, 1, False)]
+    assert_same_rows(tuples(embedding_components(spark.createDataFrame(rows, SCHEMA))), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_components(spark.createDataFrame([], SCHEMA)).collect() == []
