@@ -1,6 +1,7 @@
 """Streams across restarts, repeated batches and awkward arrival orders."""
 
 import shutil
+from contextlib import nullcontext
 from datetime import timedelta
 from pathlib import Path
 
@@ -151,6 +152,38 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path,
     assert spark.conf.getAll == before
 
 
+def test_dropping_repeats_takes_one_state_lookup_per_row(spark, tmp_path, output):
+    feed, puts = Feed(spark, tmp_path, VERSIONS), [plain(str(n)) for n in range(100)]
+    feed.deliver(*puts, *puts[:10])
+    query = track_write_rates(feed.stream(), output).start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    states = {state.operatorName: state for state in query.recentProgress[0].stateOperators}
+    calls = states["dedupe"].customMetrics
+    assert (calls["rocksdbGetCount"], calls["rocksdbPutCount"]) == (110, 100)
+
+
+def test_odd_and_repeated_versions_count_once_whether_or_not_state_rows_are_counted(
+    spark, setting, tmp_path, output
+):
+    feed = Feed(spark, tmp_path, VERSIONS)
+    versions = [
+        plain("re-encrypted/a", **at(-61)),
+        plain("encrypted/a", size=None),
+        plain("", is_delete_marker=True),
+        plain(None, bucket=None, last_modified=None),
+    ]
+    for counted, share in (("true", versions[:2]), (None, versions * 2), ("true", versions)):
+        feed.deliver(*share)
+        name = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+        with setting(name, counted) if counted else nullcontext():
+            days = track_write_rates(feed.stream(), output).catch_up()
+    expected = [("lake", NOON.date(), 2, 1, 4, 1, 1, 1), (None, None, 1, 0, 4, 0, 0, 0)]
+    assert_same_rows(tuples(days), expected)
+
+
 def test_a_put_goes_from_pending_to_overdue_to_encrypted(make_tables, tmp_path, output):
     tables = make_tables()
     feed = Feed(tables.spark, tmp_path, VERSIONS)
