Shuffle the version feed once, not twice, in key_usage_by_day

Symptom: key_usage_by_day wrote and read 55 MB of shuffle for 0.02 GB of input.
Evidence: Nearly every version crossed two shuffles: 28 MB by object and day to find each day's last version, then 20 MB by object to find the next day.
Fix: Days are grouped as session windows, which Spark still reduces within each task but shuffles by object alone, so one shuffle and sort serve both steps. A 128-bit SHA-256 id stands in for the object's name to keep that sort small. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 192 -> 195 s, shuffle 0.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 536 -> 411 s, shuffle 3.05 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 338 -> 302 MB; with hot keys, at 1 GB of input CPU 213 -> 172 s, shuffle 0.47 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,10 +1,10 @@
 """Audits of the version feed. Each reduces an object's versions before it compares them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeseal.execution import Lookup, materialize
-from lakeseal.functions.common import count_where, total
+from lakeseal.functions.common import count_where, digest, total
 from lakeseal.functions.status import first_that_applies
 from lakeseal.operators.keys import with_descriptor, with_key_usable
 from lakeseal.operators.versions import distinct_versions, latest, latest_versions
@@ -76,12 +76,8 @@ def daily_key_usage(versions: DataFrame) -> DataFrame:
     An object's last version of a day enters its key on that day, and leaves on the next day on
     which the object has a version. Summing these movements needs no row per object and day.
     """
-    closing = latest("is_delete_marker", "key_descriptor", "size").alias("closing")
-    next_day = F.lead("day").over(Window.partitionBy(OBJECT_NAME).orderBy("day"))
     movements = (
-        versions.groupBy(*OBJECT_NAME, F.col("last_modified").cast("date").alias("day"))
-        .agg(closing)
-        .select("day", next_day.alias("next_day"), "closing.*")
+        _closing_versions(versions)
         .where("NOT is_delete_marker")
         .selectExpr(
             "key_descriptor", "stack(2, day, 1, size, next_day, -1, -size) AS (day, objects, bytes)"
@@ -106,6 +102,36 @@ def daily_key_usage(versions: DataFrame) -> DataFrame:
     )
 
 
+def _closing_versions(versions: DataFrame) -> DataFrame:
+    """Each object's last version of each ``day``, and the ``next_day`` on which it has one.
+
+    Days are grouped as session windows. Spark reduces those within each task like any group, so a
+    busy object sends one row per day and task. But it shuffles them by object alone and leaves them
+    in order, so finding the next day takes no second shuffle or sort.
+    """
+    day = F.col("last_modified").cast("date")
+    # A second stands for each day, so no two sessions touch. Versions without a time come first.
+    day_as_second = F.timestamp_seconds(F.coalesce(F.unix_date(day), F.lit(-(2**31))))
+    in_order = Window.partitionBy("object_id").orderBy("session_window")
+    return (
+        versions.withColumn("object_id", _object_id())
+        .groupBy("object_id", F.session_window(day_as_second, "1 millisecond"))
+        .agg(latest("is_delete_marker", "key_descriptor", "size").alias("closing"))
+        .select("object_id", "session_window", "closing.*")
+        .withColumn("day", day)
+        .withColumn("next_day", F.lead("day").over(in_order))
+    )
+
+
+def _object_id() -> Column:
+    """128 bits of the SHA-256 of an object's name, which take far less memory in a sort.
+
+    Among a trillion objects, the chance that any two share an id is below one in 10^14.
+    """
+    bucket_bytes = F.coalesce(F.octet_length("bucket"), F.lit(-1))
+    return F.substring(F.unhex(digest(F.concat_ws("/", bucket_bytes, *OBJECT_NAME))), 1, 16)
+
+
 def stale_key_writes(versions: DataFrame, secrets: DataFrame) -> DataFrame:
     """The puts whose key was ``UNPUBLISHED`` or ``SUPERSEDED`` in the document then in force."""
     puts = with_descriptor(versions.where("NOT is_delete_marker")).where("kek_label IS NOT NULL")
